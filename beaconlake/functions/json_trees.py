@@ -1,7 +1,7 @@
 """Expressions that follow JSON documents to any depth: redaction, scrubbing and key listing.
 
 Spark expressions cannot recurse, so these walk each document in an Arrow-batched UDF. For
-redaction and scrubbing a regular expression first picks out the few documents that may need a
+redaction and scrubbing a regular expression first picks out the documents that may need a
 change; the others never leave the JVM.
 """
 
@@ -12,6 +12,7 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
+from json.encoder import encode_basestring
 from typing import Any
 
 from pyspark import cloudpickle
@@ -45,10 +46,9 @@ ELLIPSIS = "..."
 
 _SENSITIVE = re.compile("|".join(SENSITIVE_WORDS))
 _INITIALS = "".join(sorted({word[0] for word in SENSITIVE_WORDS}))
-_UNREDACTED_KEY = (
-    rf'"(?=[^"]*+"\s*+:\s*+(?!"{re.escape(REDACTED)}"))'
-    rf'[^"]*?(?i:(?=[{_INITIALS}])(?:{_SENSITIVE.pattern}))'
-)
+_WITH_SENSITIVE_WORD = rf'[^"]*?(?i:(?=[{_INITIALS}])(?:{_SENSITIVE.pattern}))'
+_SENSITIVE_KEY = rf'"(?=[^"]*+"\s*+:){_WITH_SENSITIVE_WORD}'
+_UNREDACTED_KEY = rf'"(?=[^"]*+"\s*+:\s*+(?!"{re.escape(REDACTED)}")){_WITH_SENSITIVE_WORD}'
 _LONG_STRING = rf'"[^"]{{{MAX_STRING_LENGTH + 1}}}'
 _JSON_TYPES = {dict: "object", list: "array", str: "string", Decimal: "number", bool: "boolean"}
 
@@ -62,15 +62,14 @@ def redaction(event_data: Column) -> Column:
     Sensitive members lose their whole value and long strings are cut. Nested objects are treated
     alike; lists are left as they are.
     """
-    suspect = _may_leak(event_data) | event_data.rlike(_LONG_STRING)
-    result_type = "text string, redacted int, truncated int"
-    return _in_python(_redact_event_data, result_type, F.when(suspect, event_data))
+    suspect = _if_suspect(event_data, _LONG_STRING, _SENSITIVE_KEY)
+    return _in_python(_redact_event_data, "text string, redacted int, truncated int", suspect)
 
 
 def redacted_envelope(envelope: Column) -> Column:
     """Envelope text with its own and its children's ``eventData`` redacted."""
-    suspect = _may_leak(envelope) | envelope.rlike(_LONG_STRING)
-    return F.coalesce(_in_python(_redact_envelope, "string", F.when(suspect, envelope)), envelope)
+    suspect = _if_suspect(envelope, _LONG_STRING, _SENSITIVE_KEY)
+    return F.coalesce(_in_python(_redact_envelope, "string", suspect), envelope)
 
 
 def scrubbing(payload: Column) -> Column:
@@ -79,7 +78,7 @@ def scrubbing(payload: Column) -> Column:
     Unlike redaction this also searches lists, and it cuts no strings.
     """
     result_type = "text string, leaks int, leaked_keys string"
-    return _in_python(_scrub_payload, result_type, F.when(_may_leak(payload), payload))
+    return _in_python(_scrub_payload, result_type, _if_suspect(payload, _UNREDACTED_KEY))
 
 
 def member_types(document: Column) -> Column:
@@ -87,12 +86,15 @@ def member_types(document: Column) -> Column:
     return _in_python(_member_types, "array<struct<key_path:string, json_type:string>>", document)
 
 
-def _may_leak(text: Column) -> Column:
-    """True for every text with an unredacted sensitive key, and for a few more.
+def _if_suspect(text: Column, *patterns: str) -> Column:
+    """``text`` if it matches one of ``patterns`` or could evade them, else null.
 
     Escapes can spell any key, and the Kelvin sign has an ASCII letter as its lower case.
     """
-    return text.contains("\\") | text.contains("\N{KELVIN SIGN}") | text.rlike(_UNREDACTED_KEY)
+    suspect = text.contains("\\") | text.contains("\N{KELVIN SIGN}")
+    for pattern in patterns:
+        suspect |= text.rlike(pattern)
+    return F.when(suspect, text)
 
 
 def _in_python(function: Callable[[Any], Any], result_type: str, text: Column) -> Column:
@@ -108,14 +110,20 @@ def _in_python(function: Callable[[Any], Any], result_type: str, text: Column) -
     return F.udf(on_text, result_type, useArrow=True)(text)
 
 
-def _dump(value: Any) -> str:
+def _dump(document: Any) -> str:
+    return _encodable(_compact(document))
+
+
+def _compact(value: Any) -> str:
+    """JSON text of a parsed value. ``json.dumps`` cannot write decimals as numbers."""
+    if isinstance(value, str):
+        return encode_basestring(value)
     if isinstance(value, dict):
-        return "{" + ",".join([f"{_dump(key)}:{_dump(item)}" for key, item in value.items()]) + "}"
+        members = [f"{encode_basestring(key)}:{_compact(item)}" for key, item in value.items()]
+        return "{" + ",".join(members) + "}"
     if isinstance(value, list):
-        return "[" + ",".join([_dump(item) for item in value]) + "]"
-    if isinstance(value, Decimal):
-        return str(value)
-    return _encodable(json.dumps(value, ensure_ascii=False))
+        return "[" + ",".join([_compact(item) for item in value]) + "]"
+    return str(value) if isinstance(value, Decimal) else json.dumps(value)
 
 
 def _encodable(text: str) -> str:

@@ -54,8 +54,9 @@ class Delivery:
 
     def read(self, spark: SparkSession, target: str = CLIENT) -> DataFrame:
         """The records in one target's files, with their export id, export time and target."""
-        root = self.roots[target]
-        records = read_records(spark, root, self.file_format, self.columns, self.pattern)
+        records = read_records(
+            spark, self.roots[target], self.file_format, self.columns, self.folders_by, self.pattern
+        )
         implied = self.implied_columns(target)
         missing = {name: value for name, value in implied.items() if name not in self.columns}
         return records.withColumns(missing)

@@ -16,7 +16,7 @@ from beaconlake.functions.text import folder_name
 from beaconlake.functions.web import host_domain
 from beaconlake.operators import privacy, validation
 from beaconlake.operators.attribution import attribute
-from beaconlake.operators.envelopes import batch_size, once_per_request, text_member, with_envelope
+from beaconlake.operators.envelopes import batch_size, once_per_request, parse, text_member
 from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.records import event_records, with_address
 from beaconlake.sources import stored
@@ -27,7 +27,7 @@ from beaconlake.sources.lake import Change, Lake, Table, days_of, months_of
 def ingest(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]:
     """Store each new request whole, in the log or in the quarantine. The host names the tenant."""
     fresh = unseen(lake, requests, stored.LOG, stored.QUARANTINE)
-    invalid = validation.rejected(with_envelope(fresh), validation.storage_rules())
+    invalid = validation.rejected(parse(fresh), validation.storage_rules())
     quarantined = lake.append(stored.QUARANTINE, once_per_request(invalid))
     # Requests are grouped by day while they are still one compact row each.
     accepted = (
@@ -60,7 +60,7 @@ def ingest_with_consent(
     fresh = unseen(lake, requests, *tables)
     blocked = _block(lake, fresh, registry, tenants)
     accepted = _without(fresh, lake.staged(blocked))
-    facts = with_envelope(with_address(accepted)).select(
+    facts = with_address(parse(accepted)).select(
         "request_id",
         "received_at",
         "ip_address",
@@ -95,7 +95,7 @@ def ingest_with_consent(
 def sort_out_invalid(lake: Lake, requests: DataFrame) -> list[Change]:
     """Split new requests by the wire rules into a clean table and one of invalid requests."""
     fresh = unseen(lake, requests, stored.CLEAN_REQUESTS, stored.INVALID_REQUESTS)
-    rejected = validation.rejected(with_envelope(fresh), validation.wire_rules())
+    rejected = validation.rejected(parse(fresh), validation.wire_rules())
     invalid = lake.append(stored.INVALID_REQUESTS, once_per_request(rejected))
     clean = once_per_request(_without(fresh, lake.staged(invalid)))
     return [invalid, lake.append(stored.CLEAN_REQUESTS, clean)]
@@ -122,7 +122,7 @@ def _without(requests: DataFrame, others: DataFrame) -> DataFrame:
 
 def _block(lake: Lake, requests: DataFrame, registry: DataFrame, tenants: DataFrame) -> Change:
     """Record the invalid requests and those from foreign sites, without body or address."""
-    parsed = with_envelope(requests).withColumn("site_id", text_member("siteId"))
+    parsed = parse(requests).withColumn("site_id", text_member("siteId"))
     foreign = F.isnotnull("envelope") & F.isnull("client_id")
     rules = {**validation.storage_rules(), "unauthorized_site": foreign}
     rejected = validation.rejected(privacy.with_site_tenant(parsed, registry, tenants), rules)

@@ -16,7 +16,10 @@ from beaconlake.sources.files import materialize
 from beaconlake.sources.lake import Change, Lake
 from beaconlake.sources.stored import ERASURE_RECEIPTS, EXPORT_LEDGER, LOG, MAINTENANCE_RUNS
 
-Counts = dict[str, int]
+
+def current_log(lake: Lake) -> DataFrame:
+    """The stored log with the marks that exports have left in the ledger."""
+    return lifecycle.mark_delivered(lake.read(LOG), lake.read(EXPORT_LEDGER)).drop("marked")
 
 
 def bulk_load(lake: Lake, rows: DataFrame, now: datetime) -> None:
@@ -28,56 +31,63 @@ def bulk_load(lake: Lake, rows: DataFrame, now: datetime) -> None:
     lake.publish(lake.append(LOG, with_log_defaults(rows, now)))
 
 
-def merge_receipts(lake: Lake, receipts: DataFrame, now: datetime) -> Counts:
-    """Mark the events whose upload to the client succeeded, and correct ``export_status``."""
+def merge_receipts(lake: Lake, receipts: DataFrame, now: datetime) -> DataFrame:
+    """Mark the events that reached the client and correct ``export_status``. Returns their ids."""
     marked = lifecycle.mark_delivered(lake.read(LOG), lifecycle.confirmed_deliveries(receipts))
     flagged = lifecycle.correct_export_status(marked)
-    return rewrite(lake, "merge_receipts", now, flagged, updates=["marked", "status_corrected"])
-
-
-def merge_ledger(lake: Lake, now: datetime) -> Counts:
-    """Move the marks that exports left in the ledger into the log, which keeps the ledger small."""
-    log, ledger = lake.read(LOG), lake.read(EXPORT_LEDGER)
-    deliveries = ledger.groupBy("id").agg(F.min("delivered_at").alias("delivered_at"))
-    flagged = lifecycle.mark_delivered(log, deliveries)
-    unmatched = lake.replace(EXPORT_LEDGER, ledger.join(log, "id", "left_anti"))
-    return rewrite(lake, "merge_ledger", now, flagged, updates=["marked"], also=[unmatched])
+    changed = _rows_with(flagged, "marked")
+    rewrite(lake, "merge_receipts", now, flagged, updates=["marked", "status_corrected"])
+    return changed
 
 
-def mark_older(lake: Lake, clients: DataFrame, now: datetime, age: timedelta) -> Counts:
-    """Mark the pending events of ``clients`` that are older than ``age`` as exported now."""
-    flagged = lifecycle.mark_older(lake.read(LOG), clients, now, age)
-    return rewrite(lake, "mark_older", now, flagged, updates=["marked"], regroup=False)
+def mark_older(lake: Lake, clients: DataFrame, now: datetime, age: timedelta) -> DataFrame:
+    """Mark the pending events of ``clients`` that are older than ``age``. Returns their ids."""
+    flagged = lifecycle.mark_older(current_log(lake), clients, now, age)
+    changed = _rows_with(flagged, "marked")
+    rewrite(lake, "mark_older", now, flagged, updates=["marked"], regroup=lake.has(EXPORT_LEDGER))
+    return changed
 
 
 def apply_retention(
     lake: Lake, now: datetime, keep_exported_days: int, archive_pending_days: int
-) -> Counts:
-    """Delete events exported long ago, then archive those that have been pending too long."""
-    flagged = lifecycle.expire(lake.read(LOG), now, keep_exported_days)
+) -> DataFrame:
+    """Delete events exported long ago and archive those pending too long. Returns the latter."""
+    flagged = lifecycle.expire(current_log(lake), now, keep_exported_days)
     flagged = lifecycle.archive(flagged, now, archive_pending_days)
-    return rewrite(
-        lake, "retention", now, flagged, updates=["archived"], deletes=["expired"], regroup=False
+    changed = _rows_with(flagged, "archived")
+    rewrite(
+        lake,
+        "retention",
+        now,
+        flagged,
+        updates=["archived"],
+        deletes=["expired"],
+        regroup=lake.has(EXPORT_LEDGER),
     )
+    return changed
 
 
-def erase_subjects(lake: Lake, tickets: DataFrame, now: datetime) -> Counts:
+def erase_subjects(lake: Lake, tickets: DataFrame, now: datetime) -> None:
     """Delete the events of the visitors with erase tickets and leave a receipt per ticket."""
     flagged = lifecycle.erase(lake.read(LOG), tickets)
     receipts = _erasure_receipts(lake, flagged, tickets, now)
-    return rewrite(lake, "erasure", now, flagged, deletes=["erased"], also=[receipts])
+    rewrite(lake, "erasure", now, flagged, deletes=["erased"], also=[receipts])
 
 
-def hash_addresses(lake: Lake, tenants: DataFrame, now: datetime) -> Counts:
-    """Replace the clear addresses of GDPR tenants by salted hashes."""
+def hash_addresses(lake: Lake, tenants: DataFrame, now: datetime) -> DataFrame:
+    """Replace the clear addresses of GDPR tenants by salted hashes. Returns the changed ids."""
     flagged = lifecycle.hash_gdpr_addresses(lake.read(LOG), tenants)
-    return rewrite(lake, "hash_addresses", now, flagged, updates=["hashed"], regroup=False)
+    changed = _rows_with(flagged, "hashed")
+    rewrite(lake, "hash_addresses", now, flagged, updates=["hashed"], regroup=False)
+    return changed
 
 
-def reattribute(lake: Lake, registry: DataFrame, now: datetime) -> Counts:
-    """Give events whose tenant lookup failed to the owner of their site."""
+def reattribute(lake: Lake, registry: DataFrame, now: datetime) -> DataFrame:
+    """Give events without a tenant to the owner of their site. Returns their ids and old labels."""
     flagged = lifecycle.reattribute(lake.read(LOG), registry)
-    return rewrite(lake, "reattribute", now, flagged, updates=["reattributed"], regroup=False)
+    changed = _rows_with(flagged, "reattributed", "old_client_id")
+    rewrite(lake, "reattribute", now, flagged, updates=["reattributed"], regroup=False)
+    return changed
 
 
 def scrub_payloads(lake: Lake, now: datetime) -> DataFrame:
@@ -90,11 +100,17 @@ def scrub_payloads(lake: Lake, now: datetime) -> DataFrame:
 
 def nightly(
     lake: Lake, receipts: DataFrame, tickets: DataFrame, tenants: DataFrame, now: datetime
-) -> Counts:
-    """Merge receipts, erase, apply retention and hash addresses, in one rewrite of the log."""
-    log = lake.read(LOG)
-    flagged = lifecycle.mark_delivered(log, lifecycle.confirmed_deliveries(receipts))
-    flagged = lifecycle.erase(flagged, tickets)
+) -> None:
+    """Merge export marks, erase, apply retention and hash addresses, in one rewrite of the log.
+
+    Marks come from ``receipts`` and from the export ledger, which is relieved of them.
+    """
+    log, ledger = lake.read(LOG), lake.read(EXPORT_LEDGER)
+    also = [_erasure_receipts(lake, lifecycle.erase(log, tickets), tickets, now)]
+    if lake.has(EXPORT_LEDGER):
+        also.append(lake.replace(EXPORT_LEDGER, ledger.join(log, "id", "left_anti")))
+    deliveries = lifecycle.confirmed_deliveries(receipts).union(ledger.select("id", "delivered_at"))
+    flagged = lifecycle.erase(lifecycle.mark_delivered(log, deliveries), tickets)
     flagged = lifecycle.archive(lifecycle.expire(flagged, now), now)
     flagged = lifecycle.hash_gdpr_addresses(flagged, tenants)
     # A change does not count for a row that an earlier change has deleted.
@@ -112,7 +128,7 @@ def nightly(
         flagged,
         updates=["marked", "archived", "hashed"],
         deletes=["erased", "expired"],
-        also=[_erasure_receipts(lake, lifecycle.erase(log, tickets), tickets, now)],
+        also=also,
     )
 
 
@@ -126,8 +142,8 @@ def rewrite(
     deletes: Sequence[str] = (),
     also: Sequence[Change] = (),
     regroup: bool = True,
-) -> Counts:
-    """Store the changed log ``flagged`` and return the rows per flag and the rows ``kept``.
+) -> None:
+    """Store the changed log ``flagged`` and record the rows per flag and the rows ``kept``.
 
     A first pass reads only the columns behind the flags, to count them and find the days they fall
     on. Only those days are rewritten. The log, the counts and ``also`` are published together.
@@ -149,10 +165,14 @@ def rewrite(
         survivors = flagged.where(is_touched & kept)
         changes.append(lake.replace(LOG, survivors, touched, regroup=regroup))
     lake.publish(*changes)
-    return counts
 
 
-def _record_run(lake: Lake, job: str, now: datetime, counts: Counts) -> Change:
+def _rows_with(flagged: DataFrame, flag: str, *details: str) -> DataFrame:
+    """The ids that ``flag`` is set for, saved before the rewrite supersedes their files."""
+    return materialize(flagged.where(flag).select("id", flag, *details))
+
+
+def _record_run(lake: Lake, job: str, now: datetime, counts: dict[str, int]) -> Change:
     outcomes = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
     rows = lake.spark.range(0, 1, numPartitions=1).select(
         F.lit(job).alias("job"),

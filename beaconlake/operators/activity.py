@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from beaconlake.functions.numbers import percent
 from beaconlake.functions.times import floor_time, instant, seconds_between
 from beaconlake.operators.attribution import lacks_tenant
+from beaconlake.operators.periods import stored_after, stored_since
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(hours=24)
@@ -53,7 +54,7 @@ def hourly_counts(log: DataFrame) -> DataFrame:
 def last_hour_by_client(log: DataFrame, now: datetime) -> DataFrame:
     """Per client, the number of events of the past hour and the first and last ingest time."""
     return (
-        log.where(F.col("created_at") > instant(now - HOUR))
+        stored_after(log, now - HOUR)
         .groupBy("client_id")
         .agg(
             F.count("*").alias("events"),
@@ -66,7 +67,7 @@ def last_hour_by_client(log: DataFrame, now: datetime) -> DataFrame:
 def last_day_by_type(log: DataFrame, now: datetime) -> DataFrame:
     """Events of the last 24 hours per client and type."""
     return (
-        log.where(F.col("created_at") >= instant(now - DAY))
+        stored_since(log, now - DAY)
         .groupBy("client_id", "event_type")
         .agg(F.count("*").alias("events"))
     )
@@ -75,7 +76,7 @@ def last_day_by_type(log: DataFrame, now: datetime) -> DataFrame:
 def attribution_rate(log: DataFrame, now: datetime) -> DataFrame:
     """The share of the past hour's events with any client id, and with a real tenant."""
     total, with_tenant = F.count("*"), F.count_if(~lacks_tenant(F.col("client_id")))
-    return log.where(F.col("created_at") > instant(now - HOUR)).agg(
+    return stored_after(log, now - HOUR).agg(
         total.alias("total_events"),
         percent(F.count("client_id"), total).alias("literal_percent"),
         percent(with_tenant, total).alias("effective_percent"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions.times import instant
+from beaconlake.functions.times import as_utc
 from beaconlake.operators.joins import lookup_side
+from beaconlake.operators.periods import stored_since
 
 PRICE_PER_THOUSAND_EVENTS = Decimal("0.01")
 
@@ -22,7 +23,7 @@ def amount_for(events: Column) -> Column:
 def usage_today(log: DataFrame, now: datetime) -> DataFrame:
     """Per client, the events stored since midnight, those exported, and the last export."""
     return (
-        log.where(F.col("created_at") >= F.date_trunc("day", instant(now)))
+        stored_since(log, datetime.combine(as_utc(now).date(), time.min))
         .groupBy("client_id")
         .agg(
             F.count("*").alias("total_events"),

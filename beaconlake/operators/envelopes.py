@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -11,6 +13,7 @@ from beaconlake.functions.json_trees import redaction
 from beaconlake.functions.json_values import as_json, as_string, keep_fractions, object_type
 from beaconlake.functions.text import strip
 from beaconlake.functions.times import parse_iso
+from beaconlake.operators.sizing import spread_if_small
 
 # The members of the wire format: those of every event, and those that only the envelope has.
 EVENT_MEMBERS = ("eventType", "timestamp", "eventData")
@@ -36,6 +39,11 @@ def once_per_request(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["request_id"])
 
 
+def parse(requests: DataFrame) -> DataFrame:
+    """:func:`with_envelope` for requests that come straight from files."""
+    return with_envelope(spread_if_small(requests))
+
+
 def with_envelope(requests: DataFrame) -> DataFrame:
     """Parse ``body`` and add three columns.
 
@@ -59,16 +67,19 @@ def with_envelope(requests: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def member(name: str) -> Column:
     """The variant of an envelope member."""
     return F.col("envelope").getField(name)
 
 
+@cache
 def text_member(name: str) -> Column:
     """An envelope member if it is a JSON string, else null."""
     return as_string(member(name))
 
 
+@cache
 def batch_size() -> Column:
     """The number of events that an envelope stands for: itself, and its children if a batch."""
     return F.when(_is_batch(), F.array_size("children") + 1).otherwise(1)
@@ -103,6 +114,7 @@ def expand(parsed: DataFrame) -> DataFrame:
     events = F.when(_is_batch(), F.concat(itself, "children")).otherwise(itself)
     context = {
         "batch_size": batch_size(),
+        "_batch_time": text_member("timestamp"),
         "session_id": text_member("sessionId"),
         "visitor_id": text_member("visitorId"),
         "site_id": F.coalesce(text_member("siteId"), F.lit(UNKNOWN)),
@@ -125,11 +137,11 @@ def expand(parsed: DataFrame) -> DataFrame:
         .withColumns(context)
         .select("*", F.posexplode(events).alias("seq", "event"))
         .withColumn("event_type", F.when(F.col("seq") > 0, strip(event_type)).otherwise(event_type))
-        .withColumn("timestamp_text", F.coalesce(own_time, text_member("timestamp")))
+        .withColumn("timestamp_text", F.coalesce(own_time, "_batch_time"))
         .withColumn("_stated_at", parse_iso(F.col("timestamp_text")))
         .withColumn("event_ts", F.coalesce("_stated_at", "received_at"))
         .withColumn("time_source", time_source)
-        .drop("_stated_at")
+        .drop("_batch_time", "_stated_at")
     )
 
 
@@ -148,5 +160,6 @@ def redact_event_data(events: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _is_batch() -> Column:
     return text_member("eventType").eqNullSafe(BATCH_TYPE) & F.col("children").isNotNull()

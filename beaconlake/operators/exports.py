@@ -23,6 +23,7 @@ from beaconlake.operators.ordering import (
     with_position,
     with_window_columns,
 )
+from beaconlake.operators.periods import stored_after, stored_since
 
 EVENTS_PER_EXPORT = 10_000
 # A request that stores at least this many events starts an export.
@@ -37,7 +38,7 @@ def export_state() -> Column:
 def pending(log: DataFrame, since: datetime | None = None) -> DataFrame:
     """The events without an export time, optionally only those stored at or after ``since``."""
     waiting = log.where(F.isnull("processed_at"))
-    return waiting if since is None else waiting.where(F.col("created_at") >= instant(since))
+    return waiting if since is None else stored_since(waiting, since)
 
 
 def oldest(events: DataFrame, limit: int) -> DataFrame:
@@ -134,7 +135,7 @@ def health(log: DataFrame, now: datetime) -> DataFrame:
     """Number and mean age of the last 24 hours' events, exported against pending."""
     age = hours_between(F.col("created_at"), instant(now))
     return (
-        log.where(F.col("created_at") > instant(now - timedelta(hours=24)))
+        stored_after(log, now - timedelta(hours=24))
         .groupBy(export_state().alias("status"))
         .agg(F.count("*").alias("events"), F.avg(age).alias("avg_age_hours"))
     )

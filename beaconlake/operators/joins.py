@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beaconlake.operators.sizing import estimated_bytes
 from beaconlake.sources.files import materialize
 
 # Measured as compressed Parquet, which takes several times as much memory once it is loaded.
@@ -20,9 +21,9 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     looks too large is written out and measured. If it is too large, the join shuffles two plain
     inputs, which is the shape in which adaptive execution splits a hot key over many tasks.
     """
-    if _estimated_bytes(rows) > MAX_BROADCAST_BYTES:
+    if estimated_bytes(rows) > MAX_BROADCAST_BYTES:
         rows = materialize(rows)
-    return F.broadcast(rows) if _estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -30,7 +31,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

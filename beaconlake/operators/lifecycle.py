@@ -29,17 +29,15 @@ SUBJECT_KEY = ["client_id", "visitor_id"]
 
 
 def confirmed_deliveries(receipts: DataFrame) -> DataFrame:
-    """Per event ``id``, the time of its first successful upload to the client."""
-    return (
-        receipts.where(uploaded_to("client"))
-        .groupBy(F.col("log_id").alias("id"))
-        .agg(F.min("uploaded_at").alias("delivered_at"))
-    )
+    """The successful uploads to the client, as ``id`` and ``delivered_at``."""
+    confirmed = receipts.where(uploaded_to("client"))
+    return confirmed.select("log_id", "uploaded_at").toDF("id", "delivered_at")
 
 
 def mark_delivered(log: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Give pending events the ``delivered_at`` of their ``id``. Flag: ``marked``."""
-    joined = log.join(lookup_side(deliveries), "id", "left")
+    """Give pending events the earliest ``delivered_at`` of their ``id``. Flag: ``marked``."""
+    earliest = deliveries.groupBy("id").agg(F.min("delivered_at").alias("delivered_at"))
+    joined = log.join(earliest, "id", "left")
     applies = F.isnull("processed_at") & F.isnotnull("delivered_at")
     marked = _set_where(joined, "marked", applies, "processed_at", F.col("delivered_at"))
     return marked.drop("delivered_at")
@@ -96,7 +94,11 @@ def hash_gdpr_addresses(log: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def reattribute(log: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give events without a real tenant to the owner of their site. Flag: ``reattributed``."""
+    """Give events without a real tenant to the owner of their site. Flag: ``reattributed``.
+
+    Also adds ``old_client_id``.
+    """
+    log = log.withColumn("old_client_id", F.col("client_id"))
     owners = authorized_domains(registry).toDF("site_id", "_owner")
     joined = log.join(lookup_side(owners), "site_id", "left")
     applies = lacks_tenant(F.col("client_id")) & F.isnotnull("_owner")

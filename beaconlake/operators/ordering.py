@@ -135,7 +135,7 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     # A binary search with one projection per step, which keeps it inside generated code.
     sliced = sliced.withColumns({"_sort_key": _sort_key(order), "_slice": F.lit(0)})
     for bit in reversed(range(slices.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= F.col("_sort_key")
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        further = f"_slice + {1 << bit}"
+        step = f"if(get(_cuts, {further} - 1) <= _sort_key, {further}, _slice)"
+        sliced = sliced.withColumn("_slice", F.expr(step))
     return sliced.select(*rows.columns, "_slice", F.isnotnull("_cuts").alias("_is_cut"))

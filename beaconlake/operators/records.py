@@ -11,11 +11,20 @@ from beaconlake.functions.addresses import claimed_address, ip_version, valid_or
 from beaconlake.functions.json_trees import redacted_envelope
 from beaconlake.functions.text import name_based_uuid
 from beaconlake.functions.times import instant
-from beaconlake.operators.envelopes import CONTEXT_MEMBERS, UNKNOWN, expand, member, with_envelope
+from beaconlake.operators.envelopes import (
+    CONTEXT_MEMBERS,
+    UNKNOWN,
+    batch_size,
+    expand,
+    member,
+    with_envelope,
+)
 
 # An id is the request id followed by this many bits for the event's place in the request.
 _SEQ_BITS = 7
 
+_WITH_NULLS = {"ignoreNullFields": "false"}
+
 _OPTIONAL_COLUMNS = (
     "session_id",
     "visitor_id",
@@ -47,7 +56,9 @@ def event_records(accepted: DataFrame) -> DataFrame:
     inside its wrapper. All ids derive from ``request_id``, so a rerun produces the same rows.
     """
     redacted = accepted.withColumn("body", redacted_envelope(F.col("body")))
-    requests = with_envelope(redacted).withColumn("batch_id", name_based_uuid(F.col("request_id")))
+    requests = with_envelope(redacted).withColumns(
+        {"batch_id": name_based_uuid(F.col("request_id")), "context": _shared_context()}
+    )
     payload = F.when(F.col("seq") == 0, F.to_json("document")).otherwise(_child_payload())
     return expand(requests).select(
         _log_id().alias("id"),
@@ -94,12 +105,19 @@ def _log_id() -> Column:
     return F.shiftleft("request_id", _SEQ_BITS).bitwiseOR(wrapped.bitwiseXOR(F.col("seq")))
 
 
+def _shared_context() -> Column:
+    """JSON text of the members that children inherit, made once per request."""
+    context = F.struct(*(member(name).alias(name) for name in CONTEXT_MEMBERS))
+    return F.when(batch_size() > 1, F.to_json(context, _WITH_NULLS))
+
+
 def _child_payload() -> Column:
-    """A child as an envelope of its own, with the context of its batch."""
-    payload = F.struct(
+    """A child as an envelope of its own: its members joined to the shared ``context``."""
+    own = F.struct(
         F.col("event_type").alias("eventType"),
         F.col("timestamp_text").alias("timestamp"),
         F.col("event.eventData").alias("eventData"),
-        *(member(name).alias(name) for name in CONTEXT_MEMBERS),
     )
-    return F.to_json(payload, {"ignoreNullFields": "false"})
+    unopened = F.substr(F.to_json(own, _WITH_NULLS), F.lit(2))
+    unclosed = F.left("context", F.length("context") - 1)
+    return F.concat(unclosed, F.lit(","), unopened)

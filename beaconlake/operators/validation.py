@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,12 +57,13 @@ def child_reason(child: Column) -> Column:
         .when(~is_present(texts["eventType"]), "missing_type")
         .when(_wrongly_typed(texts.values(), [data]), "wrong_type")
         .when(_too_long(texts), "too_long")
-        .when(strip(as_string(texts["eventType"])) == "", "blank_type")
+        .when(strip(texts["eventType"].cast("string")) == "", "blank_type")
         .when(_data_too_large(data), "data_too_large")
     )
 
 
-def wire_rules() -> dict[str, Column]:
+@cache
+def wire_rules() -> Mapping[str, Column]:
     """For each reason to refuse a request on arrival, whether it applies."""
     texts = {name: member(name) for name in WIRE_LENGTHS}
     objects = [member("eventData"), member("batchMetadata")]
@@ -81,18 +82,19 @@ def wire_rules() -> dict[str, Column]:
     }
 
 
-def storage_rules() -> dict[str, Column]:
+@cache
+def storage_rules() -> Mapping[str, Column]:
     """The wire rules, and the rule that every value has to fit its column of the log."""
     too_wide = _any(_longest(name) > width for name, width in STORAGE_WIDTHS.values())
     return {**wire_rules(), "too_wide": too_wide}
 
 
-def broken_rules(rules: dict[str, Column]) -> Column:
+def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The reasons that apply, in alphabetical order and joined by commas; empty if none does."""
     return F.concat_ws(",", *(F.when(rules[reason], reason) for reason in sorted(rules)))
 
 
-def rejected(parsed: DataFrame, rules: dict[str, Column]) -> DataFrame:
+def rejected(parsed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The requests that break one of ``rules``, with their ``reasons``."""
     judged = parsed.withColumn("reasons", broken_rules(rules))
     judged = judged.withColumn("reasons", computed_once(F.col("reasons")))
@@ -169,7 +171,14 @@ def _wrongly_typed(texts: Iterable[Column], objects: Iterable[Column]) -> Column
 
 
 def _too_long(texts: dict[str, Column]) -> Column:
-    return _any(F.length(as_string(value)) > WIRE_LENGTHS[name] for name, value in texts.items())
+    return _any(
+        (_length(value) > WIRE_LENGTHS[name]) & is_string(value) for name, value in texts.items()
+    )
+
+
+def _length(value: Column) -> Column:
+    """The length of a string, or of the JSON text of any other value."""
+    return F.length(value.cast("string"))
 
 
 def _data_too_large(data: Column) -> Column:
@@ -177,10 +186,11 @@ def _data_too_large(data: Column) -> Column:
     return F.when(could_be & is_object(data), escaped_size(F.to_json(data)) > MAX_EVENT_DATA_BYTES)
 
 
+@cache
 def _longest(name: str) -> Column:
     """The length of the member ``name``; for the event type, the greatest among all events."""
-    own = F.length(text_member(name))
+    own = _length(member(name))
     if name != "eventType":
         return own
-    lengths = F.transform("children", lambda child: F.length(as_string(child.getField(name))))
+    lengths = F.transform("children", lambda child: _length(child.getField(name)))
     return F.greatest(own, F.array_max(lengths))

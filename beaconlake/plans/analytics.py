@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.jobs import summaries
 from beaconlake.operators import engagement, forecast, orders, payloads, sessions, visitors
+from beaconlake.plans.common import read_log
 from beaconlake.sources.files import materialize
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
@@ -27,68 +28,68 @@ def payload_containment_search(
 ) -> DataFrame:
     """Find the events whose payload contains one of the named JSON ``patterns``."""
     wanted = DEFAULT_PATTERNS if patterns is None else patterns
-    return payloads.search(_log(spark, data_dir), wanted)
+    return payloads.search(read_log(spark, data_dir), wanted)
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the keys and JSON types of each event type's data, to expose schema drift."""
-    return payloads.schema_profile(_log(spark, data_dir))
+    return payloads.schema_profile(read_log(spark, data_dir))
 
 
 def utm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, sessions and visitors per client and UTM source, medium and campaign."""
-    return engagement.campaign_traffic(_log(spark, data_dir))
+    return engagement.campaign_traffic(read_log(spark, data_dir))
 
 
 def scroll_depth_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, how many sessions scrolled to 25, 50, 75 and 100 percent."""
-    return engagement.scroll_milestones(_log(spark, data_dir))
+    return engagement.scroll_milestones(read_log(spark, data_dir))
 
 
 def form_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per form field, its focuses and submits and the sessions that abandoned the form."""
-    return engagement.form_fields(_log(spark, data_dir))
+    return engagement.form_fields(read_log(spark, data_dir))
 
 
 def interaction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, copies, downloads, video plays and feature use per client and target."""
-    return engagement.interactions(_log(spark, data_dir))
+    return engagement.interactions(read_log(spark, data_dir))
 
 
 def purchase_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase events as order lines with amounts, each order once."""
-    return orders.line_items(_log(spark, data_dir))
+    return orders.line_items(read_log(spark, data_dir))
 
 
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per UTM source, crediting each order to the visitor's last tagged page view."""
-    return orders.revenue_by_source(_log(spark, data_dir))
+    return orders.revenue_by_source(read_log(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per browser session: time span, events, page views, entry and exit page."""
-    return sessions.summaries(_log(spark, data_dir))
+    return sessions.summaries(read_log(spark, data_dir))
 
 
 def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's events in the order they happened, with the pause before each."""
-    return sessions.timeline(_log(spark, data_dir))
+    return sessions.timeline(read_log(spark, data_dir))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, the sessions that go from page view to cart to purchase, in that order."""
-    return sessions.funnel(_log(spark, data_dir))
+    return sessions.funnel(read_log(spark, data_dir))
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each visitor who asked for an audit, the provenance of all their events in order."""
     tickets = read_table(spark, data_dir, "subject_requests")
-    return visitors.audit_trail(_log(spark, data_dir), tickets)
+    return visitors.audit_trail(read_log(spark, data_dir), tickets)
 
 
 def linked_visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the visitor ids that shared sessions chain, so a ticket can cover a person's ids."""
-    return visitors.linked_groups(_log(spark, data_dir))
+    return visitors.linked_groups(read_log(spark, data_dir))
 
 
 def approx_unique_visitors(
@@ -96,7 +97,7 @@ def approx_unique_visitors(
 ) -> DataFrame:
     """Estimate distinct visitors per client by day and month from stored daily sketches."""
     lake = Lake(spark, lake_dir)
-    summaries.sketch_visitors(lake, _log(spark, data_dir))
+    summaries.sketch_visitors(lake, read_log(spark, data_dir))
     return visitors.visitor_estimates(lake.read(VISITOR_SKETCHES))
 
 
@@ -109,15 +110,11 @@ def session_purchase_model(
 ) -> DataFrame:
     """Learn from earlier sessions how likely each later one is to end in a purchase."""
     lake = Lake(spark, lake_dir)
-    return summaries.train_and_score_purchases(lake, _log(spark, data_dir), train_before)
+    return summaries.train_and_score_purchases(lake, read_log(spark, data_dir), train_before)
 
 
 def ingest_volume_forecast(
     spark: SparkSession, data_dir: str, *, start: date = DEFAULT_FORECAST_START
 ) -> DataFrame:
     """Forecast each client's daily events for the week from ``start``, beside what came."""
-    return forecast.forecast_week(materialize(forecast.daily_volumes(_log(spark, data_dir))), start)
-
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "events_log")
+    return forecast.forecast_week(materialize(forecast.daily_volumes(read_log(spark, data_dir))), start)

@@ -12,7 +12,7 @@ from beaconlake.functions.web import host_domain
 from beaconlake.jobs import ingest
 from beaconlake.jobs.export import ExportSettings, export_number, export_on_triggers
 from beaconlake.operators import attribution, envelopes, exports, payloads, records, validation
-from beaconlake.operators.envelopes import once_per_request, with_envelope
+from beaconlake.operators.envelopes import once_per_request, parse, with_envelope
 from beaconlake.plans.common import DEFAULT_NOW
 from beaconlake.sources import stored
 from beaconlake.sources.files import materialize
@@ -101,7 +101,7 @@ def ingest_with_export_trigger(
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each request's body into typed columns, naming the members that are not known."""
-    return envelopes.describe_envelopes(with_envelope(_requests(spark, data_dir))).distinct()
+    return envelopes.describe_envelopes(parse(_requests(spark, data_dir))).distinct()
 
 
 def expand_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +162,12 @@ def validate_child_events(
 
 def storage_width_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the requests that pass the wire rules but do not fit a column of the log."""
-    return validation.width_rejects(with_envelope(_requests(spark, data_dir)))
+    return validation.width_rejects(parse(_requests(spark, data_dir)))
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's accepted requests and each reason for rejection."""
-    return validation.daily_reasons(with_envelope(_requests(spark, data_dir)))
+    return validation.daily_reasons(parse(_requests(spark, data_dir)))
 
 
 def ingested_events(lake: Lake) -> DataFrame:

@@ -5,13 +5,30 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+from beaconlake.jobs.maintenance import current_log
+from beaconlake.sources import files
+from beaconlake.sources.inputs import read_table
+from beaconlake.sources.lake import Lake
+from beaconlake.sources.stored import LOG
+
 # The time that plans take as "now" unless they are given another. Results never depend on the
 # clock, so a run can be repeated; a scheduler passes its own time.
 DEFAULT_NOW = datetime(2025, 3, 20, 15, tzinfo=timezone.utc)
 
 
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log of ``data_dir``: the stored one if that is a lake, else the input table."""
+    if files.exists(spark, f"{data_dir}/{LOG.name}"):
+        lake = Lake(spark, data_dir)
+        if lake.has(LOG):
+            return current_log(lake)
+    return read_table(spark, data_dir, LOG.name)
+
+
 def equivalent_sql() -> dict[str, str]:
-    """DuckDB statements, by plan name, that give the plans' results with default arguments."""
+    """DuckDB statements, by plan name, that give the plans' default results in a UTC session."""
     folder = resources.files(__package__) / "sql"
     statements = (file for file in folder.iterdir() if file.name.endswith(".sql"))
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in statements}

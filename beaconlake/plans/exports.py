@@ -19,10 +19,10 @@ from beaconlake.operators import exports
 from beaconlake.operators.joins import join_null_safe
 from beaconlake.operators.ordering import oldest_first
 from beaconlake.operators.tenants import check_settings
-from beaconlake.plans.common import DEFAULT_NOW
+from beaconlake.plans.common import DEFAULT_NOW, read_log
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import EXPORT_MANIFEST
+from beaconlake.sources.stored import EXPORT_MANIFEST, LOG
 
 DEFAULT_SINCE = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
@@ -50,7 +50,7 @@ def export_run_json(
     lake = Lake(spark, lake_dir)
     targets = _target(lake, CLIENT, client_target), _target(lake, BACKUP, backup_target)
     settings = ExportSettings(*targets, file_format, site_id)
-    log = _log(spark, data_dir)
+    log = _log_to_export(lake, data_dir)
     delivery = export.export_pending(lake, log, settings, now, since=since, limit=limit)
     copies = reduce(DataFrame.unionByName, (delivery.read(spark, name) for name in delivery.roots))
     return _with_totals(lake, copies).select("target", *delivery.columns, *_TOTALS)
@@ -67,8 +67,8 @@ def export_pending_csv(
     """Deliver all pending events as CSV, then mark them. Returns the records in the files."""
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(_target(lake, CLIENT, client_target), file_format="csv")
-    delivery = export.export_pending(lake, _log(spark, data_dir), settings, now, limit=None)
-    return _records(spark, delivery)
+    log = _log_to_export(lake, data_dir)
+    return _records(spark, export.export_pending(lake, log, settings, now, limit=None))
 
 
 def export_since_parquet(
@@ -84,7 +84,7 @@ def export_since_parquet(
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(_target(lake, CLIENT, client_target), file_format="parquet")
     delivery = export.export_pending(
-        lake, _log(spark, data_dir), settings, now, since=since, limit=None, by_client=True
+        lake, _log_to_export(lake, data_dir), settings, now, since=since, limit=None, by_client=True
     )
     return _records(spark, delivery)
 
@@ -106,7 +106,7 @@ def export_backlog_drain(
     """
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(_target(lake, CLIENT, client_target), file_format=file_format)
-    deliveries = export.drain_backlog(lake, _log(spark, data_dir), settings, now, size)
+    deliveries = export.drain_backlog(lake, read_log(spark, data_dir), settings, now, size)
     records = reduce(DataFrame.unionByName, (delivery.read(spark) for delivery in deliveries))
     in_export = Window.partitionBy("export_id").orderBy(*oldest_first())
     return (
@@ -134,7 +134,8 @@ def export_per_client(
 
     Returns, per client with pending events, what was delivered or why nothing was.
     """
-    lake, log = Lake(spark, lake_dir), _log(spark, data_dir)
+    lake = Lake(spark, lake_dir)
+    log = _log_to_export(lake, data_dir)
     tenants = read_table(spark, data_dir, "tenant_configs")
     before = undelivered(lake, log).groupBy("client_id").agg(F.count("*").alias("pending_events"))
     root = _target(lake, "buckets", buckets_root)
@@ -167,17 +168,17 @@ def export_per_client(
 
 def export_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, exported and pending events, and the time of the latest export."""
-    return exports.status(_log(spark, data_dir))
+    return exports.status(read_log(spark, data_dir))
 
 
 def export_health(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Number and mean age of the last 24 hours' events, exported against pending."""
-    return exports.health(_log(spark, data_dir), now)
+    return exports.health(read_log(spark, data_dir), now)
 
 
 def client_pending_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's whole queue of events waiting for export, numbered from the oldest."""
-    return exports.queue_positions(_log(spark, data_dir))
+    return exports.queue_positions(read_log(spark, data_dir))
 
 
 def export_lag_by_client(
@@ -185,16 +186,18 @@ def export_lag_by_client(
 ) -> DataFrame:
     """Per client, how long exports take and how many events have outwaited its schedule."""
     tenants = read_table(spark, data_dir, "tenant_configs")
-    return exports.lag_by_client(_log(spark, data_dir), tenants, now)
+    return exports.lag_by_client(read_log(spark, data_dir), tenants, now)
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare upload receipts with the log's marks to find lost, doubled and unbacked events."""
-    return exports.reconcile(read_table(spark, data_dir, "export_receipts"), _log(spark, data_dir))
+    receipts = read_table(spark, data_dir, "export_receipts")
+    return exports.reconcile(receipts, read_log(spark, data_dir))
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "events_log")
+def _log_to_export(lake: Lake, data_dir: str) -> DataFrame:
+    """A lake's own log has precedence: it knows what was erased, hashed and marked."""
+    return lake.read(LOG) if lake.has(LOG) else read_log(lake.spark, data_dir)
 
 
 def _target(lake: Lake, name: str, chosen: str | None) -> str:

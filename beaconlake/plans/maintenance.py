@@ -1,19 +1,18 @@
 """Maintenance: changing the stored log.
 
 These plans never touch the input. If the lake has no log yet they load the input's into it first.
-Where a result says which rows changed, it compares the stored row with the input's.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.jobs import maintenance
 from beaconlake.operators.lifecycle import ARCHIVE_PENDING_DAYS, KEEP_EXPORTED_DAYS
-from beaconlake.plans.common import DEFAULT_NOW
+from beaconlake.plans.common import DEFAULT_NOW, read_log
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import LOG
@@ -47,13 +46,9 @@ def mark_exported_merge(
 ) -> DataFrame:
     """Merge upload receipts into the log, marking only what reached the client."""
     lake = _lake_with_log(spark, data_dir, lake_dir, now)
-    maintenance.merge_receipts(lake, read_table(spark, data_dir, "export_receipts"), now)
-    return _beside_input(lake, data_dir, "processed_at").select(
-        "id",
-        "client_id",
-        "processed_at",
-        "export_status",
-        _changed("processed_at").alias("newly_marked"),
+    marked = maintenance.merge_receipts(lake, read_table(spark, data_dir, "export_receipts"), now)
+    return _log_with_flag(lake, marked, "marked").select(
+        "id", "client_id", "processed_at", "export_status", F.col("marked").alias("newly_marked")
     )
 
 
@@ -72,13 +67,13 @@ def mark_older_exported(
         chosen = read_table(spark, data_dir, "tenant_configs")
     else:
         chosen = spark.createDataFrame([(client,) for client in clients], "client_id string")
-    maintenance.mark_older(lake, chosen, now, timedelta(hours=age_hours))
+    marked = maintenance.mark_older(lake, chosen, now, timedelta(hours=age_hours))
     return (
-        _beside_input(lake, data_dir, "processed_at")
+        _log_with_flag(lake, marked, "marked")
         .groupBy("client_id")
         .agg(
-            F.count_if(_changed("processed_at")).alias("newly_marked"),
-            F.count("old_processed_at").alias("already_exported"),
+            F.count_if("marked").alias("newly_marked"),
+            (F.count("processed_at") - F.count_if("marked")).alias("already_exported"),
             F.count_if(F.isnull("processed_at")).alias("still_pending"),
             F.max("processed_at").alias("last_export"),
         )
@@ -96,10 +91,9 @@ def retention_cleanup(
 ) -> DataFrame:
     """Delete events exported long ago and archive those pending too long. Returns the rest."""
     lake = _lake_with_log(spark, data_dir, lake_dir, now)
-    maintenance.apply_retention(lake, now, keep_exported_days, archive_pending_days)
-    archived = _changed("processed_at").alias("archived")
-    return _beside_input(lake, data_dir, "processed_at").select(
-        "id", "event_id", "client_id", "created_at", "processed_at", archived
+    archived = maintenance.apply_retention(lake, now, keep_exported_days, archive_pending_days)
+    return _log_with_flag(lake, archived, "archived").select(
+        "id", "event_id", "client_id", "created_at", "processed_at", "archived"
     )
 
 
@@ -108,10 +102,8 @@ def gdpr_hash_addresses(
 ) -> DataFrame:
     """Replace the stored addresses of GDPR tenants by hashes salted per tenant."""
     lake = _lake_with_log(spark, data_dir, lake_dir, now)
-    maintenance.hash_addresses(lake, read_table(spark, data_dir, "tenant_configs"), now)
-    return _beside_input(lake, data_dir, "ip_address").select(
-        "id", "client_id", "ip_address", _changed("ip_address").alias("hashed")
-    )
+    hashed = maintenance.hash_addresses(lake, read_table(spark, data_dir, "tenant_configs"), now)
+    return _log_with_flag(lake, hashed, "hashed").select("id", "client_id", "ip_address", "hashed")
 
 
 def erase_data_subjects(
@@ -128,9 +120,8 @@ def reattribute_events(
 ) -> DataFrame:
     """Give events whose tenant lookup failed to the owner of their site. Returns those events."""
     lake = _lake_with_log(spark, data_dir, lake_dir, now)
-    maintenance.reattribute(lake, read_table(spark, data_dir, "domain_registry"), now)
-    repaired = _beside_input(lake, data_dir, "client_id").where(_changed("client_id"))
-    return repaired.select("id", "site_id", "old_client_id", "client_id")
+    repaired = maintenance.reattribute(lake, read_table(spark, data_dir, "domain_registry"), now)
+    return lake.read(LOG).join(repaired, "id").select("id", "site_id", "old_client_id", "client_id")
 
 
 def scrub_stored_payloads(
@@ -156,15 +147,9 @@ def nightly_log_maintenance(
 def _lake_with_log(spark: SparkSession, data_dir: str, lake_dir: str | None, now: datetime) -> Lake:
     lake = Lake(spark, lake_dir)
     if not lake.has(LOG):
-        maintenance.bulk_load(lake, read_table(spark, data_dir, "events_log"), now)
+        maintenance.bulk_load(lake, read_log(spark, data_dir), now)
     return lake
 
 
-def _beside_input(lake: Lake, data_dir: str, column: str) -> DataFrame:
-    """The stored rows that came from the input, with the input's value as ``old_<column>``."""
-    before = read_table(lake.spark, data_dir, "events_log")
-    return lake.read(LOG).join(before.select("id", F.col(column).alias(f"old_{column}")), "id")
-
-
-def _changed(column: str) -> Column:
-    return ~F.col(column).eqNullSafe(F.col(f"old_{column}"))
+def _log_with_flag(lake: Lake, changed: DataFrame, flag: str) -> DataFrame:
+    return maintenance.current_log(lake).join(changed, "id", "left").fillna({flag: False})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.jobs import summaries
 from beaconlake.operators import activity, alerts, attribution, batches, billing, service_logs
-from beaconlake.plans.common import DEFAULT_NOW
+from beaconlake.plans.common import DEFAULT_NOW, read_log
 from beaconlake.sources.files import materialize
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
@@ -18,22 +18,22 @@ from beaconlake.sources.stored import BILLING
 
 def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored events."""
-    return activity.event_count(read_table(spark, data_dir, "events_log"))
+    return activity.event_count(read_log(spark, data_dir))
 
 
 def table_growth(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The number of stored events beside the number added in the last 24 hours."""
-    return activity.growth(read_table(spark, data_dir, "events_log"), now)
+    return activity.growth(read_log(spark, data_dir), now)
 
 
 def recent_events(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """The events stored last, to see at a glance that collection works."""
-    return activity.most_recent(read_table(spark, data_dir, "events_log"), limit)
+    return activity.most_recent(read_log(spark, data_dir), limit)
 
 
 def hourly_client_counts(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
     """The newest counts of events per client and ingest hour."""
-    counts = activity.hourly_counts(read_table(spark, data_dir, "events_log"))
+    counts = activity.hourly_counts(read_log(spark, data_dir))
     return counts.orderBy(F.desc("hour"), F.asc_nulls_last("client_id")).limit(limit)
 
 
@@ -41,53 +41,53 @@ def client_last_hour(
     spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Per client, the number, first and last of the events stored in the past hour."""
-    return activity.last_hour_by_client(read_table(spark, data_dir, "events_log"), now)
+    return activity.last_hour_by_client(read_log(spark, data_dir), now)
 
 
 def client_type_counts(
     spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Each client's events per type in the last 24 hours."""
-    return activity.last_day_by_type(read_table(spark, data_dir, "events_log"), now)
+    return activity.last_day_by_type(read_log(spark, data_dir), now)
 
 
 def attribution_rate(
     spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The share of the past hour's events that have a client id, and that have a real tenant."""
-    return activity.attribution_rate(read_table(spark, data_dir, "events_log"), now)
+    return activity.attribution_rate(read_log(spark, data_dir), now)
 
 
 def unattributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events that belong to no real tenant, with the cause."""
-    return attribution.unattributed(read_table(spark, data_dir, "events_log"))
+    return attribution.unattributed(read_log(spark, data_dir))
 
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the mean, peak and steadiness of the events stored per minute."""
-    return activity.daily_throughput(read_table(spark, data_dir, "events_log"))
+    return activity.daily_throughput(read_log(spark, data_dir))
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, how long events take to be stored, which exposes late rows and wrong clocks."""
-    return activity.delay_profile(read_table(spark, data_dir, "events_log"))
+    return activity.delay_profile(read_log(spark, data_dir))
 
 
 def batch_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each stored request has as many rows as its wrapper lists."""
-    return batches.integrity(read_table(spark, data_dir, "events_log"))
+    return batches.integrity(read_log(spark, data_dir))
 
 
 def batching_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, the events per request and the share of transactions that batching saves."""
-    return batches.efficiency(read_table(spark, data_dir, "events_log"))
+    return batches.efficiency(read_log(spark, data_dir))
 
 
 def billing_export_metrics(
     spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Today's figures per client: events stored, events exported and the last export."""
-    return billing.usage_today(read_table(spark, data_dir, "events_log"), now)
+    return billing.usage_today(read_log(spark, data_dir), now)
 
 
 def billing_monthly_usage(
@@ -95,7 +95,7 @@ def billing_monthly_usage(
 ) -> DataFrame:
     """Write a billing record per client and month, replacing earlier ones. Returns the table."""
     lake = Lake(spark, lake_dir)
-    log = read_table(spark, data_dir, "events_log")
+    log = read_log(spark, data_dir)
     summaries.bill_months(lake, log, read_table(spark, data_dir, "tenant_configs"))
     return lake.read(BILLING).select(
         "client_id", "month", "events", "exported_events", "sites", "billable", "amount"
@@ -122,7 +122,7 @@ def monitoring_alerts(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Evaluate the five operating alerts for each day and store those that fire."""
-    log = read_table(spark, data_dir, "events_log")
+    log = read_log(spark, data_dir)
     messages = read_table(spark, data_dir, "service_logs")
     evaluated = materialize(alerts.daily_alerts(log, messages, now))
     summaries.record_alerts(Lake(spark, lake_dir), evaluated)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from beaconlake.functions.times import instant
 from beaconlake.jobs.export import ExportSettings
 from beaconlake.plans.collection import ingested_events
-from beaconlake.plans.common import DEFAULT_NOW
+from beaconlake.plans.common import DEFAULT_NOW, read_log
 from beaconlake.sources import files, stored
 from beaconlake.sources.inputs import read_arrivals, read_table
 from beaconlake.sources.lake import Lake
@@ -102,7 +102,7 @@ def stream_billing_meter(
 ) -> DataFrame:
     """Meter usage from arriving backup receipts, charging each event once despite retries."""
     lake = Lake(spark, lake_dir)
-    log = partial(read_table, spark, data_dir, "events_log")
+    log = partial(read_log, spark, data_dir)
     stream = partial(metering.meter_stream, lake=lake, log=log)
     _catch_up(lake, stream, "export_receipts", data_dir, inbox)
     return lake.read(stored.METER).drop("month")

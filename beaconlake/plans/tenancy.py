@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.jobs import summaries
 from beaconlake.operators import tenants
+from beaconlake.plans.common import read_log
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
 
@@ -18,7 +19,7 @@ def validate_tenant_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_tenant_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its tenant's privacy and consent settings to every stored event."""
-    events = read_table(spark, data_dir, "events_log").select("id", "client_id")
+    events = read_log(spark, data_dir).select("id", "client_id")
     return tenants.with_privacy_settings(events, read_table(spark, data_dir, "tenant_configs"))
 
 

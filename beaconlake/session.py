@@ -12,25 +12,39 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-RECOMMENDED_SETTINGS = {
+# Tuning that applies unless the session says otherwise.
+DEFAULT_SETTINGS = {
     # Split the partition of a hot join key even where that costs another exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON compresses well and is costly to parse, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a few months of daily folders is faster without a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+}
+
+# Settings that are chosen only for sessions that this library starts.
+STARTUP_SETTINGS = {
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to an existing session."""
+    """Apply the required settings to an existing session, and the defaults where it has none."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """Start a configured session. ``settings`` take precedence over the library's choices."""
     builder = SparkSession.builder.appName("beaconlake")
-    return configure(builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())

@@ -6,7 +6,7 @@ import secrets
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.functions.json_values import keep_fractions
@@ -48,7 +48,12 @@ def write_records(
 
 
 def read_records(
-    spark: SparkSession, root: str, file_format: str, columns: Mapping[str, str], pattern: str = ""
+    spark: SparkSession,
+    root: str,
+    file_format: str,
+    columns: Mapping[str, str],
+    folders_by: Sequence[str] = (),
+    pattern: str = "",
 ) -> DataFrame:
     """Read the records under ``root`` as ``columns``, with their ``file_path`` and ``file_size``.
 
@@ -57,16 +62,31 @@ def read_records(
     path = f"{root}/{pattern}".rstrip("/")
     if not files.exists(spark, path):
         return no_rows(spark, _schema({**columns, "file_path": "string", "file_size": "bigint"}))
-    reader = spark.read.format(file_format).options(basePath=root, mode="FAILFAST")
-    if file_format == "csv":
-        # The reader turns empty fields into the null marker, so it must be one that no text equals.
-        reader = reader.options(**_CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
-    stored_as = {**columns, PAYLOAD: "variant"} if file_format == "json" else columns
-    records = reader.schema(_schema(stored_as)).load(path)
-    records = records.select(*columns, "_metadata.file_path", "_metadata.file_size")
+    reader = spark.read.option("basePath", root).schema(_schema(columns))
     if file_format == "json":
-        records = records.withColumn(PAYLOAD, F.coalesce(F.to_json(PAYLOAD), F.lit("null")))
-    return records
+        records = _read_json(reader, path, columns, folders_by)
+    elif file_format == "csv":
+        # The reader turns empty fields into the null marker, so it must be one that no text equals.
+        reader = reader.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
+        records = reader.csv(path, multiLine=True, mode="FAILFAST")
+    else:
+        records = reader.parquet(path)
+    return records.select(*columns, "_metadata.file_path", "_metadata.file_size")
+
+
+def _read_json(
+    reader: DataFrameReader, path: str, columns: Mapping[str, str], folders_by: Sequence[str]
+) -> DataFrame:
+    """Read JSON Lines as text, so that the payload is parsed only if it is asked for."""
+    from_folders = {name: columns[name] for name in folders_by}
+    flat = {name: kind for name, kind in columns.items() if name not in (PAYLOAD, *folders_by)}
+    nested = F.variant_get(F.parse_json(keep_fractions(F.col("value"))), f"$.{PAYLOAD}", "variant")
+    return (
+        reader.schema(_schema({"value": "string", **from_folders}))
+        .text(path)
+        .withColumn("record", F.from_json("value", _schema(flat), {"mode": "FAILFAST"}))
+        .select("record.*", F.to_json(nested).alias(PAYLOAD), *folders_by, "_metadata")
+    )
 
 
 def _schema(columns: Mapping[str, str]) -> str:

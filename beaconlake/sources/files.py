@@ -68,11 +68,15 @@ def new_folder(prefix: str) -> str:
     return path
 
 
-def discard(spark: SparkSession, path: str) -> None:
-    """Delete ``path`` if it is a folder made by this process or lies directly in one."""
-    if path in _own_folders or path.rpartition("/")[0] in _own_folders:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete ``path`` if it is a folder made by this process or lies directly in one.
+
+    Returns whether it did.
+    """
+    if path not in _own_folders and path.rpartition("/")[0] not in _own_folders:
+        return False
+    file_system, location = _locate(spark, path)
+    return file_system.delete(location, True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -113,7 +117,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="beaconlake-"))
     return context.getCheckpointDir()

@@ -8,6 +8,7 @@ leaves all tables as they were, and no job overwrites files that it is reading.
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from beaconlake.operators.joins import join_null_safe, lookup_side
 from beaconlake.session import configure
 from beaconlake.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -170,8 +173,7 @@ class Lake:
         self._folders, self.notes = folders, kept_notes
         self._version += 1
         for change in changes:
-            for folder in change.removed:
-                files.discard(self.spark, f"{self.root}/{change.table.name}/{folder}")
+            self._discard_superseded(change)
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table lists: superseded ones, and those of unfinished jobs."""
@@ -183,6 +185,12 @@ class Lake:
                 unused += [f"{table_root}/{folder}" for folder in leftovers]
         return sorted(unused)
 
+    def _discard_superseded(self, change: Change) -> None:
+        table_root = f"{self.root}/{change.table.name}"
+        deleted = sum(files.discard(self.spark, f"{table_root}/{name}") for name in change.removed)
+        if left := len(change.removed) - deleted:
+            logger.warning("%d superseded folders of earlier runs remain in %s", left, table_root)
+
     def _next_commit(self) -> str:
         return f"{self.root}/_commits/{self._version + 1:010d}.json"
 

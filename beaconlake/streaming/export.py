@@ -31,7 +31,10 @@ def hourly_export_stream(
 
     def changes_for(batch: DataFrame) -> list[Change]:
         delivery = settings.delivery(clock(), folders_by=["ingest_date"], manifest_by=_CLIENT_HOUR)
-        events = undelivered(lake, batch).withColumn("ingest_date", F.to_date("created_at"))
+        # The range excludes nothing, but carries over to the ledger, whose older files are skipped.
+        in_range = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
+        events = undelivered(lake, batch.where(in_range))
+        events = events.withColumn("ingest_date", F.to_date("created_at"))
         records = export_records(events, "ingest_date").hint("rebalance", "ingest_date")
         deliver(lake, delivery, records)
 

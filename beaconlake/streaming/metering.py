@@ -55,9 +55,10 @@ def _new_charges(backups: DataFrame, charged: DataFrame, log: DataFrame) -> Data
 
     owners = of_batch(log.select(F.col("id").alias("log_id"), "client_id"))
     standing_charge = F.min(F.struct("day", "client_id")).alias("was")
+    standing = of_batch(charged).groupBy("log_id").agg(standing_charge)
     client = F.when(F.isnull("was"), F.col("client_id")).otherwise(F.col("was.client_id"))
     return (
-        first_backups.join(of_batch(charged).groupBy("log_id").agg(standing_charge), "log_id", "left")
+        first_backups.join(standing, "log_id", "left")
         .where(F.isnull("was") | (F.col("day") < F.col("was.day")))
         .join(owners, "log_id", "left")
         .select("log_id", client.alias("client_id"), "day", F.col("was.day").alias("previous_day"))
