@@ -67,7 +67,7 @@ def as_json(value: Column) -> Column:
 
 def keep_fractions(text: Column) -> Column:
     """Respell ``20.0`` as ``20.0e0`` in JSON text, as a variant would otherwise make it ``20``."""
-    zero_fraction = r"\.0++(?=\s*[,}\]])"
+    zero_fraction = r"\.0++(?=\s*+(?:[,}\]]|\z))"
     skipped = rf'(?:{STRING_TOKEN}|[^".]++|(?!{zero_fraction})\.)*+'
     respelled = F.regexp_replace(text, rf"\G({skipped}{zero_fraction})", "$1e0")
     return F.when(text.rlike(zero_fraction), respelled).otherwise(text)

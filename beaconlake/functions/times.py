@@ -38,11 +38,13 @@ def parse_iso(text: Column) -> Column:
     """
     digits = F.translate(F.regexp_extract(text, _ISO_INSTANT, 1), "-T :.", "")
     padded = F.overlay(F.rpad(digits, 20, "0"), F.lit("."), 15, 0)
-    wall_clock = F.try_to_timestamp(F.concat(padded, F.lit("AD")), F.lit("yyyyMMddHHmmss.SSSSSSG"))
+    wall_clock = F.try_to_timestamp(padded, F.lit("yyyyMMddHHmmss.SSSSSS"))
     offset = F.translate(F.regexp_extract(text, _ISO_INSTANT, 2), ":", "")
     hhmm = F.rpad(offset, 5, "0").cast("bigint")
     offset_minutes = (hhmm / 100).cast("bigint") * 60 + hhmm % 100
-    return F.timestamp_micros(F.unix_micros(wall_clock) - offset_minutes * MICROS_PER_MINUTE)
+    moment = F.timestamp_micros(F.unix_micros(wall_clock) - offset_minutes * MICROS_PER_MINUTE)
+    # An offset can push an instant out of the years 1 to 9999, where few readers can follow.
+    return F.when(F.year(moment).between(1, 9999), moment)
 
 
 def iso_text(moment: Column) -> Column:

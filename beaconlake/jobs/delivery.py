@@ -52,6 +52,10 @@ class Delivery:
     manifest_by: Sequence[str] = ()
     columns: Mapping[str, str] = field(default_factory=dict)
 
+    def shaped_like(self, records: DataFrame) -> Delivery:
+        """This delivery with the columns of ``records``."""
+        return replace(self, columns=dict(records.dtypes))
+
     def read(self, spark: SparkSession, target: str = CLIENT) -> DataFrame:
         """The records in one target's files, with their export id, export time and target."""
         records = read_records(
@@ -94,7 +98,7 @@ def deliver(lake: Lake, delivery: Delivery, records: DataFrame) -> Delivery:
 
     A failed client write is recorded and raised, and marks nothing. A failed backup is recorded.
     """
-    delivery = replace(delivery, columns=dict(records.dtypes))
+    delivery = delivery.shaped_like(records)
     lake.publish(notes={_OPEN_DELIVERY: asdict(delivery)})
     try:
         write_records(records, delivery.roots[CLIENT], delivery.file_format, delivery.folders_by)

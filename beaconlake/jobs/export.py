@@ -17,6 +17,7 @@ from beaconlake.jobs.delivery import (
     deliver,
     new_export_id,
     resume,
+    settle,
     undelivered,
 )
 from beaconlake.operators import exports
@@ -69,10 +70,10 @@ def export_pending(
     """Deliver the oldest ``limit`` pending events, or all of them, as one export.
 
     ``by_client`` gives each client a folder. ``with_client_id=False`` leaves that column out.
+    With nothing pending the export consists of its manifest alone.
     """
-    events = undelivered(lake, log, since)
-    if limit is not None:
-        events = exports.oldest(events, limit)
+    waiting = undelivered(lake, log, since)
+    events = waiting if limit is None else exports.oldest(waiting, limit)
     folders = ["client"] if by_client else []
     events = events.withColumn("client", folder_name(F.col("client_id")))
     records = exports.export_records(events, *folders)
@@ -80,7 +81,10 @@ def export_pending(
         records = records.drop("client_id")
     if by_client:
         records = records.hint("rebalance", *folders)
-    return deliver(lake, settings.delivery(now, folders_by=folders), records)
+    delivery = settings.delivery(now, folders_by=folders)
+    if waiting.isEmpty():
+        return settle(lake, delivery.shaped_like(records))
+    return deliver(lake, delivery, records)
 
 
 def drain_backlog(

@@ -60,7 +60,7 @@ def read_records(
     ``pattern`` is a glob below ``root`` that narrows the folders. No match gives no rows.
     """
     path = f"{root}/{pattern}".rstrip("/")
-    if not files.exists(spark, path):
+    if not files.exists(spark, f"{path}/*=*" if folders_by else path):
         return no_rows(spark, _schema({**columns, "file_path": "string", "file_size": "bigint"}))
     reader = spark.read.option("basePath", root).schema(_schema(columns))
     if file_format == "json":

@@ -7,6 +7,7 @@ import pytest
 
 from beaconlake.session import build_session
 from beaconlake.sources.files import scratch_scope
+from beaconlake.sources.lake import Lake
 from tests import odd_rows
 from tests.tables import write_tables
 
@@ -33,6 +34,11 @@ def scratch(spark):
         yield
 
 
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -41,3 +47,17 @@ def sample_root() -> Path:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.all_tables())
+
+
+@pytest.fixture
+def with_settings(spark):
+    """A function that changes session settings until the test ends."""
+    previous = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(previous)

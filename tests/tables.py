@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from functools import cache
 from pathlib import Path
@@ -11,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from beaconlake.plans.common import DEFAULT_NOW
 from beaconlake.sources.inputs import SCHEMAS
@@ -75,6 +76,18 @@ def as_frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(as_arrow(table, rows))
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: list) -> list:
+    """The value of a column function for each of ``texts``, in their order."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return rows.select(function(rows["text"])).toArrow().column(0).to_pylist()
+
+
+def stored_text(root: str) -> str:
+    """The values in all Parquet files under ``root``, whether or not a table lists them."""
+    tables = (pq.ParquetFile(path).read() for path in Path(root).rglob("part-*.parquet"))
+    return repr([table.to_pylist() for table in tables])
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables to ``folder``, empty unless rows are given."""
     folder.mkdir(exist_ok=True)

@@ -1,45 +1,18 @@
 """Every plan with a fixed result, against its SQL statement or a plain Python version.
 
-Each runs on the sample tables and on the odd rows.
+Each runs on the sample tables, on the odd rows and on empty tables.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-
 import pytest
 
 from beaconlake.plans.catalog import all_plans
-from beaconlake.plans.common import equivalent_sql
-from beaconlake.sources.files import scratch_scope
 from tests.compare import assert_same_rows, records
-from tests.models import collection, gateway, payloads
-from tests.tables import run_sql
-
-EXPECTED = {
-    **{name: partial(run_sql, statement=statement) for name, statement in equivalent_sql().items()},
-    "ingest_events": collection.ingest_events,
-    "stream_ingest_events": collection.ingest_events,
-    "ingest_authorized_private": collection.ingest_authorized_private,
-    "ingest_with_export_trigger": collection.ingest_with_export_trigger,
-    "parse_envelopes": collection.parse_envelopes,
-    "expand_batches": collection.expand_batches,
-    "parse_event_times": collection.parse_event_times,
-    "redact_payloads": collection.redact_payloads,
-    "resolve_client_addresses": collection.resolve_client_addresses,
-    "validate_requests": collection.validate_requests,
-    "validate_child_events": collection.validate_child_events,
-    "storage_width_rejects": collection.storage_width_rejects,
-    "validation_summary": collection.validation_summary,
-    "rate_limit_admission": gateway.rate_limit_admission,
-    "stream_rate_limit": gateway.stream_rate_limit,
-    "gateway_decisions": gateway.gateway_decisions,
-    "payload_containment_search": payloads.payload_containment_search,
-    "payload_schema_profile": payloads.payload_schema_profile,
-    "scrub_stored_payloads": payloads.scrub_stored_payloads,
-    "export_run_json": payloads.export_run_json,
-}
+from tests.expected import EXPECTED, JSON_COLUMNS
+from tests.side_by_side import started_side_by_side
+from tests.tables import write_tables
+
 TESTED_BY_THEIR_PROPERTIES = {
     "abusive_address_scores",
     "approx_heavy_addresses",
@@ -49,41 +22,44 @@ TESTED_BY_THEIR_PROPERTIES = {
     "ingest_volume_forecast",
     "session_purchase_model",
 }
-JSON_COLUMNS = ("event_data", "attribution", "browser", "page")
 RESPELLED_PAYLOADS = ("export_run_json", "scrub_stored_payloads")
 
 
 @pytest.fixture(scope="module")
-def folders(sample_root, odd_dir):
-    return {"sample": str(sample_root / "sf0.01"), "odd": odd_dir}
+def folders(sample_root, odd_dir, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(sample_root / "sf0.01"), "odd": odd_dir, "empty": empty}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected cases, started side by side: planning a job keeps only one core busy."""
+    def run(case):
+        plan, tables = case
+        return records(all_plans()[plan](spark, folders[tables]))
 
-    def run(plan, tables):
-        with scratch_scope(spark):
-            return records(all_plans()[plan](spark, folders[tables]))
-
-    selected = [item for item in request.session.items if item.function is test_result]
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["plan"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with started_side_by_side(spark, run, cases) as outcomes:
+        yield outcomes
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("plan", sorted(EXPECTED))
 def test_result(results, folders, plan, tables):
     actual = results[plan, tables].result()
-    assert actual
+    assert actual or tables == "empty"
     if plan.endswith("ingest_events"):
         _check_and_remove_ids(actual)
     json_columns = ["raw_event_data"] if plan in RESPELLED_PAYLOADS else JSON_COLUMNS
     assert_same_rows(actual, EXPECTED[plan](folders[tables]), json_columns)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("plan", sorted(TESTED_BY_THEIR_PROPERTIES))
+def test_nothing_comes_from_nothing(results, plan, tables):
+    assert results[plan, tables].result() == []
+
+
 def test_every_plan_is_tested():
     assert set(all_plans()) == set(EXPECTED) | TESTED_BY_THEIR_PROPERTIES
 
