@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,14 +76,19 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder to write the result to as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
         for parameter in list(inspect.signature(plan).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                default=parameter.default,
-                help=None if parameter.default is None else "default: %(default)s",
-                **_OPTION_TYPES[parameter.annotation.removesuffix(" | None")],
-            )
+            _add_option(command, parameter)
     for chore in (compact, unused_folders):
         command = add_command(chore)
         command.set_defaults(command=chore)
         command.add_argument("lake_dir")
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    default = datetime.now(timezone.utc) if parameter.name == "now" else parameter.default
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        default=default,
+        help=None if default is None else "default: %(default)s",
+        **_OPTION_TYPES[parameter.annotation.removesuffix(" | None")],
+    )

@@ -62,23 +62,27 @@ def redaction(event_data: Column) -> Column:
     Sensitive members lose their whole value and long strings are cut. Nested objects are treated
     alike; lists are left as they are.
     """
-    suspect = _if_suspect(event_data, _LONG_STRING, _SENSITIVE_KEY)
+    suspect = F.when(_is_suspect(event_data, _LONG_STRING, _SENSITIVE_KEY), event_data)
     return _in_python(_redact_event_data, "text string, redacted int, truncated int", suspect)
 
 
 def redacted_envelope(envelope: Column) -> Column:
     """Envelope text with its own and its children's ``eventData`` redacted."""
-    suspect = _if_suspect(envelope, _LONG_STRING, _SENSITIVE_KEY)
+    suspect = F.when(_is_suspect(envelope, _LONG_STRING, _SENSITIVE_KEY), envelope)
     return F.coalesce(_in_python(_redact_envelope, "string", suspect), envelope)
 
 
+def may_leak(payload: Column) -> Column:
+    """True for every payload in which :func:`scrubbing` finds a leak, and for a few more."""
+    return _is_suspect(payload, _UNREDACTED_KEY)
+
+
 def scrubbing(payload: Column) -> Column:
     """Scrub a stored payload: ``struct<text, leaks, leaked_keys>``, null if nothing leaked.
 
     Unlike redaction this also searches lists, and it cuts no strings.
     """
-    result_type = "text string, leaks int, leaked_keys string"
-    return _in_python(_scrub_payload, result_type, _if_suspect(payload, _UNREDACTED_KEY))
+    return _in_python(_scrub_payload, "text string, leaks int, leaked_keys string", payload)
 
 
 def member_types(document: Column) -> Column:
@@ -86,15 +90,15 @@ def member_types(document: Column) -> Column:
     return _in_python(_member_types, "array<struct<key_path:string, json_type:string>>", document)
 
 
-def _if_suspect(text: Column, *patterns: str) -> Column:
-    """``text`` if it matches one of ``patterns`` or could evade them, else null.
+def _is_suspect(text: Column, *patterns: str) -> Column:
+    """Whether ``text`` matches one of ``patterns`` or could evade them.
 
     Escapes can spell any key, and the Kelvin sign has an ASCII letter as its lower case.
     """
     suspect = text.contains("\\") | text.contains("\N{KELVIN SIGN}")
     for pattern in patterns:
         suspect |= text.rlike(pattern)
-    return F.when(suspect, text)
+    return suspect
 
 
 def _in_python(function: Callable[[Any], Any], result_type: str, text: Column) -> Column:

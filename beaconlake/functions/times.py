@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def midnight(moment: datetime) -> datetime:
+    """The start of the UTC day of ``moment``."""
+    return datetime.combine(as_utc(moment).date(), time.min, timezone.utc)
+
+
 def instant(moment: datetime) -> Column:
     """``moment`` as a literal."""
     return F.lit(as_utc(moment))

@@ -17,7 +17,7 @@ from beaconlake.functions.web import host_domain
 from beaconlake.operators import privacy, validation
 from beaconlake.operators.attribution import attribute
 from beaconlake.operators.envelopes import batch_size, once_per_request, parse, text_member
-from beaconlake.operators.joins import lookup_side
+from beaconlake.operators.joins import fits_broadcast, lookup_side
 from beaconlake.operators.records import event_records, with_address
 from beaconlake.sources import stored
 from beaconlake.sources.files import materialize
@@ -28,17 +28,23 @@ def ingest(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]
     """Store each new request whole, in the log or in the quarantine. The host names the tenant."""
     fresh = unseen(lake, requests, stored.LOG, stored.QUARANTINE)
     invalid = validation.rejected(parse(fresh), validation.storage_rules())
-    quarantined = lake.append(stored.QUARANTINE, once_per_request(invalid))
-    # Requests are grouped by day while they are still one compact row each.
-    accepted = (
-        once_per_request(_without(fresh, lake.staged(quarantined)))
-        .withColumn("ingest_date", F.to_date("received_at"))
-        .hint("rebalance", "ingest_date")
-    )
+    quarantined = lake.append(stored.QUARANTINE, once_per_request(invalid), regroup=False)
+    # Ranges of time keep each day together and give every task the same share of a busy day.
+    # They are formed while a request is still one compact row.
+    accepted = once_per_request(_without(fresh, lake.staged(quarantined)))
+    accepted = accepted.repartitionByRange("received_at", "request_id")
     attributed = attribute(with_address(accepted), registry, host_domain(F.col("host")))
     return [quarantined, lake.append(stored.LOG, event_records(attributed), regroup=False)]
 
 
+def ingest_leniently(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]:
+    """Like :func:`ingest`, but a bad child is set aside by itself and its batch is stored."""
+    parsed = parse(unseen(lake, requests, stored.LOG, stored.QUARANTINE))
+    bad_children = validation.check_children(parsed).where(~F.col("valid")).distinct()
+    set_aside = lake.upsert(stored.INVALID_CHILDREN, bad_children)
+    return [set_aside, *ingest(lake, validation.without_bad_children(parsed), registry)]
+
+
 def ingest_private(
     lake: Lake, requests: DataFrame, registry: DataFrame, tenants: DataFrame
 ) -> list[Change]:
@@ -78,8 +84,8 @@ def ingest_with_consent(
     timeline = privacy.with_site_tenant(once_per_request(facts), registry, tenants).unionByName(
         earlier_choices, allowMissingColumns=True
     )
-    judged = privacy.consent_decisions(materialize(timeline), tenants)
-    decisions = materialize(judged.where(F.isnotnull("body_hash")))
+    checked = privacy.consent_decisions(materialize(timeline), tenants)
+    decisions = materialize(checked.where(F.isnotnull("body_hash")))
     anonymous = decisions.withColumn(
         "visitor_id", F.when(F.isnotnull("stated"), F.col("visitor_id"))
     )
@@ -96,7 +102,7 @@ def sort_out_invalid(lake: Lake, requests: DataFrame) -> list[Change]:
     """Split new requests by the wire rules into a clean table and one of invalid requests."""
     fresh = unseen(lake, requests, stored.CLEAN_REQUESTS, stored.INVALID_REQUESTS)
     rejected = validation.rejected(parse(fresh), validation.wire_rules())
-    invalid = lake.append(stored.INVALID_REQUESTS, once_per_request(rejected))
+    invalid = lake.append(stored.INVALID_REQUESTS, once_per_request(rejected), regroup=False)
     clean = once_per_request(_without(fresh, lake.staged(invalid)))
     return [invalid, lake.append(stored.CLEAN_REQUESTS, clean)]
 
@@ -112,8 +118,11 @@ def unseen(lake: Lake, requests: DataFrame, *tables: Table) -> DataFrame:
     partitions = {"ingest_date": days, "month": months_of(days)}
     known = [lake.read(table, partitions.get(table.partition_by)) for table in tables]
     known_ids = reduce(DataFrame.union, (rows.select("request_id") for rows in known))
-    arrived = lookup_side(requests.select("request_id").distinct())
-    return _without(requests, known_ids.join(arrived, "request_id", "left_semi").distinct())
+    if not fits_broadcast(known_ids):
+        # Few of the ids come again, and finding those first spares the bodies a shuffle.
+        arrived = lookup_side(requests.select("request_id").distinct())
+        known_ids = known_ids.join(arrived, "request_id", "left_semi").distinct()
+    return _without(requests, known_ids)
 
 
 def _without(requests: DataFrame, others: DataFrame) -> DataFrame:
@@ -126,7 +135,7 @@ def _block(lake: Lake, requests: DataFrame, registry: DataFrame, tenants: DataFr
     foreign = F.isnotnull("envelope") & F.isnull("client_id")
     rules = {**validation.storage_rules(), "unauthorized_site": foreign}
     rejected = validation.rejected(privacy.with_site_tenant(parsed, registry, tenants), rules)
-    return lake.append(stored.BLOCKED_REQUESTS, once_per_request(rejected))
+    return lake.append(stored.BLOCKED_REQUESTS, once_per_request(rejected), regroup=False)
 
 
 def _store_privately(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions.times import as_utc
+from beaconlake.functions.times import midnight
 from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.periods import stored_since
 
@@ -23,7 +23,7 @@ def amount_for(events: Column) -> Column:
 def usage_today(log: DataFrame, now: datetime) -> DataFrame:
     """Per client, the events stored since midnight, those exported, and the last export."""
     return (
-        stored_since(log, datetime.combine(as_utc(now).date(), time.min))
+        stored_since(log, midnight(now))
         .groupBy("client_id")
         .agg(
             F.count("*").alias("total_events"),

@@ -1,4 +1,7 @@
-"""Reading request bodies as envelopes and expanding batches into events."""
+"""Reading request bodies as envelopes and expanding batches into events.
+
+The expressions are cached: building them takes a second, which every micro-batch would pay.
+"""
 
 from __future__ import annotations
 
@@ -30,6 +33,8 @@ CONTEXT_MEMBERS = (
 )
 ENVELOPE_MEMBERS = (*EVENT_MEMBERS, *CONTEXT_MEMBERS, "events", "batchMetadata")
 
+PARSED_COLUMNS = ("envelope", "children", "document")
+
 BATCH_TYPE = "batch"
 UNKNOWN = "unknown"
 
@@ -51,20 +56,9 @@ def with_envelope(requests: DataFrame) -> DataFrame:
     object. ``children`` holds the entries of ``events`` if that is a list; an entry that is not an
     object is null. ``document`` is the whole body as a variant.
     """
-    # Spark's parser ignores whatever follows the first value. Parsing the body as the first entry
-    # of a list that has to end in the body's own hash turns such text into a mismatch.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), keep_fractions(F.col("body")), F.lit(","), seal, F.lit("]"))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    document = F.try_variant_get("_sealed", "$[0]", "variant")
-    members = F.try_variant_get("_sealed", "$[0]", object_type(ENVELOPE_MEMBERS).simpleString())
-    children = member("events").try_cast(ArrayType(object_type(EVENT_MEMBERS)))
-    return (
-        requests.withColumn("_sealed", F.try_parse_json(sealed))
-        .withColumn("envelope", computed_once(F.when(intact, members)))
-        .withColumns({"children": children, "document": document})
-        .drop("_sealed")
-    )
+    for columns in _parsing_steps():
+        requests = requests.withColumns(columns)
+    return requests.drop("_sealed")
 
 
 @cache
@@ -110,39 +104,11 @@ def expand(parsed: DataFrame) -> DataFrame:
     Type, time and data are the event's own; ``event`` holds them as variants. All context comes
     from the envelope. A missing time is the envelope's, and an unreadable one ``received_at``.
     """
-    itself = F.array(F.struct(*(member(name).alias(name) for name in EVENT_MEMBERS)))
-    events = F.when(_is_batch(), F.concat(itself, "children")).otherwise(itself)
-    context = {
-        "batch_size": batch_size(),
-        "_batch_time": text_member("timestamp"),
-        "session_id": text_member("sessionId"),
-        "visitor_id": text_member("visitorId"),
-        "site_id": F.coalesce(text_member("siteId"), F.lit(UNKNOWN)),
-        "url": text_member("url"),
-        "path": text_member("path"),
-        "referrer": text_member("referrer"),
-        "attribution": as_json(member("attribution")),
-        "browser": as_json(member("browser")),
-        "page": as_json(member("page")),
-    }
-    event_type = as_string(F.col("event.eventType"))
-    own_time = as_string(F.col("event.timestamp"))
-    time_source = (
-        F.when(F.isnull("_stated_at"), "received")
-        .when(own_time.isNotNull(), "own")
-        .otherwise("batch")
-    )
-    return (
-        parsed.where(F.col("envelope").isNotNull())
-        .withColumns(context)
-        .select("*", F.posexplode(events).alias("seq", "event"))
-        .withColumn("event_type", F.when(F.col("seq") > 0, strip(event_type)).otherwise(event_type))
-        .withColumn("timestamp_text", F.coalesce(own_time, "_batch_time"))
-        .withColumn("_stated_at", parse_iso(F.col("timestamp_text")))
-        .withColumn("event_ts", F.coalesce("_stated_at", "received_at"))
-        .withColumn("time_source", time_source)
-        .drop("_batch_time", "_stated_at")
-    )
+    readable = parsed.where(F.isnotnull("envelope")).withColumns(_context_columns())
+    events = readable.select("*", _numbered_events())
+    for columns in _event_steps():
+        events = events.withColumns(columns)
+    return events.drop("_batch_time", "_stated_at")
 
 
 def redact_event_data(events: DataFrame) -> DataFrame:
@@ -163,3 +129,64 @@ def redact_event_data(events: DataFrame) -> DataFrame:
 @cache
 def _is_batch() -> Column:
     return text_member("eventType").eqNullSafe(BATCH_TYPE) & F.col("children").isNotNull()
+
+
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    # Spark's parser ignores whatever follows the first value. Parsing the body as the first entry
+    # of a list that has to end in the body's own hash turns such text into a mismatch.
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit("["), keep_fractions(F.col("body")), F.lit(","), seal, F.lit("]"))
+    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    members = F.try_variant_get("_sealed", "$[0]", object_type(ENVELOPE_MEMBERS).simpleString())
+    return [
+        {"_sealed": F.try_parse_json(sealed)},
+        {"envelope": computed_once(F.when(intact, members))},
+        {
+            "children": member("events").try_cast(ArrayType(object_type(EVENT_MEMBERS))),
+            "document": F.try_variant_get("_sealed", "$[0]", "variant"),
+        },
+    ]
+
+
+@cache
+def _context_columns() -> dict[str, Column]:
+    return {
+        "batch_size": batch_size(),
+        "_batch_time": text_member("timestamp"),
+        "session_id": text_member("sessionId"),
+        "visitor_id": text_member("visitorId"),
+        "site_id": F.coalesce(text_member("siteId"), F.lit(UNKNOWN)),
+        "url": text_member("url"),
+        "path": text_member("path"),
+        "referrer": text_member("referrer"),
+        "attribution": as_json(member("attribution")),
+        "browser": as_json(member("browser")),
+        "page": as_json(member("page")),
+    }
+
+
+@cache
+def _numbered_events() -> Column:
+    itself = F.array(F.struct(*(member(name).alias(name) for name in EVENT_MEMBERS)))
+    events = F.when(_is_batch(), F.concat(itself, "children")).otherwise(itself)
+    return F.posexplode(events).alias("seq", "event")
+
+
+@cache
+def _event_steps() -> list[dict[str, Column]]:
+    event_type = as_string(F.col("event.eventType"))
+    own_time = as_string(F.col("event.timestamp"))
+    time_source = (
+        F.when(F.isnull("_stated_at"), "received")
+        .when(own_time.isNotNull(), "own")
+        .otherwise("batch")
+    )
+    return [
+        {
+            "event_type": F.when(F.col("seq") > 0, strip(event_type)).otherwise(event_type),
+            "timestamp_text": F.coalesce(own_time, "_batch_time"),
+        },
+        {"_stated_at": parse_iso(F.col("timestamp_text"))},
+        {"event_ts": F.coalesce("_stated_at", "received_at"), "time_source": time_source},
+    ]

@@ -182,6 +182,23 @@ def uploaded_to(target: str) -> Column:
     return F.col("success") & (F.col("upload_type") == target)
 
 
+def run_history(receipts: DataFrame, log: DataFrame) -> DataFrame:
+    """Per export and target, what its receipts report and the ingest times that it covered."""
+    ingest_times = log.select(F.col("id").alias("log_id"), "created_at")
+    return (
+        receipts.distinct()
+        .join(ingest_times, "log_id", "left")
+        .groupBy("export_id", F.col("upload_type").alias("target"))
+        .agg(
+            F.max("uploaded_at").alias("export_time"),
+            F.count("*").alias("event_count"),
+            F.count_if(~F.col("success")).alias("failed_events"),
+            F.min("created_at").alias("range_start"),
+            F.max("created_at").alias("range_end"),
+        )
+    )
+
+
 def reconcile(receipts: DataFrame, log: DataFrame) -> DataFrame:
     """Per event with receipts, its successful uploads and whether the log's mark agrees."""
     copies = (

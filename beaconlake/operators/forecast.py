@@ -18,6 +18,9 @@ WEEK = 7
 BASELINE_WEEKS = 4
 TREND_WEEKS = 8
 
+# One week's backtest is noisy, so the learned weight is drawn towards the unbiased baseline.
+_SHRINKAGE = 0.7
+
 
 def daily_volumes(log: DataFrame) -> DataFrame:
     """The ``volume`` of events per ``client_id`` and ingest ``day``."""
@@ -34,7 +37,7 @@ def forecast_week(volumes: DataFrame, start: date) -> DataFrame:
     miss = F.col("actual") - F.col("baseline")
     backtest = _predictions(volumes, start - timedelta(days=WEEK))
     least_squares = backtest.agg(F.try_divide(F.sum(gain * miss), F.sum(gain * gain))).first()[0]
-    weight = 1.0 if least_squares is None else min(max(least_squares, 0.0), 1.0)
+    weight = _SHRINKAGE * (1.0 if least_squares is None else min(max(least_squares, 0.0), 1.0))
     forecast = F.round(F.col("baseline") + weight * gain, 6)
     return _predictions(volumes, start).withColumn("forecast", forecast).drop("pooled")
 

@@ -60,8 +60,8 @@ def decisions(access: DataFrame, registry: DataFrame) -> DataFrame:
         .when(_is_preflight(), "preflight_denied")
         .otherwise("forwarded")
     )
-    judged = admit(with_limits(access)).withColumn("origin_domain", origin_domain(F.col("origin")))
-    return with_origin_verdict(judged, registry).withColumn("decision", decision)
+    checked = admit(with_limits(access)).withColumn("origin_domain", origin_domain(F.col("origin")))
+    return with_origin_verdict(checked, registry).withColumn("decision", decision)
 
 
 def origin_traffic(access: DataFrame, registry: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def origin_traffic(access: DataFrame, registry: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_seen"),
         )
     )
-    judged = with_origin_verdict(traffic, registry)
-    return judged.select("origin_domain", "allowed", *traffic.columns[1:])
+    checked = with_origin_verdict(traffic, registry)
+    return checked.select("origin_domain", "allowed", *traffic.columns[1:])
 
 
 def heavy_addresses(access: DataFrame, min_share: float) -> DataFrame:

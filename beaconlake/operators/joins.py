@@ -11,7 +11,7 @@ from beaconlake.operators.sizing import estimated_bytes
 from beaconlake.sources.files import materialize
 
 # Measured as compressed Parquet, which takes several times as much memory once it is loaded.
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -21,9 +21,14 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     looks too large is written out and measured. If it is too large, the join shuffles two plain
     inputs, which is the shape in which adaptive execution splits a hot key over many tasks.
     """
-    if estimated_bytes(rows) > MAX_BROADCAST_BYTES:
+    if not fits_broadcast(rows):
         rows = materialize(rows)
-    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is known to be small enough to send to every executor."""
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

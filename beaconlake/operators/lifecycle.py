@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions.evaluation import computed_once
-from beaconlake.functions.json_trees import scrubbing
+from beaconlake.functions.json_trees import may_leak, scrubbing
 from beaconlake.functions.numbers import holds
 from beaconlake.functions.text import matches, salted_hash
 from beaconlake.functions.times import instant
@@ -107,8 +107,10 @@ def reattribute(log: DataFrame, registry: DataFrame) -> DataFrame:
 
 def find_leaks(log: DataFrame) -> DataFrame:
     """The events whose payload holds sensitive values, with the payload scrubbed."""
+    payload = F.col("raw_event_data")
     return (
-        log.select("id", computed_once(scrubbing(F.col("raw_event_data"))).alias("finding"))
+        log.where(may_leak(payload))
+        .select("id", computed_once(scrubbing(payload)).alias("finding"))
         .where(F.isnotnull("finding"))
         .select("id", "finding.*")
         .withColumnRenamed("text", "scrubbed_payload")

@@ -116,9 +116,9 @@ def capacity(steps: DataFrame, requests: DataFrame) -> DataFrame:
 
 def readiness(steps: DataFrame, requests: DataFrame) -> DataFrame:
     """For each phased step at the rate of one client, whether the platform passed."""
-    judged = steps.where((F.col("test_kind") == "phased") & (F.col("target_eps") == CLIENT_EPS))
+    checked = steps.where((F.col("test_kind") == "phased") & (F.col("target_eps") == CLIENT_EPS))
     return (
-        step_statistics(judged, requests)
+        step_statistics(checked, requests)
         .select(
             "step_id",
             "run_id",

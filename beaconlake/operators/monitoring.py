@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions.numbers import spread
+from beaconlake.functions.text import first_capture
 from beaconlake.functions.times import seconds_between
 from beaconlake.operators.ordering import with_window_columns
 
@@ -64,7 +65,7 @@ def cpu_by_service(snapshots: DataFrame) -> DataFrame:
     """Per run and service, the mean, peak and spread of the readable CPU figures."""
     name, cpu = F.lower("name"), F.col("cpu")
     service = F.coalesce(*(F.when(name.contains(word), of) for word, of in SERVICE_WORDS.items()))
-    reading = F.regexp_extract("cpu_percent", r"^(\d+(?:\.\d+)?)%*\z", 1).try_cast("double")
+    reading = first_capture(F.col("cpu_percent"), r"^(\d+(?:\.\d+)?)%*\z").cast("double")
     return (
         snapshots.select("monitor_id", F.inline("containers"))
         .select("monitor_id", service.alias("service"), reading.alias("cpu"))

@@ -11,7 +11,7 @@ from beaconlake.functions.times import as_utc, instant
 
 
 def stored_since(log: DataFrame, moment: datetime) -> DataFrame:
-    """The events stored at or after ``moment``. Of a log laid out by day, no earlier day is read."""
+    """The events stored at or after ``moment``. Folders of earlier days are not read."""
     if "ingest_date" in log.columns:
         log = log.where(F.col("ingest_date") >= as_utc(moment).date())
     return log.where(F.col("created_at") >= instant(moment))

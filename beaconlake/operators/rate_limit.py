@@ -8,7 +8,7 @@ can make it. The sequential part is kept as small as it can be:
 2. The requests of the other minutes are sorted and packed into blocks of bounded size, in parallel.
 3. Each stretch is replayed block by block. The replay jumps over refused requests by binary search
    and reports only the admitted ones, of which a minute has at most as many as the highest limit.
-4. Every request is then judged against the admissions of its minute, in parallel again.
+4. Every request is then checked against the admissions of its minute, in parallel again.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +44,7 @@ _OPTIONAL_COLUMNS = (
 
 def with_address(requests: DataFrame) -> DataFrame:
     """Add the sender's ``ip_address`` and its ``ip_version``, null if the fallback is used."""
-    claimed = claimed_address(F.col("x_forwarded_for"), F.col("peer_ip"))
-    return requests.withColumns(
-        {"ip_address": valid_or_fallback(claimed), "ip_version": ip_version(claimed)}
-    )
+    return requests.withColumns(_address_columns())
 
 
 def event_records(accepted: DataFrame) -> DataFrame:
@@ -56,11 +54,46 @@ def event_records(accepted: DataFrame) -> DataFrame:
     inside its wrapper. All ids derive from ``request_id``, so a rerun produces the same rows.
     """
     redacted = accepted.withColumn("body", redacted_envelope(F.col("body")))
-    requests = with_envelope(redacted).withColumns(
-        {"batch_id": name_based_uuid(F.col("request_id")), "context": _shared_context()}
-    )
+    requests = with_envelope(redacted).withColumns(_request_columns())
+    return expand(requests).select(*_log_columns())
+
+
+def with_log_defaults(rows: DataFrame, now: datetime) -> DataFrame:
+    """Complete rows for a bulk load, as column defaults would. Present columns are not touched.
+
+    Only ``id``, ``event_type`` and ``raw_event_data`` have no default.
+    """
+    defaults = {
+        "event_id": name_based_uuid(F.lit("row"), F.col("id")),
+        "event_ts": instant(now),
+        "created_at": instant(now),
+        "export_status": F.lit("pending"),
+        **dict.fromkeys(_OPTIONAL_COLUMNS, F.lit(None)),
+    }
+    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+    return rows.withColumns(missing)
+
+
+@cache
+def _address_columns() -> dict[str, Column]:
+    claimed = claimed_address(F.col("x_forwarded_for"), F.col("peer_ip"))
+    return {"ip_address": valid_or_fallback(claimed), "ip_version": ip_version(claimed)}
+
+
+@cache
+def _request_columns() -> dict[str, Column]:
+    """What a request's rows share. ``context`` is JSON text of what children inherit."""
+    inherited = F.struct(*(member(name).alias(name) for name in CONTEXT_MEMBERS))
+    return {
+        "batch_id": name_based_uuid(F.col("request_id")),
+        "context": F.when(batch_size() > 1, F.to_json(inherited, _WITH_NULLS)),
+    }
+
+
+@cache
+def _log_columns() -> list[Column]:
     payload = F.when(F.col("seq") == 0, F.to_json("document")).otherwise(_child_payload())
-    return expand(requests).select(
+    return [
         _log_id().alias("id"),
         name_based_uuid(F.col("request_id"), F.col("seq")).alias("event_id"),
         "event_type",
@@ -80,23 +113,7 @@ def event_records(accepted: DataFrame) -> DataFrame:
         F.lit("pending").alias("export_status"),
         "request_id",
         "seq",
-    )
-
-
-def with_log_defaults(rows: DataFrame, now: datetime) -> DataFrame:
-    """Complete rows for a bulk load, as column defaults would. Present columns are not touched.
-
-    Only ``id``, ``event_type`` and ``raw_event_data`` have no default.
-    """
-    defaults = {
-        "event_id": name_based_uuid(F.lit("row"), F.col("id")),
-        "event_ts": instant(now),
-        "created_at": instant(now),
-        "export_status": F.lit("pending"),
-        **dict.fromkeys(_OPTIONAL_COLUMNS, F.lit(None)),
-    }
-    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
-    return rows.withColumns(missing)
+    ]
 
 
 def _log_id() -> Column:
@@ -105,12 +122,6 @@ def _log_id() -> Column:
     return F.shiftleft("request_id", _SEQ_BITS).bitwiseOR(wrapped.bitwiseXOR(F.col("seq")))
 
 
-def _shared_context() -> Column:
-    """JSON text of the members that children inherit, made once per request."""
-    context = F.struct(*(member(name).alias(name) for name in CONTEXT_MEMBERS))
-    return F.when(batch_size() > 1, F.to_json(context, _WITH_NULLS))
-
-
 def _child_payload() -> Column:
     """A child as an envelope of its own: its members joined to the shared ``context``."""
     own = F.struct(

@@ -28,7 +28,7 @@ def says(text: str) -> Column:
 
 def reported_number(pattern: str) -> Column:
     """The number that ``pattern`` first captures in ``message``, or null."""
-    return F.regexp_extract("message", pattern, 1).try_cast("int")
+    return first_capture(F.col("message"), pattern).cast("int")
 
 
 def batch_sizes(logs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions.evaluation import computed_once
 from beaconlake.functions.json_values import (
+    as_list,
     as_string,
     escaped_size,
     is_object,
@@ -20,7 +21,13 @@ from beaconlake.functions.json_values import (
 from beaconlake.functions.numbers import percent
 from beaconlake.functions.text import non_empty, starts_with_any, strip
 from beaconlake.functions.web import URL_SCHEMES, declared_too_large, declares_json
-from beaconlake.operators.envelopes import batch_size, member, once_per_request, text_member
+from beaconlake.operators.envelopes import (
+    PARSED_COLUMNS,
+    batch_size,
+    member,
+    once_per_request,
+    text_member,
+)
 
 # Limits of the wire format. Lengths count code points.
 WIRE_LENGTHS = {
@@ -96,12 +103,12 @@ def broken_rules(rules: Mapping[str, Column]) -> Column:
 
 def rejected(parsed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The requests that break one of ``rules``, with their ``reasons``."""
-    judged = parsed.withColumn("reasons", broken_rules(rules))
-    judged = judged.withColumn("reasons", computed_once(F.col("reasons")))
-    return judged.where(F.col("reasons") != "").drop("envelope", "children", "document")
+    checked = parsed.withColumn("reasons", broken_rules(rules))
+    checked = checked.withColumn("reasons", computed_once(F.col("reasons")))
+    return checked.where(F.col("reasons") != "").drop(*PARSED_COLUMNS)
 
 
-def judge_children(parsed: DataFrame) -> DataFrame:
+def check_children(parsed: DataFrame) -> DataFrame:
     """One row per entry of ``events``: its verdict and, if it is rejected, its JSON text."""
     valid = F.isnull("reason")
     entry = F.try_variant_get(member("events"), F.format_string("$[%d]", "index"), "variant")
@@ -120,6 +127,20 @@ def judge_children(parsed: DataFrame) -> DataFrame:
     )
 
 
+def without_bad_children(parsed: DataFrame) -> DataFrame:
+    """The requests, with the rejected children cut from a ``body`` that has no other fault."""
+    good = F.filter(
+        as_list(member("events")), lambda _, index: child_reason(F.get("children", index)).isNull()
+    )
+    members = F.transform_values(
+        F.col("document").cast("map<string,variant>"),
+        lambda name, value: F.when(name == "events", good.cast("variant")).otherwise(value),
+    )
+    repairable = broken_rules(wire_rules()) == "bad_child"
+    body = F.when(repairable, F.to_json(members)).otherwise(F.col("body"))
+    return parsed.withColumn("body", body).drop(*PARSED_COLUMNS)
+
+
 def width_rejects(parsed: DataFrame) -> DataFrame:
     """One row per valid request and column of the log that one of its values does not fit."""
     overflows = [

@@ -66,6 +66,33 @@ def linked_groups(log: DataFrame) -> DataFrame:
     )
 
 
+def ticket_scope(log: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per ticket, the events of its visitor at its client, and of the ids linked to that one."""
+    visitor, group = ["client_id", "visitor_id"], ["client_id", "group_id"]
+    per_visitor = materialize(
+        log.dropna(subset=visitor)
+        .groupBy(*visitor)
+        .agg(F.count("*").alias("own_events"))
+        .join(linked_groups(log).drop("group_size"), visitor, "left")
+        .withColumn("group_id", F.coalesce("group_id", "visitor_id"))
+    )
+    per_group = per_visitor.groupBy(*group).agg(
+        F.count("*").alias("visitors"), F.sum("own_events").alias("events")
+    )
+    reach = per_visitor.join(lookup_side(per_group), group).select(
+        *visitor,
+        "own_events",
+        (F.col("visitors") - 1).alias("linked_visitors"),
+        (F.col("events") - F.col("own_events")).alias("linked_events"),
+    )
+    figures = reach.columns[len(visitor) :]
+    return (
+        tickets.join(lookup_side(reach), visitor, "left")
+        .select("ticket_id", "kind", *visitor, *figures)
+        .fillna(0, figures)
+    )
+
+
 def daily_sketches(log: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the visitors per ``client_id`` and ingest ``day``."""
     # The sketch ignores empty text, but not its hash.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconlake.functions.times import midnight
 from beaconlake.jobs import summaries
 from beaconlake.operators import engagement, forecast, orders, payloads, sessions, visitors
-from beaconlake.plans.common import read_log
+from beaconlake.plans.common import DEFAULT_NOW, read_log
 from beaconlake.sources.files import materialize
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
@@ -19,8 +20,6 @@ DEFAULT_PATTERNS = {
     "two_in_euro": {"eventData": {"currency": "EUR", "items": [{"quantity": 2}]}},
     "exit_purchase": {"events": [{"eventType": "purchase"}], "batchMetadata": {"sentOnExit": True}},
 }
-DEFAULT_TRAIN_BEFORE = datetime(2025, 3, 10, tzinfo=timezone.utc)
-DEFAULT_FORECAST_START = date(2025, 3, 12)
 
 
 def payload_containment_search(
@@ -92,6 +91,12 @@ def linked_visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.linked_groups(read_log(spark, data_dir))
 
 
+def subject_request_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticket, the events that it covers and those it would miss under linked visitor ids."""
+    tickets = read_table(spark, data_dir, "subject_requests")
+    return visitors.ticket_scope(read_log(spark, data_dir), tickets)
+
+
 def approx_unique_visitors(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
@@ -106,15 +111,24 @@ def session_purchase_model(
     data_dir: str,
     *,
     lake_dir: str | None = None,
-    train_before: datetime = DEFAULT_TRAIN_BEFORE,
+    held_out_days: int = 10,
+    now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """Learn from earlier sessions how likely each later one is to end in a purchase."""
+    """Learn from earlier sessions how likely each later one is to end in a purchase.
+
+    The later ones are those that landed today or in the ``held_out_days`` before.
+    """
+    train_before = midnight(now) - timedelta(days=held_out_days)
     lake = Lake(spark, lake_dir)
     return summaries.train_and_score_purchases(lake, read_log(spark, data_dir), train_before)
 
 
 def ingest_volume_forecast(
-    spark: SparkSession, data_dir: str, *, start: date = DEFAULT_FORECAST_START
+    spark: SparkSession, data_dir: str, *, days_back: int = 8, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Forecast each client's daily events for the week from ``start``, beside what came."""
-    return forecast.forecast_week(materialize(forecast.daily_volumes(read_log(spark, data_dir))), start)
+    """Forecast each client's daily events for a week, beside what came.
+
+    The week starts ``days_back`` days before today; with 0 it is the week ahead.
+    """
+    volumes = materialize(forecast.daily_volumes(read_log(spark, data_dir)))
+    return forecast.forecast_week(volumes, midnight(now).date() - timedelta(days=days_back))

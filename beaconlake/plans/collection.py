@@ -38,6 +38,19 @@ def ingest_events(
     return ingested_events(lake)
 
 
+def ingest_valid_children(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
+    """Ingest so that a bad child costs only itself; its batch is stored without it.
+
+    Returns the ingested events as stored, with ``seq`` counting the children that were kept.
+    """
+    lake = Lake(spark, lake_dir)
+    registry = read_table(spark, data_dir, "domain_registry")
+    lake.publish(*ingest.ingest_leniently(lake, _requests(spark, data_dir), registry))
+    return ingested_events(lake)
+
+
 def ingest_authorized_private(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
@@ -152,10 +165,10 @@ def validate_requests(
 def validate_child_events(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
-    """Judge each child of a request by itself and quarantine the rejected ones."""
+    """Check each child of a request by itself and quarantine the rejected ones."""
     lake = Lake(spark, lake_dir)
     parsed = with_envelope(once_per_request(_requests(spark, data_dir)))
-    verdicts = materialize(validation.judge_children(parsed))
+    verdicts = materialize(validation.check_children(parsed))
     lake.publish(lake.upsert(stored.INVALID_CHILDREN, verdicts.where(~F.col("valid"))))
     return verdicts.select("request_id", "seq", "valid", "reason", "event_type")
 

@@ -14,7 +14,7 @@ from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import LOG
 
 # The time that plans take as "now" unless they are given another. Results never depend on the
-# clock, so a run can be repeated; a scheduler passes its own time.
+# clock, so a run can be repeated. The command line passes the current time.
 DEFAULT_NOW = datetime(2025, 3, 20, 15, tzinfo=timezone.utc)
 
 

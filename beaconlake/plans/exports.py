@@ -6,12 +6,13 @@ inside the lake.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beaconlake.functions.times import midnight
 from beaconlake.jobs import export
 from beaconlake.jobs.delivery import BACKUP, CLIENT, Delivery, undelivered
 from beaconlake.jobs.export import ExportSettings
@@ -24,8 +25,6 @@ from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import EXPORT_MANIFEST, LOG
 
-DEFAULT_SINCE = datetime(2025, 3, 1, tzinfo=timezone.utc)
-
 _TOTALS = ("event_count", "range_start", "range_end")
 
 
@@ -77,10 +76,14 @@ def export_since_parquet(
     *,
     lake_dir: str | None = None,
     client_target: str | None = None,
-    since: datetime = DEFAULT_SINCE,
+    since: datetime | None = None,
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """Deliver the events pending since a time as Parquet, a folder per client, then mark them."""
+    """Deliver the events pending since a time as Parquet, a folder per client, then mark them.
+
+    ``since`` defaults to the start of the month. Returns the records in the files.
+    """
+    since = since or midnight(now).replace(day=1)
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(_target(lake, CLIENT, client_target), file_format="parquet")
     delivery = export.export_pending(
@@ -106,7 +109,7 @@ def export_backlog_drain(
     """
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(_target(lake, CLIENT, client_target), file_format=file_format)
-    deliveries = export.drain_backlog(lake, read_log(spark, data_dir), settings, now, size)
+    deliveries = export.drain_backlog(lake, _log_to_export(lake, data_dir), settings, now, size)
     records = reduce(DataFrame.unionByName, (delivery.read(spark) for delivery in deliveries))
     in_export = Window.partitionBy("export_id").orderBy(*oldest_first())
     return (
@@ -189,6 +192,12 @@ def export_lag_by_client(
     return exports.lag_by_client(read_log(spark, data_dir), tenants, now)
 
 
+def export_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the manifest of past exports from their receipts: size, failures and time range."""
+    receipts = read_table(spark, data_dir, "export_receipts")
+    return exports.run_history(receipts, read_log(spark, data_dir))
+
+
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare upload receipts with the log's marks to find lost, doubled and unbacked events."""
     receipts = read_table(spark, data_dir, "export_receipts")

@@ -25,8 +25,8 @@ def gateway_decisions(
 
 def rate_limit_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the per-address rate limiter: which requests it refuses, and when they may retry."""
-    judged = rate_limit.admit(rate_limit.with_limits(read_table(spark, data_dir, "access_log")))
-    return judged.select("access_id", "address", "rate_limit", "admitted", "retry_after")
+    checked = rate_limit.admit(rate_limit.with_limits(read_table(spark, data_dir, "access_log")))
+    return checked.select("access_id", "address", "rate_limit", "admitted", "retry_after")
 
 
 def rate_offered_load(spark: SparkSession, data_dir: str) -> DataFrame:

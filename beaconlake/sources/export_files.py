@@ -77,16 +77,13 @@ def read_records(
 def _read_json(
     reader: DataFrameReader, path: str, columns: Mapping[str, str], folders_by: Sequence[str]
 ) -> DataFrame:
-    """Read JSON Lines as text, so that the payload is parsed only if it is asked for."""
-    from_folders = {name: columns[name] for name in folders_by}
-    flat = {name: kind for name, kind in columns.items() if name not in (PAYLOAD, *folders_by)}
-    nested = F.variant_get(F.parse_json(keep_fractions(F.col("value"))), f"$.{PAYLOAD}", "variant")
-    return (
-        reader.schema(_schema({"value": "string", **from_folders}))
-        .text(path)
-        .withColumn("record", F.from_json("value", _schema(flat), {"mode": "FAILFAST"}))
-        .select("record.*", F.to_json(nested).alias(PAYLOAD), *folders_by, "_metadata")
-    )
+    """Parse each line as a variant. The JSON source would respell the payload's numbers."""
+    lines = reader.schema(_schema({"value": "string", **dict.fromkeys(folders_by, "string")}))
+    values = {name: F.variant_get("record", f"$.{name}", kind) for name, kind in columns.items()}
+    values |= {name: F.col(name).cast(columns[name]) for name in folders_by}
+    values[PAYLOAD] = F.to_json(F.variant_get("record", f"$.{PAYLOAD}", "variant"))
+    parsed = lines.text(path).withColumn("record", F.parse_json(keep_fractions(F.col("value"))))
+    return parsed.withColumns(values)
 
 
 def _schema(columns: Mapping[str, str]) -> str:

@@ -123,12 +123,12 @@ class Lake:
         fresh = self.append(table, rows)
         return Change(table, fresh.added, self._live(table, fresh.partitions))
 
-    def upsert(self, table: Table, rows: DataFrame) -> Change:
+    def upsert(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> Change:
         """Add ``rows`` to a partitioned table in place of stored rows with the same key.
 
         Null is a key value like any other. Only the folders that hold such rows are rewritten.
         """
-        fresh, partition_by = self.append(table, rows), table.partition_by
+        fresh, partition_by = self.append(table, rows, regroup=regroup), table.partition_by
         searched = self._live(table, fresh.partitions if partition_by in table.key else None)
         if not (fresh.added and searched):
             return fresh

@@ -68,4 +68,7 @@ def _combine(parts: DataFrame) -> DataFrame:
 
 
 def _upserting(aggregate: DataFrame, lake: Lake, table: Table) -> DataStreamWriter:
-    return into_lake(aggregate, lake, table.name, lambda changed: [lake.upsert(table, changed)])
+    def changes_for(changed: DataFrame) -> list[Change]:
+        return [lake.upsert(table, changed, regroup=False)]
+
+    return into_lake(aggregate, lake, table.name, changes_for)

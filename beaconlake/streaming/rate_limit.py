@@ -21,19 +21,19 @@ def rate_limit_stream(
     """Append the refused requests to a table. Batches have to come in order of time.
 
     The state is a table of the requests admitted in the stream's last minute, so idle addresses
-    drop out by themselves. Each batch is judged together with it. Keyed state would instead hand
+    drop out by themselves. Each batch is checked together with it. Keyed state would instead hand
     all of a flooding address's requests to one task, which is just when a limiter matters.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
         arrived = batch.withColumn("is_new", F.lit(True))
         requests = arrived.unionByName(lake.read(RATE_HISTORY), allowMissingColumns=True)
-        judged = admit(requests.where(F.col("rate_limit") > 0))
+        checked = admit(requests.where(F.col("rate_limit") > 0))
         clock = requests.agg(F.max("received_at")).scalar()
         recent = micros_between(F.col("received_at"), clock) <= MICROS_PER_MINUTE
         return [
-            lake.append(RATE_REFUSALS, judged.where(F.col("is_new") & ~F.col("admitted"))),
-            lake.replace(RATE_HISTORY, judged.where(F.col("admitted") & recent)),
+            lake.append(RATE_REFUSALS, checked.where(F.col("is_new") & ~F.col("admitted"))),
+            lake.replace(RATE_HISTORY, checked.where(F.col("admitted") & recent)),
         ]
 
     requests = with_limits(access, limits).select(*RATE_HISTORY.columns)

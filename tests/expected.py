@@ -12,6 +12,7 @@ EXPECTED = {
     **{name: partial(run_sql, statement=statement) for name, statement in equivalent_sql().items()},
     "ingest_events": collection.ingest_events,
     "stream_ingest_events": collection.ingest_events,
+    "ingest_valid_children": collection.ingest_valid_children,
     "ingest_authorized_private": collection.ingest_authorized_private,
     "ingest_with_export_trigger": collection.ingest_with_export_trigger,
     "parse_envelopes": collection.parse_envelopes,

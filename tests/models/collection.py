@@ -6,11 +6,13 @@ import hashlib
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from beaconlake.plans.common import equivalent_sql
 from tests.models import wire
 from tests.models.wire import CONTEXT, envelope_of, events_of, member
-from tests.tables import read_rows, run_sql
+from tests.tables import read_rows, run_sql, write_tables
 
 PAGE_CONTEXT = ("attribution", "browser", "page")
 
@@ -146,6 +148,18 @@ def ingest_events(folder: str) -> Iterator[dict]:
             }
 
 
+def ingest_valid_children(folder: str) -> list[dict]:
+    requests = []
+    for request, envelope in _requests(folder):
+        if wire.reasons(request) == ["bad_child"]:
+            good = [child for child in envelope["events"] if not wire.child_reason(child)]
+            request["body"] = json.dumps({**envelope, "events": good})
+        requests.append(request)
+    tables = {"collect_requests": requests, "domain_registry": read_rows(folder, "domain_registry")}
+    with TemporaryDirectory() as repaired:
+        return list(ingest_events(write_tables(Path(repaired), **tables)))
+
+
 def ingest_authorized_private(folder: str) -> Iterator[dict]:
     tenants = _by("client_id", read_rows(folder, "tenant_configs"))
     sites = {

@@ -14,7 +14,7 @@ LIMITS = {"/api/v1/admin/": 30, "/api/v1/config/": 60, "/pixel/": 100}
 SECOND = timedelta(seconds=1)
 
 
-def judge(rows: list[dict], limits: dict[str, int] = LIMITS) -> Iterator[dict]:
+def replay(rows: list[dict], limits: dict[str, int] = LIMITS) -> Iterator[dict]:
     """Each request with its verdict. An admission holds a slot until a minute has passed."""
     held_until = defaultdict(list)
     for row in sorted(rows, key=itemgetter("received_at", "access_id")):
@@ -36,18 +36,18 @@ def address_of(row: dict) -> str | None:
 
 def rate_limit_admission(folder: str) -> list[dict]:
     columns = ("access_id", "address", "rate_limit", "admitted", "retry_after")
-    return [{name: row[name] for name in columns} for row in _judged(folder)]
+    return [{name: row[name] for name in columns} for row in _decide(folder)]
 
 
 def stream_rate_limit(folder: str) -> list[dict]:
     columns = ("access_id", "address", "received_at", "rate_limit", "retry_after")
-    return [{name: row[name] for name in columns} for row in _judged(folder) if not row["admitted"]]
+    return [{name: row[name] for name in columns} for row in _decide(folder) if not row["admitted"]]
 
 
 def gateway_decisions(folder: str) -> Iterator[dict]:
     registry = read_rows(folder, "domain_registry")
     allowed = {entry["domain"] for entry in registry if entry["http_status"] == 200}
-    for row in _judged(folder):
+    for row in _decide(folder):
         bare = "".join("".join((row["origin"] or "").split("http://")).split("https://"))
         domain = bare.partition(":")[0].lower() if row["origin"] else None
         collects, method = row["path"].startswith("/collect"), row["http_method"]
@@ -68,5 +68,5 @@ def gateway_decisions(folder: str) -> Iterator[dict]:
         }
 
 
-def _judged(folder: str) -> Iterator[dict]:
-    return judge(read_rows(folder, "access_log"))
+def _decide(folder: str) -> Iterator[dict]:
+    return replay(read_rows(folder, "access_log"))

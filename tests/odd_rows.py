@@ -136,14 +136,14 @@ def _event(random: Random, log_id: int) -> dict:
 
 def _request(random: Random, request_id: int) -> dict:
     def own_members(types: list[str]) -> dict:
-        time = random.choice(TIME_TEXTS)
-        return {"eventType": random.choice(types), "timestamp": time, "eventData": _object(random, 4)}
+        time, data = random.choice(TIME_TEXTS), _object(random, 4)
+        return {"eventType": random.choice(types), "timestamp": time, "eventData": data}
 
     def spoiled(members: dict) -> dict:
         kept = (key for key in members if random.random() < 0.97)
         return {key: _mostly(random, members[key], 0.02) for key in kept}
 
-    child_types = ["click"] * 30 + [" scroll\t"] * 9 + [" ", "x" * 51]
+    child_types = ["click"] * 30 + ["\u00a0scroll\t"] * 9 + [" ", "x" * 51]
     children = [spoiled(own_members(child_types)) for _ in range(random.randrange(7))]
     envelope = {
         **own_members(["batch"] * 4 + ["Batch", " pageview ", ""]),

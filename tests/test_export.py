@@ -51,7 +51,7 @@ def test_awkward_values_survive_the_round_trip(spark, tmp_path, file_format):
     random = Random(3)
 
     def text() -> str | None:
-        characters = random.choices("\"',\\\n\r\t\0 #aé😀﻿ ", k=random.randrange(5))
+        characters = random.choices("\"',\\\n\r\t\0 #aé😀\ufeff\u2028", k=random.randrange(5))
         return "".join(characters) if random.random() < 0.9 else None
 
     rows = [

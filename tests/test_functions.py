@@ -72,7 +72,7 @@ def test_ip_version_agrees_with_the_standard_library(spark):
 
 
 def test_strip_removes_unicode_white_space_only(spark):
-    check(spark, strip, {"\t\xa0a b　\n": "a b", "​a": "​a", " ": "", None: None})
+    check(spark, strip, {"\t\xa0a b\u3000\n": "a b", "\u200ba": "\u200ba", " ": "", None: None})
 
 
 def test_declared_size_must_be_all_digits(spark):
@@ -87,7 +87,7 @@ def test_origin_loses_scheme_and_port_before_its_case(spark):
 
 
 def test_query_parameter_is_the_first_and_stays_encoded(spark):
-    cases = {"?a=x%20y&a=2": "x%20y", "?a=&a=2": None, "?ba=1#a=2": None, "#?a=1": None, "a=1": None}
+    cases = {"?a=x%20y&a=2": "x%20y", **dict.fromkeys(["?a=&a=2", "?ba=1#a=2", "#?a=1", "a=1"])}
     check(spark, lambda url: query_parameter(url, "a"), cases)
 
 
@@ -102,7 +102,7 @@ def test_folder_names_are_safe_and_distinct(spark):
 def test_name_based_ids_are_well_formed(spark):
     ids = evaluate(spark, name_based_uuid, ["1", "2", "1"])
     assert ids[0] == ids[2] != ids[1]
-    assert [(str(uuid.UUID(text)), uuid.UUID(text).version) for text in ids] == [(i, 3) for i in ids]
+    assert [str(uuid.UUID(text, version=3)) for text in ids] == ids
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -132,7 +132,8 @@ def test_containment_compares_type_and_value(spark):
 
     check(spark, containing([2]), {"[2.0]": True, '["2"]': False, "[[2]]": False, "2": False})
     check(spark, containing({"a.b'\"": None}), {'{"a.b\'\\"":null}': True, "{}": False})
-    check(spark, containing({"a": {}, "b": []}), {'{"a":{},"b":[1]}': True, '{"a":[],"b":[]}': False})
+    any_containers = containing({"a": {}, "b": []})
+    check(spark, any_containers, {'{"a":{},"b":[1]}': True, '{"a":[],"b":[]}': False})
     check(spark, containing(2**53 + 1), {str(2**53 + 1): True, str(2**53): False})
     check(spark, containing(1), {"true": False, "1.4": False, "1e0": True})
 

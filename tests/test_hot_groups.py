@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beaconlake.operators import rate_limit, visitors
 from beaconlake.operators.ordering import value_at_rank, with_window_columns
 from tests.compare import assert_same_rows, column, records
-from tests.models.gateway import judge
+from tests.models.gateway import replay
 from tests.tables import access, as_frame, event
 
 
@@ -83,9 +83,9 @@ def test_limiter_agrees_with_a_request_by_request_replay(spark, limits, seconds)
         access(n, random.randrange(seconds * 2) / 2, random.choice(list(limits)))
         for n in range(12_000)
     ]
-    judged = rate_limit.admit(rate_limit.with_limits(as_frame(spark, "access_log", rows), limits))
-    verdicts = {row["access_id"]: row["retry_after"] for row in records(judged)}
-    assert verdicts == {row["access_id"]: row["retry_after"] for row in judge(rows, limits)}
+    checked = rate_limit.admit(rate_limit.with_limits(as_frame(spark, "access_log", rows), limits))
+    verdicts = {row["access_id"]: row["retry_after"] for row in records(checked)}
+    assert verdicts == {row["access_id"]: row["retry_after"] for row in replay(rows, limits)}
     assert 0 < sum(map(bool, verdicts.values())) < len(rows)
 
 

@@ -44,7 +44,8 @@ def test_requests_end_in_the_log_or_the_quarantine_exactly_once(spark, lake, reg
 
     _, wrapper, click, purchase = (json.loads(row["raw_event_data"]) for row in before)
     assert wrapper["custom"] == 1
-    assert wrapper["events"][0]["eventData"] == click["eventData"] == {"user": {"Email": "[REDACTED]"}}
+    assert wrapper["events"][0]["eventData"] == click["eventData"]
+    assert click["eventData"] == {"user": {"Email": "[REDACTED]"}}
     assert (click["eventType"], click["sessionId"]) == ("click", "s1")
     assert (click["timestamp"], click["browser"]) == (BATCH["timestamp"], BATCH["browser"])
     assert repr(purchase["eventData"]["value"]) == "20.0"
@@ -106,8 +107,8 @@ def test_consent_is_enforced_remembered_and_audited(spark, lake, registry):
         ("hashing", "ann", None, "stored", "granted"),
     ]
     requests = [
-        request(n, {"eventType": "a", "siteId": f"{site}.example", "visitorId": who, "consent": says})
-        for n, (site, who, says, _, _) in enumerate(story)
+        request(n, {"eventType": "a", "siteId": f"{at}.example", "visitorId": who, "consent": says})
+        for n, (at, who, says, _, _) in enumerate(story)
     ]
     settings = as_frame(spark, "tenant_configs", tenants)
     for known in (requests[:9], requests):

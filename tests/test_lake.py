@@ -13,7 +13,9 @@ from tests.compare import column
 from tests.stops import stopped_at
 from tests.tables import stored_text
 
-NOTES = Table("notes", "name string, text string, day date", "day", key=("name",), required=("text",))
+NOTES = Table(
+    "notes", "name string, text string, day date", "day", key=("name",), required=("text",)
+)
 MONDAY, TUESDAY = date(2025, 3, 17), date(2025, 3, 18)
 
 

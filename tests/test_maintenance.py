@@ -44,7 +44,11 @@ JOBS = {
         [1],
         {3: ["processed_at"]},
     ),
-    "erasure": (lambda lake, t: maintenance.erase_subjects(lake, t["subject_requests"], NOW), [6], {}),
+    "erasure": (
+        lambda lake, t: maintenance.erase_subjects(lake, t["subject_requests"], NOW),
+        [6],
+        {},
+    ),
     "hashing": (
         lambda lake, t: maintenance.hash_addresses(lake, t["tenant_configs"], NOW),
         [],
@@ -65,7 +69,11 @@ JOBS = {
         [],
         {8: ["client_id"]},
     ),
-    "scrubbing": (lambda lake, _: maintenance.scrub_payloads(lake, NOW), [], {8: ["raw_event_data"]}),
+    "scrubbing": (
+        lambda lake, _: maintenance.scrub_payloads(lake, NOW),
+        [],
+        {8: ["raw_event_data"]},
+    ),
 }
 
 
@@ -101,7 +109,8 @@ def test_bulk_load_is_refused_whole_if_a_required_value_is_missing(spark, loaded
 def test_bulk_load_completes_a_generated_series(spark, lake):
     constants = {"event_type": F.lit("test_event"), "raw_event_data": F.lit("{}")}
     maintenance.bulk_load(lake, spark.range(10_000).withColumns(constants), NOW)
-    figures = lake.read(LOG).groupBy("created_at", "export_status").agg(F.count_distinct("event_id"))
+    log = lake.read(LOG)
+    figures = log.groupBy("created_at", "export_status").agg(F.count_distinct("event_id"))
     assert [list(row.values()) for row in records(figures)] == [[NOW, "pending", 10_000]]
 
 

@@ -22,6 +22,7 @@ TESTED_BY_THEIR_PROPERTIES = {
     "ingest_volume_forecast",
     "session_purchase_model",
 }
+WITH_DERIVED_IDS = ("ingest_events", "ingest_valid_children", "stream_ingest_events")
 RESPELLED_PAYLOADS = ("export_run_json", "scrub_stored_payloads")
 
 
@@ -48,7 +49,7 @@ def results(request, spark, folders):
 def test_result(results, folders, plan, tables):
     actual = results[plan, tables].result()
     assert actual or tables == "empty"
-    if plan.endswith("ingest_events"):
+    if plan in WITH_DERIVED_IDS:
         _check_and_remove_ids(actual)
     json_columns = ["raw_event_data"] if plan in RESPELLED_PAYLOADS else JSON_COLUMNS
     assert_same_rows(actual, EXPECTED[plan](folders[tables]), json_columns)

@@ -17,7 +17,7 @@ from beaconlake.sources.stored import LOG, QUARANTINE, RATE_HISTORY, SUBMISSIONS
 from tests.compare import assert_same_rows, column, records
 from tests.expected import EXPECTED, JSON_COLUMNS
 from tests.side_by_side import started_side_by_side
-from tests.tables import access, ago, as_arrow, read_rows, request, write_tables
+from tests.tables import NOW, access, ago, as_arrow, read_rows, request, write_tables
 
 SOURCES = {
     "stream_ingest_events": "collect_requests",
@@ -66,6 +66,9 @@ def after_stops(spark, odd_dir, tmp_path_factory):
         Random(4).shuffle(rows)
         if plan == "stream_rate_limit":
             rows.sort(key=itemgetter("received_at", "access_id"))
+        if plan == "stream_export_hourly":
+            # Rows that are stored later than now cannot have arrived yet.
+            rows = [row for row in rows if not row["created_at"] or row["created_at"] < NOW]
         third = len(rows) // 3
         for part, stop in [(rows[:third], "after"), (rows[third:-third], "before")]:
             feed.deliver(part)

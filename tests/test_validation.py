@@ -67,10 +67,13 @@ CASES = {
     ),
     "metadata is unlimited": (envelope(batchMetadata=data_of_size(50_000)), ""),
     "null child": (envelope(events=[None]), "bad_child"),
-    "blank child": (envelope(events=[envelope(eventType="　")]), "bad_child"),
+    "blank child": (envelope(events=[envelope(eventType="\u3000")]), "bad_child"),
     "large child": (envelope(events=[envelope(eventData=data_of_size(10_001))]), "bad_child"),
     "padded child too wide": (envelope(events=[envelope(eventType="x".ljust(51))]), "too_wide"),
-    "all reasons": ({"url": "x", "events": [1], "path": 1}, "bad_child,bad_url,missing_type,wrong_type"),
+    "all reasons": (
+        {"url": "x", "events": [1], "path": 1},
+        "bad_child,bad_url,missing_type,wrong_type",
+    ),
 }
 
 
