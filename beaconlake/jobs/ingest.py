@@ -23,10 +23,13 @@ from beaconlake.sources import stored
 from beaconlake.sources.files import materialize
 from beaconlake.sources.lake import Change, Lake, Table, days_of, months_of
 
+# A request that is in one of these has been dealt with.
+_INGESTED = (stored.LOG, stored.QUARANTINE, stored.DELETED_REQUESTS)
+
 
 def ingest(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]:
     """Store each new request whole, in the log or in the quarantine. The host names the tenant."""
-    fresh = unseen(lake, requests, stored.LOG, stored.QUARANTINE)
+    fresh = unseen(lake, requests, *_INGESTED)
     invalid = validation.rejected(parse(fresh), validation.storage_rules())
     quarantined = lake.append(stored.QUARANTINE, once_per_request(invalid), regroup=False)
     # Ranges of time keep each day together and give every task the same share of a busy day.
@@ -39,7 +42,7 @@ def ingest(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]
 
 def ingest_leniently(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]:
     """Like :func:`ingest`, but a bad child is set aside by itself and its batch is stored."""
-    parsed = parse(unseen(lake, requests, stored.LOG, stored.QUARANTINE))
+    parsed = parse(unseen(lake, requests, *_INGESTED))
     bad_children = validation.check_children(parsed).where(~F.col("valid")).distinct()
     set_aside = lake.upsert(stored.INVALID_CHILDREN, bad_children)
     return [set_aside, *ingest(lake, validation.without_bad_children(parsed), registry)]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,13 @@ from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.records import with_log_defaults
 from beaconlake.sources.files import materialize
 from beaconlake.sources.lake import Change, Lake
-from beaconlake.sources.stored import ERASURE_RECEIPTS, EXPORT_LEDGER, LOG, MAINTENANCE_RUNS
+from beaconlake.sources.stored import (
+    DELETED_REQUESTS,
+    ERASURE_RECEIPTS,
+    EXPORT_LEDGER,
+    LOG,
+    MAINTENANCE_RUNS,
+)
 
 
 def current_log(lake: Lake) -> DataFrame:
@@ -121,7 +129,7 @@ def nightly(
             "hashed": F.col("hashed") & ~F.col("erased") & ~F.col("expired"),
         }
     )
-    return rewrite(
+    rewrite(
         lake,
         "nightly",
         now,
@@ -149,20 +157,20 @@ def rewrite(
     on. Only those days are rewritten. The log, the counts and ``also`` are published together.
     Pass ``regroup=False`` if no join has scattered the rows; the rewrite then needs no shuffle.
     """
-    flags = [*updates, *deletes]
-    kept = ~F.array_contains(F.array(F.lit(False), *deletes), True)
-    per_day = (
-        flagged.groupBy(LOG.partition_by)
-        .agg(*(F.count_if(flag).alias(flag) for flag in flags), F.count_if(kept).alias("kept"))
-        .collect()
-    )
-    counts = {outcome: sum(day[outcome] for day in per_day) for outcome in [*flags, "kept"]}
+    flags, day = [*updates, *deletes], F.col(LOG.partition_by)
+    flagged = flagged.withColumn("kept", ~reduce(or_, map(F.col, deletes), F.lit(False)))
+    flagged = flagged.withColumn("ends_request", ~F.col("kept") & (F.col("seq") == 0))
+    tallies = [F.count_if(flag).alias(flag) for flag in [*flags, "kept", "ends_request"]]
+    per_day = flagged.groupBy(day.alias("day")).agg(*tallies).collect()
+
+    counts = {outcome: sum(row[outcome] for row in per_day) for outcome in [*flags, "kept"]}
     changes = [*also, _record_run(lake, job, now, counts)]
-    touched = [day[LOG.partition_by] for day in per_day if any(day[flag] for flag in flags)]
-    if touched:
-        day = F.col(LOG.partition_by)
+    if any(row["ends_request"] for row in per_day):
+        # Otherwise a redelivery of the request would bring its events back.
+        changes.append(lake.append(DELETED_REQUESTS, flagged.where("ends_request")))
+    if touched := [row["day"] for row in per_day if any(row[flag] for flag in flags)]:
         is_touched = day.isin(list(filter(None, touched))) | (day.isNull() & F.lit(None in touched))
-        survivors = flagged.where(is_touched & kept)
+        survivors = flagged.where(is_touched).where("kept")
         changes.append(lake.replace(LOG, survivors, touched, regroup=regroup))
     lake.publish(*changes)
 

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions.times import (
     MICROS_PER_HOUR,
-    MICROS_PER_SECOND,
-    floor_time,
     hours_between,
     instant,
     iso_text,
@@ -47,18 +45,24 @@ def oldest(events: DataFrame, limit: int) -> DataFrame:
     A plain top-k would send ``limit`` whole rows from every input split to one task. Counting per
     second first gives a cut-off that the scan can use to skip nearly all of the backlog.
     """
-    second = F.unix_micros(floor_time(F.col("created_at"), 1)).alias("second")
-    counts = events.where(F.isnotnull("created_at")).groupBy(second).count()
+    by_age = F.asc_nulls_last("second")
     last_second = (
-        counts.orderBy("second")
+        events.groupBy(F.unix_seconds("created_at").alias("second"))
+        .count()
+        .orderBy(by_age)
         .limit(limit)
-        .withColumn("so_far", F.sum("count").over(Window.orderBy("second")))
-        .agg(F.min(F.when(F.col("so_far") >= limit, F.col("second"))))
-        .first()[0]
+        .withColumn("candidates", F.sum("count").over(Window.orderBy(by_age)))
+        .where(F.col("candidates") >= limit)
+        .orderBy(by_age)
+        .first()
     )
-    if last_second is not None:
-        cut_off = F.timestamp_micros(F.lit(last_second + MICROS_PER_SECOND))
+    if last_second and last_second["second"] is not None:
+        cut_off = F.timestamp_seconds(F.lit(last_second["second"] + 1))
         events = events.where(F.col("created_at") < cut_off)
+    if last_second and last_second["candidates"] > 2 * limit:
+        # Too many events share the last second, or have no time, for one task to sort them.
+        numbered = with_position(events, [], oldest_first())
+        events = numbered.where(F.col("position") <= limit).drop("position")
     return events.orderBy(*oldest_first()).limit(limit)
 
 

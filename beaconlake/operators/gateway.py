@@ -91,8 +91,10 @@ def heavy_addresses(access: DataFrame, min_share: float) -> DataFrame:
     frequent = F.call_function(
         "approx_top_k", request_address(), F.lit(candidates), F.lit(capacity)
     )
+    # One task merges the sketches, so there is one per core and not one per input split.
     return (
-        access.agg(frequent.alias("frequent"), F.count("*").alias("total_requests"))
+        access.coalesce(access.sparkSession.sparkContext.defaultParallelism)
+        .agg(frequent.alias("frequent"), F.count("*").alias("total_requests"))
         .select(F.inline("frequent").alias("address", "requests"), "total_requests")
         .where(F.isnotnull("address"))
         .where(F.col("requests") >= listed_share * F.col("total_requests"))

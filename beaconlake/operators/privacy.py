@@ -58,15 +58,16 @@ def consent_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
 
     ``requests`` has ``request_id``, ``received_at``, ``client_id``, ``visitor_id`` and ``stated``,
     the consent that the request itself gives or refuses. A statement stands for the visitor's later
-    requests at that tenant. Without one, only ``opt_out`` tenants may collect. A tenant that does
-    not say whether it requires consent does so if it is under GDPR or HIPAA.
+    requests at that tenant. A visitor without one counts as consenting only where the tenant's
+    default behaviour is ``opt_in``. A tenant that does not say whether it requires consent does so
+    if it is under GDPR or HIPAA.
     """
     level = F.lower("privacy_level")
     required = F.coalesce("consent.required", level.isin("gdpr", "hipaa"))
     policy = tenants.select(
         "client_id",
         holds(required).alias("_required"),
-        holds(F.col("consent.default_behavior") == "opt_out").alias("_opt_out"),
+        holds(F.col("consent.default_behavior") == "opt_in").alias("_opted_in"),
         holds(level == "hipaa").alias("hipaa"),
     )
     remembered = with_window_columns(
@@ -81,10 +82,10 @@ def consent_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
         .when(~F.col("_required"), "not_required")
         .when(choice, "granted")
         .when(~choice, "denied")
-        .when(F.col("_opt_out"), "not_opted_out")
-        .otherwise("not_opted_in")
+        .when(F.col("_opted_in"), "opted_in_by_default")
+        .otherwise("opted_out_by_default")
     )
-    permitted = F.col("basis").isin("not_required", "granted", "not_opted_out")
+    permitted = F.col("basis").isin("not_required", "granted", "opted_in_by_default")
     return (
         remembered.join(lookup_side(policy), "client_id", "left")
         .withColumn("basis", basis)

@@ -23,6 +23,8 @@ from beaconlake.operators.envelopes import (
 
 # An id is the request id followed by this many bits for the event's place in the request.
 _SEQ_BITS = 7
+# Above the serial ids of any bulk-loaded log, yet exact for readers that hold numbers as doubles.
+_FIRST_ID = 1 << 48
 
 _WITH_NULLS = {"ignoreNullFields": "false"}
 
@@ -119,7 +121,8 @@ def _log_columns() -> list[Column]:
 def _log_id() -> Column:
     """Unique for request ids below 2^57. Higher bits wrap around instead of overflowing."""
     wrapped = F.shiftrightunsigned("request_id", 64 - _SEQ_BITS)
-    return F.shiftleft("request_id", _SEQ_BITS).bitwiseOR(wrapped.bitwiseXOR(F.col("seq")))
+    rotated = F.shiftleft("request_id", _SEQ_BITS).bitwiseOR(wrapped)
+    return rotated.bitwiseXOR(F.col("seq") + _FIRST_ID)
 
 
 def _child_payload() -> Column:

@@ -114,7 +114,8 @@ def stream_hourly_client_counts(
     """Keep live counts of events per client and ingest hour."""
     lake = Lake(spark, lake_dir)
     stream = partial(aggregates.hourly_counts_stream, lake=lake)
-    _catch_up(lake, stream, "events_log", data_dir, inbox)
+    with aggregates.few_state_partitions(spark):
+        _catch_up(lake, stream, "events_log", data_dir, inbox)
     return lake.read(stored.HOURLY_COUNTS).drop("month")
 
 
@@ -133,7 +134,8 @@ def stream_insert_alerts(
     """Flag each sliding hour in which over one percent of a collector's inserts fail."""
     lake = Lake(spark, lake_dir)
     stream = partial(aggregates.insert_alerts_stream, lake=lake)
-    _catch_up(lake, stream, "service_logs", data_dir, inbox)
+    with aggregates.few_state_partitions(spark):
+        _catch_up(lake, stream, "service_logs", data_dir, inbox)
     return lake.read(stored.INSERT_ALERTS).drop("month")
 
 

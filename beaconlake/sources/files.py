@@ -38,6 +38,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest of :func:`matching_names`, without fetching the others from the JVM."""
+    file_system, location = _locate(spark, pattern)
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -80,8 +80,8 @@ class Lake:
         self.root = root.rstrip("/") if root else files.scratch_folder(spark, "lake")
         self._folders: dict[str, list[str]] = {}
         self.notes: dict[str, Any] = {}
-        commits = files.matching_names(spark, f"{self.root}/_commits/*.json")
-        self._version = max((int(name.removesuffix(".json")) for name in commits), default=1) - 1
+        latest = files.last_matching_name(spark, f"{self.root}/_commits/*.json")
+        self._version = int(latest.removesuffix(".json")) - 1 if latest else 0
         self.refresh()
 
     def refresh(self) -> None:
@@ -128,20 +128,25 @@ class Lake:
 
         Null is a key value like any other. Only the folders that hold such rows are rewritten.
         """
-        fresh, partition_by = self.append(table, rows, regroup=regroup), table.partition_by
-        searched = self._live(table, fresh.partitions if partition_by in table.key else None)
-        if not (fresh.added and searched):
+        fresh = self.append(table, rows, regroup=regroup)
+        searched = self._live(table, fresh.partitions if table.partition_by in table.key else None)
+        if not searched:
             return fresh
         keys = lookup_side(self.staged(fresh).select(*table.key))
-        outdated = join_null_safe(self._scan(table, searched), keys, table.key, "left_semi")
-        touched = frozenset(
-            f"write={write}/{partition_by}={_partition_text(partition)}"
-            for write, partition in outdated.select("write", partition_by).distinct().collect()
-        )
-        if not touched:
-            return fresh
-        kept = join_null_safe(self._scan(table, touched), keys, table.key, "left_anti")
-        return Change(table, fresh.added | self._write(table, kept, regroup=True), touched)
+        return self._superseding(fresh, self._folders_with(table, keys, searched), keys)
+
+    def merge(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> Change:
+        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
+
+        Of the folders without such rows, only the key columns are read.
+        """
+        keys = lookup_side(rows.select(*table.key).distinct())
+        touched = self._folders_with(table, keys, self._live(table))
+        stored = join_null_safe(self._scan(table, touched), keys, table.key, "left_semi")
+        fresh = self.append(table, combine(rows.unionByName(stored.select(*rows.columns))))
+        return self._superseding(fresh, touched, keys)
 
     def compact(self, table: Table) -> Change:
         """Rewrite the partitions that appends have spread over several folders."""
@@ -185,6 +190,21 @@ class Lake:
                 unused += [f"{table_root}/{folder}" for folder in leftovers]
         return sorted(unused)
 
+    def _folders_with(self, table: Table, keys: DataFrame, among: frozenset[str]) -> frozenset[str]:
+        found = join_null_safe(self._scan(table, among), keys, table.key, "left_semi")
+        return frozenset(
+            f"write={write}/{table.partition_by}={_partition_text(partition)}"
+            for write, partition in found.select("write", table.partition_by).distinct().collect()
+        )
+
+    def _superseding(self, fresh: Change, touched: frozenset[str], keys: DataFrame) -> Change:
+        """``fresh``, and the ``touched`` folders rewritten without the rows of ``keys``."""
+        if not touched:
+            return fresh
+        table = fresh.table
+        kept = join_null_safe(self._scan(table, touched), keys, table.key, "left_anti")
+        return Change(table, fresh.added | self._write(table, kept, regroup=True), touched)
+
     def _discard_superseded(self, change: Change) -> None:
         table_root = f"{self.root}/{change.table.name}"
         deleted = sum(files.discard(self.spark, f"{table_root}/{name}") for name in change.removed)

@@ -31,6 +31,9 @@ LOG = _by_day(
     required=_REQUIRED_IN_EVENTS,
 )
 QUARANTINE = _by_month("quarantine", f"{_REQUEST}, reasons string", "received_at")
+DELETED_REQUESTS = _by_day(
+    "deleted_requests", "request_id bigint, created_at timestamp", "created_at"
+)
 CLEAN_REQUESTS = _by_day("clean_requests", _REQUEST, "received_at")
 INVALID_REQUESTS = _by_month("invalid_requests", f"{_REQUEST}, reasons string", "received_at")
 INVALID_CHILDREN = _by_month(

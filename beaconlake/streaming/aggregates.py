@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from beaconlake.operators.activity import hourly_counts
 from beaconlake.operators.alerts import sliding_insert_failures
-from beaconlake.operators.joins import join_null_safe, lookup_side
 from beaconlake.operators.sessions import SESSION_KEY, session_events
 from beaconlake.sources.lake import Change, Lake, Table
 from beaconlake.sources.stored import HOURLY_COUNTS, INSERT_ALERTS, SESSIONS
 from beaconlake.streaming.sink import into_lake
 
+MAX_STATE_PARTITIONS = 32
+
+
+@contextmanager
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start the counting streams inside this block.
+
+    Spark commits one state store per shuffle partition in every batch, and their state is far too
+    small for the thousands of partitions that batch jobs on the log need.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), MAX_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
 
 def hourly_counts_stream(log: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the events per client and ingest hour.
@@ -46,9 +66,7 @@ def sessions_stream(log: DataFrame, lake: Lake) -> DataStreamWriter:
     )
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        touched = lookup_side(batch.select(*SESSION_KEY).distinct())
-        known = join_null_safe(lake.read(SESSIONS), touched, SESSION_KEY, "left_semi")
-        return [lake.upsert(SESSIONS, _combine(batch.unionByName(known.select(*batch.columns))))]
+        return [lake.merge(SESSIONS, batch, _combine)]
 
     return into_lake(single_events, lake, SESSIONS.name, changes_for)
 

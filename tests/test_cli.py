@@ -40,3 +40,6 @@ def test_jobs_chain_on_one_folder(spark, tmp_path, capsys):
     run("export_pending_csv", "--now", "2025-03-25")
     run("retention_cleanup", "--now", "2025-03-29")
     assert status("expired") == [1, 1, 0, utc("2025-03-25")]
+
+    run("ingest_events")
+    assert status("redelivered") == [1, 1, 0, utc("2025-03-25")]

@@ -79,6 +79,13 @@ def test_oldest_breaks_ties_by_id_and_takes_undated_events_last(log, limit):
     assert column(chosen, "id") == sorted([5, 1, 2, 3, 0][:limit])
 
 
+@pytest.mark.parametrize("shared_time", [ago(days=1), None])
+def test_oldest_when_most_events_share_one_time(spark, shared_time):
+    rows = [event(999, created_at=ago(days=2))]
+    rows += [event(number, created_at=shared_time) for number in reversed(range(500))]
+    assert column(exports.oldest(as_frame(spark, "events_log", rows), 3), "id") == [0, 1, 999]
+
+
 def test_runs_deliver_each_event_once_with_metadata(lake, log, settings):
     first = export.export_pending(lake, log, settings, NOW, limit=2)
     for target, root in first.roots.items():

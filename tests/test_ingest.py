@@ -90,18 +90,18 @@ def test_consent_is_enforced_remembered_and_audited(spark, lake, registry):
         {
             "client_id": "clinic",
             "privacy_level": "hipaa",
-            "consent": {"required": True, "default_behavior": "opt_out"},
+            "consent": {"required": True, "default_behavior": "opt_in"},
         },
     ]
     story = [
         ("shop", "ann", False, "stored", "not_required"),
-        ("hashing", "ann", None, "withheld", "not_opted_in"),
+        ("hashing", "ann", None, "withheld", "opted_out_by_default"),
         ("hashing", "ann", True, "stored", "granted"),
         ("hashing", "ann", None, "stored", "granted"),
         ("hashing", "undefined", "granted", "stored", "granted"),
-        ("hashing", "undefined", None, "withheld", "not_opted_in"),
-        ("hashing", "silent", "yes", "withheld", "not_opted_in"),
-        ("clinic", "ann", None, "stored", "not_opted_out"),
+        ("hashing", "undefined", None, "withheld", "opted_out_by_default"),
+        ("hashing", "silent", "yes", "withheld", "opted_out_by_default"),
+        ("clinic", "ann", None, "stored", "opted_in_by_default"),
         ("clinic", "ann", "denied", "withheld", "denied"),
         ("clinic", "ann", None, "withheld", "denied"),
         ("hashing", "ann", None, "stored", "granted"),
