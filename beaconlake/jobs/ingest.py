@@ -7,6 +7,8 @@ all other requests as accepted, which needs no second validation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,17 +27,23 @@ from beaconlake.sources.lake import Change, Lake, Table, days_of, months_of
 
 # A request that is in one of these has been dealt with.
 _INGESTED = (stored.LOG, stored.QUARANTINE, stored.DELETED_REQUESTS)
+_INGESTED_PRIVATELY = (stored.TENANT_LOG, stored.BLOCKED_REQUESTS, stored.DELETED_REQUESTS)
+
+# Up to this many days, small files cost less than a second shuffle.
+_MAX_DAYS_PER_TASK = 4
 
 
 def ingest(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]:
     """Store each new request whole, in the log or in the quarantine. The host names the tenant."""
-    fresh = unseen(lake, requests, *_INGESTED)
+    days = days_of(requests, "received_at")
+    fresh = unseen(lake, requests, *_INGESTED, days=days)
     invalid = validation.rejected(parse(fresh), validation.storage_rules())
     quarantined = lake.append(stored.QUARANTINE, once_per_request(invalid), regroup=False)
-    # Ranges of time keep each day together and give every task the same share of a busy day.
-    # They are formed while a request is still one compact row.
     accepted = once_per_request(_without(fresh, lake.staged(quarantined)))
-    accepted = accepted.repartitionByRange("received_at", "request_id")
+    if len(days) > _MAX_DAYS_PER_TASK:
+        # Ranges of time keep each day of a backfill together, yet share a busy day out evenly.
+        # They are formed while a request is still one compact row.
+        accepted = accepted.repartitionByRange("received_at", "request_id")
     attributed = attribute(with_address(accepted), registry, host_domain(F.col("host")))
     return [quarantined, lake.append(stored.LOG, event_records(attributed), regroup=False)]
 
@@ -52,7 +60,7 @@ def ingest_private(
     lake: Lake, requests: DataFrame, registry: DataFrame, tenants: DataFrame
 ) -> list[Change]:
     """Store only the events of configured tenants, found by site, with protected addresses."""
-    fresh = unseen(lake, requests, stored.TENANT_LOG, stored.BLOCKED_REQUESTS)
+    fresh = unseen(lake, requests, *_INGESTED_PRIVATELY)
     blocked = _block(lake, fresh, registry, tenants)
     accepted = _without(fresh, lake.staged(blocked))
     return [blocked, _store_privately(lake, accepted, registry, tenants)]
@@ -65,8 +73,7 @@ def ingest_with_consent(
 
     A decision keeps the visitor id only if the visitor stated a choice, which later runs honour.
     """
-    tables = (stored.CONSENT_DECISIONS, stored.TENANT_LOG, stored.BLOCKED_REQUESTS)
-    fresh = unseen(lake, requests, *tables)
+    fresh = unseen(lake, requests, stored.CONSENT_DECISIONS, *_INGESTED_PRIVATELY)
     blocked = _block(lake, fresh, registry, tenants)
     accepted = _without(fresh, lake.staged(blocked))
     facts = with_address(parse(accepted)).select(
@@ -110,14 +117,17 @@ def sort_out_invalid(lake: Lake, requests: DataFrame) -> list[Change]:
     return [invalid, lake.append(stored.CLEAN_REQUESTS, clean)]
 
 
-def unseen(lake: Lake, requests: DataFrame, *tables: Table) -> DataFrame:
+def unseen(
+    lake: Lake, requests: DataFrame, *tables: Table, days: Sequence[date] | None = None
+) -> DataFrame:
     """The requests whose id is in none of ``tables``.
 
-    Copies of a request share its time of receipt, so only the partitions of those days are read.
+    Copies of a request share its time of receipt, so only the partitions of the requests' ``days``
+    are read.
     """
     if not any(map(lake.has, tables)):
         return requests
-    days = days_of(requests, "received_at")
+    days = days or days_of(requests, "received_at")
     partitions = {"ingest_date": days, "month": months_of(days)}
     known = [lake.read(table, partitions.get(table.partition_by)) for table in tables]
     known_ids = reduce(DataFrame.union, (rows.select("request_id") for rows in known))

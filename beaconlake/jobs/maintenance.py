@@ -22,12 +22,14 @@ from beaconlake.sources.stored import (
     EXPORT_LEDGER,
     LOG,
     MAINTENANCE_RUNS,
+    log_table,
+    stored_log,
 )
 
 
 def current_log(lake: Lake) -> DataFrame:
     """The stored log with the marks that exports have left in the ledger."""
-    return lifecycle.mark_delivered(lake.read(LOG), lake.read(EXPORT_LEDGER)).drop("marked")
+    return lifecycle.mark_delivered(stored_log(lake), lake.read(EXPORT_LEDGER)).drop("marked")
 
 
 def bulk_load(lake: Lake, rows: DataFrame, now: datetime) -> None:
@@ -41,7 +43,7 @@ def bulk_load(lake: Lake, rows: DataFrame, now: datetime) -> None:
 
 def merge_receipts(lake: Lake, receipts: DataFrame, now: datetime) -> DataFrame:
     """Mark the events that reached the client and correct ``export_status``. Returns their ids."""
-    marked = lifecycle.mark_delivered(lake.read(LOG), lifecycle.confirmed_deliveries(receipts))
+    marked = lifecycle.mark_delivered(stored_log(lake), lifecycle.confirmed_deliveries(receipts))
     flagged = lifecycle.correct_export_status(marked)
     changed = _rows_with(flagged, "marked")
     rewrite(lake, "merge_receipts", now, flagged, updates=["marked", "status_corrected"])
@@ -52,7 +54,8 @@ def mark_older(lake: Lake, clients: DataFrame, now: datetime, age: timedelta) ->
     """Mark the pending events of ``clients`` that are older than ``age``. Returns their ids."""
     flagged = lifecycle.mark_older(current_log(lake), clients, now, age)
     changed = _rows_with(flagged, "marked")
-    rewrite(lake, "mark_older", now, flagged, updates=["marked"], regroup=lake.has(EXPORT_LEDGER))
+    joined_by_id = lake.has(EXPORT_LEDGER)
+    rewrite(lake, "mark_older", now, flagged, updates=["marked"], regroup=joined_by_id)
     return changed
 
 
@@ -63,6 +66,7 @@ def apply_retention(
     flagged = lifecycle.expire(current_log(lake), now, keep_exported_days)
     flagged = lifecycle.archive(flagged, now, archive_pending_days)
     changed = _rows_with(flagged, "archived")
+    joined_by_id = lake.has(EXPORT_LEDGER)
     rewrite(
         lake,
         "retention",
@@ -70,21 +74,21 @@ def apply_retention(
         flagged,
         updates=["archived"],
         deletes=["expired"],
-        regroup=lake.has(EXPORT_LEDGER),
+        regroup=joined_by_id,
     )
     return changed
 
 
 def erase_subjects(lake: Lake, tickets: DataFrame, now: datetime) -> None:
     """Delete the events of the visitors with erase tickets and leave a receipt per ticket."""
-    flagged = lifecycle.erase(lake.read(LOG), tickets)
+    flagged = lifecycle.erase(stored_log(lake), tickets)
     receipts = _erasure_receipts(lake, flagged, tickets, now)
     rewrite(lake, "erasure", now, flagged, deletes=["erased"], also=[receipts])
 
 
 def hash_addresses(lake: Lake, tenants: DataFrame, now: datetime) -> DataFrame:
     """Replace the clear addresses of GDPR tenants by salted hashes. Returns the changed ids."""
-    flagged = lifecycle.hash_gdpr_addresses(lake.read(LOG), tenants)
+    flagged = lifecycle.hash_gdpr_addresses(stored_log(lake), tenants)
     changed = _rows_with(flagged, "hashed")
     rewrite(lake, "hash_addresses", now, flagged, updates=["hashed"], regroup=False)
     return changed
@@ -92,7 +96,7 @@ def hash_addresses(lake: Lake, tenants: DataFrame, now: datetime) -> DataFrame:
 
 def reattribute(lake: Lake, registry: DataFrame, now: datetime) -> DataFrame:
     """Give events without a tenant to the owner of their site. Returns their ids and old labels."""
-    flagged = lifecycle.reattribute(lake.read(LOG), registry)
+    flagged = lifecycle.reattribute(stored_log(lake), registry)
     changed = _rows_with(flagged, "reattributed", "old_client_id")
     rewrite(lake, "reattribute", now, flagged, updates=["reattributed"], regroup=False)
     return changed
@@ -100,8 +104,8 @@ def reattribute(lake: Lake, registry: DataFrame, now: datetime) -> DataFrame:
 
 def scrub_payloads(lake: Lake, now: datetime) -> DataFrame:
     """Redact the sensitive values in stored payloads. Returns what was found, per ``id``."""
-    leaks = materialize(lifecycle.find_leaks(lake.read(LOG)))
-    flagged = lifecycle.scrub(lake.read(LOG), leaks)
+    leaks = materialize(lifecycle.find_leaks(stored_log(lake)))
+    flagged = lifecycle.scrub(stored_log(lake), leaks)
     rewrite(lake, "scrub_payloads", now, flagged, updates=["scrubbed"])
     return leaks.drop("scrubbed_payload")
 
@@ -113,7 +117,7 @@ def nightly(
 
     Marks come from ``receipts`` and from the export ledger, which is relieved of them.
     """
-    log, ledger = lake.read(LOG), lake.read(EXPORT_LEDGER)
+    log, ledger = stored_log(lake), lake.read(EXPORT_LEDGER)
     also = [_erasure_receipts(lake, lifecycle.erase(log, tickets), tickets, now)]
     if lake.has(EXPORT_LEDGER):
         also.append(lake.replace(EXPORT_LEDGER, ledger.join(log, "id", "left_anti")))
@@ -153,25 +157,29 @@ def rewrite(
 ) -> None:
     """Store the changed log ``flagged`` and record the rows per flag and the rows ``kept``.
 
-    A first pass reads only the columns behind the flags, to count them and find the days they fall
-    on. Only those days are rewritten. The log, the counts and ``also`` are published together.
+    A first pass reads only the columns behind the flags, to count them and find their partitions.
+    Only those are rewritten. The log, the counts and ``also`` are published together.
     Pass ``regroup=False`` if no join has scattered the rows; the rewrite then needs no shuffle.
     """
-    flags, day = [*updates, *deletes], F.col(LOG.partition_by)
+    table, flags = log_table(lake), [*updates, *deletes]
+    place = F.col(table.partition_by)
     flagged = flagged.withColumn("kept", ~reduce(or_, map(F.col, deletes), F.lit(False)))
     flagged = flagged.withColumn("ends_request", ~F.col("kept") & (F.col("seq") == 0))
     tallies = [F.count_if(flag).alias(flag) for flag in [*flags, "kept", "ends_request"]]
-    per_day = flagged.groupBy(day.alias("day")).agg(*tallies).collect()
+    counted = flagged.groupBy(place.alias("place")).agg(*tallies).collect()
 
-    counts = {outcome: sum(row[outcome] for row in per_day) for outcome in [*flags, "kept"]}
+    counts = {outcome: sum(row[outcome] for row in counted) for outcome in [*flags, "kept"]}
     changes = [*also, _record_run(lake, job, now, counts)]
-    if any(row["ends_request"] for row in per_day):
+    if any(row["ends_request"] for row in counted):
         # Otherwise a redelivery of the request would bring its events back.
         changes.append(lake.append(DELETED_REQUESTS, flagged.where("ends_request")))
-    if touched := [row["day"] for row in per_day if any(row[flag] for flag in flags)]:
-        is_touched = day.isin(list(filter(None, touched))) | (day.isNull() & F.lit(None in touched))
+    if touched := {row["place"]: row["kept"] for row in counted if any(row[f] for f in flags)}:
+        is_touched = place.isin(*touched) | (place.isNull() & F.lit(None in touched))
         survivors = flagged.where(is_touched).where("kept")
-        changes.append(lake.replace(LOG, survivors, touched, regroup=regroup))
+        changes.append(lake.replace(table, survivors, touched, regroup=regroup))
+        # The old files are about to go, so the two passes have to agree.
+        if lake.staged(changes[-1]).count() != sum(touched.values()):
+            raise RuntimeError(f"{job} wrote other rows than it counted; nothing was published")
     lake.publish(*changes)
 
 

@@ -8,10 +8,9 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.jobs.maintenance import current_log
-from beaconlake.sources import files
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import LOG
+from beaconlake.sources.stored import has_log
 
 # The time that plans take as "now" unless they are given another. Results never depend on the
 # clock, so a run can be repeated. The command line passes the current time.
@@ -20,11 +19,8 @@ DEFAULT_NOW = datetime(2025, 3, 20, 15, tzinfo=timezone.utc)
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log of ``data_dir``: the stored one if that is a lake, else the input table."""
-    if files.exists(spark, f"{data_dir}/{LOG.name}"):
-        lake = Lake(spark, data_dir)
-        if lake.has(LOG):
-            return current_log(lake)
-    return read_table(spark, data_dir, LOG.name)
+    lake = Lake(spark, data_dir)
+    return current_log(lake) if has_log(lake) else read_table(spark, data_dir, "events_log")
 
 
 def equivalent_sql() -> dict[str, str]:

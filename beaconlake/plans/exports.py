@@ -23,7 +23,7 @@ from beaconlake.operators.tenants import check_settings
 from beaconlake.plans.common import DEFAULT_NOW, read_log
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import EXPORT_MANIFEST, LOG
+from beaconlake.sources.stored import EXPORT_MANIFEST, has_log, stored_log
 
 _TOTALS = ("event_count", "range_start", "range_end")
 
@@ -206,7 +206,7 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log_to_export(lake: Lake, data_dir: str) -> DataFrame:
     """A lake's own log has precedence: it knows what was erased, hashed and marked."""
-    return lake.read(LOG) if lake.has(LOG) else read_log(lake.spark, data_dir)
+    return stored_log(lake) if has_log(lake) else read_log(lake.spark, data_dir)
 
 
 def _target(lake: Lake, name: str, chosen: str | None) -> str:

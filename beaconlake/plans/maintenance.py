@@ -15,7 +15,7 @@ from beaconlake.operators.lifecycle import ARCHIVE_PENDING_DAYS, KEEP_EXPORTED_D
 from beaconlake.plans.common import DEFAULT_NOW, read_log
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import LOG
+from beaconlake.sources.stored import LOG, has_log, stored_log
 
 
 def event_log_bulk_load(
@@ -112,7 +112,7 @@ def erase_data_subjects(
     """Carry out the erase tickets and leave a receipt for each. Returns the surviving events."""
     lake = _lake_with_log(spark, data_dir, lake_dir, now)
     maintenance.erase_subjects(lake, read_table(spark, data_dir, "subject_requests"), now)
-    return lake.read(LOG).select("id", "event_id", "client_id", "visitor_id", "created_at")
+    return stored_log(lake).select("id", "event_id", "client_id", "visitor_id", "created_at")
 
 
 def reattribute_events(
@@ -121,7 +121,8 @@ def reattribute_events(
     """Give events whose tenant lookup failed to the owner of their site. Returns those events."""
     lake = _lake_with_log(spark, data_dir, lake_dir, now)
     repaired = maintenance.reattribute(lake, read_table(spark, data_dir, "domain_registry"), now)
-    return lake.read(LOG).join(repaired, "id").select("id", "site_id", "old_client_id", "client_id")
+    as_stored = stored_log(lake).join(repaired, "id")
+    return as_stored.select("id", "site_id", "old_client_id", "client_id")
 
 
 def scrub_stored_payloads(
@@ -130,7 +131,7 @@ def scrub_stored_payloads(
     """Redact sensitive values that slipped into the log. Returns the events that had some."""
     lake = _lake_with_log(spark, data_dir, lake_dir, now)
     leaks = maintenance.scrub_payloads(lake, now)
-    scrubbed = lake.read(LOG).join(leaks, "id")
+    scrubbed = stored_log(lake).join(leaks, "id")
     return scrubbed.select("id", "client_id", "leaks", "leaked_keys", "raw_event_data")
 
 
@@ -141,12 +142,12 @@ def nightly_log_maintenance(
     lake = _lake_with_log(spark, data_dir, lake_dir, now)
     tables = ("export_receipts", "subject_requests", "tenant_configs")
     maintenance.nightly(lake, *(read_table(spark, data_dir, table) for table in tables), now)
-    return lake.read(LOG).select("id", "client_id", "visitor_id", "ip_address", "processed_at")
+    return stored_log(lake).select("id", "client_id", "visitor_id", "ip_address", "processed_at")
 
 
 def _lake_with_log(spark: SparkSession, data_dir: str, lake_dir: str | None, now: datetime) -> Lake:
     lake = Lake(spark, lake_dir)
-    if not lake.has(LOG):
+    if not has_log(lake):
         maintenance.bulk_load(lake, read_log(spark, data_dir), now)
     return lake
 

@@ -59,30 +59,30 @@ def read_records(
 
     ``pattern`` is a glob below ``root`` that narrows the folders. No match gives no rows.
     """
-    path = f"{root}/{pattern}".rstrip("/")
-    if not files.exists(spark, f"{path}/*=*" if folders_by else path):
+    paths = files.matching_paths(spark, f"{root}/{pattern}")
+    if not paths or (folders_by and not files.exists(spark, f"{paths[0]}/*=*")):
         return no_rows(spark, _schema({**columns, "file_path": "string", "file_size": "bigint"}))
     reader = spark.read.option("basePath", root).schema(_schema(columns))
     if file_format == "json":
-        records = _read_json(reader, path, columns, folders_by)
+        records = _read_json(reader, paths, columns, folders_by)
     elif file_format == "csv":
         # The reader turns empty fields into the null marker, so it must be one that no text equals.
         reader = reader.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
-        records = reader.csv(path, multiLine=True, mode="FAILFAST")
+        records = reader.csv(paths, multiLine=True, mode="FAILFAST")
     else:
-        records = reader.parquet(path)
+        records = reader.parquet(*paths)
     return records.select(*columns, "_metadata.file_path", "_metadata.file_size")
 
 
 def _read_json(
-    reader: DataFrameReader, path: str, columns: Mapping[str, str], folders_by: Sequence[str]
+    reader: DataFrameReader, paths: list[str], columns: Mapping[str, str], folders_by: Sequence[str]
 ) -> DataFrame:
     """Parse each line as a variant. The JSON source would respell the payload's numbers."""
     lines = reader.schema(_schema({"value": "string", **dict.fromkeys(folders_by, "string")}))
     values = {name: F.variant_get("record", f"$.{name}", kind) for name, kind in columns.items()}
     values |= {name: F.col(name).cast(columns[name]) for name in folders_by}
     values[PAYLOAD] = F.to_json(F.variant_get("record", f"$.{PAYLOAD}", "variant"))
-    parsed = lines.text(path).withColumn("record", F.parse_json(keep_fractions(F.col("value"))))
+    parsed = lines.text(paths).withColumn("record", F.parse_json(keep_fractions(F.col("value"))))
     return parsed.withColumns(values)
 
 

@@ -32,10 +32,15 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the glob ``pattern``."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last segments of the paths that match the glob ``pattern``."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    return [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
 
 
 def last_matching_name(spark: SparkSession, pattern: str) -> str | None:

@@ -6,7 +6,7 @@ Tables as large as the traffic are laid out by day, smaller ones by month.
 from __future__ import annotations
 
 from beaconlake.sources.inputs import SCHEMAS
-from beaconlake.sources.lake import Table
+from beaconlake.sources.lake import Lake, Table
 
 
 def _by_day(name: str, schema: str, time: str, **options) -> Table:
@@ -170,3 +170,18 @@ MODEL_QUALITY = Table(
     "model string, sessions bigint, purchases bigint, area_under_roc double,"
     " mean_squared_error double",
 )
+
+
+def log_table(lake: Lake) -> Table:
+    """A lake's event log: the one by day, unless there is only that of the private ingest."""
+    return TENANT_LOG if lake.has(TENANT_LOG) and not lake.has(LOG) else LOG
+
+
+def has_log(lake: Lake) -> bool:
+    """Whether ``lake`` has an event log."""
+    return lake.has(log_table(lake))
+
+
+def stored_log(lake: Lake) -> DataFrame:
+    """The rows of a lake's event log."""
+    return lake.read(log_table(lake))

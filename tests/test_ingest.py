@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import json
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from beaconlake.jobs import ingest
+from beaconlake.jobs.maintenance import erase_subjects
 from beaconlake.sources import stored
 from beaconlake.sources.lake import Lake
 from tests.compare import assert_same_rows, column, records
-from tests.tables import ago, as_frame, request, stored_text, utc
+from tests.tables import NOW, ago, as_frame, request, stored_text, utc
 
 BATCH = {
     "eventType": "batch",
@@ -123,3 +125,26 @@ def test_consent_is_enforced_remembered_and_audited(spark, lake, registry):
     assert column(audit, "request_id") == [7, 8, 9]
     assert set(column(audit, "visitor_hash")) == {hashlib.sha256(b"ann").hexdigest()}
     assert "silent" not in stored_text(lake.root)
+
+
+def test_an_erasure_from_the_private_log_outlasts_a_redelivery(spark, lake, registry):
+    tenants = as_frame(spark, "tenant_configs", [{"client_id": "shop"}])
+    bodies = [{"eventType": "a", "siteId": "shop.example", "visitorId": who} for who in "xy"]
+    requests = as_frame(spark, "collect_requests", list(map(request, count(), bodies)))
+    ticket = {"ticket_id": 1, "kind": "erase", "client_id": "shop", "visitor_id": "x"}
+
+    lake.publish(*ingest.ingest_private(lake, requests, registry, tenants))
+    erase_subjects(lake, as_frame(spark, "subject_requests", [ticket]), NOW)
+    lake.publish(*ingest.ingest_private(lake, requests, registry, tenants))
+    assert column(lake.read(stored.TENANT_LOG), "visitor_id") == ["y"]
+
+
+def test_lenient_ingest_sets_aside_only_the_bad_child(spark, lake, registry):
+    batch = {**BATCH, "events": [{"eventType": 7}, *BATCH["events"]]}
+    requests = as_frame(spark, "collect_requests", [request(1, batch)] * 2)
+    for _ in range(2):
+        lake.publish(*ingest.ingest_leniently(lake, requests, registry))
+    assert column(lake.read(stored.LOG), "event_type") == ["batch", "click", "purchase"]
+    [child] = records(lake.read(stored.INVALID_CHILDREN))
+    assert (child["seq"], child["reason"], child["entry"]) == (1, "wrong_type", '{"eventType":7}')
+    assert lake.read(stored.QUARANTINE).isEmpty()

@@ -150,3 +150,10 @@ def test_nightly_run_takes_effect_whole_after_a_stop(spark, loaded, inputs):
     assert [row["matching_rows"] for row in receipts] == [1, 1, 0, 0]
     in_storage = stored_text(loaded.root)
     assert [gone for gone in ("/expired", "/erased", "10.7.7.7") if gone in in_storage] == []
+
+
+def test_a_change_to_undated_rows_alone_keeps_them(spark, lake, inputs):
+    rows = [event(1), event(2, created_at=None), event(3, created_at=None, ip_address="::7")]
+    maintenance.bulk_load(lake, as_frame(spark, "events_log", rows), NOW)
+    assert column(maintenance.hash_addresses(lake, inputs["tenant_configs"], NOW), "id") == [3]
+    assert column(lake.read(LOG), "id") == [1, 2, 3]
