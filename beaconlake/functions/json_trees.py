@@ -68,13 +68,13 @@ def redaction(event_data: Column) -> Column:
 
 def redacted_envelope(envelope: Column) -> Column:
     """Envelope text with its own and its children's ``eventData`` redacted."""
-    suspect = F.when(_is_suspect(envelope, _LONG_STRING, _SENSITIVE_KEY), envelope)
+    suspect = F.when(_is_suspect(_data_part(envelope), _LONG_STRING, _SENSITIVE_KEY), envelope)
     return F.coalesce(_in_python(_redact_envelope, "string", suspect), envelope)
 
 
 def may_leak(payload: Column) -> Column:
     """True for every payload in which :func:`scrubbing` finds a leak, and for a few more."""
-    return _is_suspect(payload, _UNREDACTED_KEY)
+    return _is_suspect(_data_part(payload), _UNREDACTED_KEY)
 
 
 def scrubbing(payload: Column) -> Column:
@@ -90,6 +90,12 @@ def member_types(document: Column) -> Column:
     return _in_python(_member_types, "array<struct<key_path:string, json_type:string>>", document)
 
 
+def _data_part(envelope: Column) -> Column:
+    """The part of an envelope's text that can hold event data: all from the first such key on."""
+    start = F.when(envelope.contains("\\"), 1).otherwise(F.instr(envelope, '"eventData"'))
+    return F.substr(envelope, start)
+
+
 def _is_suspect(text: Column, *patterns: str) -> Column:
     """Whether ``text`` matches one of ``patterns`` or could evade them.
 

@@ -22,6 +22,7 @@ from beaconlake.jobs.delivery import (
 )
 from beaconlake.operators import exports
 from beaconlake.operators.joins import lookup_side
+from beaconlake.operators.sizing import grouped_for_writing
 from beaconlake.operators.tenants import DEFAULT_EXPORT_FORMAT, EXPORT_FORMATS, check_settings
 from beaconlake.sources.files import materialize
 from beaconlake.sources.lake import Lake
@@ -80,7 +81,7 @@ def export_pending(
     if not with_client_id:
         records = records.drop("client_id")
     if by_client:
-        records = records.hint("rebalance", *folders)
+        records = grouped_for_writing(records, folders, ["id"])
     delivery = settings.delivery(now, folders_by=folders)
     if waiting.isEmpty():
         return settle(lake, delivery.shaped_like(records))
@@ -157,12 +158,11 @@ def export_to_tenants(
             folders_by=folders,
             manifest_by=["client_id"],
         )
-        routed = (
-            events.join(lookup_side(routes.where(F.col("format") == file_format)), "client_id")
-            .withColumns({"export_date": F.lit(now.date()), "export_id": F.lit(export_id)})
-            .hint("rebalance", "client", "target")
+        routed = events.join(lookup_side(routes.where(F.col("format") == file_format)), "client_id")
+        tagged = grouped_for_writing(routed, ["client", "target"], ["id"]).withColumns(
+            {"export_date": F.lit(now.date()), "export_id": F.lit(export_id)}
         )
-        deliveries.append(deliver(lake, delivery, exports.export_records(routed, *folders)))
+        deliveries.append(deliver(lake, delivery, exports.export_records(tagged, *folders)))
     return deliveries
 
 

@@ -21,6 +21,7 @@ from beaconlake.operators.attribution import attribute
 from beaconlake.operators.envelopes import batch_size, once_per_request, parse, text_member
 from beaconlake.operators.joins import fits_broadcast, lookup_side
 from beaconlake.operators.records import event_records, with_address
+from beaconlake.operators.sizing import grouped_for_writing
 from beaconlake.sources import stored
 from beaconlake.sources.files import materialize
 from beaconlake.sources.lake import Change, Lake, Table, days_of, months_of
@@ -154,8 +155,11 @@ def _block(lake: Lake, requests: DataFrame, registry: DataFrame, tenants: DataFr
 def _store_privately(
     lake: Lake, accepted: DataFrame, registry: DataFrame, tenants: DataFrame
 ) -> Change:
-    requests = with_address(once_per_request(accepted)).withColumn("client_id", F.lit(None))
+    # A site has one client, so grouping the compact requests by site groups their events too.
+    sited = once_per_request(accepted).withColumn("site", F.get_json_object("body", "$.siteId"))
+    grouped = grouped_for_writing(sited, ["site"], ["request_id"])
+    requests = with_address(grouped).withColumn("client_id", F.lit(None))
     events = privacy.with_site_tenant(event_records(requests), registry, tenants)
     protected = privacy.protect_addresses(events, tenants)
     foldered = protected.withColumn("client", folder_name(F.col("client_id")))
-    return lake.append(stored.TENANT_LOG, foldered)
+    return lake.append(stored.TENANT_LOG, foldered, regroup=False)

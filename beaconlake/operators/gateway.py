@@ -12,12 +12,8 @@ from beaconlake.functions.web import declared_too_large, declares_json, origin_d
 from beaconlake.operators.attribution import authorized_domains
 from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.ordering import with_window_columns
-from beaconlake.operators.rate_limit import (
-    RATE_LIMITS,
-    admit,
-    request_address,
-    with_limits,
-)
+from beaconlake.operators.rate_limit import RATE_LIMITS, admit, request_address, with_limits
+from beaconlake.operators.sizing import shuffle_partitions
 
 COLLECT_PREFIX = "/collect"
 ADMIN_PREFIX = "/api/v1/admin/"
@@ -91,9 +87,9 @@ def heavy_addresses(access: DataFrame, min_share: float) -> DataFrame:
     frequent = F.call_function(
         "approx_top_k", request_address(), F.lit(candidates), F.lit(capacity)
     )
-    # One task merges the sketches, so there is one per core and not one per input split.
+    # One task merges the sketches, so their number must not grow with the input splits.
     return (
-        access.coalesce(access.sparkSession.sparkContext.defaultParallelism)
+        access.coalesce(shuffle_partitions(access.sparkSession))
         .agg(frequent.alias("frequent"), F.count("*").alias("total_requests"))
         .select(F.inline("frequent").alias("address", "requests"), "total_requests")
         .where(F.isnotnull("address"))

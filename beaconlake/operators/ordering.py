@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.operators.joins import join_null_safe
+from beaconlake.operators.sizing import shuffle_partitions
 
 SLICES_PER_SHUFFLE_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -118,8 +119,7 @@ def _sort_key(order: Order) -> Column:
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``_slice``, which never decreases along ``order``, and whether the group ``_is_cut``."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = SLICES_PER_SHUFFLE_PARTITION * partitions
+    slices = SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
 
     # Drawing by hash gives the same cuts in every branch of the plan and in every retry.
     draw = F.xxhash64(*keys, *order) / 2.0**64 + 0.5

@@ -79,7 +79,9 @@ def admit(requests: DataFrame) -> DataFrame:
     )
     refused = holds((F.col("rate_limit") > 0) & ~F.array_contains("_ids", F.col("access_id")))
     horizon = F.col("_at") - MICROS_PER_MINUTE
-    oldest = F.array_min(F.filter("_times", lambda time: time >= horizon))
+    # The first time not before the horizon. A lambda would take this out of generated code.
+    place = F.array_position(F.sort_array(F.array_append("_times", horizon)), horizon)
+    oldest = F.try_element_at("_times", place.cast("int"))
     wait = F.floor((oldest - horizon) / MICROS_PER_SECOND) + 1
     return join_null_safe(timed, lookup_side(admissions), ["address", "_minute"], "left").select(
         *requests.columns,

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 _SMALL_BYTES_PER_CORE = 1024 * 1024
+_LARGE_BYTES_PER_CORE = 256 * 1024 * 1024
 _MIN_BYTES_PER_TASK = 64 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the size of the files, not lowered for filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size_of(rows._jdf.queryExecution().optimizedPlan())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session has been sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
@@ -22,3 +31,26 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
+
+
+def grouped_for_writing(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Bring the rows of each value of ``by`` together, but share a hot value among tasks.
+
+    A rebalance does that in one pass, though only for values that fill more than a whole task.
+    For an input of medium size that would leave most cores idle, so it is cut into even ranges
+    along ``order`` instead, at the price of a sampling pass.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if order and _SMALL_BYTES_PER_CORE < _input_bytes(rows) / cores < _LARGE_BYTES_PER_CORE:
+        return rows.repartitionByRange(*by, *order)
+    return rows.hint("rebalance", *by)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all tables behind ``rows``, which joins do not inflate as they do an estimate."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_size_of(tables.apply(index)) for index in range(tables.size()))
+
+
+def _size_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beaconlake.operators.joins import join_null_safe, lookup_side
+from beaconlake.operators.sizing import grouped_for_writing
 from beaconlake.session import configure
 from beaconlake.sources import files
 
@@ -233,8 +234,7 @@ class Lake:
         layout = [table.partition_by] if table.partition_by else []
         rows = _conform(rows, table)
         if regroup:
-            # Unlike repartition, this splits a busy partition over as many tasks as it needs.
-            rows = rows.hint("rebalance", *layout)
+            rows = grouped_for_writing(rows, layout, table.sort_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*layout, *table.sort_by)
         path = files.new_folder(f"{self.root}/{table.name}/write=")

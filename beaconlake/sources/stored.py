@@ -27,14 +27,14 @@ LOG = _by_day(
     "events_log",
     _EVENT,
     "created_at",
-    sort_by=("client_id", "created_at"),
+    sort_by=("client_id", "created_at", "id"),
     required=_REQUIRED_IN_EVENTS,
 )
 QUARANTINE = _by_month("quarantine", f"{_REQUEST}, reasons string", "received_at")
 DELETED_REQUESTS = _by_day(
     "deleted_requests", "request_id bigint, created_at timestamp", "created_at"
 )
-CLEAN_REQUESTS = _by_day("clean_requests", _REQUEST, "received_at")
+CLEAN_REQUESTS = _by_day("clean_requests", _REQUEST, "received_at", sort_by=("request_id",))
 INVALID_REQUESTS = _by_month("invalid_requests", f"{_REQUEST}, reasons string", "received_at")
 INVALID_CHILDREN = _by_month(
     "invalid_children",
@@ -52,6 +52,7 @@ SUBMISSIONS = _by_day(
     "submissions",
     f"{_REQUEST}, submission string",
     "received_at",
+    sort_by=("request_id",),
     key=("ingest_date", "submission"),
 )
 SUBMISSION_SIGHTINGS = _by_day(
@@ -67,7 +68,7 @@ TENANT_LOG = Table(
     "tenant_events",
     f"{_EVENT}, ip_handling string, client string",
     partition_by="client",
-    sort_by=("created_at",),
+    sort_by=("created_at", "id"),
     required=_REQUIRED_IN_EVENTS,
 )
 BLOCKED_REQUESTS = _by_month(

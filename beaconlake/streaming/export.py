@@ -14,6 +14,7 @@ from beaconlake.jobs.export import ExportSettings
 from beaconlake.operators.activity import hourly_counts
 from beaconlake.operators.exports import export_records, pending
 from beaconlake.operators.joins import join_null_safe, lookup_side
+from beaconlake.operators.sizing import grouped_for_writing
 from beaconlake.sources.lake import Change, Lake
 from beaconlake.sources.stored import EXPORT_MANIFEST, HOURLY_MANIFEST
 from beaconlake.streaming.sink import into_lake
@@ -35,8 +36,8 @@ def hourly_export_stream(
         in_range = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
         events = undelivered(lake, batch.where(in_range))
         events = events.withColumn("ingest_date", F.to_date("created_at"))
-        records = export_records(events, "ingest_date").hint("rebalance", "ingest_date")
-        deliver(lake, delivery, records)
+        grouped = grouped_for_writing(events, ["ingest_date"], ["id"])
+        deliver(lake, delivery, export_records(grouped, "ingest_date"))
 
         # Summing all deliveries of the batch's hours gives the same rows if the batch is repeated.
         hours = lookup_side(hourly_counts(batch).select(*_CLIENT_HOUR))

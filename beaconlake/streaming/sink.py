@@ -33,8 +33,13 @@ def into_lake(
             # Aggregations still have to see the batch to bring their state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(lake.spark):
-            lake.publish(*changes_for(batch), notes={progress: batch_id})
+        # Every look at an uncached batch, even at one column, would read all of it from the source.
+        batch.persist()
+        try:
+            with scratch_scope(lake.spark):
+                lake.publish(*changes_for(batch), notes={progress: batch_id})
+        finally:
+            batch.unpersist()
 
     return (
         rows.writeStream.outputMode("update")

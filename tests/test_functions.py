@@ -167,3 +167,15 @@ def test_scrubbing_sees_through_escapes_and_changes_nothing_else(spark):
     assert json.loads(found["text"], parse_float=Decimal) == json.loads(
         expected, parse_float=Decimal
     )
+
+
+def test_the_quick_search_passes_over_clean_payloads_only(spark):
+    cases = {
+        '{"eventData":{"a":[{"myToken" : null}]}}': True,
+        '{"event\\u0044ata":{"pwd":1},"events":[{"eventData":{}}]}': True,
+        '{"eventData":{"\N{KELVIN SIGN}EY":1}}': True,
+        '{"eventData":{"pwd":"[REDACTED] not quite"}}': True,
+        '{"eventData":{"pwd": "[REDACTED]","field":"email"}}': False,
+        '{"token":1,"eventData":{}}': False,
+    }
+    check(spark, json_trees.may_leak, cases)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import statistics
+from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from beaconlake.operators import rate_limit, visitors
+from beaconlake.operators import rate_limit, sizing, visitors
 from beaconlake.operators.ordering import value_at_rank, with_window_columns
+from beaconlake.sources.files import materialize
 from tests.compare import assert_same_rows, column, records
 from tests.models.gateway import replay
 from tests.tables import access, as_frame, event
@@ -89,6 +94,24 @@ def test_limiter_agrees_with_a_request_by_request_replay(spark, limits, seconds)
     assert 0 < sum(map(bool, verdicts.values())) < len(rows)
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.tuples(st.integers(-12, 12), st.integers(0, 1), st.integers(1, 4)), min_size=1),
+    st.integers(1, 9),
+)
+def test_replay_does_not_depend_on_where_blocks_end(arrivals, block_size):
+    times = sorted(20_000_000 * step + micros for step, micros, _ in arrivals)
+    requests = np.array([times, range(len(times)), [limit for _, _, limit in arrivals]])
+    admitted = []
+    for time, number, limit in requests.T:
+        if sum(time - times[earlier] <= 60_000_000 for earlier in admitted) < limit:
+            admitted.append(number)
+
+    blocks = np.split(requests, range(block_size, len(times), block_size), axis=1)
+    minutes = rate_limit._replay_stretch(map(tuple, blocks))
+    assert [number for minute in minutes for number in minute["_ids"]] == admitted
+
+
 def test_visitor_groups_follow_long_chains_and_large_sessions(spark):
     chain = [f"c{number}" for number in Random(7).sample(range(200), 200)]
     sightings = [(f"s{n}", visitor) for n in range(199) for visitor in chain[n : n + 2]]
@@ -105,3 +128,13 @@ def test_visitor_groups_follow_long_chains_and_large_sessions(spark):
         ("acorn", "k0", 2000, 2000),
         ("birch", "k5", 1, 1),
     ]
+
+
+def test_a_hot_folder_is_written_by_many_tasks(skewed, with_settings, monkeypatch):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(sizing, "_SMALL_BYTES_PER_CORE", 0)
+    grouped = sizing.grouped_for_writing(materialize(skewed), ["key"], ["id"])
+    placed = records(grouped.withColumn("task", F.spark_partition_id()))
+    tasks = Counter(row["task"] for row in placed)
+    assert max(tasks.values()) < 0.2 * len(placed)
+    assert len({(row["key"], row["task"]) for row in placed}) < 302 + len(tasks)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -12,12 +13,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from beaconlake.plans import streams
+from beaconlake.sources.inputs import read_arrivals
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import LOG, QUARANTINE, RATE_HISTORY, SUBMISSIONS
+from beaconlake.streaming.requests import ingest_stream
 from tests.compare import assert_same_rows, column, records
 from tests.expected import EXPECTED, JSON_COLUMNS
 from tests.side_by_side import started_side_by_side
-from tests.tables import NOW, access, ago, as_arrow, read_rows, request, write_tables
+from tests.tables import NOW, access, ago, as_arrow, as_frame, read_rows, request, write_tables
 
 SOURCES = {
     "stream_ingest_events": "collect_requests",
@@ -111,6 +114,23 @@ def test_submissions_keep_their_whole_first_request(after_stops, odd_dir):
     assert_same_rows(kept, [sent[request_id] for request_id in column(result, "request_id")])
 
 
+def test_a_running_stream_ingests_json_lines_as_they_arrive(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arrivals = read_arrivals(spark, str(inbox), "collect_requests", "json")
+    query = ingest_stream(arrivals, lake, lambda: as_frame(spark, "domain_registry", [])).start()
+    try:
+        for number in range(2):
+            sent = [request(n, {"eventType": "click"}) for n in (number, number + 1)]
+            draft = tmp_path / f"{number}.json"
+            draft.write_text("\n".join(json.dumps(row, default=str) for row in sent))
+            draft.rename(inbox / draft.name)
+            query.processAllAvailable()
+            assert column(lake.read(LOG), "request_id") == list(range(number + 2))
+    finally:
+        query.stop()
+
+
 def test_limiter_forgets_all_but_the_last_minute(spark, tmp_path):
     feed = Feed(spark, "stream_rate_limit", str(tmp_path), tmp_path)
     idle = access(0, 0.999999, peer_ip="10.0.0.2")
