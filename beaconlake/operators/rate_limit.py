@@ -8,49 +8,33 @@ can make it. The sequential part is kept as small as it can be:
 2. The requests of the other minutes are sorted and packed into blocks of bounded size, in parallel.
 3. Each stretch is replayed block by block. The replay jumps over refused requests by binary search
    and reports only the admitted ones, of which a minute has at most as many as the highest limit.
+   A stretch that is too long for one task is replayed in legs, each from the last one's history.
 4. Every request is then checked against the admissions of its minute, in parallel again.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions.addresses import quota_address
 from beaconlake.functions.numbers import holds
 from beaconlake.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND
+from beaconlake.operators import rate_replay
 from beaconlake.operators.joins import join_null_safe, lookup_side
 from beaconlake.operators.ordering import with_window_columns
 from beaconlake.sources.files import materialize
 
-# Tasks receive the replay by value, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Requests per minute and address, by path prefix. The prefixes share one history.
 RATE_LIMITS = {"/api/v1/admin/": 30, "/api/v1/config/": 60, "/pixel/": 100}
 
-_BLOCK_BITS = 10
-_MINUTES_PER_BATCH = 1000
-_ADMISSIONS = "address string, _minute bigint, _ids array<bigint>, _times array<bigint>"
-_ARROW_ADMISSIONS = pa.schema(
-    {
-        "address": pa.string(),
-        "_minute": pa.int64(),
-        "_ids": pa.list_(pa.int64()),
-        "_times": pa.list_(pa.int64()),
-    }
-)
+# Packed, this many requests take 800 MB. A leg must not be smaller than an Arrow batch.
+REQUESTS_PER_LEG = 50_000_000
 
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+_STRETCH = ["address", "_stretch"]
+_ARRIVAL = ["_at", "access_id"]
 
 
 def request_address() -> Column:
@@ -70,13 +54,7 @@ def admit(requests: DataFrame) -> DataFrame:
     """Add ``admitted`` and ``retry_after`` to the output of :func:`with_limits`."""
     at = F.unix_micros("received_at")
     timed = requests.withColumns({"_at": at, "_minute": at - F.pmod(at, F.lit(MICROS_PER_MINUTE))})
-    limited = timed.where(F.col("rate_limit") > 0)
-    admissions = materialize(
-        _blocks(limited)
-        .repartition("address", "_stretch")
-        .sortWithinPartitions("address", "_stretch", F.get("times", 0), F.get("ids", 0))
-        .mapInArrow(_replay_partition, _ADMISSIONS)
-    )
+    admissions = _admissions(timed.where(F.col("rate_limit") > 0))
     refused = holds((F.col("rate_limit") > 0) & ~F.array_contains("_ids", F.col("access_id")))
     horizon = F.col("_at") - MICROS_PER_MINUTE
     # The first time not before the horizon. A lambda would take this out of generated code.
@@ -139,81 +117,48 @@ def _stretches(limited: DataFrame) -> DataFrame:
 
 
 def _blocks(limited: DataFrame) -> DataFrame:
-    """The requests of each stretch as consecutive runs of ``times``, ``ids`` and ``limits``."""
-    order = ["address", "_at", "access_id"]
     minutes = lookup_side(_stretches(limited))
-    request = F.struct("_at", "access_id", "rate_limit")
     return (
         join_null_safe(limited, minutes, ["address", "_minute"], "inner")
-        .select(*order, "rate_limit", "_stretch")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
-        .groupBy("address", "_stretch", "block")
-        .agg(F.sort_array(F.collect_list(request)).alias("requests"))
-        .select(
-            "address",
-            "_stretch",
-            F.col("requests._at").alias("times"),
-            F.col("requests.access_id").alias("ids"),
-            F.col("requests.rate_limit").alias("limits"),
-        )
+        .select(*rate_replay.REQUEST_COLUMNS)
+        .repartitionByRange("address", *_ARRIVAL)
+        .sortWithinPartitions("address", *_ARRIVAL)
+        .mapInArrow(rate_replay.pack, rate_replay.BLOCK_SCHEMA)
     )
 
 
-def _replay_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    minutes = (
-        {"address": address, **minute}
-        for (address, _), keyed_blocks in groupby(_keyed_blocks(batches), key=itemgetter(0))
-        for minute in _replay_stretch(map(itemgetter(1), keyed_blocks))
+def _admissions(limited: DataFrame) -> DataFrame:
+    """Per replayed minute, the admitted ``_ids`` and the admission ``_times`` that bear on it."""
+    blocks = _blocks(limited)
+    if limited.count() <= REQUESTS_PER_LEG:
+        return _replayed(blocks, None).drop("_stretch")
+
+    counted = with_window_columns(
+        materialize(blocks), _STRETCH, _ARRIVAL, running={"requests": F.col("size")}
+    )
+    leg = F.floor((F.col("requests") - F.col("size")) / REQUESTS_PER_LEG)
+    legs = materialize(counted.withColumn("leg", leg), "leg")
+    previous, written = None, []
+    for number in range((legs.agg(F.max("leg")).first()[0] or 0) + 1):
+        previous = _replayed(legs.where(F.col("leg") == number), previous)
+        written += previous.inputFiles()
+
+    def united(column: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
+
+    parts = limited.sparkSession.read.schema(rate_replay.ADMISSIONS_SCHEMA).parquet(*written)
+    return parts.groupBy("address", "_minute").agg(united("_ids"), united("_times"))
+
+
+def _replayed(blocks: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """The admissions of one leg of every stretch, given those of the ``previous`` leg."""
+    if previous is None:
+        blocks = blocks.withColumn("history", F.lit(None).cast("array<bigint>"))
+    else:
+        histories = previous.groupBy(*_STRETCH).agg(F.max_by("_times", "_minute").alias("history"))
+        blocks = join_null_safe(blocks, lookup_side(histories), _STRETCH, "left")
+    return materialize(
+        blocks.repartition(*_STRETCH)
+        .sortWithinPartitions(*_STRETCH, *_ARRIVAL)
+        .mapInArrow(rate_replay.replay, rate_replay.ADMISSIONS_SCHEMA)
     )
-    while rows := list(islice(minutes, _MINUTES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows, _ARROW_ADMISSIONS)
-
-
-def _keyed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Block]]:
-    for batch in batches:
-        for address, stretch, *arrays in zip(*batch.columns):
-            block = tuple(array.values.to_numpy() for array in arrays)
-            yield (address.as_py(), stretch.as_py()), block
-
-
-def _replay_stretch(blocks: Iterable[Block]) -> Iterator[dict]:
-    """Per minute with requests, the ids admitted in it and the admission times that bear on it."""
-    history: deque[int] = deque()
-    for minute, parts in groupby(_split_by_minute(blocks), key=itemgetter(0)):
-        times, ids = list(history), []
-        for _, part in parts:
-            for time, access_id in _admissions(part, history):
-                times.append(time)
-                ids.append(access_id)
-        yield {"_minute": minute, "_ids": ids, "_times": times}
-
-
-def _split_by_minute(blocks: Iterable[Block]) -> Iterator[tuple[int, Block]]:
-    for block in blocks:
-        times, start = block[0], 0
-        while start < len(times):
-            minute = int(times[start] - times[start] % MICROS_PER_MINUTE)
-            end = times.searchsorted(minute + MICROS_PER_MINUTE)
-            yield minute, tuple(array[start:end] for array in block)
-            start = end
-
-
-def _admissions(block: Block, history: deque[int]) -> Iterator[tuple[int, int]]:
-    """Yield time and id of a block's admitted requests, keeping ``history`` up to date."""
-    times, ids, limits = block
-    index = 0
-    while index < len(times):
-        time = int(times[index])
-        while history and history[0] < time - MICROS_PER_MINUTE:
-            history.popleft()
-        if len(history) < limits[index]:
-            history.append(time)
-            yield time, int(ids[index])
-            index += 1
-        else:
-            # Until the oldest admission expires, only a request with a higher limit can pass.
-            expiry = times.searchsorted(history[0] + MICROS_PER_MINUTE, side="right")
-            passing = np.flatnonzero(limits[index:expiry] > len(history))
-            index = index + passing[0] if passing.size else expiry

@@ -114,13 +114,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             discard(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *folders_by: str) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
     The result outlives lost executors, has no lineage, and has a size that Spark knows.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*folders_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

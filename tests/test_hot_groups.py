@@ -7,13 +7,14 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from beaconlake.operators import rate_limit, sizing, visitors
+from beaconlake.operators import rate_limit, rate_replay, sizing, visitors
 from beaconlake.operators.ordering import value_at_rank, with_window_columns
 from beaconlake.sources.files import materialize
 from tests.compare import assert_same_rows, column, records
@@ -82,10 +83,17 @@ def test_quantiles_count_repeated_values(spark):
     [(rate_limit.RATE_LIMITS, 600), (rate_limit.RATE_LIMITS, 2), ({"/a": 2, "/b": 3}, 400_000)],
     ids=["flood", "ties", "near the limit"],
 )
-def test_limiter_agrees_with_a_request_by_request_replay(spark, limits, seconds):
+@pytest.mark.parametrize("in_legs", [False, True])
+def test_limiter_agrees_with_a_request_by_request_replay(
+    spark, with_settings, monkeypatch, limits, seconds, in_legs
+):
+    if in_legs:
+        with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+        monkeypatch.setattr(rate_limit, "REQUESTS_PER_LEG", 2500)
     random = Random(6)
     rows = [
         access(n, random.randrange(seconds * 2) / 2, random.choice(list(limits)))
+        | {"peer_ip": random.choice([None, None, None, "10.0.0.1"])}
         for n in range(12_000)
     ]
     checked = rate_limit.admit(rate_limit.with_limits(as_frame(spark, "access_log", rows), limits))
@@ -107,9 +115,12 @@ def test_replay_does_not_depend_on_where_blocks_end(arrivals, block_size):
         if sum(time - times[earlier] <= 60_000_000 for earlier in admitted) < limit:
             admitted.append(number)
 
-    blocks = np.split(requests, range(block_size, len(times), block_size), axis=1)
-    minutes = rate_limit._replay_stretch(map(tuple, blocks))
-    assert [number for minute in minutes for number in minute["_ids"]] == admitted
+    minutes = [time - time % 60_000_000 for time in times]
+    columns = [["a"] * len(times), [0] * len(times), minutes, *requests]
+    batches = pa.table(columns, names=rate_replay.REQUEST_COLUMNS).to_batches(block_size)
+    blocks = pa.Table.from_batches(rate_replay.pack(batches)).to_pylist()
+    replayed = rate_replay.replay_stretch({**block, "history": None} for block in blocks)
+    assert [number for minute in replayed for number in minute["_ids"]] == admitted
 
 
 def test_visitor_groups_follow_long_chains_and_large_sessions(spark):
