@@ -11,7 +11,6 @@ import json
 import re
 import sys
 from collections.abc import Callable, Iterator
-from decimal import Decimal
 from json.encoder import encode_basestring
 from typing import Any
 
@@ -50,7 +49,7 @@ _WITH_SENSITIVE_WORD = rf'[^"]*?(?i:(?=[{_INITIALS}])(?:{_SENSITIVE.pattern}))'
 _SENSITIVE_KEY = rf'"(?=[^"]*+"\s*+:){_WITH_SENSITIVE_WORD}'
 _UNREDACTED_KEY = rf'"(?=[^"]*+"\s*+:\s*+(?!"{re.escape(REDACTED)}")){_WITH_SENSITIVE_WORD}'
 _LONG_STRING = rf'"[^"]{{{MAX_STRING_LENGTH + 1}}}'
-_JSON_TYPES = {dict: "object", list: "array", str: "string", Decimal: "number", bool: "boolean"}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean"}
 
 # Spark reads JSON up to 1,000 levels deep, more than Python follows by default.
 _RECURSION_LIMIT = 10_000
@@ -108,13 +107,13 @@ def _is_suspect(text: Column, *patterns: str) -> Column:
 
 
 def _in_python(function: Callable[[Any], Any], result_type: str, text: Column) -> Column:
-    """Apply ``function`` to each parsed document. Numbers are decimals, so no digit is lost."""
+    """Apply ``function`` to each parsed document. Numbers stay as written, held as bytes."""
 
     def on_text(document: str | None) -> Any:
         if document is None:
             return None
         sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
-        return function(json.loads(document, parse_float=Decimal, parse_int=Decimal))
+        return function(json.loads(document, parse_float=str.encode, parse_int=str.encode))
 
     on_text.__name__ = function.__name__.lstrip("_")
     return F.udf(on_text, result_type, useArrow=True)(text)
@@ -125,7 +124,7 @@ def _dump(document: Any) -> str:
 
 
 def _compact(value: Any) -> str:
-    """JSON text of a parsed value. ``json.dumps`` cannot write decimals as numbers."""
+    """JSON text of a parsed value. ``json.dumps`` could not keep the spelling of its numbers."""
     if isinstance(value, str):
         return encode_basestring(value)
     if isinstance(value, dict):
@@ -133,7 +132,7 @@ def _compact(value: Any) -> str:
         return "{" + ",".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join([_compact(item) for item in value]) + "]"
-    return str(value) if isinstance(value, Decimal) else json.dumps(value)
+    return value.decode() if isinstance(value, bytes) else json.dumps(value)
 
 
 def _encodable(text: str) -> str:

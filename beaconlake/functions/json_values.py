@@ -31,8 +31,11 @@ def is_present(value: Column) -> Column:
 
 
 def is_string(value: Column) -> Column:
-    """Whether ``value`` is a JSON string."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    """Whether ``value`` is a JSON string, the only JSON value that casts to binary.
+
+    ``schema_of_variant`` is slower, and overflows the stack on very deeply nested values.
+    """
+    return value.try_cast("binary").isNotNull()
 
 
 def is_object(value: Column) -> Column:
@@ -47,12 +50,12 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return _bare_text(value).try_cast("double")
 
 
 def as_boolean(value: Column) -> Column:
     """A JSON boolean, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(_bare_text(value).isin("true", "false"), value.try_cast("boolean"))
 
 
 def as_list(value: Column) -> Column:
@@ -65,6 +68,19 @@ def as_json(value: Column) -> Column:
     return F.when(is_present(value), F.to_json(value))
 
 
+def nests_within(text: Column, levels: int) -> Column:
+    """Whether the brackets of JSON text, valid or not, nest at most ``levels`` deep."""
+    without_openers = F.replace(F.replace(text, F.lit("{")), F.lit("["))
+    too_few_to_matter = F.octet_length(text) - F.octet_length(without_openers) <= levels
+    brackets = F.split(F.regexp_replace(text, rf'{STRING_TOKEN}?|[^"\[\]{{}}]++', ""), "")
+
+    def step(depth: Column, bracket: Column) -> Column:
+        change = F.when(depth > levels, 0).when(bracket.isin("{", "["), 1).otherwise(-1)
+        return depth + change
+
+    return too_few_to_matter | (F.aggregate(brackets, F.lit(0), step) <= levels)
+
+
 def keep_fractions(text: Column) -> Column:
     """Respell ``20.0`` as ``20.0e0`` in JSON text, as a variant would otherwise make it ``20``."""
     zero_fraction = r"\.0++(?=\s*+(?:[,}\]]|\z))"
@@ -108,6 +124,12 @@ def contains(value: Column, pattern: Any) -> Column:
     return _equals_number(value, pattern)
 
 
+def _bare_text(value: Column) -> Column:
+    """The JSON text of a number or boolean, else null."""
+    is_bare = value.try_cast("boolean").isNotNull() & ~is_string(value)
+    return F.when(is_bare, value.try_cast("string"))
+
+
 def _some_entry_contains(entries: Column, pattern: Any) -> Column:
     return holds(F.exists(entries, lambda entry: contains(entry, pattern)))
 

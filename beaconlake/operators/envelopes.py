@@ -13,7 +13,13 @@ from pyspark.sql.types import ArrayType
 
 from beaconlake.functions.evaluation import computed_once
 from beaconlake.functions.json_trees import redaction
-from beaconlake.functions.json_values import as_json, as_string, keep_fractions, object_type
+from beaconlake.functions.json_values import (
+    as_json,
+    as_string,
+    keep_fractions,
+    nests_within,
+    object_type,
+)
 from beaconlake.functions.text import strip
 from beaconlake.functions.times import parse_iso
 from beaconlake.operators.sizing import spread_if_small
@@ -35,6 +41,10 @@ ENVELOPE_MEMBERS = (*EVENT_MEMBERS, *CONTEXT_MEMBERS, "events", "batchMetadata")
 
 PARSED_COLUMNS = ("envelope", "children", "document")
 
+# Spark follows variants by recursion, and a body of some 900 levels can end an executor with a
+# stack overflow. Bodies deeper than this count as unreadable.
+MAX_DEPTH = 400
+
 BATCH_TYPE = "batch"
 UNKNOWN = "unknown"
 
@@ -140,7 +150,7 @@ def _parsing_steps() -> list[dict[str, Column]]:
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     members = F.try_variant_get("_sealed", "$[0]", object_type(ENVELOPE_MEMBERS).simpleString())
     return [
-        {"_sealed": F.try_parse_json(sealed)},
+        {"_sealed": F.when(nests_within(F.col("body"), MAX_DEPTH), F.try_parse_json(sealed))},
         {"envelope": computed_once(F.when(intact, members))},
         {
             "children": member("events").try_cast(ArrayType(object_type(EVENT_MEMBERS))),

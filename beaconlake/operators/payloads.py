@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions.evaluation import computed_once
 from beaconlake.functions.json_trees import member_types
-from beaconlake.functions.json_values import contains, is_object, object_type
+from beaconlake.functions.json_values import contains, is_object, nests_within, object_type
 from beaconlake.functions.numbers import percent
 from beaconlake.operators.joins import lookup_side
 from beaconlake.sources.files import materialize
 
+# Describing a much deeper value overflows the JVM's stack. Such data counts as a shape of its own.
+_MAX_SHAPE_DEPTH = 100
+
 
 def event_data(*members: str) -> Column:
     """A log row's ``eventData``: a struct of the variants of ``members``, or else one variant."""
@@ -43,11 +46,14 @@ def schema_profile(log: DataFrame) -> DataFrame:
     Events are first counted by the shape of their data, so only one example of each shape has to
     be walked.
     """
+    payload = F.col("raw_event_data")
+    shape = F.when(nests_within(payload, _MAX_SHAPE_DEPTH), F.schema_of_variant("data"))
+    example = F.get_json_object(F.any_value(payload), "$.eventData")
     shapes = materialize(
-        log.select("event_type", computed_once(event_data()).alias("data"))
+        log.withColumn("data", computed_once(event_data()))
         .where(is_object(F.col("data")))
-        .groupBy("event_type", F.schema_of_variant("data").alias("shape"))
-        .agg(F.count("*").alias("events"), F.to_json(F.any_value("data")).alias("example"))
+        .groupBy("event_type", F.coalesce(shape, payload).alias("shape"))
+        .agg(F.count("*").alias("events"), example.alias("example"))
         .drop("shape")
     )
     totals = shapes.groupBy("event_type").agg(F.sum("events").alias("total"))

@@ -17,11 +17,13 @@ from beaconlake.functions.json_values import (
     is_object,
     is_present,
     is_string,
+    object_type,
 )
 from beaconlake.functions.numbers import percent
 from beaconlake.functions.text import non_empty, starts_with_any, strip
 from beaconlake.functions.web import URL_SCHEMES, declared_too_large, declares_json
 from beaconlake.operators.envelopes import (
+    EVENT_MEMBERS,
     PARSED_COLUMNS,
     batch_size,
     member,
@@ -111,9 +113,9 @@ def rejected(parsed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def check_children(parsed: DataFrame) -> DataFrame:
     """One row per entry of ``events``: its verdict and, if it is rejected, its JSON text."""
     valid = F.isnull("reason")
-    entry = F.try_variant_get(member("events"), F.format_string("$[%d]", "index"), "variant")
     return (
-        parsed.select("*", F.posexplode("children").alias("index", "child"))
+        parsed.select("*", F.posexplode(as_list(member("events"))).alias("index", "entry"))
+        .withColumn("child", F.col("entry").try_cast(object_type(EVENT_MEMBERS)))
         .withColumn("reason", child_reason(F.col("child")))
         .select(
             "request_id",
@@ -122,7 +124,7 @@ def check_children(parsed: DataFrame) -> DataFrame:
             valid.alias("valid"),
             "reason",
             F.when(valid, strip(as_string(F.col("child.eventType")))).alias("event_type"),
-            F.when(~valid, F.to_json(entry)).alias("entry"),
+            F.when(~valid, F.to_json("entry")).alias("entry"),
         )
     )
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from beaconlake.functions.json_values import as_json, keep_fractions
 from beaconlake.functions.web import host_domain
 from beaconlake.jobs import ingest
+from beaconlake.jobs.delivery import CLIENT
 from beaconlake.jobs.export import ExportSettings, export_number, export_on_triggers
 from beaconlake.operators import attribution, envelopes, exports, payloads, records, validation
 from beaconlake.operators.envelopes import once_per_request, parse, with_envelope
-from beaconlake.plans.common import DEFAULT_NOW
+from beaconlake.plans.common import DEFAULT_NOW, export_target
 from beaconlake.sources import stored
 from beaconlake.sources.files import materialize
 from beaconlake.sources.inputs import read_table
@@ -96,7 +97,7 @@ def ingest_with_export_trigger(
     registry = read_table(spark, data_dir, "domain_registry")
     lake.publish(*ingest.ingest(lake, _requests(spark, data_dir), registry))
     log = lake.read(stored.LOG).where(F.isnotnull("request_id"))
-    settings = ExportSettings(client_target or f"{lake.root}/exports/client")
+    settings = ExportSettings(export_target(lake, CLIENT, client_target))
     export_on_triggers(lake, log, settings, now, trigger_size)
     exported = (
         log.where(F.col("seq") == 0)

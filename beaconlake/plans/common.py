@@ -23,6 +23,13 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_log(lake) if has_log(lake) else read_table(spark, data_dir, "events_log")
 
 
+def export_target(lake: Lake, name: str, chosen: str | None) -> str:
+    """The ``chosen`` target of an export, by default the folder ``name`` inside the lake."""
+    if chosen and lake.is_scratch:
+        raise ValueError("exporting to a real target needs a lake_dir, to remember what was sent")
+    return f"{lake.root}/exports/{name}" if chosen is None else chosen
+
+
 def equivalent_sql() -> dict[str, str]:
     """DuckDB statements, by plan name, that give the plans' default results in a UTC session."""
     folder = resources.files(__package__) / "sql"

@@ -20,7 +20,7 @@ from beaconlake.operators import exports
 from beaconlake.operators.joins import join_null_safe
 from beaconlake.operators.ordering import oldest_first
 from beaconlake.operators.tenants import check_settings
-from beaconlake.plans.common import DEFAULT_NOW, read_log
+from beaconlake.plans.common import DEFAULT_NOW, export_target, read_log
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import EXPORT_MANIFEST, has_log, stored_log
@@ -47,7 +47,7 @@ def export_run_json(
     turns the backup off.
     """
     lake = Lake(spark, lake_dir)
-    targets = _target(lake, CLIENT, client_target), _target(lake, BACKUP, backup_target)
+    targets = export_target(lake, CLIENT, client_target), export_target(lake, BACKUP, backup_target)
     settings = ExportSettings(*targets, file_format, site_id)
     log = _log_to_export(lake, data_dir)
     delivery = export.export_pending(lake, log, settings, now, since=since, limit=limit)
@@ -65,7 +65,7 @@ def export_pending_csv(
 ) -> DataFrame:
     """Deliver all pending events as CSV, then mark them. Returns the records in the files."""
     lake = Lake(spark, lake_dir)
-    settings = ExportSettings(_target(lake, CLIENT, client_target), file_format="csv")
+    settings = ExportSettings(export_target(lake, CLIENT, client_target), file_format="csv")
     log = _log_to_export(lake, data_dir)
     return _records(spark, export.export_pending(lake, log, settings, now, limit=None))
 
@@ -85,7 +85,7 @@ def export_since_parquet(
     """
     since = since or midnight(now).replace(day=1)
     lake = Lake(spark, lake_dir)
-    settings = ExportSettings(_target(lake, CLIENT, client_target), file_format="parquet")
+    settings = ExportSettings(export_target(lake, CLIENT, client_target), file_format="parquet")
     delivery = export.export_pending(
         lake, _log_to_export(lake, data_dir), settings, now, since=since, limit=None, by_client=True
     )
@@ -108,7 +108,7 @@ def export_backlog_drain(
     the exports of a stopped run that this one completed.
     """
     lake = Lake(spark, lake_dir)
-    settings = ExportSettings(_target(lake, CLIENT, client_target), file_format=file_format)
+    settings = ExportSettings(export_target(lake, CLIENT, client_target), file_format=file_format)
     deliveries = export.drain_backlog(lake, _log_to_export(lake, data_dir), settings, now, size)
     records = reduce(DataFrame.unionByName, (delivery.read(spark) for delivery in deliveries))
     in_export = Window.partitionBy("export_id").orderBy(*oldest_first())
@@ -141,7 +141,7 @@ def export_per_client(
     log = _log_to_export(lake, data_dir)
     tenants = read_table(spark, data_dir, "tenant_configs")
     before = undelivered(lake, log).groupBy("client_id").agg(F.count("*").alias("pending_events"))
-    root = _target(lake, "buckets", buckets_root)
+    root = export_target(lake, "buckets", buckets_root)
     deliveries = export.export_to_tenants(lake, log, tenants, root, now)
     after = undelivered(lake, log).groupBy("client_id").agg(F.count("*").alias("still_pending"))
     delivered = (
@@ -209,10 +209,6 @@ def _log_to_export(lake: Lake, data_dir: str) -> DataFrame:
     return stored_log(lake) if has_log(lake) else read_log(lake.spark, data_dir)
 
 
-def _target(lake: Lake, name: str, chosen: str | None) -> str:
-    return f"{lake.root}/exports/{name}" if chosen is None else chosen
-
-
 def _records(spark: SparkSession, delivery: Delivery) -> DataFrame:
     return delivery.read(spark).select(*delivery.columns).drop(*delivery.folders_by)
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from beaconlake.functions.times import instant
+from beaconlake.jobs.delivery import CLIENT
 from beaconlake.jobs.export import ExportSettings
 from beaconlake.plans.collection import ingested_events
-from beaconlake.plans.common import DEFAULT_NOW, read_log
+from beaconlake.plans.common import DEFAULT_NOW, export_target, read_log
 from beaconlake.sources import files, stored
 from beaconlake.sources.inputs import read_arrivals, read_table
 from beaconlake.sources.lake import Lake
@@ -87,7 +88,7 @@ def stream_export_hourly(
     A backfill leaves out the events stored at or after ``now``.
     """
     lake = Lake(spark, lake_dir)
-    settings = ExportSettings(client_target or f"{lake.root}/exports/client")
+    settings = ExportSettings(export_target(lake, CLIENT, client_target))
 
     def stream(log: DataFrame) -> DataStreamWriter:
         due = log if inbox else log.where(F.col("created_at") < instant(now))

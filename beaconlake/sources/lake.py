@@ -78,6 +78,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
+        self.is_scratch = not root
         self.root = str(root).rstrip("/") if root else files.scratch_folder(spark, "lake")
         self._folders: dict[str, list[str]] = {}
         self.notes: dict[str, Any] = {}

@@ -66,7 +66,9 @@ def test_awkward_values_survive_the_round_trip(spark, tmp_path, file_format):
     assert_same_rows(read.select(*written.columns), map(export_record, rows), nested)
 
 
-def test_unusable_settings_are_refused():
+def test_unusable_settings_are_refused(spark, odd_dir, settings):
+    with pytest.raises(ValueError, match="lake_dir"):
+        plans.export_run_json(spark, odd_dir, client_target=settings.client_target)
     with pytest.raises(ValueError, match="format"):
         ExportSettings("somewhere", file_format="xml")
     with pytest.raises(ValueError, match="client target"):

@@ -126,6 +126,18 @@ def test_fractions_are_kept_outside_strings_only(spark):
     assert evaluate(spark, json_values.keep_fractions, list(cases)) == list(cases.values())
 
 
+def test_depth_counts_brackets_outside_strings(spark):
+    cases = {
+        '[{"a":1},{"a":2},[]]': True,
+        '["[[[\\"[[[",[]]': True,
+        '["' + '\\"[' * 300_000: True,
+        '[{"a":[]},{}]': False,
+        "[[[": False,
+    }
+    depths = evaluate(spark, lambda text: json_values.nests_within(text, 2), list(cases))
+    assert depths == list(cases.values())
+
+
 def test_containment_compares_type_and_value(spark):
     def containing(pattern):
         return lambda text: json_values.contains(F.parse_json(text), pattern)

@@ -148,3 +148,22 @@ def test_lenient_ingest_sets_aside_only_the_bad_child(spark, lake, registry):
     [child] = records(lake.read(stored.INVALID_CHILDREN))
     assert (child["seq"], child["reason"], child["entry"]) == (1, "wrong_type", '{"eventType":7}')
     assert lake.read(stored.QUARANTINE).isEmpty()
+
+
+def test_hostile_bodies_do_not_stop_the_run(spark, lake, registry):
+    def nested(depth):
+        data = '{"a":' * depth + '{"pwd":"hush"}' + "}" * depth
+        return '{"eventType":"a","eventData":' + data + "}"
+
+    def with_metadata(value):
+        return '{"eventType":"a","eventData":{"pwd":"hush"},"batchMetadata":{"x":' + value + "}}"
+
+    storable = [nested(398), *map(with_metadata, ["1e" + "9" * 40, json.dumps("\\" * 10**5)])]
+    refused = [nested(399), nested(990), nested(50_000), with_metadata("9" * 10_000), "[" * 10**6]
+    refused.append(json.dumps({"eventType": "batch", "events": [0] * 200_000}))
+    requests = as_frame(spark, "collect_requests", list(map(request, count(), storable + refused)))
+    lake.publish(*ingest.ingest_leniently(lake, requests, registry))
+
+    assert column(lake.read(stored.LOG), "request_id") == [0, 1, 2]
+    assert column(lake.read(stored.QUARANTINE), "request_id") == [3, 4, 5, 6, 7, 8]
+    assert "hush" not in stored_text(f"{lake.root}/{stored.LOG.name}")
