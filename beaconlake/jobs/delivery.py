@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from beaconlake.functions.times import as_utc, floor_time, instant
 from beaconlake.operators import exports
 from beaconlake.sources import files
-from beaconlake.sources.export_files import JSON_DIALECT, read_records, write_records
+from beaconlake.sources.export_files import read_records, write_records
+from beaconlake.sources.formats import write_options
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import EXPORT_LEDGER, EXPORT_MANIFEST
 
@@ -218,7 +219,7 @@ def _leave_manifest(manifest: DataFrame, target: str, root: str) -> None:
     folder = f"{root}/_manifest"
     if not files.exists(manifest.sparkSession, f"{folder}/*.json"):
         rows = manifest.where(F.col("target") == target)
-        rows.write.options(**JSON_DIALECT).json(folder, mode="append")
+        rows.write.options(**write_options("json")).json(folder, mode="append")
 
 
 def _summary(error: Exception) -> str:

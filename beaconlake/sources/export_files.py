@@ -3,31 +3,18 @@
 from __future__ import annotations
 
 import secrets
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.functions.json_values import keep_fractions
-from beaconlake.functions.times import ISO_FORMAT
 from beaconlake.sources import files
+from beaconlake.sources.formats import read_options, write_options
 from beaconlake.sources.lake import no_rows
 
 PAYLOAD = "raw_event_data"
 
-JSON_DIALECT = {"ignoreNullFields": "false", "timestampFormat": ISO_FORMAT}
-
-# RFC 4180 quoting. Null is an empty field and empty text is a pair of quotes.
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def write_records(
     records: DataFrame, root: str, file_format: str, folders_by: Sequence[str] = ()
@@ -35,10 +22,9 @@ def write_records(
     """Add ``records`` to the files under ``root``. In JSON the payload is nested, not quoted."""
     if file_format == "json":
         records = records.withColumn(PAYLOAD, F.parse_json(keep_fractions(F.col(PAYLOAD))))
-    options = {"json": JSON_DIALECT, "csv": _CSV_DIALECT}.get(file_format, {})
     (
         records.write.format(file_format)
-        .options(**options)
+        .options(**write_options(file_format))
         # With the default attempt id, the commit would adopt what a killed job left half done.
         .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         .partitionBy(*folders_by)
@@ -62,15 +48,11 @@ def read_records(
     paths = files.matching_paths(spark, f"{root}/{pattern}")
     if not paths or (folders_by and not files.exists(spark, f"{paths[0]}/*=*")):
         return no_rows(spark, _schema({**columns, "file_path": "string", "file_size": "bigint"}))
-    reader = spark.read.option("basePath", root).schema(_schema(columns))
+    reader = spark.read.options(basePath=root, **read_options(file_format))
     if file_format == "json":
         records = _read_json(reader, paths, columns, folders_by)
-    elif file_format == "csv":
-        # The reader turns empty fields into the null marker, so it must be one that no text equals.
-        reader = reader.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
-        records = reader.csv(paths, multiLine=True, mode="FAILFAST")
     else:
-        records = reader.parquet(*paths)
+        records = reader.load(paths, file_format, _schema(columns))
     return records.select(*columns, "_metadata.file_path", "_metadata.file_size")
 
 

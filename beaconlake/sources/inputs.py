@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.session import configure
+from beaconlake.sources import files
+from beaconlake.sources.formats import FILE_FORMATS, read_options
 
 SCHEMAS = {
     "events_log": """
@@ -50,8 +52,16 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read the file or folder ``<data_dir>/<table>.<format>`` with the table's declared schema.
+
+    The format is Parquet, JSON Lines, or CSV with a header and the columns in the schema's order.
+    """
+    for file_format in FILE_FORMATS:
+        path = f"{data_dir}/{table}.{file_format}"
+        if files.exists(spark, path):
+            reader = configure(spark).read.options(**read_options(file_format))
+            return reader.load(path, file_format, SCHEMAS[table])
+    raise FileNotFoundError(f"{data_dir} has no table {table} in any of {FILE_FORMATS}")
 
 
 def read_arrivals(
@@ -61,5 +71,5 @@ def read_arrivals(
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
     """
-    reader = configure(spark).readStream.schema(SCHEMAS[table]).options(**options)
-    return reader.format(file_format).load(inbox)
+    reader = configure(spark).readStream.options(**(read_options(file_format) | options))
+    return reader.load(inbox, file_format, SCHEMAS[table])

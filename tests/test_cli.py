@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,6 +19,11 @@ def test_help_lists_every_plan(capsys):
     assert set(all_plans()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_plan():
+    text = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(all_plans())
+
+
 def test_jobs_chain_on_one_folder(spark, tmp_path, capsys):
     requests = [request(number, {"eventType": "click"}) for number in range(3)]
     folder = write_tables(tmp_path / "data", collect_requests=requests)
