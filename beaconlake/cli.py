@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconlake.jobs.delivery import make_up_backups
 from beaconlake.plans.catalog import all_plans
 from beaconlake.session import build_session
 from beaconlake.sources import stored
@@ -45,6 +46,11 @@ def compact(spark: SparkSession, lake_dir: str) -> None:
             lake.publish(lake.compact(table))
 
 
+def retry_backups(spark: SparkSession, lake_dir: str) -> None:
+    """Write the backup copies that failed during earlier exports."""
+    make_up_backups(Lake(spark, lake_dir))
+
+
 def unused_folders(spark: SparkSession, lake_dir: str) -> None:
     """List the folders that a lake no longer uses, to be deleted while no job is running."""
     for folder in Lake(spark, lake_dir).unused_folders():
@@ -77,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
         for parameter in list(inspect.signature(plan).parameters.values())[2:]:
             _add_option(command, parameter)
-    for chore in (compact, unused_folders):
+    for chore in (compact, retry_backups, unused_folders):
         command = add_command(chore)
         command.set_defaults(command=chore)
         command.add_argument("lake_dir")

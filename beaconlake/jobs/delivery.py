@@ -9,7 +9,7 @@ Run one export at a time against a lake.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import reduce
@@ -30,6 +30,7 @@ from beaconlake.sources.stored import EXPORT_LEDGER, EXPORT_MANIFEST
 CLIENT, BACKUP = "client", "backup"
 
 _OPEN_DELIVERY = "open_delivery"
+_OWED_BACKUP = "owed_backup/"
 _WRITE_ERRORS = (PySparkException, Py4JJavaError)
 
 
@@ -122,16 +123,7 @@ def settle(lake: Lake, delivery: Delivery) -> Delivery:
         except _WRITE_ERRORS as error:
             errors[BACKUP] = _summary(error)
     reached = {target: root for target, root in delivery.roots.items() if target not in errors}
-    created_at = F.col("created_at").cast("timestamp")
-    delivered = (
-        reduce(DataFrame.unionByName, (delivery.read(spark, target) for target in reached))
-        .withColumns({"created_at": created_at, "hour": floor_time(created_at, 3600)})
-        .select(
-            *("id", "export_id", "export_time", "target", "created_at", "file_path", "file_size"),
-            *delivery.manifest_by,
-        )
-        .persist()
-    )
+    delivered = _found_in_files(spark, delivery, reached).persist()
     try:
         marks = delivered.where(F.col("target") == CLIENT)
         ledger = lake.append(EXPORT_LEDGER, marks.withColumnRenamed("export_time", "delivered_at"))
@@ -146,10 +138,22 @@ def settle(lake: Lake, delivery: Delivery) -> Delivery:
     if not delivery.pattern:
         for target, root in reached.items():
             _leave_manifest(lake.staged(manifest), target, root)
-    lake.publish(manifest, ledger, notes={_OPEN_DELIVERY: None})
+    owed = {f"{_OWED_BACKUP}{delivery.export_id}": asdict(delivery)} if errors else {}
+    lake.publish(manifest, ledger, notes={_OPEN_DELIVERY: None, **owed})
     return replace(delivery, roots=reached)
 
 
+def make_up_backups(lake: Lake) -> None:
+    """Copy the exports whose backup failed from the client's files, and add their manifest rows."""
+    for note in [name for name in lake.notes if name.startswith(_OWED_BACKUP)]:
+        delivery = Delivery(**lake.notes[note])
+        _complete_backup(lake.spark, delivery)
+        copied = _found_in_files(lake.spark, delivery, [BACKUP])
+        manifest = lake.append(EXPORT_MANIFEST, _manifest(copied, delivery))
+        _leave_manifest(lake.staged(manifest), BACKUP, delivery.roots[BACKUP])
+        lake.publish(manifest, notes={note: None})
+
+
 def manifest_totals() -> list[Column]:
     """The aggregates that join several manifest rows into one."""
     return [
@@ -165,6 +169,19 @@ def _complete_backup(spark: SparkSession, delivery: Delivery) -> None:
     write_records(records, delivery.roots[BACKUP], delivery.file_format, delivery.folders_by)
 
 
+def _found_in_files(spark: SparkSession, delivery: Delivery, targets: Iterable[str]) -> DataFrame:
+    """What the ledger and the manifest need to know of each record that reached ``targets``."""
+    created_at = F.col("created_at").cast("timestamp")
+    return (
+        reduce(DataFrame.unionByName, (delivery.read(spark, target) for target in targets))
+        .withColumns({"created_at": created_at, "hour": floor_time(created_at, 3600)})
+        .select(
+            *("id", "export_id", "export_time", "target", "created_at", "file_path", "file_size"),
+            *delivery.manifest_by,
+        )
+    )
+
+
 def _manifest(delivered: DataFrame, delivery: Delivery) -> DataFrame:
     keys = ["export_id", "export_time", "target", *delivery.manifest_by]
     folder = F.regexp_replace("file_path", "/[^/]*$", "")

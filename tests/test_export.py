@@ -2,16 +2,19 @@ from __future__ import annotations
 
 import csv
 import json
+from collections import Counter
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from beaconlake.jobs import export
-from beaconlake.jobs.delivery import BACKUP, CLIENT, undelivered
+from beaconlake.jobs.delivery import BACKUP, CLIENT, make_up_backups, undelivered
 from beaconlake.jobs.export import ExportSettings
 from beaconlake.operators import exports
 from beaconlake.plans import exports as plans
+from beaconlake.plans.collection import ingest_with_export_trigger
 from beaconlake.sources.export_files import read_records, write_records
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import EXPORT_LEDGER, EXPORT_MANIFEST
@@ -19,7 +22,7 @@ from tests.compare import assert_same_rows, column, records
 from tests.models.payloads import export_record
 from tests.odd_rows import document
 from tests.stops import stopped_at
-from tests.tables import NOW, ago, as_frame, event, write_tables
+from tests.tables import NOW, ago, as_frame, event, request, write_tables
 
 EVENTS = [
     event(5, created_at=ago(days=3)),
@@ -139,13 +142,19 @@ def test_a_failed_client_write_marks_nothing(lake, log, settings):
     assert undelivered(lake, log).count() == 5
 
 
-def test_a_failed_backup_is_recorded_and_holds_nothing_up(lake, log, settings):
+def test_a_failed_backup_holds_nothing_up_and_can_be_made_later(lake, log, settings):
     Path(settings.backup_target).write_text("a file where the folder should be")
     assert list(export.export_pending(lake, log, settings, NOW).roots) == [CLIENT]
     outcomes = {row["target"]: row["success"] for row in records(lake.read(EXPORT_MANIFEST))}
     assert outcomes == {CLIENT: True, BACKUP: False}
     assert undelivered(lake, log).isEmpty()
 
+    Path(settings.backup_target).unlink()
+    for _ in range(2):
+        make_up_backups(lake)
+    assert sorted(record["id"] for record in json_lines(settings.backup_target)) == [0, 1, 2, 3, 5]
+    assert column(lake.read(EXPORT_MANIFEST).where("success"), "event_count") == [5, 5]
+
 
 @pytest.mark.parametrize("step", ["write_records", "settle", "_leave_manifest"])
 def test_a_stopped_run_loses_and_doubles_nothing(spark, lake, log, settings, step):
@@ -191,3 +200,36 @@ def test_tenants_get_only_their_own_events(spark, lake, tmp_path):
     assert sorted(owners) == [["Acorn"] * 2, ["acorn"] * 2, ["acorn"] * 2, ["birch"] * 2]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["buckets", "lake"]
     assert column(undelivered(lake, log), "id") == [3, 4, 5, 9, 10, 11]
+
+
+def test_parquet_files_hold_one_client_and_one_schema_and_are_not_sent_again(spark, lake, tmp_path):
+    clients = ["acorn", "Acorn", "", None, "a/b"]
+    rows = [event(n, client_id=clients[n % 5], url="u" if n == 0 else None) for n in range(10)]
+    data_dir = write_tables(tmp_path / "data", events_log=rows)
+    runs = [plans.export_since_parquet(spark, data_dir, lake_dir=lake.root) for _ in range(2)]
+    assert [run.count() for run in runs] == [10, 0]
+
+    paths = Path(lake.root).glob("exports/client/analytics/2025/03/20/*/client=*/part-*")
+    tables = [pq.ParquetFile(path).read() for path in paths]
+    assert [len(set(table["client_id"].to_pylist())) for table in tables] == [1] * 5
+    assert len({tuple(table.schema.types) for table in tables}) == 1
+
+
+def test_a_later_trigger_picks_up_what_an_earlier_run_left_pending(spark, lake, tmp_path):
+    single = {"eventType": "click"}
+    large = {"eventType": "batch", "events": [single] * 4}
+    bodies = [single, large, single, large, single]
+    requests = [request(n, body, received_at=ago(minutes=9 - n)) for n, body in enumerate(bodies)]
+    for known in (3, 5):
+        data_dir = write_tables(tmp_path / f"first {known}", collect_requests=requests[:known])
+        result = ingest_with_export_trigger(spark, data_dir, lake_dir=lake.root)
+
+    exported_by = [row["exported_by"] for row in records(result.orderBy("request_id"))]
+    assert exported_by == [1, 1, 3, 3, None]
+    in_files = Counter(record["export_id"] for record in json_lines(f"{lake.root}/exports/client"))
+    manifest = records(Lake(spark, lake.root).read(EXPORT_MANIFEST).orderBy("export_time"))
+    assert {row["export_id"]: row["event_count"] for row in manifest} == in_files
+    assert [(row["event_count"], row["range_start"], row["range_end"]) for row in manifest] == [
+        (6, ago(minutes=9), ago(minutes=8)),
+        (6, ago(minutes=7), ago(minutes=6)),
+    ]

@@ -20,7 +20,18 @@ from beaconlake.streaming.requests import ingest_stream
 from tests.compare import assert_same_rows, column, records
 from tests.expected import EXPECTED, JSON_COLUMNS
 from tests.side_by_side import started_side_by_side
-from tests.tables import NOW, access, ago, as_arrow, as_frame, read_rows, request, write_tables
+from tests.stops import stopped_at
+from tests.tables import (
+    NOW,
+    access,
+    ago,
+    as_arrow,
+    as_frame,
+    event,
+    read_rows,
+    request,
+    write_tables,
+)
 
 SOURCES = {
     "stream_ingest_events": "collect_requests",
@@ -131,6 +142,18 @@ def test_a_running_stream_ingests_json_lines_as_they_arrive(spark, lake, tmp_pat
         query.stop()
 
 
+def test_hourly_export_stopped_between_writing_and_marking_writes_nothing_twice(spark, tmp_path):
+    feed = Feed(spark, "stream_export_hourly", str(tmp_path), tmp_path)
+    feed.deliver([event(1), event(2)])
+    with stopped_at("beaconlake.jobs.delivery.settle"):
+        feed.run()
+    feed.deliver([event(3)])
+    assert column(feed.run(), "event_count") == [3]
+    paths = feed.lake_dir.glob("exports/client/analytics/*/*/*/*/ingest_date=*/part-*.json")
+    lines = [line for path in paths for line in path.read_text().splitlines()]
+    assert sorted(json.loads(line)["id"] for line in lines) == [1, 2, 3]
+
+
 def test_limiter_forgets_all_but_the_last_minute(spark, tmp_path):
     feed = Feed(spark, "stream_rate_limit", str(tmp_path), tmp_path)
     idle = access(0, 0.999999, peer_ip="10.0.0.2")

@@ -3,10 +3,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from beaconlake.jobs import summaries
-from beaconlake.plans import operations
+from beaconlake.plans import gateway, operations
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import BILLING, FIRING_ALERTS
+from beaconlake.sources.stored import BILLING, FIRING_ALERTS, GATEWAY_AUDIT
 from tests.compare import assert_same_rows, records
 from tests.expected import EXPECTED
 from tests.tables import ago, as_frame, event, read_rows
@@ -39,3 +39,12 @@ def test_firing_alerts_are_stored_once(spark, lake, odd_dir):
     firing = records(alerts.where("firing").drop("firing"))
     assert firing
     assert_same_rows(Lake(spark, lake.root).read(FIRING_ALERTS), firing)
+
+
+def test_refused_requests_are_audited_once(spark, lake, odd_dir):
+    for _ in range(2):
+        decided = gateway.gateway_decisions(spark, odd_dir, lake_dir=lake.root)
+    refused = decided.where("decision NOT IN ('forwarded', 'preflight_allowed')")
+    audit = Lake(spark, lake.root).read(GATEWAY_AUDIT)
+    columns = ("access_id", "decision", "origin_domain")
+    assert_same_rows(audit.select(*columns), records(refused.select(*columns)))
