@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. ``settings`` take precedence over the library's choices."""
     builder = SparkSession.builder.appName("beaconlake")
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block. A stream started there keeps them."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
