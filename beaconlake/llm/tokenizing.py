@@ -130,6 +130,8 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         word_end = _LETTER.take(here) & _PUNCTUATION.take(following)
         is_cut[start : start + len(here)] |= line_break | ((here == 0x20) & before_solid)
         is_cut[start + 1 : start + len(part)] |= line_break | word_end
+    # What follows a text's last byte belongs to the next text and says nothing.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     return np.flatnonzero(is_cut).astype(np.int32)
 
