@@ -78,6 +78,7 @@ OTHER_CUES = "order invoice isbn ean tracking serial id ref sku version build ti
 UNITS = "usd eur bytes km kg ms units people views".split()
 
 _DIGITS = {"card": range(13, 20), "phone": range(7, 16)}
+_LONGEST_ADDRESS = 254
 _NOT_DIGITS, _WORD = regex.compile("[^0-9]+"), regex.compile(r"\pL[\w-]*")
 _DATE = regex.compile(r"[0-3]?[0-9][./-][0-3]?[0-9][./-](19|20)[0-9]{2}(?![0-9])")
 _COMMON_ENDING = regex.compile(r"(?i)\W(com|org|net|edu|gov|info|[a-z]{2})$")
@@ -94,8 +95,9 @@ def propose(texts: pa.Array) -> dict[int, list[Candidate]]:
         compiled = regex.compile(pattern)
         for row in triggered[trigger]:
             for match in compiled.finditer(texts[row].as_py()):
-                if kind not in _DIGITS or len(_digits(match[0])) in _DIGITS[kind]:
-                    found[row].setdefault((kind, *match.span()), base and is_valid(kind, match[0]))
+                certain = base and is_valid(kind, match[0])
+                if certain or _is_conceivable(kind, match[0]):
+                    found[row].setdefault((kind, *match.span()), certain)
     return {
         row: [Candidate(*span, certain) for span, certain in spans.items()]
         for row, spans in found.items()
@@ -157,6 +159,10 @@ def features(text: str, candidate: Candidate) -> np.ndarray:
     return np.array(shape + context, np.float32)
 
 
+def _is_conceivable(kind: str, value: str) -> bool:
+    return len(_digits(value)) in _DIGITS[kind] if kind in _DIGITS else len(value) <= _LONGEST_ADDRESS
+
+
 def _digits(value: str) -> str:
     return _NOT_DIGITS.sub("", value)
 
