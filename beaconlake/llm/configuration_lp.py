@@ -27,13 +27,18 @@ _TABLES_PER_ITERATION = 12
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> Counter[Configuration]:
-    """How many sequences of each configuration hold exactly the pieces of ``histogram``."""
+    """How many sequences of each configuration hold exactly the pieces of ``histogram``.
+
+    The fractional solution is rounded in three ways, and the one with the fewest sequences wins.
+    """
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
     uses = fractional_solution(counts).most_common()
     rounded_down = [(lengths, int(amount)) for lengths, amount in uses]
     rounded_up = rounded_down + [(lengths, 1) for lengths, _ in uses]
-    plans = (_completed(rounded, counts) for rounded in (rounded_down, rounded_up))
+    # Two pieces that fill a sequence are never a mistake, however inexact the prices still are.
+    safe = [(pair, math.inf) for pair, _ in uses if len(pair) == 2 and sum(pair) == capacity]
+    plans = (_completed(rounded, counts) for rounded in (rounded_down, rounded_up, safe))
     return min(plans, key=Counter.total)
 
 
@@ -91,7 +96,7 @@ def _worthwhile_configuration(first: int, prices: np.ndarray, best: np.ndarray)
 
 
 def _completed(
-    rounded: list[tuple[Configuration, int]], counts: np.ndarray
+    rounded: list[tuple[Configuration, float]], counts: np.ndarray
 ) -> Counter[Configuration]:
     """Open the ``rounded`` sequences while pieces last, and add the rest by best fit."""
     capacity, left = len(counts) - 1, counts.tolist()
