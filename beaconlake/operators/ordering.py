@@ -47,7 +47,7 @@ def with_window_columns(
     order columns alone, so materialize it first if it is costly to compute.
     """
     running, overall, preceding = running or {}, overall or {}, preceding or {}
-    sliced = _with_slice(rows, keys, order)
+    sliced = with_slice(rows, keys, order)
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -117,7 +117,7 @@ def _sort_key(order: Order) -> Column:
     return F.struct(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def with_slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``_slice``, which never decreases along ``order``, and whether the group ``_is_cut``."""
     slices = SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
 
