@@ -83,7 +83,7 @@ def with_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
 
 
 def redact_documents(documents: DataFrame, detector: Detector) -> DataFrame:
-    """All rows and columns, with spans like ``<EMAIL>`` in ``text`` and any ``n_chars`` to match."""
+    """All rows and columns, with marks like ``<EMAIL>`` in ``text`` and ``n_chars`` to match."""
     found = with_personal_data(documents.select(F.struct("*").alias("row"), "text"), detector)
     changed = F.col("row").withField("text", F.col("redacted"))
     if count_type := dict(documents.dtypes).get("n_chars"):

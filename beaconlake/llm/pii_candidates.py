@@ -36,6 +36,8 @@ class Candidate(NamedTuple):
     certain: bool
 
 
+_LABEL = "[A-Za-z0-9-]++"
+_NORTH_AMERICAN = r"(?:\+?1[ .-])?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}"
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 _NUMBER = r"[0-9]([ ()./-]{0,2}[0-9]){6}"
@@ -44,7 +46,7 @@ _ALONE = r"(?<![0-9])(?:%s)(?![0-9])"
 # (*SKIP) gives up a whole run at once where no later start in it could match. Without it, a long
 # run of letters or digits would take quadratic time.
 GENERATORS = (
-    Generator("email", "@", r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", True),
+    Generator("email", "@", rf"[A-Za-z0-9._%+-]++(*SKIP)@{_LABEL}(?:\.{_LABEL})++", True),
     Generator("ip", r"[0-9]\.[0-9]+\.[0-9]", r"[0-9]++(*SKIP)(?:\.[0-9]++){3}", True),
     Generator("card", _NUMBER, r"[0-9](?:[ -]?[0-9])++", True),
     Generator("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", True),
@@ -61,7 +63,7 @@ GENERATORS = (
     Generator("card", _NUMBER, _ALONE % r"[0-9]{13,19}"),
     Generator("card", _NUMBER, _ALONE % r"[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
     Generator("card", _NUMBER, _ALONE % r"[0-9]{4}([ .-])[0-9]{6}\1[0-9]{4,5}"),
-    Generator("phone", _NUMBER, _ALONE % r"(?:\+?1[ .-])?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}"),
+    Generator("phone", _NUMBER, _ALONE % _NORTH_AMERICAN),
     Generator("phone", _NUMBER, _ALONE % r"\(?0[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,4}"),
     Generator("phone", _NUMBER, _ALONE % r"\+[0-9]{1,3}(?:[ .-][0-9]{2,8}){2,3}"),
     Generator("phone", _NUMBER, _ALONE % r"[0-9]{3}-[0-9]{4}|[0-9]{9,12}"),
@@ -74,7 +76,9 @@ CUES = {
     "card": "card visa mastercard amex credit debit payment karte carte tarjeta".split(),
     "phone": "phone tel call mobile cell fax whatsapp telefon téléphone teléfono".split(),
 }
-OTHER_CUES = "order invoice isbn ean tracking serial id ref sku version build timestamp total".split()
+OTHER_CUES = """
+    order invoice isbn ean tracking serial id ref sku version build timestamp total
+""".split()
 UNITS = "usd eur bytes km kg ms units people views".split()
 
 _DIGITS = {"card": range(13, 20), "phone": range(7, 16)}
@@ -160,7 +164,9 @@ def features(text: str, candidate: Candidate) -> np.ndarray:
 
 
 def _is_conceivable(kind: str, value: str) -> bool:
-    return len(_digits(value)) in _DIGITS[kind] if kind in _DIGITS else len(value) <= _LONGEST_ADDRESS
+    if kind in _DIGITS:
+        return len(_digits(value)) in _DIGITS[kind]
+    return len(value) <= _LONGEST_ADDRESS
 
 
 def _digits(value: str) -> str:

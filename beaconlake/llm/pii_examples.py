@@ -38,7 +38,7 @@ class _Format(NamedTuple):
 _FORMATS = (
     _Format("email", ("W.W [at] W [dot] com", "W(at)W.org", "W at W dot net", "W## @ W.de")),
     _Format("email", ("W{at}W{dot}edu", "W_W@W dot com", "W.W@W.example.com")),
-    _Format("ip", ("2XXX:XXXX:XXX:XXXX:XXXX:XX:XXXX:XXXX", "2001:XXX::XXXX", "fe80::XXXX:XXX:XXXX")),
+    _Format("ip", ("2XXX:XXXX:XXX:XXXX:XXXX:XX:XXXX:XXXX", "2001:XXX::XXXX", "fe80::XXX:XXX:XXXX")),
     _Format("card", ("C##############L", "C###.####.####.###L", "37## ###### ####L")),
     _Format("card", ("34############L", "36###########L", "4###########L")),
     # A mistyped card number still gives away nearly all of a real one.
@@ -70,7 +70,8 @@ def planted_examples(documents: DataFrame, examples: int = EXAMPLES) -> DataFram
     texts = identified_texts(documents).withColumn("seed", F.xxhash64("doc_id", "text"))
     start = F.pmod("seed", F.greatest(F.length("text") - _PROSE_CHARACTERS, F.lit(1))) + 1
     prose = F.regexp_replace(F.substring("text", start, _PROSE_CHARACTERS), "[0-9@]", "")
-    sample = materialize(bounded_sample(texts.select("seed", prose.alias("prose")), examples, "seed"))
+    passages = texts.select("seed", prose.alias("prose"))
+    sample = materialize(bounded_sample(passages, examples, "seed"))
     uses, schema = round(examples / max(sample.count(), 1)), arrow_schema(_LABELLED)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

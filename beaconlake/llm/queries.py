@@ -66,7 +66,8 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    pieces = packing.cut_into_pieces(_texts(spark, data_dir), tokenizer_file(BYTE_TOKENIZER), END_ID)
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    pieces = packing.cut_into_pieces(_texts(spark, data_dir), tokenizer, END_ID)
     digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.assign_sequences(digested)
 

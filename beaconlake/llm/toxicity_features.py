@@ -27,7 +27,7 @@ SECOND_PERSON = """
     tú usted ustedes vosotros
 """.split()
 # Characters that stand in for letters in disguised words.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOKALIKES = {"a": "4@", "e": "3", "i": "1!", "o": "0", "s": "5$", "t": "7"}
 
 STEM_LENGTHS = (3, 4, 5, 6)
 STEM_MARK = " *"
@@ -91,8 +91,8 @@ class WordBatch:
         """Each spelling in lower case, without outer punctuation and without its disguise."""
         words = pc.utf8_trim(pc.utf8_lower(self.distinct), _OUTER_PUNCTUATION)
         restored = pc.replace_substring_regex(words.filter(self.disguised), "[.*_-]", "")
-        for sign, letter in LOOKALIKES.items():
-            restored = pc.replace_substring(restored, sign, letter)
+        for letter, signs in LOOKALIKES.items():
+            restored = pc.replace_substring_regex(restored, f"[{signs}]", letter)
         return pc.ascii_trim(pc.replace_with_mask(words, self.disguised, restored), "@$")
 
     def stems(self) -> Iterator[pa.Array]:
@@ -117,11 +117,11 @@ class WordBatch:
         addresses = self._flags(pc.is_in(self.plain, pa.array(SECOND_PERSON)))
         word = lexicon.weights_of(self.plain)
         stem = np.max([lexicon.weights_of(stems) for stems in self.stems()], axis=0)
-        shouted = pc.and_(pc.utf8_is_upper(self.distinct), pc.greater(pc.utf8_length(self.plain), 1))
+        letters = pc.utf8_length(self.plain)
         styles = (
-            shouted,
+            pc.and_(pc.utf8_is_upper(self.distinct), pc.greater(letters, 1)),
             pc.match_substring(self.distinct, "!"),
-            pc.less(pc.utf8_length(self.plain), pc.utf8_length(self.distinct)),
+            pc.less(letters, pc.utf8_length(self.distinct)),
             self.disguised,
             pc.match_substring_regex(self.plain, _STRETCHED),
         )

@@ -85,11 +85,10 @@ def write_archives(
 def normalize_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite each ``file`` of ``archives`` into ``folder``, one gzip member per record.
 
-    Returns per archive its ``source``, the new ``file``, the number of ``records`` and an ``error``.
-    An archive may be gzipped in any way or not at all. Of a damaged one, the whole records before
-    the damage are kept and the error is reported. Repeated and null names count once and not at
-    all. Each report is stored last, and an archive that has one is not rewritten, so a stopped
-    job resumes.
+    Returns per archive its ``source``, the new ``file``, its ``records`` and any ``error``. An
+    archive may be gzipped in any way or not at all. Of a damaged one, the whole records before the
+    damage are kept. A repeated name counts once and a null one not at all. Each report is stored
+    last, and an archive that has one is not rewritten, so a stopped job resumes.
     """
     sources = archives.select("file").dropna().distinct()
     normalize = partial(
