@@ -25,7 +25,7 @@ from beaconlake.sources.files import materialize, scratch_scope
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the corpus's labelled documents scores at 0.5 or more.
 
-    Each row is judged by its text alone, also a repeated one or one without an id. Empty texts stay.
+    A row is judged by its text alone, also a repeated one or one without an id. Empty texts stay.
     """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
