@@ -1,22 +1,28 @@
-"""Expressions that follow JSON documents to any depth: redaction, scrubbing and key listing.
+"""Following JSON documents to any depth: exact texts, redaction, scrubbing and key listing.
 
-Spark expressions cannot recurse, so these walk each document in an Arrow-batched UDF. For
-redaction and scrubbing a regular expression first picks out the documents that may need a
-change; the others never leave the JVM.
+Spark expressions cannot recurse, so these walk documents in Python, an Arrow batch at a time.
+Regular expressions first pick out the documents that need it; the others never leave the JVM.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import sys
 from collections.abc import Callable, Iterator
-from json.encoder import encode_basestring
+from functools import cache, partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from beaconlake.functions.evaluation import computed_once
+from beaconlake.functions.json_text import dump, encodable, escaped_size, load
+from beaconlake.functions.json_values import exceeds_variant
+from beaconlake.functions.numbers import holds
 
 # Tasks receive these functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,8 +57,21 @@ _UNREDACTED_KEY = rf'"(?=[^"]*+"\s*+:\s*+(?!"{re.escape(REDACTED)}")){_WITH_SENS
 _LONG_STRING = rf'"[^"]{{{MAX_STRING_LENGTH + 1}}}'
 _JSON_TYPES = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean"}
 
-# Spark reads JSON up to 1,000 levels deep, more than Python follows by default.
-_RECURSION_LIMIT = 10_000
+_EXACT = "array<struct<text:string, members:map<string,string>, data_bytes:bigint>>"
+
+
+def with_exact_texts(rows: DataFrame, envelope: str, *, redact: bool = False) -> DataFrame:
+    """Add ``exact``, which is null unless a variant would change the JSON in column ``envelope``.
+
+    It then lists the envelope and each entry of its ``events``, with their ``text``, the texts of
+    their ``members`` and the escaped size of their ``eventData``, ``data_bytes``. If such a text
+    is not JSON, the list is empty. ``redact`` first redacts the data of envelope and children.
+    """
+    needs_python, walked = _walk(envelope, redact)
+    in_python = rows.where(needs_python).withColumn("exact", computed_once(walked))
+    changed = {envelope: F.coalesce("exact.redacted", envelope), "exact": F.col("exact.events")}
+    in_jvm = rows.where(~needs_python).withColumn("exact", F.lit(None).cast(_EXACT))
+    return in_jvm.union(in_python.withColumns(changed))
 
 
 def redaction(event_data: Column) -> Column:
@@ -65,12 +84,6 @@ def redaction(event_data: Column) -> Column:
     return _in_python(_redact_event_data, "text string, redacted int, truncated int", suspect)
 
 
-def redacted_envelope(envelope: Column) -> Column:
-    """Envelope text with its own and its children's ``eventData`` redacted."""
-    suspect = F.when(_is_suspect(_data_part(envelope), _LONG_STRING, _SENSITIVE_KEY), envelope)
-    return F.coalesce(_in_python(_redact_envelope, "string", suspect), envelope)
-
-
 def may_leak(payload: Column) -> Column:
     """True for every payload in which :func:`scrubbing` finds a leak, and for a few more."""
     return _is_suspect(_data_part(payload), _UNREDACTED_KEY)
@@ -84,9 +97,21 @@ def scrubbing(payload: Column) -> Column:
     return _in_python(_scrub_payload, "text string, leaks int, leaked_keys string", payload)
 
 
-def member_types(document: Column) -> Column:
-    """The distinct ``struct<key_path, json_type>`` of an object and the objects nested in it."""
-    return _in_python(_member_types, "array<struct<key_path:string, json_type:string>>", document)
+def member_types(envelope: Column) -> Column:
+    """The distinct ``struct<key_path, json_type>`` of ``eventData`` and the objects in it."""
+    return _in_python(_member_types, "array<struct<key_path:string, json_type:string>>", envelope)
+
+
+@cache
+def _walk(envelope: str, redact: bool) -> tuple[Column, Column]:
+    """Which envelopes need Python, and what it makes of them."""
+    text = F.col(envelope)
+    needs_python = exceeds_variant(text)
+    if redact:
+        needs_python |= _is_suspect(_data_part(text), _LONG_STRING, _SENSITIVE_KEY)
+    walk = partial(_walk_envelope, redact=redact)
+    result_type = f"redacted string, events {_EXACT}"
+    return holds(needs_python), _batched(walk, result_type, text, exceeds_variant(text))
 
 
 def _data_part(envelope: Column) -> Column:
@@ -107,46 +132,44 @@ def _is_suspect(text: Column, *patterns: str) -> Column:
 
 
 def _in_python(function: Callable[[Any], Any], result_type: str, text: Column) -> Column:
-    """Apply ``function`` to each parsed document. Numbers stay as written, held as bytes."""
+    """Apply ``function`` to each parsed document; null stays null."""
+    return _batched(lambda document: document and function(load(document)), result_type, text)
+
 
-    def on_text(document: str | None) -> Any:
-        if document is None:
-            return None
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
-        return function(json.loads(document, parse_float=str.encode, parse_int=str.encode))
+def _batched(function: Callable[..., Any], result_type: str, *columns: Column) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    on_text.__name__ = function.__name__.lstrip("_")
-    return F.udf(on_text, result_type, useArrow=True)(text)
+    def walk_documents(*batch: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(values.to_pylist() for values in batch))), arrow_type)
 
+    return F.arrow_udf(walk_documents, result_type)(*columns)
 
-def _dump(document: Any) -> str:
-    return _encodable(_compact(document))
 
+def _walk_envelope(text: str, exactly: bool, redact: bool) -> tuple[str | None, list | None]:
+    try:
+        envelope = load(text)
+    except ValueError:
+        return None, []
+    changes = redact and sum(sum(_redact_in_place(data)) for data in _event_data(envelope))
+    events = list(map(_exact_texts, _events(envelope))) if exactly else None
+    return dump(envelope) if changes else None, events
 
-def _compact(value: Any) -> str:
-    """JSON text of a parsed value. ``json.dumps`` could not keep the spelling of its numbers."""
-    if isinstance(value, str):
-        return encode_basestring(value)
-    if isinstance(value, dict):
-        members = [f"{encode_basestring(key)}:{_compact(item)}" for key, item in value.items()]
-        return "{" + ",".join(members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_compact(item) for item in value]) + "]"
-    return value.decode() if isinstance(value, bytes) else json.dumps(value)
 
+def _exact_texts(event: Any) -> tuple[str, list[tuple], int]:
+    members = event if isinstance(event, dict) else {}
+    texts = {encodable(key): None if item is None else dump(item) for key, item in members.items()}
+    return dump(event), list(texts.items()), escaped_size(members.get("eventData"))
 
-def _encodable(text: str) -> str:
-    """Escape unpaired surrogates, which JSON can spell but UTF-8 cannot hold."""
-    return text.encode("utf-8", "backslashreplace").decode()
+
+def _events(envelope: Any) -> list[Any]:
+    """An envelope and the entries of its ``events``."""
+    children = envelope.get("events") if isinstance(envelope, dict) else None
+    return [envelope, *children] if isinstance(children, list) else [envelope]
 
 
 def _event_data(envelope: Any) -> list[Any]:
     """The ``eventData`` of an envelope and of each of its children."""
-    if not isinstance(envelope, dict):
-        return []
-    children = envelope.get("events")
-    events = [envelope, *children] if isinstance(children, list) else [envelope]
-    return [event.get("eventData") for event in events if isinstance(event, dict)]
+    return [event.get("eventData") for event in _events(envelope) if isinstance(event, dict)]
 
 
 def _members(value: Any, through_lists: bool) -> Iterator[tuple[dict, str, bool]]:
@@ -178,12 +201,7 @@ def _redact_in_place(event_data: Any) -> tuple[int, int]:
 
 def _redact_event_data(event_data: Any) -> tuple[str, int, int] | None:
     counts = _redact_in_place(event_data)
-    return (_dump(event_data), *counts) if any(counts) else None
-
-
-def _redact_envelope(envelope: Any) -> str | None:
-    changes = sum(sum(_redact_in_place(event_data)) for event_data in _event_data(envelope))
-    return _dump(envelope) if changes else None
+    return (dump(event_data), *counts) if any(counts) else None
 
 
 def _scrub_payload(payload: Any) -> tuple[str, int, str] | None:
@@ -194,16 +212,16 @@ def _scrub_payload(payload: Any) -> tuple[str, int, str] | None:
             leaked.append(key)
     if not leaked:
         return None
-    return _dump(payload), len(leaked), _encodable(",".join(sorted(set(leaked))))
+    return dump(payload), len(leaked), encodable(",".join(sorted(set(leaked))))
 
 
-def _member_types(document: dict) -> list[tuple[str, str]]:
+def _member_types(envelope: dict) -> list[tuple[str, str]]:
     found = set()
-    unvisited = [("", document)]
+    unvisited = [("", envelope["eventData"])]
     while unvisited:
         prefix, node = unvisited.pop()
         for key, item in node.items():
-            found.add((_encodable(prefix + key), _JSON_TYPES.get(type(item), "null")))
+            found.add((encodable(prefix + key), _JSON_TYPES.get(type(item), "null")))
             if isinstance(item, dict):
                 unvisited.append((f"{prefix}{key}.", item))
     return sorted(found)

@@ -19,6 +19,14 @@ from beaconlake.functions.numbers import holds
 
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
+# Spark follows variants by recursion, so that some 900 levels can overflow an executor's stack. Its
+# parser also refuses numbers of 1,000 digits and keys of 50,000 characters.
+VARIANT_DEPTH, VARIANT_DIGITS, VARIANT_KEY_BYTES = 100, 320, 20_000
+
+# Numbers that a variant may round or spell differently, and escapes of halves of characters.
+_UNUSUAL_NUMBER = r"[:,\[]\s*+-?+(?:[0-9.]{21}|[0-9.]++[eE]|[0-9]{8,}+\.0|0\.0000)"
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+
 
 def object_type(names: Iterable[str]) -> StructType:
     """The type that takes the members ``names`` from a JSON object, each as a variant."""
@@ -81,6 +89,33 @@ def nests_within(text: Column, levels: int) -> Column:
     return too_few_to_matter | (F.aggregate(brackets, F.lit(0), step) <= levels)
 
 
+def exceeds_variant(text: Column) -> Column:
+    """True for all JSON text that a variant cannot hold or give back exactly, and a little more."""
+    return (
+        (F.octet_length(text) > VARIANT_KEY_BYTES)
+        | (text.contains("\\u") & text.rlike(_SURROGATE))
+        | text.rlike(_UNUSUAL_NUMBER)
+        | ~nests_within(text, VARIANT_DEPTH)
+    )
+
+
+def outline(valid_json: Column) -> Column:
+    """JSON text that always fits a variant, for looking at types and at values near the top.
+
+    Only what no variant can hold differs: objects and lists below ``VARIANT_DEPTH`` are emptied,
+    enormous keys are blanked, and numbers lose the digits that are beyond any double.
+    """
+    long_key = rf'(")(?:[^"\\]|\\.){{{VARIANT_KEY_BYTES},}}+(")(?=\s*+:)'
+    long_number = f"([0-9]{{{VARIANT_DIGITS}}})[0-9]++"
+    pattern = f"{long_key}|({STRING_TOKEN})|{long_number}"
+    shortened = F.regexp_replace(_upper_levels(valid_json), pattern, "$1$2$3$4")
+    size = F.octet_length(valid_json)
+    fits = nests_within(valid_json, VARIANT_DEPTH) & (
+        (size < 3 * VARIANT_DIGITS) | ((size <= VARIANT_KEY_BYTES) & ~valid_json.rlike(long_number))
+    )
+    return F.when(fits, valid_json).otherwise(shortened)
+
+
 def keep_fractions(text: Column) -> Column:
     """Respell ``20.0`` as ``20.0e0`` in JSON text, as a variant would otherwise make it ``20``."""
     zero_fraction = r"\.0++(?=\s*+(?:[,}\]]|\z))"
@@ -124,6 +159,32 @@ def contains(value: Column, pattern: Any) -> Column:
     return _equals_number(value, pattern)
 
 
+def _upper_levels(text: Column) -> Column:
+    """``text`` with nothing between the brackets of the first level that is too deep."""
+    up_to_bracket = rf'(?:{STRING_TOKEN}|[^"\[\]{{}}]++)*+[\[\]{{}}]?'
+
+    def state(depth: Column, read: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), read.alias("read"), cuts.alias("cuts"))
+
+    def step(before: Column, token: Column) -> Column:
+        opens, read = F.right(token, F.lit(1)).isin("{", "["), before["read"] + F.length(token)
+        depth = before["depth"] + F.when(opens, 1).otherwise(-1)
+        crosses = F.least(depth, before["depth"]) == VARIANT_DEPTH
+        cut = F.array(F.when(opens, read + 1).otherwise(read))
+        cuts = F.when(crosses, F.concat(before["cuts"], cut)).otherwise(before["cuts"])
+        return state(depth, read, cuts)
+
+    def kept_parts(final: Column) -> Column:
+        def part(start: Column, index: Column) -> Column:
+            end = F.coalesce(F.get(final["cuts"], index + 1), final["read"] + 1)
+            return F.when(index % 2 == 0, F.substring(text, start, end - start))
+
+        return F.array_join(F.transform(final["cuts"], part), "")
+
+    tokens = F.regexp_extract_all(text, F.lit(up_to_bracket), 0)
+    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array(F.lit(1))), step, kept_parts)
+
+
 def _bare_text(value: Column) -> Column:
     """The JSON text of a number or boolean, else null."""
     is_bare = value.try_cast("boolean").isNotNull() & ~is_string(value)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions.numbers import percent
 from beaconlake.operators.envelopes import BATCH_TYPE
+from beaconlake.operators.payloads import parsed_payload
 
 MIN_EFFICIENT_BATCH = 5
 
@@ -15,7 +16,7 @@ def integrity(log: DataFrame) -> DataFrame:
     """Per ``batch_id``, the stored rows against those that its first wrapper lists."""
     is_wrapper = F.col("event_type") == BATCH_TYPE
     # Only the length matters, and a cast to boolean copies none of the entries.
-    listed = F.try_variant_get(F.try_parse_json("raw_event_data"), "$.events", "array<boolean>")
+    listed = F.try_variant_get(parsed_payload(), "$.events", "array<boolean>")
     announced = F.when(is_wrapper, F.zeroifnull(F.array_size(listed)) + 1)
     status = (
         F.when(F.isnull("announced") & (F.col("distinct_events") > 1), "no_wrapper")

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from beaconlake.functions.evaluation import computed_once
-from beaconlake.functions.json_trees import redaction
+from beaconlake.functions.json_trees import redaction, with_exact_texts
 from beaconlake.functions.json_values import (
     as_json,
     as_string,
     keep_fractions,
-    nests_within,
     object_type,
+    outline,
 )
 from beaconlake.functions.text import strip
 from beaconlake.functions.times import parse_iso
@@ -39,11 +39,7 @@ CONTEXT_MEMBERS = (
 )
 ENVELOPE_MEMBERS = (*EVENT_MEMBERS, *CONTEXT_MEMBERS, "events", "batchMetadata")
 
-PARSED_COLUMNS = ("envelope", "children", "document")
-
-# Spark follows variants by recursion, and a body of some 900 levels can end an executor with a
-# stack overflow. Bodies deeper than this count as unreadable.
-MAX_DEPTH = 400
+PARSED_COLUMNS = ("envelope", "children", "document", "exact")
 
 BATCH_TYPE = "batch"
 UNKNOWN = "unknown"
@@ -59,13 +55,17 @@ def parse(requests: DataFrame) -> DataFrame:
     return with_envelope(spread_if_small(requests))
 
 
-def with_envelope(requests: DataFrame) -> DataFrame:
-    """Parse ``body`` and add three columns.
+def with_envelope(requests: DataFrame, *, redact: bool = False) -> DataFrame:
+    """Parse ``body``, after redacting its event data if asked to, and add four columns.
 
     ``envelope`` holds the known members as variants, or null unless the body is exactly one JSON
     object. ``children`` holds the entries of ``events`` if that is a list; an entry that is not an
     object is null. ``document`` is the whole body as a variant.
+
+    For the rare body that is too deep for a variant or has values that one would change, these hold
+    its outline, which is enough to judge it, and ``exact`` holds the texts to measure and store.
     """
+    requests = with_exact_texts(requests, "body", redact=redact)
     for columns in _parsing_steps():
         requests = requests.withColumns(columns)
     return requests.drop("_sealed")
@@ -83,6 +83,23 @@ def text_member(name: str) -> Column:
     return as_string(member(name))
 
 
+def exact(seq: Column | int) -> Column:
+    """The exact texts of the envelope, for 0, or of a child; null if its variants are exact."""
+    return F.get("exact", seq)
+
+
+@cache
+def member_json(name: str) -> Column:
+    """The JSON text of an envelope member, unchanged in value; null if it is absent or null."""
+    return F.coalesce(exact(0)["members"][name], as_json(member(name)))
+
+
+@cache
+def event_json(name: str) -> Column:
+    """Like :func:`member_json`, for an expanded event's own member."""
+    return F.coalesce(exact(F.col("seq"))["members"][name], as_json(F.col("event")[name]))
+
+
 @cache
 def batch_size() -> Column:
     """The number of events that an envelope stands for: itself, and its children if a batch."""
@@ -92,7 +109,8 @@ def batch_size() -> Column:
 def describe_envelopes(parsed: DataFrame) -> DataFrame:
     """The typed members of each request and the names of those that the wire format lacks."""
     readable = F.col("envelope").isNotNull()
-    unknown = F.array_except(F.json_object_keys("body"), F.lit(list(ENVELOPE_MEMBERS)))
+    keys = F.coalesce(F.map_keys(exact(0)["members"]), F.json_object_keys("body"))
+    unknown = F.array_except(keys, F.lit(list(ENVELOPE_MEMBERS)))
     return parsed.select(
         "request_id",
         readable.alias("readable"),
@@ -124,7 +142,7 @@ def expand(parsed: DataFrame) -> DataFrame:
 def redact_event_data(events: DataFrame) -> DataFrame:
     """Each expanded event's redacted data, with the numbers of replaced and of cut values."""
     return (
-        events.select("request_id", "seq", as_json(F.col("event.eventData")).alias("sent"))
+        events.select("request_id", "seq", event_json("eventData").alias("sent"))
         .withColumn("change", redaction(F.col("sent")))
         .select(
             "request_id",
@@ -146,11 +164,13 @@ def _parsing_steps() -> list[dict[str, Column]]:
     # Spark's parser ignores whatever follows the first value. Parsing the body as the first entry
     # of a list that has to end in the body's own hash turns such text into a mismatch.
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), keep_fractions(F.col("body")), F.lit(","), seal, F.lit("]"))
+    text = F.when(F.isnull("exact"), keep_fractions(F.col("body")))
+    text = text.otherwise(outline(exact(0)["text"]))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     members = F.try_variant_get("_sealed", "$[0]", object_type(ENVELOPE_MEMBERS).simpleString())
     return [
-        {"_sealed": F.when(nests_within(F.col("body"), MAX_DEPTH), F.try_parse_json(sealed))},
+        {"_sealed": computed_once(F.try_parse_json(sealed))},
         {"envelope": computed_once(F.when(intact, members))},
         {
             "children": member("events").try_cast(ArrayType(object_type(EVENT_MEMBERS))),
@@ -170,9 +190,9 @@ def _context_columns() -> dict[str, Column]:
         "url": text_member("url"),
         "path": text_member("path"),
         "referrer": text_member("referrer"),
-        "attribution": as_json(member("attribution")),
-        "browser": as_json(member("browser")),
-        "page": as_json(member("page")),
+        "attribution": member_json("attribution"),
+        "browser": member_json("browser"),
+        "page": member_json("page"),
     }
 
 

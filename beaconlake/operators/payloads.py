@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 from typing import Any
 
@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions.evaluation import computed_once
 from beaconlake.functions.json_trees import member_types
-from beaconlake.functions.json_values import contains, is_object, nests_within, object_type
+from beaconlake.functions.json_values import (
+    contains,
+    exceeds_variant,
+    is_object,
+    object_type,
+    outline,
+)
 from beaconlake.functions.numbers import percent
 from beaconlake.operators.joins import lookup_side
 from beaconlake.sources.files import materialize
 
-# Describing a much deeper value overflows the JVM's stack. Such data counts as a shape of its own.
-_MAX_SHAPE_DEPTH = 100
+
+@cache
+def parsed_payload() -> Column:
+    """A log row's payload as a variant; its outline if it is beyond the parser's limits."""
+    return F.try_parse_json(outline(F.col("raw_event_data")))
 
 
 def event_data(*members: str) -> Column:
     """A log row's ``eventData``: a struct of the variants of ``members``, or else one variant."""
     wanted = object_type(members).simpleString() if members else "variant"
-    return F.try_variant_get(F.try_parse_json("raw_event_data"), "$.eventData", wanted)
+    return F.try_variant_get(parsed_payload(), "$.eventData", wanted)
 
 
 def search(log: DataFrame, patterns: Mapping[str, Any]) -> DataFrame:
@@ -34,7 +43,7 @@ def search(log: DataFrame, patterns: Mapping[str, Any]) -> DataFrame:
     names = F.explode(F.array(*hits).cast("array<string>")).alias("pattern")
     return (
         log.where(candidate)
-        .withColumn("payload", F.try_parse_json("raw_event_data"))
+        .withColumn("payload", parsed_payload())
         .select(names, "id", "client_id", "event_type")
         .where(F.isnotnull("pattern"))
     )
@@ -44,16 +53,15 @@ def schema_profile(log: DataFrame) -> DataFrame:
     """Per event type, the key paths and JSON types in ``eventData`` and how often they occur.
 
     Events are first counted by the shape of their data, so only one example of each shape has to
-    be walked.
+    be walked. A payload that a variant cannot describe counts as a shape of its own.
     """
     payload = F.col("raw_event_data")
-    shape = F.when(nests_within(payload, _MAX_SHAPE_DEPTH), F.schema_of_variant("data"))
-    example = F.get_json_object(F.any_value(payload), "$.eventData")
+    shape = F.when(~exceeds_variant(payload), F.schema_of_variant("data"))
     shapes = materialize(
         log.withColumn("data", computed_once(event_data()))
         .where(is_object(F.col("data")))
         .groupBy("event_type", F.coalesce(shape, payload).alias("shape"))
-        .agg(F.count("*").alias("events"), example.alias("example"))
+        .agg(F.count("*").alias("events"), F.any_value(payload).alias("example"))
         .drop("shape")
     )
     totals = shapes.groupBy("event_type").agg(F.sum("events").alias("total"))

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions.addresses import claimed_address, ip_version, valid_or_fallback
-from beaconlake.functions.json_trees import redacted_envelope
+from beaconlake.functions.json_values import as_string
 from beaconlake.functions.text import name_based_uuid
 from beaconlake.functions.times import instant
 from beaconlake.operators.envelopes import (
     CONTEXT_MEMBERS,
     UNKNOWN,
     batch_size,
+    event_json,
+    exact,
     expand,
-    member,
+    member_json,
     with_envelope,
 )
 
@@ -26,8 +28,6 @@ _SEQ_BITS = 7
 # Above the serial ids of any bulk-loaded log, yet exact for readers that hold numbers as doubles.
 _FIRST_ID = 1 << 48
 
-_WITH_NULLS = {"ignoreNullFields": "false"}
-
 _OPTIONAL_COLUMNS = (
     "session_id",
     "visitor_id",
@@ -55,8 +55,7 @@ def event_records(accepted: DataFrame) -> DataFrame:
     The body is redacted before it is expanded, so a child's data is the same in its own row and
     inside its wrapper. All ids derive from ``request_id``, so a rerun produces the same rows.
     """
-    redacted = accepted.withColumn("body", redacted_envelope(F.col("body")))
-    requests = with_envelope(redacted).withColumns(_request_columns())
+    requests = with_envelope(accepted, redact=True).withColumns(_request_columns())
     return expand(requests).select(*_log_columns())
 
 
@@ -85,16 +84,17 @@ def _address_columns() -> dict[str, Column]:
 @cache
 def _request_columns() -> dict[str, Column]:
     """What a request's rows share. ``context`` is JSON text of what children inherit."""
-    inherited = F.struct(*(member(name).alias(name) for name in CONTEXT_MEMBERS))
+    inherited = _members_json({name: member_json(name) for name in CONTEXT_MEMBERS})
     return {
         "batch_id": name_based_uuid(F.col("request_id")),
-        "context": F.when(batch_size() > 1, F.to_json(inherited, _WITH_NULLS)),
+        "context": F.when(batch_size() > 1, inherited),
     }
 
 
 @cache
 def _log_columns() -> list[Column]:
-    payload = F.when(F.col("seq") == 0, F.to_json("document")).otherwise(_child_payload())
+    whole = F.coalesce(exact(0)["text"], F.to_json("document"))
+    payload = F.when(F.col("seq") == 0, whole).otherwise(_child_payload())
     return [
         _log_id().alias("id"),
         name_based_uuid(F.col("request_id"), F.col("seq")).alias("event_id"),
@@ -127,11 +127,20 @@ def _log_id() -> Column:
 
 def _child_payload() -> Column:
     """A child as an envelope of its own: its members joined to the shared ``context``."""
-    own = F.struct(
-        F.col("event_type").alias("eventType"),
-        F.col("timestamp_text").alias("timestamp"),
-        F.col("event.eventData").alias("eventData"),
+    was_trimmed = F.col("event_type") != as_string(F.col("event.eventType"))
+    trimmed = F.to_json(F.col("event_type").cast("variant"))
+    own = {
+        "eventType": F.when(was_trimmed, trimmed).otherwise(event_json("eventType")),
+        "timestamp": F.coalesce(event_json("timestamp"), member_json("timestamp")),
+        "eventData": event_json("eventData"),
+    }
+    return F.concat(F.lit("{"), "context", F.lit(","), _members_json(own), F.lit("}"))
+
+
+def _members_json(texts: dict[str, Column]) -> Column:
+    """The inside of a JSON object, from the JSON texts of its members."""
+    members = (
+        F.concat(F.lit(f'"{name}":'), F.coalesce(text, F.lit("null")))
+        for name, text in texts.items()
     )
-    unopened = F.substr(F.to_json(own, _WITH_NULLS), F.lit(2))
-    unclosed = F.left("context", F.length("context") - 1)
-    return F.concat(unclosed, F.lit(","), unopened)
+    return F.concat_ws(",", *members)

@@ -26,6 +26,7 @@ from beaconlake.operators.envelopes import (
     EVENT_MEMBERS,
     PARSED_COLUMNS,
     batch_size,
+    exact,
     member,
     once_per_request,
     text_member,
@@ -57,8 +58,8 @@ STORAGE_WIDTHS = {
 _MAX_ESCAPE_GROWTH = 6
 
 
-def child_reason(child: Column) -> Column:
-    """The first rule that an entry of ``children`` breaks, or null."""
+def child_reason(child: Column, index: Column) -> Column:
+    """The first rule that the entry of ``children`` at ``index`` breaks, or null."""
     texts = {name: child.getField(name) for name in ("eventType", "timestamp")}
     data = child.getField("eventData")
     return (
@@ -67,7 +68,7 @@ def child_reason(child: Column) -> Column:
         .when(_wrongly_typed(texts.values(), [data]), "wrong_type")
         .when(_too_long(texts), "too_long")
         .when(strip(texts["eventType"].cast("string")) == "", "blank_type")
-        .when(_data_too_large(data), "data_too_large")
+        .when(_data_too_large(data, index + 1), "data_too_large")
     )
 
 
@@ -86,8 +87,8 @@ def wire_rules() -> Mapping[str, Column]:
         "too_long": _too_long(texts),
         "bad_url": ~starts_with_any(non_empty(text_member("url")), URL_SCHEMES),
         "too_many_events": F.array_size("children") > MAX_CHILDREN,
-        "data_too_large": _data_too_large(member("eventData")),
-        "bad_child": F.exists("children", lambda child: child_reason(child).isNotNull()),
+        "data_too_large": _data_too_large(member("eventData"), 0),
+        "bad_child": F.exists(F.transform("children", child_reason), F.isnotnull),
     }
 
 
@@ -116,31 +117,35 @@ def check_children(parsed: DataFrame) -> DataFrame:
     return (
         parsed.select("*", F.posexplode(as_list(member("events"))).alias("index", "entry"))
         .withColumn("child", F.col("entry").try_cast(object_type(EVENT_MEMBERS)))
-        .withColumn("reason", child_reason(F.col("child")))
+        .withColumn("reason", child_reason(F.col("child"), F.col("index")))
         .select(
             "request_id",
             "received_at",
+            "host",
+            text_member("siteId").alias("site_id"),
+            text_member("visitorId").alias("visitor_id"),
             (F.col("index") + 1).alias("seq"),
             valid.alias("valid"),
             "reason",
             F.when(valid, strip(as_string(F.col("child.eventType")))).alias("event_type"),
-            F.when(~valid, F.to_json("entry")).alias("entry"),
+            F.when(~valid, _entry_json(F.col("entry"), F.col("index"))).alias("entry"),
         )
     )
 
 
 def without_bad_children(parsed: DataFrame) -> DataFrame:
-    """The requests, with the rejected children cut from a ``body`` that has no other fault."""
-    good = F.filter(
-        as_list(member("events")), lambda _, index: child_reason(F.get("children", index)).isNull()
-    )
-    members = F.transform_values(
-        F.col("document").cast("map<string,variant>"),
-        lambda name, value: F.when(name == "events", good.cast("variant")).otherwise(value),
-    )
-    repairable = broken_rules(wire_rules()) == "bad_child"
-    body = F.when(repairable, F.to_json(members)).otherwise(F.col("body"))
-    return parsed.withColumn("body", body).drop(*PARSED_COLUMNS)
+    """The requests whose only fault is a bad child, with such children cut from their ``body``."""
+
+    def if_good(entry: Column, index: Column) -> Column:
+        is_good = child_reason(F.get("children", index), index).isNull()
+        return F.when(is_good, _entry_json(entry, index))
+
+    good = F.array_join(F.transform(as_list(member("events")), if_good), ",")
+    # The last of repeated keys counts, so a second list takes the place of the first.
+    unclosed = F.regexp_replace("body", r"\}\s*+\z", "")
+    body = F.concat(unclosed, F.lit(',"events":['), good, F.lit("]}"))
+    repairable = parsed.where(broken_rules(wire_rules()) == "bad_child")
+    return repairable.withColumn("body", body).drop(*PARSED_COLUMNS)
 
 
 def width_rejects(parsed: DataFrame) -> DataFrame:
@@ -204,9 +209,14 @@ def _length(value: Column) -> Column:
     return F.length(value.cast("string"))
 
 
-def _data_too_large(data: Column) -> Column:
+def _data_too_large(data: Column, seq: Column | int) -> Column:
     could_be = F.octet_length("body") > MAX_EVENT_DATA_BYTES // _MAX_ESCAPE_GROWTH
-    return F.when(could_be & is_object(data), escaped_size(F.to_json(data)) > MAX_EVENT_DATA_BYTES)
+    size = F.coalesce(exact(seq)["data_bytes"], escaped_size(F.to_json(data)))
+    return F.when(could_be & is_object(data), size > MAX_EVENT_DATA_BYTES)
+
+
+def _entry_json(entry: Column, index: Column) -> Column:
+    return F.coalesce(exact(index + 1)["text"], F.to_json(entry))
 
 
 @cache
