@@ -6,13 +6,15 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconlake.jobs import erasure
 from beaconlake.jobs.delivery import make_up_backups
 from beaconlake.plans.catalog import all_plans
+from beaconlake.plans.common import run_time
 from beaconlake.session import build_session
 from beaconlake.sources import stored
 from beaconlake.sources.files import scratch_scope
@@ -57,6 +59,12 @@ def unused_folders(spark: SparkSession, lake_dir: str) -> None:
         print(folder)
 
 
+def confirm_erasures(spark: SparkSession, lake_dir: str) -> None:
+    """Complete the open erasure receipts, or list the folders that have to be deleted first."""
+    for folder in erasure.confirm_erasures(Lake(spark, lake_dir), run_time(None)):
+        print(folder)
+
+
 def _run_plan(
     plan: Callable[..., DataFrame], spark: SparkSession, output: str | None, show: int, **arguments
 ) -> None:
@@ -83,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
         for parameter in list(inspect.signature(plan).parameters.values())[2:]:
             _add_option(command, parameter)
-    for chore in (compact, retry_backups, unused_folders):
+    for chore in (compact, retry_backups, unused_folders, confirm_erasures):
         command = add_command(chore)
         command.set_defaults(command=chore)
         command.add_argument("lake_dir")
@@ -91,10 +99,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    default = datetime.now(timezone.utc) if parameter.name == "now" else parameter.default
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        default=default,
-        help=None if default is None else "default: %(default)s",
+        default=parameter.default,
+        help=None if parameter.default is None else "default: %(default)s",
         **_OPTION_TYPES[parameter.annotation.removesuffix(" | None")],
     )

@@ -1,6 +1,6 @@
 """Delivering export files so that no event is lost or delivered twice.
 
-A delivery is announced in the lake, written, and then settled: its files are read back, and the
+Deliveries are announced in the lake, written, and then settled: their files are read back, and the
 manifest and the ledger of exported ids are published from what they really hold. If a run stops in
 between, the next one settles whatever had become visible and leaves the other events pending.
 Run one export at a time against a lake.
@@ -9,11 +9,13 @@ Run one export at a time against a lake.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +26,14 @@ from beaconlake.operators import exports
 from beaconlake.sources import files
 from beaconlake.sources.export_files import read_records, write_records
 from beaconlake.sources.formats import write_options
-from beaconlake.sources.lake import Lake
+from beaconlake.sources.lake import Change, Lake
 from beaconlake.sources.stored import EXPORT_LEDGER, EXPORT_MANIFEST
 
 CLIENT, BACKUP = "client", "backup"
+OPEN_DRAIN = "open_drain"
+CONCURRENT_WRITES = 16
 
-_OPEN_DELIVERY = "open_delivery"
+_OPEN_DELIVERIES = "open_deliveries"
 _OWED_BACKUP = "owed_backup/"
 _WRITE_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -38,10 +42,9 @@ _WRITE_ERRORS = (PySparkException, Py4JJavaError)
 class Delivery:
     """Where and how one write of export records goes.
 
-    ``roots`` maps the targets to their folders. ``pattern`` finds this delivery's folders in a root
-    that it shares with others. Records may carry their own ``export_id``, ``export_time`` and
-    ``target``; the manifest has a row for each export id, target and value of ``manifest_by``,
-    which may name ``client_id`` and ``hour``.
+    ``roots`` maps the targets to their folders. Records may carry their own ``export_id`` and
+    ``export_time``; the manifest has a row for each export id, target and value of ``manifest_by``,
+    which may name ``client_id`` and ``hour``. A delivery for one tenant has its ``client_id``.
     """
 
     export_id: str
@@ -49,31 +52,44 @@ class Delivery:
     file_format: str
     site_id: str
     roots: Mapping[str, str]
-    pattern: str = ""
     folders_by: Sequence[str] = ()
     manifest_by: Sequence[str] = ()
     columns: Mapping[str, str] = field(default_factory=dict)
+    client_id: str | None = None
 
     def shaped_like(self, records: DataFrame) -> Delivery:
         """This delivery with the columns of ``records``."""
         return replace(self, columns=dict(records.dtypes))
 
-    def read(self, spark: SparkSession, target: str = CLIENT) -> DataFrame:
-        """The records in one target's files, with their export id, export time and target."""
-        records = read_records(
-            spark, self.roots[target], self.file_format, self.columns, self.folders_by, self.pattern
-        )
-        implied = self.implied_columns(target)
-        missing = {name: value for name, value in implied.items() if name not in self.columns}
-        return records.withColumns(missing)
+    def read(self, spark: SparkSession, target: str = CLIENT, *alike: Delivery) -> DataFrame:
+        """The records in one target's files, with their export id, export time and target.
 
-    def implied_columns(self, target: str) -> dict[str, Column]:
-        """What holds for the records of ``target`` unless they say otherwise."""
-        return {
+        ``alike`` are further deliveries of the same export and format, to be read in the same scan.
+        """
+        roots = [each.roots[target] for each in (self, *alike) if target in each.roots]
+        records = read_records(spark, roots, self.file_format, self.columns, self.folders_by)
+        implied = {
             "export_id": F.lit(self.export_id),
             "export_time": instant(datetime.fromisoformat(self.export_time)),
             "target": F.lit(target),
         }
+        return records.withColumns({n: v for n, v in implied.items() if n not in self.columns})
+
+    def without_files(self, target: str, error: str | None = None) -> dict:
+        """The manifest row of a target that got nothing, for an ``error`` or for lack of events."""
+        return {
+            "export_id": self.export_id,
+            "target": target,
+            "client_id": self.client_id,
+            "export_time": self.export_time,
+            "format": self.file_format,
+            "site_id": self.site_id,
+            "event_count": 0,
+            "location": self.roots[target],
+            "size_bytes": 0,
+            "success": error is None,
+            "error": error,
+        }
 
 
 def new_export_id(now: datetime) -> str:
@@ -81,12 +97,13 @@ def new_export_id(now: datetime) -> str:
     return f"export_{as_utc(now):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
-def resume(lake: Lake) -> Delivery | None:
-    """Settle and return the delivery that a stopped run left open, if there is one."""
+def resume(lake: Lake) -> None:
+    """Settle the deliveries that a stopped run left open, if there are any."""
     lake.refresh()
-    if _OPEN_DELIVERY not in lake.notes:
-        return None
-    return settle(lake, Delivery(**lake.notes[_OPEN_DELIVERY]))
+    if OPEN_DRAIN in lake.notes:
+        raise RuntimeError("a drain of the backlog has stopped halfway; run it again first")
+    if _OPEN_DELIVERIES in lake.notes:
+        settle(lake, [Delivery(**note) for note in lake.notes[_OPEN_DELIVERIES]])
 
 
 def undelivered(lake: Lake, log: DataFrame, since: datetime | None = None) -> DataFrame:
@@ -101,46 +118,54 @@ def deliver(lake: Lake, delivery: Delivery, records: DataFrame) -> Delivery:
     A failed client write is recorded and raised, and marks nothing. A failed backup is recorded.
     """
     delivery = delivery.shaped_like(records)
-    lake.publish(notes={_OPEN_DELIVERY: asdict(delivery)})
+    lake.publish(notes={_OPEN_DELIVERIES: [asdict(delivery)]})
     try:
-        write_records(records, delivery.roots[CLIENT], delivery.file_format, delivery.folders_by)
+        write(delivery, CLIENT, records)
     except _WRITE_ERRORS as error:
-        failure = _manifest_without_files(lake.spark, delivery, CLIENT, _summary(error))
-        lake.publish(lake.append(EXPORT_MANIFEST, failure), notes={_OPEN_DELIVERY: None})
+        failure = _rows(lake.spark, [delivery.without_files(CLIENT, _summary(error))])
+        lake.publish(_with_manifest(lake, [failure]), notes={_OPEN_DELIVERIES: None})
         raise
-    return settle(lake, delivery)
+    [settled] = settle(lake, [delivery])
+    return settled
 
 
-def settle(lake: Lake, delivery: Delivery) -> Delivery:
-    """Back up the client's files, then publish manifest and marks in one step.
+def deliver_each(
+    lake: Lake, deliveries: Sequence[Delivery], records_of: Callable[[Delivery], DataFrame]
+) -> None:
+    """Write deliveries side by side and settle them together.
 
-    Returns the delivery with only the targets that were reached.
+    Every target is a job of its own, so one that fails is recorded and holds up no other. Events
+    stay pending unless their client's target was written.
     """
-    spark, errors = lake.spark, {}
-    if BACKUP in delivery.roots:
-        try:
-            _complete_backup(spark, delivery)
-        except _WRITE_ERRORS as error:
-            errors[BACKUP] = _summary(error)
-    reached = {target: root for target, root in delivery.roots.items() if target not in errors}
-    delivered = _found_in_files(spark, delivery, reached).persist()
-    try:
-        marks = delivered.where(F.col("target") == CLIENT)
-        ledger = lake.append(EXPORT_LEDGER, marks.withColumnRenamed("export_time", "delivered_at"))
-        without_files = delivery.roots if marks.isEmpty() else errors
-        rows = [_manifest(delivered, delivery)] + [
-            _manifest_without_files(spark, delivery, target, errors.get(target))
-            for target in without_files
-        ]
-        manifest = lake.append(EXPORT_MANIFEST, reduce(DataFrame.unionByName, rows))
-    finally:
-        delivered.unpersist()
-    if not delivery.pattern:
-        for target, root in reached.items():
-            _leave_manifest(lake.staged(manifest), target, root)
-    owed = {f"{_OWED_BACKUP}{delivery.export_id}": asdict(delivery)} if errors else {}
-    lake.publish(manifest, ledger, notes={_OPEN_DELIVERY: None, **owed})
-    return replace(delivery, roots=reached)
+    lake.publish(notes={_OPEN_DELIVERIES: list(map(asdict, deliveries))})
+
+    def attempt(delivery: Delivery) -> dict[str, str | None]:
+        records = records_of(delivery)
+        return {target: _error_of(write, delivery, target, records) for target in delivery.roots}
+
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        _publish(lake, deliveries, list(pool.map(attempt, deliveries)))
+
+
+def write(delivery: Delivery, target: str, records: DataFrame) -> None:
+    """Add ``records`` to the files of one target."""
+    write_records(records, delivery.roots[target], delivery.file_format, delivery.folders_by)
+
+
+def settle(lake: Lake, deliveries: Sequence[Delivery], *also: Change) -> list[Delivery]:
+    """Back up the clients' files, then publish manifest, marks and ``also`` in one step.
+
+    Returns the deliveries with only the targets that were reached.
+    """
+
+    def back_up(delivery: Delivery) -> dict[str, str | None]:
+        if error := _error_of(files.exists, lake.spark, delivery.roots[CLIENT]):
+            return dict.fromkeys(delivery.roots, error)
+        wanted = BACKUP in delivery.roots
+        return {BACKUP: _error_of(_complete_backup, lake.spark, delivery)} if wanted else {}
+
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        return _publish(lake, deliveries, list(pool.map(back_up, deliveries)), also)
 
 
 def make_up_backups(lake: Lake) -> None:
@@ -148,9 +173,9 @@ def make_up_backups(lake: Lake) -> None:
     for note in [name for name in lake.notes if name.startswith(_OWED_BACKUP)]:
         delivery = Delivery(**lake.notes[note])
         _complete_backup(lake.spark, delivery)
-        copied = _found_in_files(lake.spark, delivery, [BACKUP])
-        manifest = lake.append(EXPORT_MANIFEST, _manifest(copied, delivery))
-        _leave_manifest(lake.staged(manifest), BACKUP, delivery.roots[BACKUP])
+        backup = replace(delivery, roots={BACKUP: delivery.roots[BACKUP]})
+        manifest = _with_manifest(lake, [_figures(_found_in_files(lake.spark, [backup]))])
+        _leave_manifest(lake, manifest, backup)
         lake.publish(manifest, notes={note: None})
 
 
@@ -163,30 +188,69 @@ def manifest_totals() -> list[Column]:
     ]
 
 
-def _complete_backup(spark: SparkSession, delivery: Delivery) -> None:
-    missing = delivery.read(spark).join(delivery.read(spark, BACKUP), "id", "left_anti")
-    records = missing.select(*delivery.columns)
-    write_records(records, delivery.roots[BACKUP], delivery.file_format, delivery.folders_by)
-
-
-def _found_in_files(spark: SparkSession, delivery: Delivery, targets: Iterable[str]) -> DataFrame:
-    """What the ledger and the manifest need to know of each record that reached ``targets``."""
-    created_at = F.col("created_at").cast("timestamp")
-    return (
-        reduce(DataFrame.unionByName, (delivery.read(spark, target) for target in targets))
-        .withColumns({"created_at": created_at, "hour": floor_time(created_at, 3600)})
-        .select(
-            *("id", "export_id", "export_time", "target", "created_at", "file_path", "file_size"),
-            *delivery.manifest_by,
-        )
-    )
+def _publish(
+    lake: Lake,
+    deliveries: Sequence[Delivery],
+    errors: Sequence[Mapping[str, str | None]],
+    also: Iterable[Change] = (),
+) -> list[Delivery]:
+    reached, without_files, notes = [], [], {_OPEN_DELIVERIES: None}
+    for delivery, error in zip(deliveries, errors):
+        roots = {target: root for target, root in delivery.roots.items() if not error.get(target)}
+        reached.append(replace(delivery, roots=roots))
+        without_files += [delivery.without_files(*failed) for failed in error.items() if failed[1]]
+        if CLIENT in roots and error.get(BACKUP):
+            notes[f"{_OWED_BACKUP}{delivery.roots[BACKUP]}"] = asdict(delivery)
+
+    delivered = _found_in_files(lake.spark, reached).persist()
+    try:
+        marks = delivered.where(F.col("target") == CLIENT)
+        ledger = lake.append(EXPORT_LEDGER, marks.withColumnRenamed("export_time", "delivered_at"))
+        if not ledger.added:
+            empty = [each for each in reached if CLIENT in each.roots]
+            without_files += [each.without_files(target) for each in empty for target in each.roots]
+        others = [_rows(lake.spark, without_files)] if without_files else []
+        manifest = _with_manifest(lake, [_figures(delivered), *others])
+    finally:
+        delivered.unpersist()
+    for delivery in reached:
+        _leave_manifest(lake, manifest, delivery)
+    lake.publish(manifest, ledger, *also, notes=notes)
+    return reached
 
 
-def _manifest(delivered: DataFrame, delivery: Delivery) -> DataFrame:
-    keys = ["export_id", "export_time", "target", *delivery.manifest_by]
+def _complete_backup(spark: SparkSession, delivery: Delivery) -> None:
+    missing = delivery.read(spark).join(delivery.read(spark, BACKUP), "id", "left_anti")
+    write(delivery, BACKUP, missing.select(*delivery.columns))
+
+
+def _found_in_files(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    """What the ledger and the manifest need of each record, by one scan per format and target."""
+    created_at, scans = F.col("created_at").cast("timestamp"), []
+    details = {"client_id": F.col("client_id"), "hour": floor_time(created_at, 3600)}
+    for file_format in sorted({delivery.file_format for delivery in deliveries}):
+        first, *alike = (each for each in deliveries if each.file_format == file_format)
+        for target in {CLIENT}.union(first.roots, *(each.roots for each in alike)):
+            found = first.read(spark, target, *alike).select(
+                *("id", "export_id", "export_time", "target", "file_path", "file_size"),
+                created_at.alias("created_at"),
+                F.lit(file_format).alias("format"),
+                F.lit(first.site_id).alias("site_id"),
+                F.lit(first.roots.get(target, "")).alias("root"),
+                *(
+                    (value if name in first.manifest_by else F.lit(None)).alias(name)
+                    for name, value in details.items()
+                ),
+            )
+            scans.append(found)
+    return reduce(DataFrame.union, scans)
+
+
+def _figures(delivered: DataFrame) -> DataFrame:
+    keys = ["export_id", "export_time", "target", "client_id", "hour", "format", "site_id", "root"]
     folder = F.regexp_replace("file_path", "/[^/]*$", "")
-    root = F.coalesce(*(F.when(F.col("target") == t, path) for t, path in delivery.roots.items()))
-    figures = (
+    location = F.when(F.min(folder) == F.max(folder), F.min(folder)).otherwise(F.col("root"))
+    return (
         delivered.groupBy(*keys, "file_path", "file_size")
         .agg(
             F.count("*").alias("event_count"),
@@ -194,49 +258,46 @@ def _manifest(delivered: DataFrame, delivery: Delivery) -> DataFrame:
             F.max("created_at").alias("range_end"),
         )
         .groupBy(*keys)
-        .agg(
-            *manifest_totals(),
-            F.when(F.min(folder) == F.max(folder), F.min(folder)).otherwise(root).alias("location"),
-            F.sum("file_size").alias("size_bytes"),
-        )
+        .agg(*manifest_totals(), location.alias("location"), F.sum("file_size").alias("size_bytes"))
+        .withColumn("success", F.lit(True))
     )
-    return _completed(figures, delivery, None)
-
-
-def _manifest_without_files(
-    spark: SparkSession, delivery: Delivery, target: str, error: str | None
-) -> DataFrame:
-    figures = {
-        **delivery.implied_columns(target),
-        "event_count": F.lit(0),
-        "location": F.lit(delivery.roots[target]),
-        "size_bytes": F.lit(0),
-    }
-    return _completed(spark.range(0, 1, numPartitions=1).withColumns(figures), delivery, error)
-
-
-def _completed(figures: DataFrame, delivery: Delivery, error: str | None) -> DataFrame:
-    """``figures`` with all other columns of the manifest."""
-    constants = {
-        "format": delivery.file_format,
-        "site_id": delivery.site_id,
-        "success": error is None,
-        "error": error,
-    }
-    return figures.select(
-        *(
-            name if name in figures.columns else F.lit(constants.get(name)).alias(name)
-            for name in EXPORT_MANIFEST.columns
+
+
+def _rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def _with_manifest(lake: Lake, parts: list[DataFrame]) -> Change:
+    """Add the rows of ``parts`` to the manifest, with null for the columns that they lack."""
+
+    def completed(part: DataFrame) -> DataFrame:
+        return part.selectExpr(
+            *(
+                f"CAST({name if name in part.columns else 'NULL'} AS {kind}) AS {name}"
+                for name, kind in EXPORT_MANIFEST.columns.items()
+            )
         )
-    )
+
+    return lake.append(EXPORT_MANIFEST, reduce(DataFrame.union, map(completed, parts)))
 
 
-def _leave_manifest(manifest: DataFrame, target: str, root: str) -> None:
-    """Put a target's manifest beside its files, under a name that readers of the data skip."""
-    folder = f"{root}/_manifest"
-    if not files.exists(manifest.sparkSession, f"{folder}/*.json"):
-        rows = manifest.where(F.col("target") == target)
-        rows.write.options(**write_options("json")).json(folder, mode="append")
+def _leave_manifest(lake: Lake, manifest: Change, delivery: Delivery) -> None:
+    """Put each target's manifest beside its files, under a name that readers of the data skip.
+
+    That of a delivery to one tenant stays in the lake, since it also has rows of other tenants.
+    """
+    for target, root in delivery.roots.items():
+        if delivery.client_id is None and not files.exists(lake.spark, f"{root}/_manifest/*.json"):
+            rows = lake.staged(manifest).where(F.col("target") == target).drop("month")
+            rows.write.options(**write_options("json")).json(f"{root}/_manifest", mode="append")
+
+
+def _error_of(action: Callable, *arguments) -> str | None:
+    try:
+        action(*arguments)
+    except _WRITE_ERRORS as error:
+        return _summary(error)
+    return None
 
 
 def _summary(error: Exception) -> str:

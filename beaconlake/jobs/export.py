@@ -1,11 +1,13 @@
-"""The export jobs: one run, a whole backlog, each tenant's own bucket, and triggered exports."""
+"""The export jobs: one run, each tenant's own bucket, and triggered exports."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beaconlake.functions.text import folder_name
@@ -15,8 +17,8 @@ from beaconlake.jobs.delivery import (
     CLIENT,
     Delivery,
     deliver,
+    deliver_each,
     new_export_id,
-    resume,
     settle,
     undelivered,
 )
@@ -24,7 +26,7 @@ from beaconlake.operators import exports
 from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.sizing import grouped_for_writing
 from beaconlake.operators.tenants import DEFAULT_EXPORT_FORMAT, EXPORT_FORMATS, check_settings
-from beaconlake.sources.files import materialize
+from beaconlake.sources import files
 from beaconlake.sources.lake import Lake
 
 DEFAULT_SITE_ID = "default"
@@ -57,6 +59,20 @@ class ExportSettings:
         return Delivery(export_id, now.isoformat(), file_format, self.site_id, roots, **layout)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Where tenants' buckets lie: at their ``locations``, any URIs, or else under ``root``."""
+
+    root: str
+    locations: Mapping[str, str] = field(default_factory=dict)
+
+    def location(self, bucket: Column) -> Column:
+        """The folder of a bucket; null if its name is null or empty."""
+        known = F.from_json(F.lit(json.dumps(dict(self.locations))), "map<string,string>")
+        under_root = F.concat(F.lit(f"{self.root.rstrip('/')}/"), folder_name(bucket))
+        return F.when(bucket != "", F.coalesce(F.rtrim(known[bucket], F.lit("/")), under_root))
+
+
 def export_pending(
     lake: Lake,
     log: DataFrame,
@@ -84,30 +100,10 @@ def export_pending(
         records = grouped_for_writing(records, folders, ["id"])
     delivery = settings.delivery(now, folders_by=folders)
     if waiting.isEmpty():
-        return settle(lake, delivery.shaped_like(records))
+        return settle(lake, [delivery.shaped_like(records)])[0]
     return deliver(lake, delivery, records)
 
 
-def drain_backlog(
-    lake: Lake,
-    log: DataFrame,
-    settings: ExportSettings,
-    now: datetime,
-    size: int = exports.EVENTS_PER_EXPORT,
-) -> list[Delivery]:
-    """Deliver all pending events, oldest first, as consecutive exports of ``size`` events.
-
-    The exports are numbered up front and written side by side, each into a folder of its own.
-    Returns this delivery, after that of a stopped drain if there was one to complete.
-    """
-    stopped = resume(lake)
-    delivery = settings.delivery(now, folders_by=["export_id"])
-    events = exports.with_export_numbers(undelivered(lake, log), size)
-    records = exports.export_records(_with_export_id(events, delivery), "export_id")
-    completed = [stopped] if stopped and stopped.folders_by == delivery.folders_by else []
-    return [*completed, deliver(lake, delivery, records)]
-
-
 def export_on_triggers(
     lake: Lake,
     log: DataFrame,
@@ -121,49 +117,57 @@ def export_on_triggers(
     """
     delivery = settings.delivery(now)
     events = undelivered(lake, log).where(F.isnotnull("request_id"))
-    triggers = exports.next_triggers(materialize(exports.request_sizes(events, trigger_size)))
-    tagged = _with_export_id(events.join(triggers, "request_id"), delivery)
+    triggers = exports.next_triggers(files.materialize(exports.request_sizes(events, trigger_size)))
+    tagged = with_export_id(events.join(triggers, "request_id"), delivery.export_id)
     return deliver(lake, delivery, exports.export_records(tagged, "export_id", "export_time"))
 
 
 def export_to_tenants(
-    lake: Lake, log: DataFrame, tenants: DataFrame, buckets_root: str, now: datetime
-) -> list[Delivery]:
-    """Deliver each tenant's pending events to its buckets in its format.
+    lake: Lake, log: DataFrame, tenants: DataFrame, buckets: Buckets, now: datetime
+) -> str:
+    """Deliver each tenant's pending events to its buckets in its format. Returns the export id.
 
-    Files go to ``<buckets_root>/bucket=/export_date=/export_id=/target=/client=``. There is one
-    write per format, however many tenants there are. Tenants with unusable settings are skipped.
+    Files go to ``<bucket>/analytics/YYYY/MM/DD/<export id>/<target>/<client>``. The log is read
+    once and set out by client; then every target is written by itself, so one that fails stops no
+    other. Tenants with unusable settings are skipped.
     """
-    now = as_utc(now)
-    buckets = F.stack(F.lit(2), F.lit(CLIENT), "client_bucket", F.lit(BACKUP), "backup_bucket")
-    routes = (
-        check_settings(tenants)
-        .where("bucket_ok")
-        .select("client_id", "format", buckets.alias("target", "bucket"))
-        .where(F.col("bucket") != "")
-        .withColumn("bucket", folder_name(F.col("bucket")))
-        .withColumn("client", folder_name(F.col("client_id")))
+    export_id, now, spark = new_export_id(now), as_utc(now), lake.spark
+    routes = check_settings(tenants).where("bucket_ok AND format_ok")
+    routes = routes.select(
+        "client_id",
+        "format",
+        folder_name(F.col("client_id")).alias("folder"),
+        *(buckets.location(F.col(f"{target}_bucket")).alias(target) for target in (CLIENT, BACKUP)),
     )
-    folders = ["bucket", "export_date", "export_id", "target", "client"]
-    events, deliveries = undelivered(lake, log), []
-    for file_format in EXPORT_FORMATS:
-        export_id = new_export_id(now)
-        delivery = Delivery(
+    routed = undelivered(lake, log).join(lookup_side(routes), "client_id")
+    records = exports.export_records(grouped_for_writing(routed, ["folder"], ["id"]), "folder")
+    shape, dated = records.drop("folder"), f"analytics/{now:%Y/%m/%d}/{export_id}"
+
+    def delivery_to(route: Row) -> Delivery:
+        targets = [target for target in (CLIENT, BACKUP) if route[target]]
+        return Delivery(
             export_id,
             now.isoformat(),
-            file_format,
+            route["format"],
             DEFAULT_SITE_ID,
-            {CLIENT: buckets_root.rstrip("/")},
-            pattern=f"bucket=*/export_date={now.date()}/export_id={export_id}",
-            folders_by=folders,
+            {target: f"{route[target]}/{dated}/{target}/{route['folder']}" for target in targets},
             manifest_by=["client_id"],
-        )
-        routed = events.join(lookup_side(routes.where(F.col("format") == file_format)), "client_id")
-        tagged = grouped_for_writing(routed, ["client", "target"], ["id"]).withColumns(
-            {"export_date": F.lit(now.date()), "export_id": F.lit(export_id)}
-        )
-        deliveries.append(deliver(lake, delivery, exports.export_records(tagged, *folders)))
-    return deliveries
+            client_id=route["client_id"],
+        ).shaped_like(shape)
+
+    with files.scratch_scope(spark):
+        staging = files.scratch_folder(spark, "tenants")
+        records.write.partitionBy("folder").parquet(staging)
+        staged = set(files.matching_names(spark, f"{staging}/folder=*"))
+        due = {r["client_id"]: r for r in routes.collect() if f"folder={r['folder']}" in staged}
+
+        def records_of(delivery: Delivery) -> DataFrame:
+            folder = due[delivery.client_id]["folder"]
+            return spark.read.schema(shape.schema).parquet(f"{staging}/folder={folder}")
+
+        if due:
+            deliver_each(lake, list(map(delivery_to, due.values())), records_of)
+    return export_id
 
 
 def export_number(export_id: Column) -> Column:
@@ -171,6 +175,6 @@ def export_number(export_id: Column) -> Column:
     return F.substring_index(export_id, "_", -1).try_cast("bigint")
 
 
-def _with_export_id(numbered: DataFrame, delivery: Delivery) -> DataFrame:
-    export_id = F.concat_ws("_", F.lit(delivery.export_id), "export_no")
-    return numbered.withColumn("export_id", export_id)
+def with_export_id(numbered: DataFrame, common_part: str) -> DataFrame:
+    """Add ``export_id``, which ends in the row's ``export_no``."""
+    return numbered.withColumn("export_id", F.concat_ws("_", F.lit(common_part), "export_no"))

@@ -8,22 +8,21 @@ all other requests as accepted, which needs no second validation.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions.text import folder_name
+from beaconlake.functions.text import first_capture, folder_name
 from beaconlake.functions.web import host_domain
 from beaconlake.operators import privacy, validation
 from beaconlake.operators.attribution import attribute
 from beaconlake.operators.envelopes import batch_size, once_per_request, parse, text_member
 from beaconlake.operators.joins import fits_broadcast, lookup_side
 from beaconlake.operators.records import event_records, with_address
-from beaconlake.operators.sizing import grouped_for_writing
 from beaconlake.sources import stored
-from beaconlake.sources.files import materialize
+from beaconlake.sources.files import materialize, scratch_scope
 from beaconlake.sources.lake import Change, Lake, Table, days_of, months_of
 
 # A request that is in one of these has been dealt with.
@@ -32,6 +31,9 @@ _INGESTED_PRIVATELY = (stored.TENANT_LOG, stored.BLOCKED_REQUESTS, stored.DELETE
 
 # Up to this many days, small files cost less than a second shuffle.
 _MAX_DAYS_PER_TASK = 4
+_ARRIVAL = ["received_at", "request_id"]
+# Good enough to lay requests out by site, and much cheaper than a parse.
+_SITE_MEMBER = r'"siteId"\s*:\s*"([^"]{0,200})'
 
 
 def ingest(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]:
@@ -40,21 +42,26 @@ def ingest(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]
     fresh = unseen(lake, requests, *_INGESTED, days=days)
     invalid = validation.rejected(parse(fresh), validation.storage_rules())
     quarantined = lake.append(stored.QUARANTINE, once_per_request(invalid), regroup=False)
-    accepted = once_per_request(_without(fresh, lake.staged(quarantined)))
+    accepted = _without(fresh, lake.staged(quarantined))
     if len(days) > _MAX_DAYS_PER_TASK:
         # Ranges of time keep each day of a backfill together, yet share a busy day out evenly.
         # They are formed while a request is still one compact row.
-        accepted = accepted.repartitionByRange("received_at", "request_id")
+        accepted = accepted.repartitionByRange(*_ARRIVAL)
+    # Copies of a request share their time, so dropping them needs no second shuffle.
+    accepted = accepted.dropDuplicates(_ARRIVAL)
     attributed = attribute(with_address(accepted), registry, host_domain(F.col("host")))
     return [quarantined, lake.append(stored.LOG, event_records(attributed), regroup=False)]
 
 
 def ingest_leniently(lake: Lake, requests: DataFrame, registry: DataFrame) -> list[Change]:
     """Like :func:`ingest`, but a bad child is set aside by itself and its batch is stored."""
-    parsed = parse(unseen(lake, requests, *_INGESTED))
-    bad_children = validation.check_children(parsed).where(~F.col("valid")).distinct()
-    set_aside = lake.upsert(stored.INVALID_CHILDREN, bad_children)
-    return [set_aside, *ingest(lake, validation.without_bad_children(parsed), registry)]
+    fresh = unseen(lake, requests, *_INGESTED)
+    bad_children = validation.check_children(parse(fresh)).where(~F.col("valid"))
+    bad_children = materialize(bad_children.distinct())
+    affected = fresh.join(lookup_side(bad_children.select("request_id")), "request_id", "left_semi")
+    repaired = materialize(validation.without_bad_children(parse(affected)))
+    mended = _without(fresh, repaired).unionByName(repaired)
+    return [lake.upsert(stored.INVALID_CHILDREN, bad_children), *ingest(lake, mended, registry)]
 
 
 def ingest_private(
@@ -68,45 +75,34 @@ def ingest_private(
 
 
 def ingest_with_consent(
-    lake: Lake, requests: DataFrame, registry: DataFrame, tenants: DataFrame
+    lake: Lake,
+    requests: DataFrame,
+    registry: DataFrame,
+    tenants: DataFrame,
+    collect_silent_under: str = privacy.COLLECT_SILENT_UNDER,
 ) -> list[Change]:
     """Like :func:`ingest_private`, but withhold what lacks consent and audit HIPAA tenants.
 
     A decision keeps the visitor id only if the visitor stated a choice, which later runs honour.
+    Intermediate results hold clear addresses, so they are deleted before this returns.
     """
-    fresh = unseen(lake, requests, stored.CONSENT_DECISIONS, *_INGESTED_PRIVATELY)
-    blocked = _block(lake, fresh, registry, tenants)
-    accepted = _without(fresh, lake.staged(blocked))
-    facts = with_address(parse(accepted)).select(
-        "request_id",
-        "received_at",
-        "ip_address",
-        text_member("siteId").alias("site_id"),
-        text_member("visitorId").alias("visitor_id"),
-        privacy.stated_consent().alias("stated"),
-        batch_size().alias("events"),
-        F.sha2("body", 256).alias("body_hash"),
-    )
-    earlier_choices = (
-        lake.read(stored.CONSENT_DECISIONS)
-        .where(F.isnotnull("stated"))
-        .select("request_id", "received_at", "client_id", "visitor_id", "stated")
-    )
-    timeline = privacy.with_site_tenant(once_per_request(facts), registry, tenants).unionByName(
-        earlier_choices, allowMissingColumns=True
-    )
-    checked = privacy.consent_decisions(materialize(timeline), tenants)
-    decisions = materialize(checked.where(F.isnotnull("body_hash")))
-    anonymous = decisions.withColumn(
-        "visitor_id", F.when(F.isnotnull("stated"), F.col("visitor_id"))
-    )
-    consented = _without(accepted, decisions.where(F.col("decision") == "withheld"))
-    return [
-        blocked,
-        lake.append(stored.CONSENT_DECISIONS, anonymous),
-        lake.append(stored.HIPAA_AUDIT, privacy.hipaa_audit_records(decisions, tenants)),
-        _store_privately(lake, consented, registry, tenants),
-    ]
+    with scratch_scope(lake.spark):
+        fresh = unseen(lake, requests, stored.CONSENT_DECISIONS, *_INGESTED_PRIVATELY)
+        blocked = _block(lake, fresh, registry, tenants)
+        accepted = _without(fresh, lake.staged(blocked))
+        timeline = materialize(_consent_timeline(lake, accepted, registry, tenants))
+        checked = privacy.consent_decisions(timeline, tenants, collect_silent_under)
+        decisions = materialize(checked.where(F.isnotnull("body_hash")))
+        anonymous = decisions.withColumn(
+            "visitor_id", F.when(F.isnotnull("stated"), F.col("visitor_id"))
+        )
+        consented = _without(accepted, decisions.where(F.col("decision") == "withheld"))
+        return [
+            blocked,
+            lake.append(stored.CONSENT_DECISIONS, anonymous),
+            lake.append(stored.HIPAA_AUDIT, privacy.hipaa_audit_records(decisions, tenants)),
+            _store_privately(lake, consented, registry, tenants),
+        ]
 
 
 def sort_out_invalid(lake: Lake, requests: DataFrame) -> list[Change]:
@@ -130,7 +126,15 @@ def unseen(
         return requests
     days = days or days_of(requests, "received_at")
     partitions = {"ingest_date": days, "month": months_of(days)}
-    known = [lake.read(table, partitions.get(table.partition_by)) for table in tables]
+
+    def of_those_days(table: Table) -> DataFrame:
+        if table.partition_by in partitions or not days:
+            return lake.read(table, partitions.get(table.partition_by, ()))
+        # The private log lies by client, but in order of time, so a range skips its other days.
+        end = max(days) + timedelta(days=1)
+        return lake.read(table).where(F.col("created_at").between(min(days), end))
+
+    known = map(of_those_days, tables)
     known_ids = reduce(DataFrame.union, (rows.select("request_id") for rows in known))
     if not fits_broadcast(known_ids):
         # Few of the ids come again, and finding those first spares the bodies a shuffle.
@@ -143,6 +147,29 @@ def _without(requests: DataFrame, others: DataFrame) -> DataFrame:
     return requests.join(lookup_side(others.select("request_id")), "request_id", "left_anti")
 
 
+def _consent_timeline(
+    lake: Lake, accepted: DataFrame, registry: DataFrame, tenants: DataFrame
+) -> DataFrame:
+    """What a consent decision needs of each request, together with the choices of earlier runs."""
+    facts = with_address(parse(accepted)).select(
+        "request_id",
+        "received_at",
+        "ip_address",
+        text_member("siteId").alias("site_id"),
+        text_member("visitorId").alias("visitor_id"),
+        privacy.stated_consent().alias("stated"),
+        batch_size().alias("events"),
+        F.sha2("body", 256).alias("body_hash"),
+    )
+    earlier_choices = (
+        lake.read(stored.CONSENT_DECISIONS)
+        .where(F.isnotnull("stated"))
+        .select("request_id", "received_at", "client_id", "visitor_id", "stated")
+    )
+    attributed = privacy.with_site_tenant(once_per_request(facts), registry, tenants)
+    return attributed.unionByName(earlier_choices, allowMissingColumns=True)
+
+
 def _block(lake: Lake, requests: DataFrame, registry: DataFrame, tenants: DataFrame) -> Change:
     """Record the invalid requests and those from foreign sites, without body or address."""
     parsed = parse(requests).withColumn("site_id", text_member("siteId"))
@@ -156,8 +183,8 @@ def _store_privately(
     lake: Lake, accepted: DataFrame, registry: DataFrame, tenants: DataFrame
 ) -> Change:
     # A site has one client, so grouping the compact requests by site groups their events too.
-    sited = once_per_request(accepted).withColumn("site", F.get_json_object("body", "$.siteId"))
-    grouped = grouped_for_writing(sited, ["site"], ["request_id"])
+    sited = accepted.withColumn("site", first_capture(F.col("body"), _SITE_MEMBER))
+    grouped = sited.repartitionByRange("site", "request_id").dropDuplicates(["site", "request_id"])
     requests = with_address(grouped).withColumn("client_id", F.lit(None))
     events = privacy.with_site_tenant(event_records(requests), registry, tenants)
     protected = privacy.protect_addresses(events, tenants)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions.times import instant
+from beaconlake.jobs import erasure
 from beaconlake.operators import lifecycle
 from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.records import with_log_defaults
 from beaconlake.sources.files import materialize
 from beaconlake.sources.lake import Change, Lake
 from beaconlake.sources.stored import (
+    DELETED_EVENTS,
     DELETED_REQUESTS,
-    ERASURE_RECEIPTS,
     EXPORT_LEDGER,
     LOG,
     MAINTENANCE_RUNS,
@@ -26,6 +27,18 @@ from beaconlake.sources.stored import (
     stored_log,
 )
 
+Registry = Callable[[], DataFrame]
+
+# The column that each flag of ``operators.lifecycle`` says was changed.
+_CHANGED_COLUMN = {
+    "marked": "processed_at",
+    "archived": "processed_at",
+    "status_corrected": "export_status",
+    "hashed": "ip_address",
+    "reattributed": "client_id",
+}
+_REMEMBERED_OF_DELETED = ("client_id", "site_id", "created_at", "processed_at", "request_id", "seq")
+
 
 def current_log(lake: Lake) -> DataFrame:
     """The stored log with the marks that exports have left in the ledger."""
@@ -33,10 +46,14 @@ def current_log(lake: Lake) -> DataFrame:
 
 
 def bulk_load(lake: Lake, rows: DataFrame, now: datetime) -> None:
-    """Append the rows whose ``id`` is new, all or none. Missing columns get their defaults."""
+    """Append the rows whose ``id`` is new, all or none. Missing columns get their defaults.
+
+    An id that was erased or has expired is not new, so a reload brings no such row back.
+    """
     if lake.has(LOG):
         # Only the ids are shuffled. A row without one stays, so that the write refuses it.
-        new_ids = rows.select("id").join(lake.read(LOG), "id", "left_anti").toDF("new_id")
+        known = lake.read(LOG).select("id").union(lake.read(DELETED_EVENTS).select("id"))
+        new_ids = rows.select("id").join(known, "id", "left_anti").toDF("new_id")
         rows = rows.join(lookup_side(new_ids), F.col("id").eqNullSafe(F.col("new_id")), "left_semi")
     lake.publish(lake.append(LOG, with_log_defaults(rows, now)))
 
@@ -45,18 +62,20 @@ def merge_receipts(lake: Lake, receipts: DataFrame, now: datetime) -> DataFrame:
     """Mark the events that reached the client and correct ``export_status``. Returns their ids."""
     marked = lifecycle.mark_delivered(stored_log(lake), lifecycle.confirmed_deliveries(receipts))
     flagged = lifecycle.correct_export_status(marked)
-    changed = _rows_with(flagged, "marked")
-    rewrite(lake, "merge_receipts", now, flagged, updates=["marked", "status_corrected"])
-    return changed
+    changed = rewrite(lake, "merge_receipts", now, flagged, updates=["marked", "status_corrected"])
+    return changed.where("marked").select("id", "marked")
+
+
+def merge_ledger(lake: Lake, now: datetime) -> None:
+    """Move the marks that exports have left in the ledger into the log itself."""
+    flagged = lifecycle.mark_delivered(stored_log(lake), lake.read(EXPORT_LEDGER))
+    rewrite(lake, "merge_ledger", now, flagged, updates=["marked"], also=_relieve_ledger(lake))
 
 
 def mark_older(lake: Lake, clients: DataFrame, now: datetime, age: timedelta) -> DataFrame:
     """Mark the pending events of ``clients`` that are older than ``age``. Returns their ids."""
     flagged = lifecycle.mark_older(current_log(lake), clients, now, age)
-    changed = _rows_with(flagged, "marked")
-    joined_by_id = lake.has(EXPORT_LEDGER)
-    rewrite(lake, "mark_older", now, flagged, updates=["marked"], regroup=joined_by_id)
-    return changed
+    return rewrite(lake, "mark_older", now, flagged, updates=["marked"]).select("id", "marked")
 
 
 def apply_retention(
@@ -65,64 +84,59 @@ def apply_retention(
     """Delete events exported long ago and archive those pending too long. Returns the latter."""
     flagged = lifecycle.expire(current_log(lake), now, keep_exported_days)
     flagged = lifecycle.archive(flagged, now, archive_pending_days)
-    changed = _rows_with(flagged, "archived")
-    joined_by_id = lake.has(EXPORT_LEDGER)
-    rewrite(
-        lake,
-        "retention",
-        now,
-        flagged,
-        updates=["archived"],
-        deletes=["expired"],
-        regroup=joined_by_id,
-    )
-    return changed
+    changed = rewrite(lake, "retention", now, flagged, updates=["archived"], deletes=["expired"])
+    return changed.where("archived").select("id", "archived")
 
 
-def erase_subjects(lake: Lake, tickets: DataFrame, now: datetime) -> None:
-    """Delete the events of the visitors with erase tickets and leave a receipt per ticket."""
+def erase_subjects(
+    lake: Lake, tickets: DataFrame, now: datetime, registry: Registry | None = None
+) -> None:
+    """Delete all that the lake has of the visitors with erase tickets; see ``jobs.erasure``."""
     flagged = lifecycle.erase(stored_log(lake), tickets)
-    receipts = _erasure_receipts(lake, flagged, tickets, now)
-    rewrite(lake, "erasure", now, flagged, deletes=["erased"], also=[receipts])
+    also = _erasure(lake, tickets, now, registry)
+    rewrite(lake, "erasure", now, flagged, deletes=["erased"], also=also)
+    erasure.await_purge(lake, now)
 
 
 def hash_addresses(lake: Lake, tenants: DataFrame, now: datetime) -> DataFrame:
     """Replace the clear addresses of GDPR tenants by salted hashes. Returns the changed ids."""
     flagged = lifecycle.hash_gdpr_addresses(stored_log(lake), tenants)
-    changed = _rows_with(flagged, "hashed")
-    rewrite(lake, "hash_addresses", now, flagged, updates=["hashed"], regroup=False)
-    return changed
+    return rewrite(lake, "hash_addresses", now, flagged, updates=["hashed"]).select("id", "hashed")
 
 
 def reattribute(lake: Lake, registry: DataFrame, now: datetime) -> DataFrame:
     """Give events without a tenant to the owner of their site. Returns their ids and old labels."""
-    flagged = lifecycle.reattribute(stored_log(lake), registry)
-    changed = _rows_with(flagged, "reattributed", "old_client_id")
-    rewrite(lake, "reattribute", now, flagged, updates=["reattributed"], regroup=False)
-    return changed
+    flagged, old = lifecycle.reattribute(stored_log(lake), registry), "old_client_id"
+    changed = rewrite(lake, "reattribute", now, flagged, updates=["reattributed"], details=[old])
+    return changed.select("id", old)
 
 
 def scrub_payloads(lake: Lake, now: datetime) -> DataFrame:
     """Redact the sensitive values in stored payloads. Returns what was found, per ``id``."""
-    leaks = materialize(lifecycle.find_leaks(stored_log(lake)))
-    flagged = lifecycle.scrub(stored_log(lake), leaks)
-    rewrite(lake, "scrub_payloads", now, flagged, updates=["scrubbed"])
-    return leaks.drop("scrubbed_payload")
+    leaks = lifecycle.find_leaks(stored_log(lake)).withColumn("scrubbed", F.lit(True))
+    flags, found = ["scrubbed"], ["leaks", "leaked_keys"]
+    changed = rewrite(
+        lake, "scrub_payloads", now, leaks, updates=flags, details=found, redo=lifecycle.scrub
+    )
+    return changed.select("id", *found)
 
 
 def nightly(
-    lake: Lake, receipts: DataFrame, tickets: DataFrame, tenants: DataFrame, now: datetime
+    lake: Lake,
+    receipts: DataFrame,
+    tickets: DataFrame,
+    tenants: DataFrame,
+    now: datetime,
+    registry: Registry | None = None,
 ) -> None:
     """Merge export marks, erase, apply retention and hash addresses, in one rewrite of the log.
 
     Marks come from ``receipts`` and from the export ledger, which is relieved of them.
     """
-    log, ledger = stored_log(lake), lake.read(EXPORT_LEDGER)
-    also = [_erasure_receipts(lake, lifecycle.erase(log, tickets), tickets, now)]
-    if lake.has(EXPORT_LEDGER):
-        also.append(lake.replace(EXPORT_LEDGER, ledger.join(log, "id", "left_anti")))
-    deliveries = lifecycle.confirmed_deliveries(receipts).union(ledger.select("id", "delivered_at"))
-    flagged = lifecycle.erase(lifecycle.mark_delivered(log, deliveries), tickets)
+    also = [*_erasure(lake, tickets, now, registry), *_relieve_ledger(lake)]
+    ledger = lake.read(EXPORT_LEDGER).select("id", "delivered_at")
+    deliveries = lifecycle.confirmed_deliveries(receipts).union(ledger)
+    flagged = lifecycle.erase(lifecycle.mark_delivered(stored_log(lake), deliveries), tickets)
     flagged = lifecycle.archive(lifecycle.expire(flagged, now), now)
     flagged = lifecycle.hash_gdpr_addresses(flagged, tenants)
     # A change does not count for a row that an earlier change has deleted.
@@ -133,15 +147,9 @@ def nightly(
             "hashed": F.col("hashed") & ~F.col("erased") & ~F.col("expired"),
         }
     )
-    rewrite(
-        lake,
-        "nightly",
-        now,
-        flagged,
-        updates=["marked", "archived", "hashed"],
-        deletes=["erased", "expired"],
-        also=also,
-    )
+    updates, deletes = ["marked", "archived", "hashed"], ["erased", "expired"]
+    rewrite(lake, "nightly", now, flagged, updates=updates, deletes=deletes, also=also)
+    erasure.await_purge(lake, now)
 
 
 def rewrite(
@@ -152,40 +160,59 @@ def rewrite(
     *,
     updates: Sequence[str] = (),
     deletes: Sequence[str] = (),
+    details: Sequence[str] = (),
+    redo: Callable[[DataFrame], DataFrame] | None = None,
     also: Sequence[Change] = (),
-    regroup: bool = True,
-) -> None:
-    """Store the changed log ``flagged`` and record the rows per flag and the rows ``kept``.
+) -> DataFrame:
+    """Store the changes in ``flagged``, and record the rows per flag and the rows ``kept``.
 
-    A first pass reads only the columns behind the flags, to count them and find their partitions.
-    Only those are rewritten. The log, the counts and ``also`` are published together.
-    Pass ``regroup=False`` if no join has scattered the rows; the rewrite then needs no shuffle.
+    A first pass saves the changed values as narrow patches, so that no join behind the flags moves
+    a payload. Then only the partitions with patches are rewritten: patched, or given to ``redo`` if
+    the change is too bulky to save. The log, the counts and ``also`` are published together.
+    Returns the patches: the ``id``, the flags and the ``details`` of each changed row.
     """
     table, flags = log_table(lake), [*updates, *deletes]
-    place = F.col(table.partition_by)
-    flagged = flagged.withColumn("kept", ~reduce(or_, map(F.col, deletes), F.lit(False)))
-    flagged = flagged.withColumn("ends_request", ~F.col("kept") & (F.col("seq") == 0))
-    tallies = [F.count_if(flag).alias(flag) for flag in [*flags, "kept", "ends_request"]]
-    counted = flagged.groupBy(place.alias("place")).agg(*tallies).collect()
-
-    counts = {outcome: sum(row[outcome] for row in counted) for outcome in [*flags, "kept"]}
+    place, kept = table.partition_by, ~reduce(or_, map(F.col, deletes), F.lit(False))
+    columns = {} if redo else {flag: _CHANGED_COLUMN[flag] for flag in updates}
+    saved = {"id", place, *flags, *details, *(_REMEMBERED_OF_DELETED if deletes else ())}
+    values = (F.when(F.col(flag), F.col(column)).alias(flag) for flag, column in columns.items())
+    patch = F.struct(kept.alias("kept"), *values).alias("patch")
+    changed = flagged.where(reduce(or_, map(F.col, flags)))
+    patches = materialize(changed.select(*sorted(saved), patch))
+
+    tallies = [F.count_if(flag).alias(flag) for flag in flags]
+    counted = patches.groupBy(place).agg(*tallies, F.count_if(~kept).alias("deleted")).collect()
+    counts = {outcome: sum(row[outcome] for row in counted) for outcome in [*flags, "deleted"]}
+    deleted = counts.pop("deleted")
+    counts["kept"] = lake.read(table).count() - deleted
     changes = [*also, _record_run(lake, job, now, counts)]
-    if any(row["ends_request"] for row in counted):
-        # Otherwise a redelivery of the request would bring its events back.
-        changes.append(lake.append(DELETED_REQUESTS, flagged.where("ends_request")))
-    if touched := {row["place"]: row["kept"] for row in counted if any(row[f] for f in flags)}:
-        is_touched = place.isin(*touched) | (place.isNull() & F.lit(None in touched))
-        survivors = flagged.where(is_touched).where("kept")
-        changes.append(lake.replace(table, survivors, touched, regroup=regroup))
+    if deleted:
+        # Otherwise a reload, or a redelivery of the request, would bring the events back.
+        changes.append(lake.append(DELETED_EVENTS, patches.where(~kept)))
+        changes.append(lake.append(DELETED_REQUESTS, patches.where(~kept).where("seq = 0")))
+    if touched := [row[place] for row in counted]:
+        rows = lake.read(table, touched)
+        survivors = redo(rows) if redo else lifecycle.patched(rows, patches, place, columns)
+        changes.append(lake.replace(table, survivors, touched, regroup=False))
         # The old files are about to go, so the two passes have to agree.
-        if lake.staged(changes[-1]).count() != sum(touched.values()):
+        if lake.staged(changes[-1]).count() != rows.count() - deleted:
             raise RuntimeError(f"{job} wrote other rows than it counted; nothing was published")
-    lake.publish(*changes)
+    lake.publish(*changes, notes=erasure.NO_FOLDERS_NOTED if "erased" in deletes else None)
+    return patches
 
 
-def _rows_with(flagged: DataFrame, flag: str, *details: str) -> DataFrame:
-    """The ids that ``flag`` is set for, saved before the rewrite supersedes their files."""
-    return materialize(flagged.where(flag).select("id", flag, *details))
+def _erasure(
+    lake: Lake, tickets: DataFrame, now: datetime, registry: Registry | None
+) -> list[Change]:
+    receipts = erasure.receipts(lake, stored_log(lake), tickets, now)
+    return [receipts, *erasure.other_copies(lake, tickets, registry)]
+
+
+def _relieve_ledger(lake: Lake) -> list[Change]:
+    if not lake.partitions(EXPORT_LEDGER):
+        return []
+    others = lake.read(EXPORT_LEDGER).join(stored_log(lake), "id", "left_anti")
+    return [lake.replace(EXPORT_LEDGER, others)]
 
 
 def _record_run(lake: Lake, job: str, now: datetime, counts: dict[str, int]) -> Change:
@@ -196,8 +223,3 @@ def _record_run(lake: Lake, job: str, now: datetime, counts: dict[str, int]) ->
         F.explode(outcomes).alias("outcome", "events"),
     )
     return lake.append(MAINTENANCE_RUNS, rows, regroup=False)
-
-
-def _erasure_receipts(lake: Lake, flagged: DataFrame, tickets: DataFrame, now: datetime) -> Change:
-    receipts = lifecycle.erasure_receipts(flagged, tickets)
-    return lake.append(ERASURE_RECEIPTS, receipts.withColumn("erased_at", instant(now)))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beaconlake.functions.numbers import holds
 from beaconlake.functions.times import (
     MICROS_PER_HOUR,
     hours_between,
@@ -22,6 +23,7 @@ from beaconlake.operators.ordering import (
     with_window_columns,
 )
 from beaconlake.operators.periods import stored_after, stored_since
+from beaconlake.operators.tenants import check_settings
 
 EVENTS_PER_EXPORT = 10_000
 # A request that stores at least this many events starts an export.
@@ -181,6 +183,22 @@ def lag_by_client(log: DataFrame, tenants: DataFrame, now: datetime) -> DataFram
     )
 
 
+def schedule(log: DataFrame, tenants: DataFrame, now: datetime) -> DataFrame:
+    """The tenants with ``schedule_hours``, ``last_export`` and a ``reason_to_skip`` unless due."""
+    history = log.groupBy("client_id").agg(
+        F.max("processed_at").alias("last_export"), F.max(F.isnull("processed_at")).alias("waits")
+    )
+    hours = F.when(F.col("export_schedule") == "daily", 24).otherwise(1)
+    too_soon = micros_between(F.col("last_export"), instant(now)) < hours * MICROS_PER_HOUR
+    reason = (
+        F.when(~(F.col("bucket_ok") & F.col("format_ok")), "bad_config")
+        .when(too_soon, "not_due")
+        .when(~holds(F.col("waits")), "nothing_pending")
+    )
+    known = check_settings(tenants).join(history, "client_id", "left")
+    return known.withColumns({"schedule_hours": hours, "reason_to_skip": reason})
+
+
 def uploaded_to(target: str) -> Column:
     """Whether a receipt confirms a successful upload to ``target``."""
     return F.col("success") & (F.col("upload_type") == target)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from beaconlake.sources.files import materialize
 # Measured as compressed Parquet, which takes several times as much memory once it is loaded.
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
+_MAX_RANGES = 32
+
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: broadcast it only if its size is known to be small.
@@ -36,3 +40,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def near_ids_of(rows: DataFrame, column: str) -> Column:
+    """A condition on ``column`` that holds for all its values in ``rows``, as a few tight ranges.
+
+    A scan can use it to skip the rest of a large table. Unlike a single range, it stays narrow when
+    a few late ids lie far from the others.
+    """
+    value = F.col(column)
+    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.shiftright(value, ((highest - lowest) // _MAX_RANGES).bit_length())
+    ranges = rows.groupBy(stretch).agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(low, high) for _, low, high in ranges))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions.evaluation import computed_once
@@ -19,7 +19,7 @@ from beaconlake.functions.text import matches, salted_hash
 from beaconlake.functions.times import instant
 from beaconlake.operators.attribution import authorized_domains, lacks_tenant
 from beaconlake.operators.exports import export_state, uploaded_to
-from beaconlake.operators.joins import lookup_side
+from beaconlake.operators.joins import fits_broadcast, lookup_side
 
 # Exported events are deleted after the first period; pending ones are archived after the second.
 KEEP_EXPORTED_DAYS = 7
@@ -106,24 +106,46 @@ def reattribute(log: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def find_leaks(log: DataFrame) -> DataFrame:
-    """The events whose payload holds sensitive values, with the payload scrubbed."""
+    """The events whose payload holds sensitive values: ``leaks`` of them, under ``leaked_keys``."""
     payload = F.col("raw_event_data")
     return (
         log.where(may_leak(payload))
-        .select("id", computed_once(scrubbing(payload)).alias("finding"))
+        .withColumn("finding", computed_once(scrubbing(payload)))
         .where(F.isnotnull("finding"))
-        .select("id", "finding.*")
-        .withColumnRenamed("text", "scrubbed_payload")
+        .select(*log.columns, "finding.leaks", "finding.leaked_keys")
     )
 
 
-def scrub(log: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Put in the scrubbed payloads that :func:`find_leaks` made. Flag: ``scrubbed``."""
-    # Payloads compress too well for their file size to bound a broadcast.
-    joined = log.join(leaks.select("id", "scrubbed_payload").hint("merge"), "id", "left")
-    payload = F.col("scrubbed_payload")
-    scrubbed = _set_where(joined, "scrubbed", payload.isNotNull(), "raw_event_data", payload)
-    return scrubbed.drop("scrubbed_payload")
+def scrub(log: DataFrame) -> DataFrame:
+    """Redact the sensitive values in all payloads. This sets no flag."""
+    payload = F.col("raw_event_data")
+    scrubbed = scrubbing(F.when(may_leak(payload), payload))["text"]
+    return log.withColumn("raw_event_data", F.coalesce(scrubbed, payload))
+
+
+def patched(log: DataFrame, patches: DataFrame, place: str, columns: dict[str, str]) -> DataFrame:
+    """Apply the ``patch`` of each ``place`` and ``id``.
+
+    A patch says whether its row is ``kept``. For each key of ``columns``, it has null or a new
+    value for that column. Rows of one place stay together, ready to be written: few patches are
+    broadcast, and many are sorted in among the rows, which takes one shuffle where a join and a
+    regrouping would take two.
+    """
+    key = [place, "id"]
+    patches = patches.select(*key, "patch")
+    if fits_broadcast(patches):
+        paired = log.join(F.broadcast(patches.drop(place)), "id", "left")
+    else:
+        paired = (
+            log.unionByName(patches, allowMissingColumns=True)
+            .withColumn("is_row", F.isnull("patch"))
+            .repartitionByRange(*key)
+            .withColumn("patch", F.max("patch").over(Window.partitionBy(*key)))
+            .where("is_row")
+        )
+    for field, column in columns.items():
+        paired = paired.withColumn(column, F.coalesce(F.col("patch")[field], column))
+    return paired.where("patch IS NULL OR patch.kept").select(*log.columns)
 
 
 def _erase_tickets(tickets: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.ordering import with_window_columns
 from beaconlake.operators.visitors import usable_id
 
+# A tenant's ``default_behavior`` is read as the state in which a visitor starts.
+COLLECT_SILENT_UNDER = "opt_in"
+
 
 def with_site_tenant(rows: DataFrame, registry: DataFrame, tenants: DataFrame) -> DataFrame:
     """Set ``client_id`` to the owner of ``site_id``, or null unless authorised and configured."""
@@ -53,21 +56,23 @@ def stated_consent() -> Column:
     return F.when(word.isin("granted", "denied"), word == "granted").otherwise(as_boolean(consent))
 
 
-def consent_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
+def consent_decisions(
+    requests: DataFrame, tenants: DataFrame, collect_silent_under: str = COLLECT_SILENT_UNDER
+) -> DataFrame:
     """Decide per request whether its events may be stored: adds ``decision``, ``basis``, ``hipaa``.
 
     ``requests`` has ``request_id``, ``received_at``, ``client_id``, ``visitor_id`` and ``stated``,
     the consent that the request itself gives or refuses. A statement stands for the visitor's later
     requests at that tenant. A visitor without one counts as consenting only where the tenant's
-    default behaviour is ``opt_in``. A tenant that does not say whether it requires consent does so
-    if it is under GDPR or HIPAA.
+    default behaviour is ``collect_silent_under``. A tenant that does not say whether it requires
+    consent does so if it is under GDPR or HIPAA.
     """
     level = F.lower("privacy_level")
     required = F.coalesce("consent.required", level.isin("gdpr", "hipaa"))
     policy = tenants.select(
         "client_id",
         holds(required).alias("_required"),
-        holds(F.col("consent.default_behavior") == "opt_in").alias("_opted_in"),
+        holds(F.col("consent.default_behavior") == collect_silent_under).alias("_opted_in"),
         holds(level == "hipaa").alias("hipaa"),
     )
     remembered = with_window_columns(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beaconlake.functions.times import midnight
 from beaconlake.jobs import summaries
 from beaconlake.operators import engagement, forecast, orders, payloads, sessions, visitors
-from beaconlake.plans.common import DEFAULT_NOW, read_log
+from beaconlake.plans.common import read_log, run_time
 from beaconlake.sources.files import materialize
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
@@ -112,23 +112,24 @@ def session_purchase_model(
     *,
     lake_dir: str | None = None,
     held_out_days: int = 10,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Learn from earlier sessions how likely each later one is to end in a purchase.
 
     The later ones are those that landed today or in the ``held_out_days`` before.
     """
-    train_before = midnight(now) - timedelta(days=held_out_days)
+    train_before = midnight(run_time(now)) - timedelta(days=held_out_days)
     lake = Lake(spark, lake_dir)
     return summaries.train_and_score_purchases(lake, read_log(spark, data_dir), train_before)
 
 
 def ingest_volume_forecast(
-    spark: SparkSession, data_dir: str, *, days_back: int = 8, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, days_back: int = 8, now: datetime | None = None
 ) -> DataFrame:
     """Forecast each client's daily events for a week, beside what came.
 
     The week starts ``days_back`` days before today; with 0 it is the week ahead.
     """
+    now = run_time(now)
     volumes = materialize(forecast.daily_volumes(read_log(spark, data_dir)))
     return forecast.forecast_week(volumes, midnight(now).date() - timedelta(days=days_back))

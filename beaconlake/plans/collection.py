@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconlake.functions.json_trees import with_exact_texts
 from beaconlake.functions.json_values import as_json, keep_fractions
 from beaconlake.functions.web import host_domain
 from beaconlake.jobs import ingest
 from beaconlake.jobs.delivery import CLIENT
 from beaconlake.jobs.export import ExportSettings, export_number, export_on_triggers
-from beaconlake.operators import attribution, envelopes, exports, payloads, records, validation
+from beaconlake.operators import attribution, envelopes, exports, privacy, records, validation
 from beaconlake.operators.envelopes import once_per_request, parse, with_envelope
-from beaconlake.plans.common import DEFAULT_NOW, export_target
+from beaconlake.plans.common import export_target, run_time
 from beaconlake.sources import stored
 from beaconlake.sources.files import materialize
 from beaconlake.sources.inputs import read_table
@@ -67,17 +68,30 @@ def ingest_authorized_private(
 
 
 def enforce_consent_and_hipaa(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    collect_silent_under: str = privacy.COLLECT_SILENT_UNDER,
 ) -> DataFrame:
     """Ingest privately, withholding requests without consent and auditing HIPAA tenants.
 
     Returns, per valid request of a tenant, whether its events were stored and on what basis.
+    Visitors who never answered are collected only by tenants whose default behaviour is
+    ``collect_silent_under``; a value that no tenant has, such as ``never``, withholds them all.
     """
-    lake = Lake(spark, lake_dir)
-    lake.publish(*ingest.ingest_with_consent(lake, *_requests_and_tenancy(spark, data_dir)))
-    return lake.read(stored.CONSENT_DECISIONS).select(
-        "request_id", "client_id", "events", "decision", "basis", F.col("hipaa").alias("audited")
-    )
+    return _with_consent(Lake(spark, lake_dir), data_dir, "collect_requests", collect_silent_under)
+
+
+def enforce_banner_consent(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    collect_silent_under: str = privacy.COLLECT_SILENT_UNDER,
+) -> DataFrame:
+    """Enforce consent on the requests from pages with a banner, where visitors state a choice."""
+    return _with_consent(Lake(spark, lake_dir), data_dir, "consent_requests", collect_silent_under)
 
 
 def ingest_with_export_trigger(
@@ -87,7 +101,7 @@ def ingest_with_export_trigger(
     lake_dir: str | None = None,
     client_target: str | None = None,
     trigger_size: int = exports.TRIGGER_SIZE,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Ingest, and export all that is pending whenever a request stores five or more events.
 
@@ -98,7 +112,7 @@ def ingest_with_export_trigger(
     lake.publish(*ingest.ingest(lake, _requests(spark, data_dir), registry))
     log = lake.read(stored.LOG).where(F.isnotnull("request_id"))
     settings = ExportSettings(export_target(lake, CLIENT, client_target))
-    export_on_triggers(lake, log, settings, now, trigger_size)
+    export_on_triggers(lake, log, settings, run_time(now), trigger_size)
     exported = (
         log.where(F.col("seq") == 0)
         .select("id", "request_id")
@@ -186,17 +200,14 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingested_events(lake: Lake) -> DataFrame:
     """The log's rows that came from requests, each with its redacted ``event_data``."""
-    return (
-        lake.read(stored.LOG)
-        .where(F.isnotnull("request_id"))
-        .withColumn("raw_event_data", keep_fractions(F.col("raw_event_data")))
-        .withColumn("event_data", payloads.event_data())
-        .select(
-            *("request_id", "seq", "event_id", "batch_id", "event_type"),
-            *("session_id", "visitor_id", "site_id", "event_ts", "url", "path"),
-            *("user_agent", "ip_address", "client_id", "created_at"),
-            as_json(F.col("event_data")).alias("event_data"),
-        )
+    log = lake.read(stored.LOG).where(F.isnotnull("request_id"))
+    payload = F.parse_json(keep_fractions(F.col("raw_event_data")))
+    data = F.when(F.isnull("exact"), as_json(F.try_variant_get(payload, "$.eventData", "variant")))
+    return with_exact_texts(log, "raw_event_data").select(
+        *("request_id", "seq", "event_id", "batch_id", "event_type"),
+        *("session_id", "visitor_id", "site_id", "event_ts", "url", "path"),
+        *("user_agent", "ip_address", "client_id", "created_at"),
+        data.otherwise(envelopes.exact(0)["members"]["eventData"]).alias("event_data"),
     )
 
 
@@ -204,10 +215,20 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "collect_requests")
 
 
-def _requests_and_tenancy(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    tables = ("collect_requests", "domain_registry", "tenant_configs")
+def _requests_and_tenancy(
+    spark: SparkSession, data_dir: str, requests: str = "collect_requests"
+) -> list[DataFrame]:
+    tables = (requests, "domain_registry", "tenant_configs")
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def _with_consent(lake: Lake, data_dir: str, requests: str, collect_silent_under: str) -> DataFrame:
+    inputs = _requests_and_tenancy(lake.spark, data_dir, requests)
+    lake.publish(*ingest.ingest_with_consent(lake, *inputs, collect_silent_under))
+    return lake.read(stored.CONSENT_DECISIONS).select(
+        "request_id", "client_id", "events", "decision", "basis", F.col("hipaa").alias("audited")
+    )
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.expand(with_envelope(once_per_request(_requests(spark, data_dir))))

@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from beaconlake.jobs.maintenance import current_log
+from beaconlake.functions.times import as_utc
+from beaconlake.jobs.maintenance import bulk_load, current_log
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import has_log
 
-# The time that plans take as "now" unless they are given another. Results never depend on the
-# clock, so a run can be repeated. The command line passes the current time.
-DEFAULT_NOW = datetime(2025, 3, 20, 15, tzinfo=timezone.utc)
+# A scheduler can set this to a run's logical time, in ISO form, so that the run can be repeated.
+NOW_VARIABLE = "BEACONLAKE_NOW"
 
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log of ``data_dir``: the stored one if that is a lake, else the input table."""
+def run_time(now: datetime | None) -> datetime:
+    """The time that a plan takes as now: its argument, else ``BEACONLAKE_NOW``, else the clock."""
+    if now is None and NOW_VARIABLE in os.environ:
+        now = datetime.fromisoformat(os.environ[NOW_VARIABLE])
+    return as_utc(now or datetime.now(timezone.utc))
+
+
+def read_log(spark: SparkSession, data_dir: str, client_id: str | None = None) -> DataFrame:
+    """The log, or one client's part of it: the stored one of a lake, else the input table."""
     lake = Lake(spark, data_dir)
-    return current_log(lake) if has_log(lake) else read_table(spark, data_dir, "events_log")
+    log = current_log(lake) if has_log(lake) else read_table(spark, data_dir, "events_log")
+    return log if client_id is None else log.where(F.col("client_id") == client_id)
+
+
+def lake_with_log(spark: SparkSession, data_dir: str, lake_dir: str | None, now: datetime) -> Lake:
+    """The lake in ``lake_dir``, after loading the input's log into it if it has none."""
+    lake = Lake(spark, lake_dir)
+    if not has_log(lake):
+        bulk_load(lake, read_log(spark, data_dir), now)
+    return lake
 
 
 def export_target(lake: Lake, name: str, chosen: str | None) -> str:

@@ -9,21 +9,22 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions.times import midnight
-from beaconlake.jobs import export
-from beaconlake.jobs.delivery import BACKUP, CLIENT, Delivery, undelivered
-from beaconlake.jobs.export import ExportSettings
+from beaconlake.jobs import drain, export, maintenance, restore
+from beaconlake.jobs.delivery import BACKUP, CLIENT, Delivery, resume, undelivered
+from beaconlake.jobs.export import Buckets, ExportSettings
 from beaconlake.operators import exports
 from beaconlake.operators.joins import join_null_safe
 from beaconlake.operators.ordering import oldest_first
 from beaconlake.operators.tenants import check_settings
-from beaconlake.plans.common import DEFAULT_NOW, export_target, read_log
+from beaconlake.plans.common import export_target, lake_with_log, read_log, run_time
+from beaconlake.sources.files import materialize
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import EXPORT_MANIFEST, has_log, stored_log
+from beaconlake.sources.stored import EXPORT_MANIFEST, RESTORED_EVENTS, has_log, stored_log
 
 _TOTALS = ("event_count", "range_start", "range_end")
 
@@ -39,7 +40,7 @@ def export_run_json(
     since: datetime | None = None,
     limit: int = exports.EVENTS_PER_EXPORT,
     site_id: str = export.DEFAULT_SITE_ID,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Deliver the oldest pending events to the client and the backup target, then mark them.
 
@@ -50,7 +51,7 @@ def export_run_json(
     targets = export_target(lake, CLIENT, client_target), export_target(lake, BACKUP, backup_target)
     settings = ExportSettings(*targets, file_format, site_id)
     log = _log_to_export(lake, data_dir)
-    delivery = export.export_pending(lake, log, settings, now, since=since, limit=limit)
+    delivery = export.export_pending(lake, log, settings, run_time(now), since=since, limit=limit)
     copies = reduce(DataFrame.unionByName, (delivery.read(spark, name) for name in delivery.roots))
     return _with_totals(lake, copies).select("target", *delivery.columns, *_TOTALS)
 
@@ -61,13 +62,13 @@ def export_pending_csv(
     *,
     lake_dir: str | None = None,
     client_target: str | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Deliver all pending events as CSV, then mark them. Returns the records in the files."""
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(export_target(lake, CLIENT, client_target), file_format="csv")
     log = _log_to_export(lake, data_dir)
-    return _records(spark, export.export_pending(lake, log, settings, now, limit=None))
+    return _records(spark, export.export_pending(lake, log, settings, run_time(now), limit=None))
 
 
 def export_since_parquet(
@@ -77,12 +78,13 @@ def export_since_parquet(
     lake_dir: str | None = None,
     client_target: str | None = None,
     since: datetime | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Deliver the events pending since a time as Parquet, a folder per client, then mark them.
 
     ``since`` defaults to the start of the month. Returns the records in the files.
     """
+    now = run_time(now)
     since = since or midnight(now).replace(day=1)
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(export_target(lake, CLIENT, client_target), file_format="parquet")
@@ -100,17 +102,19 @@ def export_backlog_drain(
     client_target: str | None = None,
     file_format: str = "parquet",
     size: int = exports.EVENTS_PER_EXPORT,
-    now: datetime = DEFAULT_NOW,
+    exports_per_wave: int = drain.EXPORTS_PER_WAVE,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Work off the whole backlog, oldest first, as consecutive exports of ``size`` events.
 
     Returns each delivered event with its place in its export and that export's totals, including
     the exports of a stopped run that this one completed.
     """
+    now = run_time(now)
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(export_target(lake, CLIENT, client_target), file_format=file_format)
-    deliveries = export.drain_backlog(lake, _log_to_export(lake, data_dir), settings, now, size)
-    records = reduce(DataFrame.unionByName, (delivery.read(spark) for delivery in deliveries))
+    log = _log_to_export(lake, data_dir)
+    records = drain.drain_backlog(lake, log, settings, now, size, exports_per_wave).read(spark)
     in_export = Window.partitionBy("export_id").orderBy(*oldest_first())
     return (
         _with_totals(lake, records)
@@ -131,28 +135,23 @@ def export_per_client(
     *,
     lake_dir: str | None = None,
     buckets_root: str | None = None,
-    now: datetime = DEFAULT_NOW,
+    bucket_locations: dict | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Deliver each tenant's pending events to its own buckets in its own format.
 
+    ``bucket_locations`` gives buckets their URIs; all others are folders under ``buckets_root``.
     Returns, per client with pending events, what was delivered or why nothing was.
     """
+    now = run_time(now)
     lake = Lake(spark, lake_dir)
     log = _log_to_export(lake, data_dir)
     tenants = read_table(spark, data_dir, "tenant_configs")
     before = undelivered(lake, log).groupBy("client_id").agg(F.count("*").alias("pending_events"))
-    root = export_target(lake, "buckets", buckets_root)
-    deliveries = export.export_to_tenants(lake, log, tenants, root, now)
+    delivered = _export_to(tenants, lake, log, _buckets(lake, buckets_root, bucket_locations), now)
     after = undelivered(lake, log).groupBy("client_id").agg(F.count("*").alias("still_pending"))
-    delivered = (
-        lake.read(EXPORT_MANIFEST)
-        .where(F.col("export_id").isin([delivery.export_id for delivery in deliveries]))
-        .groupBy("client_id")
-        .pivot("target", [CLIENT, BACKUP])
-        .sum("event_count")
-    )
     usable = F.col("bucket_ok") & F.col("format_ok")
-    status = F.when(usable, "exported").when(~usable, "bad_config").otherwise("no_config")
+    status = F.when(usable, _outcome()).when(~usable, "bad_config").otherwise("no_config")
     return (
         join_null_safe(before, after, ["client_id"], "left")
         .join(delivered, "client_id", "left")
@@ -169,27 +168,84 @@ def export_per_client(
     )
 
 
+def export_due_tenants(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    buckets_root: str | None = None,
+    bucket_locations: dict | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Deliver the tenants whose hourly or daily export is due, and mark their events in the log.
+
+    Buckets are found as for ``export_per_client``. A tenant whose own bucket cannot be written is
+    ``failed`` and stays due. Returns, per tenant, what was delivered or why nothing was.
+    """
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
+    buckets = _buckets(lake, buckets_root, bucket_locations)
+    resume(lake)
+    tenants = read_table(spark, data_dir, "tenant_configs")
+    schedule = materialize(exports.schedule(maintenance.current_log(lake), tenants, now))
+    is_due = F.isnull("reason_to_skip")
+    delivered = _export_to(schedule.where(is_due), lake, stored_log(lake), buckets, now)
+    maintenance.merge_ledger(lake, now)
+    after = exports.pending(stored_log(lake)).groupBy("client_id").count()
+    return (
+        schedule.join(delivered, "client_id", "left")
+        .join(after, "client_id", "left")
+        .select(
+            *("client_id", "schedule_hours", "last_export"),
+            F.coalesce("reason_to_skip", _outcome()).alias("status"),
+            F.zeroifnull(CLIENT).alias("client_events"),
+            F.zeroifnull(BACKUP).alias("backup_events"),
+            F.zeroifnull("count").alias("still_pending"),
+        )
+    )
+
+
+def restore_from_backups(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    backup_dir: str | None = None,
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the events from a backup bucket, each once and without reviving erased visitors.
+
+    ``data_dir`` has the tickets. The bucket is ``backup_dir``, by default the lake's own backup
+    target. Returns the lake's table of restored events.
+    """
+    lake = Lake(spark, lake_dir)
+    tickets = read_table(spark, data_dir, "subject_requests")
+    restore.restore(lake, backup_dir or export_target(lake, BACKUP, None), tickets)
+    return lake.read(RESTORED_EVENTS).drop("ingest_date")
+
+
 def export_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, exported and pending events, and the time of the latest export."""
     return exports.status(read_log(spark, data_dir))
 
 
-def export_health(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
+def export_health(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """Number and mean age of the last 24 hours' events, exported against pending."""
-    return exports.health(read_log(spark, data_dir), now)
+    return exports.health(read_log(spark, data_dir), run_time(now))
 
 
-def client_pending_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's whole queue of events waiting for export, numbered from the oldest."""
-    return exports.queue_positions(read_log(spark, data_dir))
+def client_pending_queue(
+    spark: SparkSession, data_dir: str, *, client_id: str | None = None
+) -> DataFrame:
+    """Each client's, or one's, whole queue of events waiting for export, from the oldest."""
+    return exports.queue_positions(read_log(spark, data_dir, client_id))
 
 
 def export_lag_by_client(
-    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, now: datetime | None = None
 ) -> DataFrame:
     """Per client, how long exports take and how many events have outwaited its schedule."""
     tenants = read_table(spark, data_dir, "tenant_configs")
-    return exports.lag_by_client(read_log(spark, data_dir), tenants, now)
+    return exports.lag_by_client(read_log(spark, data_dir), tenants, run_time(now))
 
 
 def export_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +265,24 @@ def _log_to_export(lake: Lake, data_dir: str) -> DataFrame:
     return stored_log(lake) if has_log(lake) else read_log(lake.spark, data_dir)
 
 
+def _buckets(lake: Lake, root: str | None, locations: dict | None) -> Buckets:
+    located = {name: export_target(lake, name, uri) for name, uri in (locations or {}).items()}
+    return Buckets(export_target(lake, "buckets", root), located)
+
+
+def _export_to(
+    tenants: DataFrame, lake: Lake, log: DataFrame, buckets: Buckets, now: datetime
+) -> DataFrame:
+    """Export, and return per client the records that were read back from each target."""
+    export_id = export.export_to_tenants(lake, log, tenants, buckets, now)
+    manifest = lake.read(EXPORT_MANIFEST).where(F.col("export_id") == export_id)
+    return manifest.groupBy("client_id").pivot("target", [CLIENT, BACKUP]).sum("event_count")
+
+
+def _outcome() -> Column:
+    return F.when(F.col(CLIENT) > 0, "exported").otherwise("failed")
+
+
 def _records(spark: SparkSession, delivery: Delivery) -> DataFrame:
     return delivery.read(spark).select(*delivery.columns).drop(*delivery.folders_by)
 

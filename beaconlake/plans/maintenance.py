@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from beaconlake.jobs import maintenance
 from beaconlake.operators.lifecycle import ARCHIVE_PENDING_DAYS, KEEP_EXPORTED_DAYS
-from beaconlake.plans.common import DEFAULT_NOW, read_log
+from beaconlake.plans.common import lake_with_log, run_time
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import LOG, has_log, stored_log
+from beaconlake.sources.stored import LOG, stored_log
 
 
 def event_log_bulk_load(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Load the log into a table laid out by ingest date, and verify it per day.
 
     A new table is loaded twice, which shows that a repeated load doubles no row.
     """
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
     maintenance.bulk_load(lake, read_table(spark, data_dir, "events_log"), now)
     return (
         lake.read(LOG)
@@ -42,10 +43,11 @@ def event_log_bulk_load(
 
 
 def mark_exported_merge(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Merge upload receipts into the log, marking only what reached the client."""
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
     marked = maintenance.merge_receipts(lake, read_table(spark, data_dir, "export_receipts"), now)
     return _log_with_flag(lake, marked, "marked").select(
         "id", "client_id", "processed_at", "export_status", F.col("marked").alias("newly_marked")
@@ -59,10 +61,11 @@ def mark_older_exported(
     lake_dir: str | None = None,
     clients: list[str] | None = None,
     age_hours: float = 1.0,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Mark the older pending events of ``clients``, by default all configured ones, as exported."""
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
     if clients is None:
         chosen = read_table(spark, data_dir, "tenant_configs")
     else:
@@ -87,10 +90,11 @@ def retention_cleanup(
     lake_dir: str | None = None,
     keep_exported_days: int = KEEP_EXPORTED_DAYS,
     archive_pending_days: int = ARCHIVE_PENDING_DAYS,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Delete events exported long ago and archive those pending too long. Returns the rest."""
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
     archived = maintenance.apply_retention(lake, now, keep_exported_days, archive_pending_days)
     return _log_with_flag(lake, archived, "archived").select(
         "id", "event_id", "client_id", "created_at", "processed_at", "archived"
@@ -98,58 +102,62 @@ def retention_cleanup(
 
 
 def gdpr_hash_addresses(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Replace the stored addresses of GDPR tenants by hashes salted per tenant."""
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
     hashed = maintenance.hash_addresses(lake, read_table(spark, data_dir, "tenant_configs"), now)
     return _log_with_flag(lake, hashed, "hashed").select("id", "client_id", "ip_address", "hashed")
 
 
 def erase_data_subjects(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Carry out the erase tickets and leave a receipt for each. Returns the surviving events."""
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
-    maintenance.erase_subjects(lake, read_table(spark, data_dir, "subject_requests"), now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
+    tickets = read_table(spark, data_dir, "subject_requests")
+    maintenance.erase_subjects(lake, tickets, now, _registry(spark, data_dir))
     return stored_log(lake).select("id", "event_id", "client_id", "visitor_id", "created_at")
 
 
 def reattribute_events(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Give events whose tenant lookup failed to the owner of their site. Returns those events."""
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
     repaired = maintenance.reattribute(lake, read_table(spark, data_dir, "domain_registry"), now)
     as_stored = stored_log(lake).join(repaired, "id")
     return as_stored.select("id", "site_id", "old_client_id", "client_id")
 
 
 def scrub_stored_payloads(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Redact sensitive values that slipped into the log. Returns the events that had some."""
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
     leaks = maintenance.scrub_payloads(lake, now)
     scrubbed = stored_log(lake).join(leaks, "id")
     return scrubbed.select("id", "client_id", "leaks", "leaked_keys", "raw_event_data")
 
 
 def nightly_log_maintenance(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Merge receipts, erase, apply retention and hash addresses, all in one step or not at all."""
-    lake = _lake_with_log(spark, data_dir, lake_dir, now)
+    now = run_time(now)
+    lake = lake_with_log(spark, data_dir, lake_dir, now)
     tables = ("export_receipts", "subject_requests", "tenant_configs")
-    maintenance.nightly(lake, *(read_table(spark, data_dir, table) for table in tables), now)
+    inputs = (read_table(spark, data_dir, table) for table in tables)
+    maintenance.nightly(lake, *inputs, now, _registry(spark, data_dir))
     return stored_log(lake).select("id", "client_id", "visitor_id", "ip_address", "processed_at")
 
 
-def _lake_with_log(spark: SparkSession, data_dir: str, lake_dir: str | None, now: datetime) -> Lake:
-    lake = Lake(spark, lake_dir)
-    if not has_log(lake):
-        maintenance.bulk_load(lake, read_log(spark, data_dir), now)
-    return lake
+def _registry(spark: SparkSession, data_dir: str) -> maintenance.Registry:
+    return lambda: read_table(spark, data_dir, "domain_registry")
 
 
 def _log_with_flag(lake: Lake, changed: DataFrame, flag: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from beaconlake.jobs import summaries
 from beaconlake.operators import activity, alerts, attribution, batches, billing, service_logs
-from beaconlake.plans.common import DEFAULT_NOW, read_log
+from beaconlake.plans.common import read_log, run_time
 from beaconlake.sources.files import materialize
 from beaconlake.sources.inputs import read_table
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import BILLING
+from beaconlake.sources.stored import BILLING, DELETED_EVENTS
 
 
 def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,9 @@ def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.event_count(read_log(spark, data_dir))
 
 
-def table_growth(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
+def table_growth(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """The number of stored events beside the number added in the last 24 hours."""
-    return activity.growth(read_log(spark, data_dir), now)
+    return activity.growth(read_log(spark, data_dir), run_time(now))
 
 
 def recent_events(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
@@ -38,24 +38,24 @@ def hourly_client_counts(spark: SparkSession, data_dir: str, *, limit: int = 20)
 
 
 def client_last_hour(
-    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, now: datetime | None = None
 ) -> DataFrame:
     """Per client, the number, first and last of the events stored in the past hour."""
-    return activity.last_hour_by_client(read_log(spark, data_dir), now)
+    return activity.last_hour_by_client(read_log(spark, data_dir), run_time(now))
 
 
 def client_type_counts(
-    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, client_id: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Each client's events per type in the last 24 hours."""
-    return activity.last_day_by_type(read_log(spark, data_dir), now)
+    """Each client's, or one's, events per type in the last 24 hours."""
+    return activity.last_day_by_type(read_log(spark, data_dir, client_id), run_time(now))
 
 
 def attribution_rate(
-    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, now: datetime | None = None
 ) -> DataFrame:
     """The share of the past hour's events that have a client id, and that have a real tenant."""
-    return activity.attribution_rate(read_log(spark, data_dir), now)
+    return activity.attribution_rate(read_log(spark, data_dir), run_time(now))
 
 
 def unattributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,19 +84,22 @@ def batching_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_export_metrics(
-    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, now: datetime | None = None
 ) -> DataFrame:
     """Today's figures per client: events stored, events exported and the last export."""
-    return billing.usage_today(read_log(spark, data_dir), now)
+    return billing.usage_today(read_log(spark, data_dir), run_time(now))
 
 
 def billing_monthly_usage(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
-    """Write a billing record per client and month, replacing earlier ones. Returns the table."""
-    lake = Lake(spark, lake_dir)
-    log = read_log(spark, data_dir)
-    summaries.bill_months(lake, log, read_table(spark, data_dir, "tenant_configs"))
+    """Write a billing record per client and month, replacing earlier ones. Returns the table.
+
+    Events that retention or an erasure has deleted from a lake still count.
+    """
+    lake, deleted = Lake(spark, lake_dir), Lake(spark, data_dir).read(DELETED_EVENTS).drop("month")
+    ever_stored = read_log(spark, data_dir).select(*deleted.columns).union(deleted)
+    summaries.bill_months(lake, ever_stored, read_table(spark, data_dir, "tenant_configs"))
     return lake.read(BILLING).select(
         "client_id", "month", "events", "exported_events", "sites", "billable", "amount"
     )
@@ -119,11 +122,11 @@ def authorization_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def monitoring_alerts(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Evaluate the five operating alerts for each day and store those that fire."""
     log = read_log(spark, data_dir)
     messages = read_table(spark, data_dir, "service_logs")
-    evaluated = materialize(alerts.daily_alerts(log, messages, now))
+    evaluated = materialize(alerts.daily_alerts(log, messages, run_time(now)))
     summaries.record_alerts(Lake(spark, lake_dir), evaluated)
     return evaluated

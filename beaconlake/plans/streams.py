@@ -11,14 +11,11 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from beaconlake.functions.times import instant
 from beaconlake.jobs.delivery import CLIENT
 from beaconlake.jobs.export import ExportSettings
 from beaconlake.plans.collection import ingested_events
-from beaconlake.plans.common import DEFAULT_NOW, export_target, read_log
+from beaconlake.plans.common import export_target, read_log, run_time
 from beaconlake.sources import files, stored
 from beaconlake.sources.inputs import read_arrivals, read_table
 from beaconlake.sources.lake import Lake
@@ -81,20 +78,18 @@ def stream_export_hourly(
     inbox: str | None = None,
     lake_dir: str | None = None,
     client_target: str | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Deliver arriving pending events as JSON, with a manifest per client and ingest hour.
 
-    A backfill leaves out the events stored at or after ``now``.
+    Events stored at or after ``now`` are held back until a run with a later ``now``.
     """
+    now = run_time(now)
     lake = Lake(spark, lake_dir)
     settings = ExportSettings(export_target(lake, CLIENT, client_target))
-
-    def stream(log: DataFrame) -> DataStreamWriter:
-        due = log if inbox else log.where(F.col("created_at") < instant(now))
-        return export.hourly_export_stream(due, lake, settings, lambda: now)
-
+    stream = partial(export.hourly_export_stream, lake=lake, settings=settings, clock=lambda: now)
     _catch_up(lake, stream, "events_log", data_dir, inbox)
+    export.export_held(lake, settings, now)
     return lake.read(stored.HOURLY_MANIFEST).drop("month")
 
 
@@ -115,8 +110,7 @@ def stream_hourly_client_counts(
     """Keep live counts of events per client and ingest hour."""
     lake = Lake(spark, lake_dir)
     stream = partial(aggregates.hourly_counts_stream, lake=lake)
-    with aggregates.few_state_partitions(spark):
-        _catch_up(lake, stream, "events_log", data_dir, inbox)
+    _catch_up(lake, stream, "events_log", data_dir, inbox)
     return lake.read(stored.HOURLY_COUNTS).drop("month")
 
 

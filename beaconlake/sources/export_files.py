@@ -5,26 +5,36 @@ from __future__ import annotations
 import secrets
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake.functions.json_values import keep_fractions
 from beaconlake.sources import files
 from beaconlake.sources.formats import read_options, write_options
 from beaconlake.sources.lake import no_rows
 
 PAYLOAD = "raw_event_data"
 
+# Spark's text writer calls its files .txt. With separators that JSON text never holds, the CSV
+# writer also passes each line through as it is, and lets the files be called .json.
+_VERBATIM_LINES = {"extension": "json", "sep": "\x01", "quote": "\x02", "escape": "\x02"}
+
 
 def write_records(
     records: DataFrame, root: str, file_format: str, folders_by: Sequence[str] = ()
 ) -> None:
-    """Add ``records`` to the files under ``root``. In JSON the payload is nested, not quoted."""
+    """Add ``records`` to the files under ``root``.
+
+    In JSON the payload is nested, not quoted. Its text is spliced into the line and never parsed,
+    so no value changes and no payload is too deep.
+    """
+    options = write_options(file_format)
     if file_format == "json":
-        records = records.withColumn(PAYLOAD, F.parse_json(keep_fractions(F.col(PAYLOAD))))
+        fields = [name for name in records.columns if name not in folders_by]
+        records = records.select(_json_line(fields).alias("line"), *folders_by)
+        file_format, options = "csv", _VERBATIM_LINES
     (
         records.write.format(file_format)
-        .options(**write_options(file_format))
+        .options(**options)
         # With the default attempt id, the commit would adopt what a killed job left half done.
         .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         .partitionBy(*folders_by)
@@ -35,37 +45,61 @@ def write_records(
 
 def read_records(
     spark: SparkSession,
-    root: str,
+    roots: Sequence[str],
     file_format: str,
     columns: Mapping[str, str],
     folders_by: Sequence[str] = (),
-    pattern: str = "",
 ) -> DataFrame:
-    """Read the records under ``root`` as ``columns``, with their ``file_path`` and ``file_size``.
+    """Read the records that were written under ``roots``, if any, as :func:`read_files` does."""
+    written = [root for root in roots if files.exists(spark, f"{root}/*=*" if folders_by else root)]
+    return read_files(spark, written, file_format, columns, folders_by)
 
-    ``pattern`` is a glob below ``root`` that narrows the folders. No match gives no rows.
-    """
-    paths = files.matching_paths(spark, f"{root}/{pattern}")
-    if not paths or (folders_by and not files.exists(spark, f"{paths[0]}/*=*")):
+
+def read_files(
+    spark: SparkSession,
+    paths: list[str],
+    file_format: str,
+    columns: Mapping[str, str],
+    folders_by: Sequence[str] = (),
+    **options: str,
+) -> DataFrame:
+    """Read the records in ``paths`` as ``columns``, with their ``file_path`` and ``file_size``."""
+    if not paths:
         return no_rows(spark, _schema({**columns, "file_path": "string", "file_size": "bigint"}))
-    reader = spark.read.options(basePath=root, **read_options(file_format))
+    reader = spark.read.options(**(read_options(file_format) | options))
     if file_format == "json":
-        records = _read_json(reader, paths, columns, folders_by)
+        in_path = {name: columns[name] for name in folders_by}
+        in_line = {name: kind for name, kind in columns.items() if name not in in_path}
+        lines = reader.schema(_schema({"value": "string", **in_path})).text(paths)
+        records = lines.withColumns(_json_fields(F.col("value"), in_line))
     else:
         records = reader.load(paths, file_format, _schema(columns))
     return records.select(*columns, "_metadata.file_path", "_metadata.file_size")
 
 
-def _read_json(
-    reader: DataFrameReader, paths: list[str], columns: Mapping[str, str], folders_by: Sequence[str]
-) -> DataFrame:
-    """Parse each line as a variant. The JSON source would respell the payload's numbers."""
-    lines = reader.schema(_schema({"value": "string", **dict.fromkeys(folders_by, "string")}))
-    values = {name: F.variant_get("record", f"$.{name}", kind) for name, kind in columns.items()}
-    values |= {name: F.col(name).cast(columns[name]) for name in folders_by}
-    values[PAYLOAD] = F.to_json(F.variant_get("record", f"$.{PAYLOAD}", "variant"))
-    parsed = lines.text(paths).withColumn("record", F.parse_json(keep_fractions(F.col("value"))))
-    return parsed.withColumns(values)
+def _json_line(fields: list[str]) -> Column:
+    """Quotes inside values are escaped, so the payload's key is found only where it belongs."""
+    without_payload = (F.lit(0).alias(name) if name == PAYLOAD else name for name in fields)
+    line = F.to_json(F.struct(*without_payload), write_options("json"))
+    blank = F.lit(" ")
+    on_one_line = F.replace(F.replace(PAYLOAD, F.lit("\n"), blank), F.lit("\r"), blank)
+    return F.replace(line, F.lit(f"{_key(PAYLOAD)}0"), F.concat(F.lit(_key(PAYLOAD)), on_one_line))
+
+
+def _json_fields(line: Column, fields: Mapping[str, str]) -> dict[str, Column]:
+    """The payload lies between the first mention of its key and the last of the next field's."""
+    others = {name: kind for name, kind in fields.items() if name != PAYLOAD}
+    head, tail = F.substring_index(line, _key(PAYLOAD), 1), F.lit("}")
+    if later := list(others)[list(fields).index(PAYLOAD) :]:
+        tail = F.concat(F.lit(_key(later[0])), F.substring_index(line, _key(later[0]), -1))
+    skipped = F.length(head) + len(_key(PAYLOAD))
+    payload = F.substring(line, skipped + 1, F.length(line) - skipped - F.length(tail))
+    record = F.from_json(F.concat(head, tail), _schema(others), read_options("json"))
+    return {PAYLOAD: payload, **{name: record[name] for name in others}}
+
+
+def _key(name: str) -> str:
+    return f',"{name}":'
 
 
 def _schema(columns: Mapping[str, str]) -> str:

@@ -8,16 +8,21 @@ from beaconlake.session import configure
 from beaconlake.sources import files
 from beaconlake.sources.formats import FILE_FORMATS, read_options
 
+# A micro-batch is cached while it is worked on, so it takes at most this much Parquet per core.
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+
+_REQUESTS = """
+    request_id bigint, received_at timestamp, host string, content_type string,
+    content_length string, user_agent string, x_forwarded_for string, peer_ip string, body string"""
+
 SCHEMAS = {
     "events_log": """
         id bigint, event_id string, event_type string, session_id string, visitor_id string,
         site_id string, event_ts timestamp, url string, path string, user_agent string,
         ip_address string, raw_event_data string, created_at timestamp, processed_at timestamp,
         client_id string, batch_id string, export_status string""",
-    "collect_requests": """
-        request_id bigint, received_at timestamp, host string, content_type string,
-        content_length string, user_agent string, x_forwarded_for string, peer_ip string,
-        body string""",
+    "collect_requests": _REQUESTS,
+    "consent_requests": _REQUESTS,
     "access_log": """
         access_id bigint, received_at timestamp, http_method string, path string, origin string,
         content_type string, content_length string, x_forwarded_for string, x_real_ip string,
@@ -69,7 +74,10 @@ def read_arrivals(
 ) -> DataFrame:
     """Stream the rows of ``table`` from the files that arrive in ``inbox``.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
+    ``options`` go to Spark's file source; by default they bound a micro-batch by bytes.
     """
+    if "maxFilesPerTrigger" not in options:
+        cores = spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES_PER_CORE * cores))
     reader = configure(spark).readStream.options(**(read_options(file_format) | options))
     return reader.load(inbox, file_format, SCHEMAS[table])

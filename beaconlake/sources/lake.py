@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -34,6 +34,9 @@ class Table:
 
     ``partition_by`` names a column of dates or plain folder names. With a ``partition_rule``, an
     SQL expression over the other columns, writers need not supply it.
+
+    With ``combine``, SQL aggregates for all columns outside the ``key``, appending is an upsert
+    that reads nothing: rows with one key are combined when they are read or compacted.
     """
 
     name: str
@@ -43,6 +46,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    combine: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> dict[str, str]:
@@ -50,6 +54,10 @@ class Table:
         fields = StructType.fromDDL(self.schema)
         return {field.name: field.dataType.simpleString() for field in fields}
 
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """One row per key, by the ``combine`` aggregates."""
+        return _conform(rows.groupBy(*self.key).agg(*map(F.expr, self.combine)), self)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -62,11 +70,16 @@ class Change:
     @property
     def partitions(self) -> set[str]:
         """The partitions that gain or lose folders."""
-        return {_partition_of(folder) for folder in self.added | self.removed}
+        return _partitions_of(self.added | self.removed)
+
+    @property
+    def appended_to(self) -> set[str]:
+        """The partitions that gain folders and lose none."""
+        return _partitions_of(self.added) - _partitions_of(self.removed)
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed the same partitions first. Running again is safe."""
+    """Another job got in first with a change of the same kind. Running again is safe."""
 
 
 class Lake:
@@ -99,7 +112,12 @@ class Lake:
 
     def read(self, table: Table, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The published rows of ``table``, or of some of its partitions."""
-        return self._scan(table, self._live(table, partitions)).drop("write")
+        rows = self._scan(table, self._live(table, partitions)).drop("write")
+        return table.combined(rows) if table.combine else rows
+
+    def partitions(self, table: Table) -> set[str]:
+        """The partitions of ``table`` that have files."""
+        return _partitions_of(self._live(table))
 
     def staged(self, change: Change) -> DataFrame:
         """The rows that ``change`` has written."""
@@ -137,18 +155,9 @@ class Lake:
         keys = lookup_side(self.staged(fresh).select(*table.key))
         return self._superseding(fresh, self._folders_with(table, keys, searched), keys)
 
-    def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> Change:
-        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
-
-        Of the folders without such rows, only the key columns are read.
-        """
-        keys = lookup_side(rows.select(*table.key).distinct())
-        touched = self._folders_with(table, keys, self._live(table))
-        stored = join_null_safe(self._scan(table, touched), keys, table.key, "left_semi")
-        fresh = self.append(table, combine(rows.unionByName(stored.select(*rows.columns))))
-        return self._superseding(fresh, touched, keys)
+    def delete(self, table: Table, partitions: Iterable[Any]) -> Change:
+        """Remove ``partitions``."""
+        return Change(table, frozenset(), self._live(table, partitions))
 
     def compact(self, table: Table) -> Change:
         """Rewrite the partitions that appends have spread over several folders."""
@@ -161,6 +170,9 @@ class Lake:
     def publish(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Let ``changes`` and ``notes`` take effect in one step. A note of ``None`` is dropped.
 
+        Two rewrites of one folder conflict, and so do two appends to one partition, which may hold
+        the same rows. An append and a rewrite do not.
+
         Superseded folders are deleted if this process wrote them. Those of earlier runs are left
         for :meth:`unused_folders` to report.
         """
@@ -168,9 +180,9 @@ class Lake:
         self.refresh()
         folders = dict(self._folders)
         for change in changes:
-            name = change.table.name
-            foreign = set(map(_partition_of, seen[change.table] ^ self._live(change.table)))
-            if foreign & change.partitions:
+            name, before, live = change.table.name, seen[change.table], self._live(change.table)
+            foreign = Change(change.table, live - before, before - live)
+            if change.removed - live or change.appended_to & foreign.appended_to:
                 raise ConcurrentChange(f"{name} was changed by another job")
             folders[name] = sorted(set(folders.get(name, ())) - change.removed | change.added)
         merged_notes = {**self.notes, **(notes or {})}
@@ -274,6 +286,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _partitions_of(folders: Iterable[str]) -> set[str]:
+    return set(map(_partition_of, folders))
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     """Select the declared columns in their declared types, failing on a missing required value."""
     columns = []

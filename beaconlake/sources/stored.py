@@ -5,6 +5,8 @@ Tables as large as the traffic are laid out by day, smaller ones by month.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from beaconlake.sources.inputs import SCHEMAS
 from beaconlake.sources.lake import Lake, Table
 
@@ -34,11 +36,18 @@ QUARANTINE = _by_month("quarantine", f"{_REQUEST}, reasons string", "received_at
 DELETED_REQUESTS = _by_day(
     "deleted_requests", "request_id bigint, created_at timestamp", "created_at"
 )
+# What outlives a deleted event: enough to refuse it in a reload and to bill it.
+DELETED_EVENTS = _by_month(
+    "deleted_events",
+    "id bigint, client_id string, site_id string, created_at timestamp, processed_at timestamp",
+    "created_at",
+)
 CLEAN_REQUESTS = _by_day("clean_requests", _REQUEST, "received_at", sort_by=("request_id",))
 INVALID_REQUESTS = _by_month("invalid_requests", f"{_REQUEST}, reasons string", "received_at")
 INVALID_CHILDREN = _by_month(
     "invalid_children",
-    "request_id bigint, seq int, received_at timestamp, reason string, entry string",
+    "request_id bigint, seq int, received_at timestamp, reason string, entry string,"
+    " host string, site_id string, visitor_id string",
     "received_at",
     key=("month", "request_id", "seq"),
 )
@@ -90,8 +99,8 @@ HIPAA_AUDIT = _by_month(
 )
 ERASURE_RECEIPTS = Table(
     "erasure_receipts",
-    "ticket_id bigint, client_id string, requested_at timestamp, erased_at timestamp,"
-    " matching_rows bigint",
+    "ticket_id bigint, client_id string, requested_at timestamp, withdrawn_at timestamp,"
+    " erased_at timestamp, matching_rows bigint",
 )
 MAINTENANCE_RUNS = Table(
     "maintenance_runs", "job string, run_at timestamp, outcome string, events bigint"
@@ -99,12 +108,30 @@ MAINTENANCE_RUNS = Table(
 
 # Export
 
-EXPORT_LEDGER = Table("export_ledger", "id bigint, export_id string, delivered_at timestamp")
-EXPORT_MANIFEST = Table(
+EXPORT_LEDGER = _by_month(
+    "export_ledger",
+    "id bigint, export_id string, delivered_at timestamp, created_at timestamp",
+    "created_at",
+)
+EXPORT_MANIFEST = _by_month(
     "export_manifest",
     "export_id string, target string, client_id string, hour timestamp, export_time timestamp,"
     " format string, site_id string, event_count bigint, range_start timestamp,"
     " range_end timestamp, location string, size_bytes bigint, success boolean, error string",
+    "hour",
+)
+DRAIN_PLAN = Table(
+    "drain_plan", "id bigint, created_at timestamp, export_no bigint, wave int", partition_by="wave"
+)
+HELD_EVENTS = _by_day("held_events", SCHEMAS["events_log"], "created_at")
+RESTORED_EVENTS = _by_day(
+    "restored_events",
+    "id bigint, event_id string, event_type string, session_id string, visitor_id string,"
+    " site_id string, event_ts timestamp, url string, path string, user_agent string,"
+    " ip_address string, raw_event_data string, created_at timestamp, client_id string,"
+    " copies bigint, first_backup_at timestamp",
+    "created_at",
+    required=_REQUIRED_IN_EVENTS,
 )
 HOURLY_MANIFEST = _by_month(
     "hourly_manifest",
@@ -147,7 +174,8 @@ HOURLY_COUNTS = _by_month(
     "hourly_counts",
     "client_id string, hour timestamp, events bigint",
     "hour",
-    key=("month", "client_id", "hour"),
+    key=("client_id", "hour"),
+    combine=("sum(events) AS events",),
 )
 SESSIONS = _by_day(
     "sessions",
@@ -156,6 +184,15 @@ SESSIONS = _by_day(
     " last_stored_at timestamp",
     "last_stored_at",
     key=("client_id", "session_id"),
+    combine=(
+        "sum(events) AS events",
+        "min(started_at) AS started_at",
+        "max(ended_at) AS ended_at",
+        "max_by(last_id, (ended_at, last_id)) AS last_id",
+        "max_by(last_path, (ended_at, last_id)) AS last_path",
+        "bool_or(purchased) AS purchased",
+        "max(last_stored_at) AS last_stored_at",
+    ),
 )
 VISITOR_SKETCHES = _by_month("visitor_sketches", "client_id string, day date, sketch binary", "day")
 FIRING_ALERTS = Table("firing_alerts", "day date, alert string, value double")

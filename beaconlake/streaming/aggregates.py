@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,47 +11,51 @@ from pyspark.sql.streaming import DataStreamWriter
 from beaconlake.operators.activity import hourly_counts
 from beaconlake.operators.alerts import sliding_insert_failures
 from beaconlake.operators.sessions import SESSION_KEY, session_events
-from beaconlake.sources.lake import Change, Lake, Table
+from beaconlake.operators.sizing import shuffle_partitions
+from beaconlake.session import temporary_settings
+from beaconlake.sources.lake import Change, Lake
 from beaconlake.sources.stored import HOURLY_COUNTS, INSERT_ALERTS, SESSIONS
 from beaconlake.streaming.sink import into_lake
 
 MAX_STATE_PARTITIONS = 32
 
 
-@contextmanager
-def few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start the counting streams inside this block.
+def few_state_partitions(spark: SparkSession) -> AbstractContextManager:
+    """Start the stream of insert alerts inside this block.
 
-    Spark commits one state store per shuffle partition in every batch, and their state is far too
+    Spark commits one state store per shuffle partition in every batch, and its state is far too
     small for the thousands of partitions that batch jobs on the log need.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), MAX_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    few = min(shuffle_partitions(spark), MAX_STATE_PARTITIONS)
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(few)})
 
 
 def hourly_counts_stream(log: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the events per client and ingest hour.
 
-    There is no watermark, as no row is too late. The state has one entry per client and hour.
+    Each batch adds its own counts to the table, so there is no state and no row is too late.
     """
-    return _upserting(hourly_counts(log), lake, HOURLY_COUNTS)
+
+    def changes_for(batch: DataFrame) -> list[Change]:
+        return [lake.append(HOURLY_COUNTS, hourly_counts(batch))]
+
+    return into_lake(log.select("client_id", "created_at"), lake, HOURLY_COUNTS.name, changes_for)
 
 
 def insert_alerts_stream(service_logs: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep the share of failed inserts per collector and sliding hour, again without watermark."""
-    return _upserting(sliding_insert_failures(service_logs), lake, INSERT_ALERTS)
+    """Keep the share of failed inserts per collector and sliding hour. No row is too late."""
+
+    def changes_for(changed: DataFrame) -> list[Change]:
+        return [lake.upsert(INSERT_ALERTS, changed, regroup=False)]
+
+    return into_lake(sliding_insert_failures(service_logs), lake, INSERT_ALERTS.name, changes_for)
 
 
 def sessions_stream(log: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep one row per session, correcting it however late an event comes.
 
-    Sessions grow with the traffic and never close, so the table itself is the state: each batch
-    is combined with the stored rows of just the sessions that it touches.
+    Sessions grow with the traffic and never close, so there is no state. A batch adds its part of
+    each session without reading any other, and the table combines the parts.
     """
     single_events = session_events(log).select(
         *SESSION_KEY,
@@ -66,27 +69,6 @@ def sessions_stream(log: DataFrame, lake: Lake) -> DataStreamWriter:
     )
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        return [lake.merge(SESSIONS, batch, _combine)]
+        return [lake.append(SESSIONS, SESSIONS.combined(batch))]
 
     return into_lake(single_events, lake, SESSIONS.name, changes_for)
-
-
-def _combine(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy(*SESSION_KEY)
-        .agg(
-            F.sum("events").alias("events"),
-            F.min("started_at").alias("started_at"),
-            F.max(F.struct("ended_at", "last_id", "last_path")).alias("last"),
-            F.bool_or("purchased").alias("purchased"),
-            F.max("last_stored_at").alias("last_stored_at"),
-        )
-        .select("*", "last.*")
-    )
-
-
-def _upserting(aggregate: DataFrame, lake: Lake, table: Table) -> DataStreamWriter:
-    def changes_for(changed: DataFrame) -> list[Change]:
-        return [lake.upsert(table, changed, regroup=False)]
-
-    return into_lake(aggregate, lake, table.name, changes_for)

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from beaconlake.jobs.delivery import CLIENT, deliver, manifest_totals, undelivered
+from beaconlake.functions.times import as_utc, instant
+from beaconlake.jobs.delivery import CLIENT, deliver, manifest_totals, resume
 from beaconlake.jobs.export import ExportSettings
 from beaconlake.operators.activity import hourly_counts
 from beaconlake.operators.exports import export_records, pending
-from beaconlake.operators.joins import join_null_safe, lookup_side
+from beaconlake.operators.joins import join_null_safe, lookup_side, near_ids_of
 from beaconlake.operators.sizing import grouped_for_writing
-from beaconlake.sources.lake import Change, Lake
-from beaconlake.sources.stored import EXPORT_MANIFEST, HOURLY_MANIFEST
+from beaconlake.sources.inputs import SCHEMAS
+from beaconlake.sources.lake import Change, Lake, days_of, months_of, no_rows
+from beaconlake.sources.stored import EXPORT_LEDGER, EXPORT_MANIFEST, HELD_EVENTS, HOURLY_MANIFEST
 from beaconlake.streaming.sink import into_lake
 
 _CLIENT_HOUR = ["client_id", "hour"]
@@ -27,23 +29,45 @@ def hourly_export_stream(
 ) -> DataStreamWriter:
     """Deliver arriving pending events by ingest date and keep a manifest per client and hour.
 
-    A late event is delivered with its own batch and joins the manifest row of its hour.
+    A late event is delivered with its own batch and joins the manifest row of its hour. An event
+    that was not stored before the ``clock``'s time is held back for a later batch.
     """
+    exportable = pending(log).where(F.isnotnull("created_at"))
+    return into_lake(
+        exportable, lake, "hourly_export", lambda batch: _export(lake, batch, settings, clock())
+    )
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        delivery = settings.delivery(clock(), folders_by=["ingest_date"], manifest_by=_CLIENT_HOUR)
-        # The range excludes nothing, but carries over to the ledger, whose older files are skipped.
-        in_range = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
-        events = undelivered(lake, batch.where(in_range))
-        events = events.withColumn("ingest_date", F.to_date("created_at"))
-        grouped = grouped_for_writing(events, ["ingest_date"], ["id"])
-        deliver(lake, delivery, export_records(grouped, "ingest_date"))
-
-        # Summing all deliveries of the batch's hours gives the same rows if the batch is repeated.
-        hours = lookup_side(hourly_counts(batch).select(*_CLIENT_HOUR))
-        delivered = lake.read(EXPORT_MANIFEST).where(F.col("target") == CLIENT)
-        parts = join_null_safe(delivered, hours, _CLIENT_HOUR, "left_semi")
-        return [lake.upsert(HOURLY_MANIFEST, parts.groupBy(*_CLIENT_HOUR).agg(*manifest_totals()))]
 
-    exportable = pending(log).where(F.isnotnull("created_at"))
-    return into_lake(exportable, lake, "hourly_export", changes_for)
+def export_held(lake: Lake, settings: ExportSettings, now: datetime) -> None:
+    """Deliver the held events that have become due, for when no batch comes to do so."""
+    lake.refresh()
+    if _held_days_until(lake, now):
+        lake.publish(*_export(lake, no_rows(lake.spark, SCHEMAS["events_log"]), settings, now))
+
+
+def _export(lake: Lake, batch: DataFrame, settings: ExportSettings, now: datetime) -> list[Change]:
+    resume(lake)
+    days, is_due = _held_days_until(lake, now), F.col("created_at") < instant(now)
+    held = lake.read(HELD_EVENTS, days).drop("ingest_date")
+    events = batch.select(*held.columns).union(held)
+    changes = [lake.replace(HELD_EVENTS, events.where(~is_due), days, regroup=False)]
+    due = events.where(is_due)
+    if not (months := months_of(days_of(due, "created_at"))):
+        return changes
+
+    marked = lake.read(EXPORT_LEDGER, months).where(near_ids_of(due, "id"))
+    fresh = due.join(marked, "id", "left_anti").withColumn("ingest_date", F.to_date("created_at"))
+    delivery = settings.delivery(now, folders_by=["ingest_date"], manifest_by=_CLIENT_HOUR)
+    grouped = grouped_for_writing(fresh, ["ingest_date"], ["id"])
+    deliver(lake, delivery, export_records(grouped, "ingest_date"))
+
+    # Summing all deliveries of the batch's hours gives the same rows if the batch is repeated.
+    hours = lookup_side(hourly_counts(due).select(*_CLIENT_HOUR))
+    delivered = lake.read(EXPORT_MANIFEST, months).where(F.col("target") == CLIENT)
+    parts = join_null_safe(delivered, hours, _CLIENT_HOUR, "left_semi")
+    totals = parts.groupBy(*_CLIENT_HOUR).agg(*manifest_totals())
+    return [*changes, lake.upsert(HOURLY_MANIFEST, totals)]
+
+
+def _held_days_until(lake: Lake, now: datetime) -> list[str]:
+    return [day for day in lake.partitions(HELD_EVENTS) if day <= as_utc(now).date().isoformat()]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from beaconlake.operators.billing import amount_for
 from beaconlake.operators.exports import uploaded_to
-from beaconlake.operators.joins import lookup_side
+from beaconlake.operators.joins import lookup_side, near_ids_of
 from beaconlake.sources.lake import Change, Lake, days_of, months_of
 from beaconlake.sources.stored import METER, METERED_EVENTS
 from beaconlake.streaming.sink import into_lake
@@ -46,12 +46,12 @@ def meter_stream(receipts: DataFrame, lake: Lake, log: Callable[[], DataFrame])
 def _new_charges(backups: DataFrame, charged: DataFrame, log: DataFrame) -> DataFrame:
     """The events that are not charged yet, or only for a later day, their ``previous_day``."""
     first_backups = backups.groupBy("log_id").agg(F.min(F.to_date("uploaded_at")).alias("day"))
-    # The range lets both large tables skip most files; the semi-join spares them a shuffle.
-    lowest, highest = backups.agg(F.min("log_id"), F.max("log_id")).first()
+    # The ranges let both large tables skip most rows; the semi-join spares them a shuffle.
+    nearby = near_ids_of(backups, "log_id")
     ids = lookup_side(first_backups.select("log_id"))
 
     def of_batch(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("log_id").between(lowest, highest)).join(ids, "log_id", "left_semi")
+        return rows.where(nearby).join(ids, "log_id", "left_semi")
 
     owners = of_batch(log.select(F.col("id").alias("log_id"), "client_id"))
     standing_charge = F.min(F.struct("day", "client_id")).alias("was")

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from beaconlake.plans.common import NOW_VARIABLE
 from beaconlake.session import build_session
 from beaconlake.sources.files import scratch_scope
 from beaconlake.sources.lake import Lake
 from tests import odd_rows
-from tests.tables import write_tables
+from tests.tables import NOW, write_tables
 
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
@@ -30,6 +31,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_clock():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(NOW_VARIABLE, NOW.isoformat())
+        yield
+
+
 @pytest.fixture(autouse=True)
 def scratch(spark):
     with scratch_scope(spark):
@@ -43,6 +51,8 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,8 +7,8 @@ import json
 import re
 from datetime import datetime, timezone
 
-from beaconlake.functions.json_trees import SENSITIVE_WORDS
-
+# A key is sensitive if its lower-case form contains one of these words.
+SENSITIVE_WORDS = "pwd pass secret token key mail phone tel ssn social credit card cvv cvc billing"
 WIRE = {"eventType": 100, "sessionId": 200, "visitorId": 200, "siteId": 200}
 WIRE |= {"timestamp": 50, "url": 2000, "path": 1000}
 WIDTHS = {"event_type": 50, "session_id": 100, "visitor_id": 100, "site_id": 100, "path": 500}
@@ -92,7 +92,7 @@ def ip_version(text: str | None) -> int | None:
 
 
 def is_sensitive(key: str) -> bool:
-    return any(word in key.lower() for word in SENSITIVE_WORDS)
+    return any(word in key.lower() for word in SENSITIVE_WORDS.split())
 
 
 def redact(value: object, changes: list[str]) -> object:

@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from beaconlake.plans.common import DEFAULT_NOW
 from beaconlake.sources.inputs import SCHEMAS
 
-NOW = DEFAULT_NOW
+NOW = datetime(2025, 3, 20, 15, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
 
 

@@ -9,20 +9,20 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from beaconlake.jobs import export
+from beaconlake.jobs import delivery, export
 from beaconlake.jobs.delivery import BACKUP, CLIENT, make_up_backups, undelivered
-from beaconlake.jobs.export import ExportSettings
+from beaconlake.jobs.export import Buckets, ExportSettings
 from beaconlake.operators import exports
 from beaconlake.plans import exports as plans
 from beaconlake.plans.collection import ingest_with_export_trigger
 from beaconlake.sources.export_files import read_records, write_records
 from beaconlake.sources.lake import Lake
-from beaconlake.sources.stored import EXPORT_LEDGER, EXPORT_MANIFEST
+from beaconlake.sources.stored import EXPORT_LEDGER, EXPORT_MANIFEST, LOG
 from tests.compare import assert_same_rows, column, records
 from tests.models.payloads import export_record
 from tests.odd_rows import document
 from tests.stops import stopped_at
-from tests.tables import NOW, ago, as_frame, event, request, write_tables
+from tests.tables import NOW, ago, as_arrow, as_frame, event, request, stored_text, write_tables
 
 EVENTS = [
     event(5, created_at=ago(days=3)),
@@ -64,7 +64,7 @@ def test_awkward_values_survive_the_round_trip(spark, tmp_path, file_format):
     ]
     written = exports.export_records(as_frame(spark, "events_log", rows))
     write_records(written, str(tmp_path / "out"), file_format)
-    read = read_records(spark, str(tmp_path / "out"), file_format, dict(written.dtypes))
+    read = read_records(spark, [str(tmp_path / "out")], file_format, dict(written.dtypes))
     nested = ["raw_event_data"] if file_format == "json" else []
     assert_same_rows(read.select(*written.columns), map(export_record, rows), nested)
 
@@ -124,10 +124,8 @@ def test_runs_deliver_each_event_once_with_metadata(lake, log, settings):
 
 def test_csv_is_plain_and_can_leave_out_the_client(lake, log, tmp_path):
     settings = ExportSettings(str(tmp_path / "client"), file_format="CSV")
-    delivery = export.export_pending(
-        lake, log, settings, NOW, since=ago(days=1), with_client_id=False
-    )
-    [path] = Path(delivery.roots[CLIENT]).glob("part-*.csv")
+    sent = export.export_pending(lake, log, settings, NOW, since=ago(days=1), with_client_id=False)
+    [path] = Path(sent.roots[CLIENT]).glob("part-*.csv")
     [record] = csv.DictReader(path.read_text().splitlines())
     assert list(record) == list(export_record(EVENTS[3]))[:-1]
     assert (record["id"], record["raw_event_data"]) == ("3", '{"eventData": null}')
@@ -168,19 +166,37 @@ def test_a_stopped_run_loses_and_doubles_nothing(spark, lake, log, settings, ste
     assert column(restarted.read(EXPORT_LEDGER), "id") == [0, 1, 2, 3, 5]
 
 
-def test_a_stopped_drain_resumes_with_the_same_exports(spark, lake, tmp_path):
+@pytest.mark.parametrize("visible", [0, 90, 180], ids=["nothing", "half", "all"])
+def test_a_stopped_drain_resumes_with_the_same_exports(spark, lake, tmp_path, monkeypatch, visible):
     rows = [event(n, created_at=ago(minutes=n // 3) if n % 5 else None) for n in range(500)]
     data_dir = write_tables(tmp_path / "data", events_log=rows)
-    with stopped_at("beaconlake.jobs.delivery.settle"):
-        plans.export_backlog_drain(spark, data_dir, lake_dir=lake.root, size=60)
-    drained = records(plans.export_backlog_drain(spark, data_dir, lake_dir=lake.root, size=60))
+    options = {"lake_dir": lake.root, "size": 60, "exports_per_wave": 3}
+
+    def stop_in_the_second_wave(written, root, *layout):
+        stops = root.endswith("wave=2")
+        write_records(written.limit(visible) if stops else written, root, *layout)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(delivery, "write_records", stop_in_the_second_wave)
+        plans.export_backlog_drain(spark, data_dir, **options)
+    assert Lake(spark, lake.root).read(EXPORT_LEDGER).count() == 180
+    with pytest.raises(RuntimeError, match="drain"):
+        plans.export_pending_csv(spark, data_dir, lake_dir=lake.root)
+
+    late = event(500, created_at=ago(days=9))
+    write_tables(tmp_path / "data", events_log=[*rows, late])
+    drained = records(plans.export_backlog_drain(spark, data_dir, **options))
 
     rows.sort(key=lambda row: (row["created_at"] is None, row["created_at"], row["id"]))
     places = {row["id"]: (index // 60 + 1, index % 60 + 1) for index, row in enumerate(rows)}
-    assert len(drained) == 500
-    assert {row["id"]: (row["export_no"], row["position"]) for row in drained} == places
-    assert {row["event_count"] for row in drained if row["export_no"] == 9} == {20}
-    assert len(list(Path(lake.root).glob("exports/client/analytics/*/*/*/*/export_id=*"))) == 9
+    assert len(drained) == 501
+    assert {r["id"]: (r["export_no"], r["position"]) for r in drained} == places | {500: (10, 1)}
+    sizes = {row["export_no"]: row["event_count"] for row in drained}
+    assert sizes == dict.fromkeys(range(1, 9), 60) | {9: 20, 10: 1}
+    folders = Path(lake.root).glob("exports/client/analytics/*/*/*/*/wave=*/export_id=*")
+    assert len(list(folders)) == 10
 
 
 def test_tenants_get_only_their_own_events(spark, lake, tmp_path):
@@ -192,16 +208,69 @@ def test_tenants_get_only_their_own_events(spark, lake, tmp_path):
     ]
     clients = ["acorn", "Acorn", "birch", "cedar", "stranger", None]
     log = as_frame(spark, "events_log", [event(n, client_id=clients[n % 6]) for n in range(12)])
-    root = tmp_path / "buckets"
-    export.export_to_tenants(lake, log, as_frame(spark, "tenant_configs", tenants), str(root), NOW)
+    root, settings = tmp_path / "buckets", as_frame(spark, "tenant_configs", tenants)
+    export.export_to_tenants(lake, log, settings, Buckets(str(root)), NOW)
 
-    paths = sorted(root.glob("bucket=*/export_date=2025-03-20/*/*/*/part-*.json"))
+    paths = sorted(root.glob("*/analytics/2025/03/20/*/*/*/part-*.json"))
     owners = [[row["client_id"] for row in json_lines(path.parent, path.name)] for path in paths]
     assert sorted(owners) == [["Acorn"] * 2, ["acorn"] * 2, ["acorn"] * 2, ["birch"] * 2]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["buckets", "lake"]
     assert column(undelivered(lake, log), "id") == [3, 4, 5, 9, 10, 11]
 
 
+def test_due_tenants_reach_their_own_locations_although_targets_fail(spark, lake, tmp_path):
+    tenants = [
+        {"client_id": "acorn", "client_bucket": "here", "backup_bucket": "blocked"},
+        {"client_id": "birch", "client_bucket": "nowhere", "backup_bucket": "here"},
+        {"client_id": "cedar", "client_bucket": "here", "export_schedule": "daily"},
+    ]
+    log = [event(n, client_id=tenant["client_id"]) for n, tenant in enumerate(tenants)]
+    log += [row | {"id": row["id"] + 3, "processed_at": ago(hours=1)} for row in log]
+    data_dir = write_tables(tmp_path / "data", events_log=log, tenant_configs=tenants)
+    (tmp_path / "blocked").write_text("a file where the folder should be")
+    places = {name: (tmp_path / name).as_uri() for name in ("here", "blocked")}
+
+    def run(nowhere: str) -> list[tuple]:
+        options = {"lake_dir": lake.root, "bucket_locations": places | {"nowhere": nowhere}}
+        report = plans.export_due_tenants(spark, data_dir, **options)
+        return [row[3:] for row in sorted(report.collect())]
+
+    outcomes = run("unknown://bucket")
+    assert outcomes == [("exported", 1, 0, 0), ("failed", 0, 1, 1), ("not_due", 0, 0, 1)]
+    lake.refresh()
+    failed = lake.read(EXPORT_MANIFEST).where("NOT success").select("client_id", "target")
+    assert sorted(failed.collect()) == [("acorn", BACKUP), ("birch", CLIENT)]
+    assert column(lake.read(LOG).where("id < 3"), "processed_at") == [None, None, NOW]
+
+    with stopped_at("beaconlake.jobs.delivery._publish"):
+        run(str(tmp_path / "mended"))
+    assert run(str(tmp_path / "mended"))[:2] == [("not_due", 0, 0, 0)] * 2
+    (tmp_path / "blocked").unlink()
+    make_up_backups(Lake(spark, lake.root))
+    for bucket, ids in [("mended", [1]), ("blocked", [0])]:
+        assert [row["id"] for row in json_lines(tmp_path / bucket, "**/part-*.json")] == ids
+
+
+def test_a_restore_reads_overlapping_backups_of_all_formats(spark, lake, tmp_path):
+    rows = [event(n, {"n": n}, visitor_id=f"v{n}", url="", path=' "a",\r\n') for n in range(4)]
+    rows[0]["created_at"] = None
+    for hours, file_format in enumerate(["json", "csv", "parquet"]):
+        settings = ExportSettings(str(tmp_path / "client"), str(tmp_path / "backup"), file_format)
+        log = as_frame(spark, "events_log", rows[hours : hours + 2])
+        export.export_pending(Lake(spark), log, settings, ago(hours=hours))
+    ticket = {"ticket_id": 1, "kind": "erase", "client_id": "acorn", "visitor_id": "v3"}
+    data_dir = write_tables(tmp_path / "data", subject_requests=[ticket])
+
+    places = {"backup_dir": str(tmp_path / "backup"), "lake_dir": lake.root}
+    for _ in range(2):
+        restored = plans.restore_from_backups(spark, data_dir, **places)
+    original = as_arrow("events_log", rows).select(restored.columns[:-2]).to_pylist()
+    history = [(1, ago(hours=0)), (2, ago(hours=1)), (2, ago(hours=2))]
+    backups = [{"copies": copies, "first_backup_at": first} for copies, first in history]
+    assert_same_rows(restored, [row | backup for row, backup in zip(original, backups)])
+    assert "v3" not in stored_text(lake.root)
+
+
 def test_parquet_files_hold_one_client_and_one_schema_and_are_not_sent_again(spark, lake, tmp_path):
     clients = ["acorn", "Acorn", "", None, "a/b"]
     rows = [event(n, client_id=clients[n % 5], url="u" if n == 0 else None) for n in range(10)]

@@ -11,10 +11,11 @@ import pytest
 
 from beaconlake.jobs import ingest
 from beaconlake.jobs.maintenance import erase_subjects
-from beaconlake.sources import stored
+from beaconlake.plans import collection
+from beaconlake.sources import files, stored
 from beaconlake.sources.lake import Lake
 from tests.compare import assert_same_rows, column, records
-from tests.tables import NOW, ago, as_frame, request, stored_text, utc
+from tests.tables import NOW, ago, as_arrow, as_frame, request, stored_text, utc, write_tables
 
 BATCH = {
     "eventType": "batch",
@@ -158,12 +159,53 @@ def test_hostile_bodies_do_not_stop_the_run(spark, lake, registry):
     def with_metadata(value):
         return '{"eventType":"a","eventData":{"pwd":"hush"},"batchMetadata":{"x":' + value + "}}"
 
-    storable = [nested(398), *map(with_metadata, ["1e" + "9" * 40, json.dumps("\\" * 10**5)])]
-    refused = [nested(399), nested(990), nested(50_000), with_metadata("9" * 10_000), "[" * 10**6]
-    refused.append(json.dumps({"eventType": "batch", "events": [0] * 200_000}))
-    requests = as_frame(spark, "collect_requests", list(map(request, count(), storable + refused)))
+    storable = [nested(398), nested(399), nested(990), with_metadata("9" * 10_000)]
+    metadata = ["1e" + "9" * 40, json.dumps("\\" * 10**5), "[" * 50_000 + "]" * 50_000]
+    storable += map(with_metadata, metadata)
+    refused = {
+        nested(50_000): "data_too_large",
+        "[" * 10**6: "bad_json",
+        json.dumps({"eventType": "batch", "events": [0] * 200_000}): "bad_child,too_many_events",
+    }
+    bodies = [*storable, *refused]
+    requests = as_frame(spark, "collect_requests", list(map(request, count(), bodies)))
     lake.publish(*ingest.ingest_leniently(lake, requests, registry))
 
-    assert column(lake.read(stored.LOG), "request_id") == [0, 1, 2]
-    assert column(lake.read(stored.QUARANTINE), "request_id") == [3, 4, 5, 6, 7, 8]
+    assert column(lake.read(stored.LOG), "request_id") == list(range(len(storable)))
+    assert dict(lake.read(stored.QUARANTINE).select("body", "reasons").collect()) == refused
     assert "hush" not in stored_text(f"{lake.root}/{stored.LOG.name}")
+
+
+def test_validation_keeps_what_it_rejects(spark, lake, tmp_path):
+    children = [{"eventType": "a"}, [1], {"eventType": " "}]
+    requests = [request(1, {"eventType": "batch", "events": children}), request(2, children[0])]
+    data_dir = write_tables(tmp_path / "data", collect_requests=requests * 2)
+    for plan in (collection.validate_requests, collection.validate_child_events) * 2:
+        plan(spark, data_dir, lake_dir=lake.root)
+
+    lake.refresh()
+    sent = as_arrow("collect_requests", requests).to_pylist()
+    invalid = lake.read(stored.INVALID_REQUESTS).drop("month")
+    assert_same_rows(invalid, [sent[0] | {"reasons": "bad_child"}])
+    assert_same_rows(lake.read(stored.CLEAN_REQUESTS).drop("ingest_date"), sent[1:])
+    rejected = lake.read(stored.INVALID_CHILDREN).select("seq", "reason", "entry").collect()
+    assert sorted(rejected) == [(2, "not_object", "[1]"), (3, "blank_type", '{"eventType":" "}')]
+
+
+def test_silent_visitors_can_be_withheld_and_leave_no_address_in_scratch(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(files, "_shared_folder", lambda _: str(tmp_path / "scratch"))
+    body = {"eventType": "a", "siteId": "shop.example", "visitorId": "silent"}
+    data_dir = write_tables(
+        tmp_path / "data",
+        consent_requests=[request(1, body, peer_ip="10.7.7.7")],
+        domain_registry=[{"domain": "shop.example", "http_status": 200, "client_id": "shop"}],
+        tenant_configs=[
+            {"client_id": "shop", "consent": {"required": True, "default_behavior": "opt_in"}}
+        ],
+    )
+    decisions = collection.enforce_banner_consent(spark, data_dir, collect_silent_under="never")
+    assert column(decisions, "decision") == ["withheld"]
+    left = stored_text(str(tmp_path / "scratch"))
+    assert "withheld" in left and "10.7.7.7" not in left and "silent" not in left

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -60,14 +61,29 @@ def test_upsert_rewrites_only_folders_with_outdated_rows(lake, notes):
     assert len(list(Path(lake.root).glob("notes/*/day=*"))) == 2
 
 
-def test_jobs_conflict_only_over_the_same_partition(spark, lake, notes):
+def test_jobs_conflict_only_over_the_same_kind_of_change_to_a_partition(spark, lake, notes):
     lake.publish(lake.append(NOTES, notes(("a", "a", MONDAY))))
-    slow, unrelated = Lake(spark, lake.root), Lake(spark, lake.root)
+    rewriting, also_rewriting, also_appending, apart = (Lake(spark, lake.root) for _ in range(4))
     lake.publish(lake.append(NOTES, notes(("b", "b", MONDAY))))
-    unrelated.publish(unrelated.append(NOTES, notes(("c", "c", TUESDAY))))
+    apart.publish(apart.append(NOTES, notes(("c", "c", TUESDAY))))
     with pytest.raises(ConcurrentChange):
-        slow.publish(slow.replace(NOTES, notes(("a", "rewritten", MONDAY)), [MONDAY]))
-    assert column(Lake(spark, lake.root).read(NOTES), "text") == ["a", "b", "c"]
+        also_appending.publish(also_appending.append(NOTES, notes(("b", "b", MONDAY))))
+
+    rewriting.publish(rewriting.replace(NOTES, notes(("a", "rewritten", MONDAY)), [MONDAY]))
+    lake.publish(lake.append(NOTES, notes(("d", "d", MONDAY))))
+    with pytest.raises(ConcurrentChange):
+        also_rewriting.publish(also_rewriting.replace(NOTES, notes(("a", "x", MONDAY)), [MONDAY]))
+    assert column(Lake(spark, lake.root).read(NOTES), "text") == ["b", "c", "d", "rewritten"]
+
+
+def test_rows_with_one_key_are_combined_on_reading_and_by_compaction(lake, notes):
+    latest = replace(NOTES, combine=("max_by(text, day) AS text", "max(day) AS day"))
+    for row in [("a", "old", MONDAY), *[("b", "b", MONDAY)] * 2, ("a", "new", TUESDAY)]:
+        lake.publish(lake.append(latest, notes(row)))
+    assert column(lake.read(latest), "text") == ["b", "new"]
+    lake.publish(lake.compact(latest))
+    assert column(lake.read(latest), "text") == ["b", "new"]
+    assert column(lake.read(NOTES), "text") == ["b", "new", "old"]
 
 
 def test_folders_of_earlier_runs_are_reported_and_not_deleted(lake, notes, monkeypatch, caplog):

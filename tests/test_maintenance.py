@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,11 +11,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.jobs import maintenance
+from beaconlake.jobs.erasure import confirm_erasures
+from beaconlake.operators.records import with_log_defaults
+from beaconlake.plans.catalog import all_plans
+from beaconlake.plans.operations import billing_monthly_usage
+from beaconlake.sources import files
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import ERASURE_RECEIPTS, LOG, MAINTENANCE_RUNS
 from tests.compare import assert_same_rows, column, records
 from tests.stops import stopped_at
-from tests.tables import MICROSECOND, NOW, ago, as_arrow, as_frame, event, stored_text
+from tests.tables import (
+    MICROSECOND,
+    NOW,
+    ago,
+    as_arrow,
+    as_frame,
+    event,
+    request,
+    stored_text,
+    write_tables,
+)
 
 EVENTS = [
     event(1, created_at=ago(days=20), processed_at=ago(days=7) - MICROSECOND, path="/expired"),
@@ -157,3 +174,74 @@ def test_a_change_to_undated_rows_alone_keeps_them(spark, lake, inputs):
     maintenance.bulk_load(lake, as_frame(spark, "events_log", rows), NOW)
     assert column(maintenance.hash_addresses(lake, inputs["tenant_configs"], NOW), "id") == [3]
     assert column(lake.read(LOG), "id") == [1, 2, 3]
+
+
+def outcomes(lake: Lake) -> dict[str, int]:
+    return dict(lake.read(MAINTENANCE_RUNS).select("outcome", "events").collect())
+
+
+def test_retention_records_its_counts_and_does_not_lower_the_bill(spark, loaded):
+    write_tables(Path(loaded.root), tenant_configs=INPUTS["tenant_configs"])
+
+    def billed() -> list:
+        return sorted(column(billing_monthly_usage(spark, loaded.root), "events"))
+
+    before = billed()
+    maintenance.apply_retention(loaded, NOW, 7, 30)
+    assert outcomes(loaded) == {"expired": 1, "archived": 1, "kept": 7}
+    assert billed() == before
+
+
+def test_a_receipt_claims_an_erasure_only_once_the_rows_have_left_storage(
+    spark, loaded, inputs, monkeypatch
+):
+    # From here on, the log counts as the work of an earlier process.
+    monkeypatch.setattr(files, "_own_folders", set())
+    maintenance.erase_subjects(loaded, inputs["subject_requests"], NOW)
+    assert outcomes(loaded) == {"erased": 1, "kept": 7}
+    [folder] = confirm_erasures(loaded, NOW)
+    assert "/erased" in stored_text(folder)
+    receipts = records(loaded.read(ERASURE_RECEIPTS).orderBy("ticket_id"))
+    assert [(row["matching_rows"], row["withdrawn_at"], row["erased_at"]) for row in receipts] == [
+        (matches, NOW, None) for matches in (1, 1, 0, 0)
+    ]
+
+    shutil.rmtree(folder)
+    later = NOW + timedelta(days=1)
+    assert confirm_erasures(loaded, later) == []
+    assert column(loaded.read(ERASURE_RECEIPTS), "erased_at") == [later] * 4
+
+    maintenance.bulk_load(loaded, as_frame(spark, "events_log", EVENTS), NOW)
+    assert "/erased" not in stored_text(loaded.root)
+
+
+def test_an_erasure_covers_raw_requests_and_rejected_children(spark, loaded, inputs):
+    def sent(number: int, visitor: str, host: str = "a.example", **members) -> dict:
+        body = {"eventType": "a", "visitorId": visitor, "path": f"/raw{number}", **members}
+        return request(number, body, host=host)
+
+    cut_off = sent(3, "forget-me")
+    requests = [
+        sent(1, "forget-me"),
+        sent(2, "forget-me", "proxy.example", siteId="a.example", events=["/raw2"]),
+        cut_off | {"body": cut_off["body"][:-1]},
+        sent(4, "forget-me", "other.example", events=[4]),
+        sent(5, "someone else", events=[5]),
+    ]
+    data_dir = write_tables(Path(loaded.root), collect_requests=requests, **INPUTS)
+    validations = ("validate_requests", "validate_child_events")
+    for plan in ("ingest_events", *validations, "stream_drop_resends"):
+        all_plans()[plan](spark, data_dir, lake_dir=loaded.root)
+    all_plans()["erase_data_subjects"](spark, data_dir, lake_dir=loaded.root)
+
+    assert set(re.findall("/raw[0-9]", stored_text(loaded.root))) == {"/raw4", "/raw5"}
+    assert set(column(Lake(spark, loaded.root).read(ERASURE_RECEIPTS), "erased_at")) == {NOW}
+
+
+def test_maintenance_and_an_append_to_the_same_day_both_succeed(spark, loaded, inputs):
+    beside = Lake(spark, loaded.root)
+    arrivals = [as_frame(spark, "events_log", [event(n, created_at=ago(days=3))]) for n in (9, 10)]
+    maintenance.bulk_load(beside, arrivals[0], NOW)
+    maintenance.erase_subjects(loaded, inputs["subject_requests"], NOW)
+    beside.publish(beside.append(LOG, with_log_defaults(arrivals[1], NOW)))
+    assert column(beside.read(LOG), "id") == [1, 2, 3, 4, 5, 7, 8, 9, 10]

@@ -14,6 +14,8 @@ from beaconlake.operators.envelopes import with_envelope
 from beaconlake.operators.records import event_records, with_address
 from beaconlake.plans.catalog import all_plans
 from beaconlake.sources.inputs import read_table
+from beaconlake.sources.lake import Lake
+from beaconlake.sources.stored import LOG, TENANT_LOG
 from tests.tables import NOW
 
 
@@ -34,17 +36,66 @@ def test_recent_reports_read_two_columns_of_recent_days(spark, lake, odd_dir):
     assert "ReadSchema: struct<created_at:timestamp,client_id:string>" in text
 
 
-def test_validation_parses_once_without_python_or_a_shuffle(spark, odd_dir):
-    parsed = with_envelope(read_table(spark, odd_dir, "collect_requests"))
-    text = plan_text(validation.rejected(parsed, validation.storage_rules()))
-    assert (text.count("parseJson"), text.count("Python"), text.count("Exchange")) == (1, 0, 0)
+def steps(rows: DataFrame) -> list[str]:
+    return re.findall(r"^[ :+-]*(?:\*\(\d+\) )?(\w+)", plan_text(rows), re.MULTILINE)
 
 
-def test_building_records_parses_and_redacts_once(spark, odd_dir):
+def exchanges_of(rows: DataFrame, column: str) -> int:
+    """How many shuffles in the plan carry ``column``."""
+
+    def count(node) -> int:
+        carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        return carries + sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return count(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+@pytest.fixture
+def log_writes(monkeypatch) -> list[DataFrame]:
+    """The rows of every write to a log, none of which may ask to be regrouped."""
+    written, write = [], Lake._write
+
+    def watched(lake, table, rows, regroup):
+        if table in (LOG, TENANT_LOG) and not regroup:
+            written.append(rows)
+        return write(lake, table, rows, regroup)
+
+    monkeypatch.setattr(Lake, "_write", watched)
+    return written
+
+
+def test_ordinary_bodies_are_parsed_once_without_python_or_a_shuffle(spark, odd_dir):
     requests = with_address(read_table(spark, odd_dir, "collect_requests"))
-    text = plan_text(event_records(requests.withColumn("client_id", F.lit("acorn"))))
-    assert (text.count("parseJson"), text.count("EvalPython"), text.count("Exchange")) == (1, 1, 0)
-    assert "ArrowEvalPython" in text
+    rejected = validation.rejected(with_envelope(requests), validation.storage_rules())
+    for rows in (rejected, event_records(requests.withColumn("client_id", F.lit("acorn")))):
+        names = steps(rows)
+        ordinary_path = names[: names.index("FileScan")]
+        assert "Union" in ordinary_path and "ArrowEvalPython" not in ordinary_path
+        assert (names.count("ArrowEvalPython"), names.count("Exchange")) == (1, 0)
+        assert plan_text(rows).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("plan", ["ingest_events", "ingest_authorized_private"])
+def test_ingest_shuffles_the_bodies_once(spark, sample_root, log_writes, plan):
+    all_plans()[plan](spark, str(sample_root / "sf0.001"))
+    [events] = log_writes
+    events.collect()
+    final_plan = plan_text(events).partition("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange \w+partitioning", final_plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "plan, shuffles",
+    [("scrub_stored_payloads", 0), ("mark_exported_merge", 1), ("nightly_log_maintenance", 1)],
+)
+def test_maintenance_hardly_moves_payloads_even_without_broadcasts(
+    spark, odd_dir, with_settings, monkeypatch, log_writes, plan, shuffles
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    all_plans()[plan](spark, odd_dir)
+    assert [exchanges_of(rows, "raw_event_data") for rows in log_writes] == [shuffles]
 
 
 @pytest.mark.parametrize(

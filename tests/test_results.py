@@ -18,8 +18,10 @@ TESTED_BY_THEIR_PROPERTIES = {
     "approx_heavy_addresses",
     "approx_latency_quantiles",
     "approx_unique_visitors",
+    "enforce_banner_consent",
     "enforce_consent_and_hipaa",
     "ingest_volume_forecast",
+    "restore_from_backups",
     "session_purchase_model",
 }
 WITH_DERIVED_IDS = ("ingest_events", "ingest_valid_children", "stream_ingest_events")

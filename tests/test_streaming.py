@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 from random import Random
@@ -12,6 +13,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from beaconlake.operators.joins import near_ids_of
 from beaconlake.plans import streams
 from beaconlake.sources.inputs import read_arrivals
 from beaconlake.sources.lake import Lake
@@ -53,7 +55,7 @@ class Feed:
         self.table, self.inbox, self.lake_dir = SOURCES[plan], folder / "inbox", folder / "lake"
         self.inbox.mkdir()
         places = {"inbox": str(self.inbox), "lake_dir": str(self.lake_dir)}
-        self.run = lambda: getattr(streams, plan)(spark, data_dir, **places)
+        self.run = partial(getattr(streams, plan), spark, data_dir, **places)
 
     def deliver(self, rows: list[dict]) -> None:
         number = len(list(self.inbox.iterdir()))
@@ -80,9 +82,6 @@ def after_stops(spark, odd_dir, tmp_path_factory):
         Random(4).shuffle(rows)
         if plan == "stream_rate_limit":
             rows.sort(key=itemgetter("received_at", "access_id"))
-        if plan == "stream_export_hourly":
-            # Rows that are stored later than now cannot have arrived yet.
-            rows = [row for row in rows if not row["created_at"] or row["created_at"] < NOW]
         third = len(rows) // 3
         for part, stop in [(rows[:third], "after"), (rows[third:-third], "before")]:
             feed.deliver(part)
@@ -154,6 +153,36 @@ def test_hourly_export_stopped_between_writing_and_marking_writes_nothing_twice(
     assert sorted(json.loads(line)["id"] for line in lines) == [1, 2, 3]
 
 
+def test_hourly_export_holds_events_back_until_they_are_due(spark, tmp_path):
+    feed = Feed(spark, "stream_export_hourly", str(tmp_path), tmp_path)
+    feed.deliver([event(n, created_at=NOW + timedelta(hours=n)) for n in (-1, 0, 1, 30)])
+    for hours, exported in [(0, 1), (1, 2), (2, 3), (48, 4), (49, 4)]:
+        manifest = feed.run(now=NOW + timedelta(hours=hours))
+        assert column(manifest, "event_count") == [1] * exported
+
+
+@pytest.mark.parametrize("plan", ["stream_session_upsert", "stream_hourly_client_counts"])
+def test_a_batch_of_running_figures_reads_no_history(spark, tmp_path, plan):
+    feed = Feed(spark, plan, str(tmp_path), tmp_path)
+    feed.deliver([event(n, session_id="s", created_at=ago(days=n)) for n in range(1, 41)])
+    feed.run()
+    history = {path: path.read_bytes() for path in feed.lake_dir.glob("*/write=*/*/part-*")}
+    for path in history:
+        path.write_text("made unreadable by the test")
+    feed.deliver([event(41, session_id="s", created_at=ago(days=40))])
+    feed.run()
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert sum(column(feed.run(), "events")) == 41
+
+
+def test_one_late_id_does_not_widen_a_scan_to_all_history(spark):
+    batch = spark.range(999_000, 1_000_000).union(spark.range(7, 8))
+    assert spark.range(1_000_000).where(near_ids_of(batch, "id")).count() == 1001
+    extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "id long")
+    assert extremes.union(batch).where(near_ids_of(extremes, "id")).count() == 2
+
+
 def test_limiter_forgets_all_but_the_last_minute(spark, tmp_path):
     feed = Feed(spark, "stream_rate_limit", str(tmp_path), tmp_path)
     idle = access(0, 0.999999, peer_ip="10.0.0.2")
