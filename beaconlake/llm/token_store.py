@@ -20,7 +20,7 @@ import hashlib
 import json
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from beaconlake.llm import shared_files
+from beaconlake.llm.arrays import slices
 from beaconlake.llm.corpus import bounded_sample, identified_texts
-from beaconlake.llm.tokenizing import ID_TYPE, with_token_ids
+from beaconlake.llm.tokenizing import BATCH_BYTES, ID_TYPE, LibraryEncoder, broadcast_tokenizer
 from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.sizing import shuffle_partitions
 from beaconlake.sources import files
@@ -67,19 +68,18 @@ def write_token_store(
         raise FileExistsError(f"{folder} already holds a token store")
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
     id_type = "<u2" if largest_id < 2**16 else "<u4"
+    encoder = LibraryEncoder(broadcast_tokenizer(spark, tokenizer_path))
+    serialize = partial(_serialized, encoder, end_id, id_type)
 
     short = texts.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES)
     sample = bounded_sample(short, dictionary_documents, "doc_id", "text")
-    sample = with_token_ids(sample, tokenizer_path, end_id).select("token_ids").collect()
-    dictionary = _train_dictionary([_serialized(ids, id_type) for (ids,) in sample])
+    examples = serialize(sample.toArrow()["text"].combine_chunks())
+    dictionary = _train_dictionary([ids.tobytes() for ids in examples])
 
     # Text is smaller than its ids, so it is put in order first.
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    frames = files.materialize(
-        with_token_ids(in_order, tokenizer_path, end_id)
-        .select("doc_id", "token_ids")
-        .mapInArrow(partial(_write_shard, folder, dictionary, id_type), _INDEX)
-    )
+    write = partial(_write_shard, folder, serialize, dictionary)
+    frames = files.materialize(in_order.mapInArrow(write, _INDEX))
     _with_global_starts(frames).write.parquet(f"{folder}/index")
     description = {
         "id_type": id_type,
@@ -112,8 +112,13 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
     )
 
 
-def _serialized(token_ids: bytes, id_type: str) -> bytes:
-    return np.frombuffer(token_ids, ID_TYPE).astype(id_type).tobytes()
+def _serialized(
+    encoder: LibraryEncoder, end_id: int, id_type: str, texts: pa.Array
+) -> Iterator[np.ndarray]:
+    """Each text's ids as they are stored. They are made in the task that writes them."""
+    for part in slices(texts, BATCH_BYTES):
+        for ids in encoder(part):
+            yield np.append(np.frombuffer(ids.as_buffer(), ID_TYPE), end_id).astype(id_type)
 
 
 def _train_dictionary(samples: list[bytes]) -> bytes:
@@ -130,7 +135,7 @@ def _shard_header(dictionary: bytes) -> bytes:
 
 
 def _write_shard(
-    folder: str, dictionary: bytes, id_type: str, batches: Iterator[pa.RecordBatch]
+    folder: str, serialize: Callable, dictionary: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition's shard and yield its index entries, with ``start`` counted within it."""
     if (first := next(batches, None)) is None:
@@ -143,11 +148,10 @@ def _write_shard(
         start, offset = 0, file.write(_shard_header(dictionary))
         for batch in chain([first], batches):
             entries = []
-            for ids in batch["token_ids"]:
-                n_tokens = ids.as_buffer().size // ID_TYPE.itemsize
-                size = file.write(compressor.compress(_serialized(ids.as_buffer(), id_type)))
-                entries.append((start, n_tokens, shard, offset, size))
-                start, offset = start + n_tokens, offset + size
+            for ids in serialize(batch["text"]):
+                size = file.write(compressor.compress(ids.tobytes()))
+                entries.append((start, len(ids), shard, offset, size))
+                start, offset = start + len(ids), offset + size
             names = ["doc_id", "start", "n_tokens", "shard", "offset", "size"]
             yield pa.record_batch([batch["doc_id"], *map(pa.array, zip(*entries))], names)
 

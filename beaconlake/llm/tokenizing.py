@@ -65,7 +65,7 @@ def with_token_ids(
     No special tokens are added, and nothing is truncated or padded. Rows are independent, so ids,
     repeated rows and other columns pass through; a ``token_ids`` column is replaced.
     """
-    encoder = _LibraryEncoder(broadcast_tokenizer(documents.sparkSession, tokenizer_path))
+    encoder = LibraryEncoder(broadcast_tokenizer(documents.sparkSession, tokenizer_path))
     encoded = with_computed(
         documents, whole_text(), "token_ids binary", lambda texts: [encoder(texts)], BATCH_BYTES
     )
@@ -136,8 +136,8 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut).astype(np.int32)
 
 
-class _LibraryEncoder:
-    """Encodes texts in a task; by chunks if the tokenizer is known to give the same ids for them."""
+class LibraryEncoder:
+    """Encodes texts in a task; by chunks if the tokenizer is known to give them the same ids."""
 
     def __init__(self, source: Broadcast):
         definition = json.loads(source.value)
@@ -151,6 +151,10 @@ class _LibraryEncoder:
             and sum(len(token) == 1 for token in model["vocab"]) >= 256
         )
 
+    def __getstate__(self) -> dict:
+        """Tasks build their own tokenizer from the broadcast, even if this one has been used."""
+        return {"_source": self._source, "_by_chunks": self._by_chunks}
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._by_chunks:
             return encode_by_chunks(texts, self._encode_chunks)
