@@ -26,8 +26,8 @@ from beaconlake.llm.shingles import mix
 
 BLOCK_BYTES = 12 * 1024 * 1024
 KEYS_PER_SHARD = 2_000_000
-# With these, about one in a hundred unique keys is taken for repeated.
-DEPTH, COUNTERS_PER_KEY = 3, 4
+# With these, about one in two thousand unique keys is taken for repeated.
+DEPTH, COUNTERS_PER_KEY = 4, 6
 
 _ROW_OVERHEAD_BYTES = 64
 _MAX_COUNT = np.iinfo(np.uint16).max

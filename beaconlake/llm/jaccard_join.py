@@ -2,7 +2,8 @@
 
 1. A corpus-wide sketch (``count_min``) gives the length of every shingle's inverted list. Two
    similar sets must meet on one of the few shortest lists of each, their *prefix*. A document that
-   is alone on all of these is done. Documents with equal sets go on as one.
+   is alone on all of these is done. Documents of one size that differ at most in shingles which no
+   other has, like copies or a template with serial numbers, link alike and go on as one *class*.
 2. Sets that share prefix lists are put into a *home* of bounded size. A large group fills several.
 3. Homes that have a prefix list in common meet in *tiles*, again of bounded size. A tile indexes
    one home and runs a T-occurrence search (``divide_skip``) for each set of the visiting homes.
@@ -10,6 +11,7 @@
    reaches. Connected components join these across tiles.
 
 Every pair that can be similar is judged in exactly one tile. Shingles are compared by 64-bit hash.
+Counting links exactly takes tiles in proportion to the square of the number of classes in a group.
 """
 
 from __future__ import annotations
@@ -49,9 +51,9 @@ def similar_documents(
     links lead to, and ``n_links``, the number of other rows that it is linked with directly.
 
     Case is ignored for A to Z. A text with fewer words than a shingle is one shingle, and a text
-    without words links with nothing. Repeated rows link with each other, and rows with the same id
-    are in one component. A row without an id links with nothing and has no component. Other
-    columns are ignored.
+    without words links with nothing. Repeated rows link with each other, and linked rows with the
+    same id are in one component. A row without an id links with nothing and has no component.
+    Other columns are ignored.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("similarity must be above 0 and at most 1, and a shingle needs a word")
@@ -65,11 +67,13 @@ def similar_documents(
         )
     )
     contenders = profiles.where(F.isnotnull("digest"))
+    overlap = F.col("size") - F.col("unshared")
     classes = materialize(
         contenders.groupBy("digest").agg(
             F.min("set_id").alias("set_id"),
             F.min("doc_id").alias("node"),
             F.count("*").alias("copies"),
+            F.min(_reach(overlap, 2 * F.col("size"), least)).alias("copies_link"),
         )
     )
     sets = profiles.select("set_id", "size", "unshared", "prefix", "text").join(classes, "set_id")
@@ -82,12 +86,13 @@ def similar_documents(
         .join(roots, "node", "left")
         .select(
             "digest",
-            F.coalesce("parent", "node").alias("component_id"),
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+            F.coalesce("parent", "node").alias("root"),
+            (F.expr("if(copies_link, copies - 1, 0)") + F.zeroifnull("links")).alias("n_links"),
         )
     )
     size = F.col("size").alias("n_shingles")
-    linked = contenders.join(verdicts, "digest").select("doc_id", size, "component_id", "n_links")
+    component = F.expr("if(n_links > 0, root, doc_id)").alias("component_id")
+    linked = contenders.join(verdicts, "digest").select("doc_id", size, component, "n_links")
     alone = profiles.where(F.isnull("digest")).select("doc_id", size, "doc_id", F.lit(0))
     return linked.union(alone)
 
@@ -97,15 +102,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each component of :func:`similar_documents` the row with the smallest id.
 
-    Rows keep all their columns. Rows without an id or without words stay. Of rows with the same
-    id, one stays.
+    Rows keep all their columns. Rows without an id or without words stay. An id with several
+    rows stays if any of them does, with each of its different texts once.
     """
     components = similar_documents(documents, shingle_words, similarity)
     affected = materialize(
         components.where(F.isnotnull("doc_id"))
-        .groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays"))
-        .count()
-        .where("NOT stays OR count > 1")
+        .groupBy("doc_id")
+        .agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("n_rows"))
+        .where("NOT stays OR n_rows > 1")
     )
 
     def among(ids: DataFrame, how: str) -> DataFrame:
@@ -113,11 +118,11 @@ def drop_near_duplicates(
         return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
 
     repeated = among(materialize(affected.where("stays")), "left_semi")
-    return among(affected, "left_anti").union(repeated.dropDuplicates(["doc_id"]))
+    return among(affected, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _profiles(block: Block, sets: Hashes, list_lengths: np.ndarray, least: Fraction) -> list:
-    """A row per document: with a ``digest`` if it may link, and more for a block's first copy."""
+    """A row per document: its class's ``digest`` if it may link, and more for a block's first."""
     sizes = np.diff(sets.offsets)
     prefix_sizes = sizes * (least.denominator - least.numerator) // least.denominator + 1
     unshared = run_sums(list_lengths == 1, sets.offsets)
@@ -125,10 +130,10 @@ def _profiles(block: Block, sets: Hashes, list_lengths: np.ndarray, least: Fract
 
     digests, prefixes, seen = [None] * len(sizes), [None] * len(sizes), set()
     for row in np.flatnonzero(has_id & (sizes > 0) & (unshared < prefix_sizes)):
-        digests[row] = xxhash.xxh3_128_digest(sets.of(row))
+        lengths = list_lengths[sets.offsets[row] : sets.offsets[row + 1]]
+        digests[row] = xxhash.xxh3_128_digest(sets.of(row)[lengths > 1], int(sizes[row]))
         if digests[row] not in seen:
             seen.add(digests[row])
-            lengths = list_lengths[sets.offsets[row] : sets.offsets[row + 1]]
             shortest = np.argsort(lengths, kind="stable")[unshared[row] : prefix_sizes[row]]
             prefixes[row] = sets.of(row)[shortest].view(np.int64)
 
@@ -138,6 +143,11 @@ def _profiles(block: Block, sets: Hashes, list_lengths: np.ndarray, least: Fract
     return [block.ids, sizes, digests, set_ids, unshared.astype(np.int32), prefixes, texts]
 
 
+def _reach(overlap: Column, both_sizes: Column, least: Fraction) -> Column:
+    """Whether two sets with this overlap and this sum of sizes are similar enough."""
+    return overlap * (least.numerator + least.denominator) >= both_sizes * least.numerator
+
+
 def _search_tiles(sets: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     entries = sets.select(
         "set_id", "size", "unshared", F.posexplode("prefix").alias("position", "shingle")
@@ -190,13 +200,12 @@ def _tiles(entries: DataFrame, least: Fraction) -> DataFrame:
         F.min("size").alias("size"), F.max("remaining").alias("remaining")
     )
     # From the first shingle that two sets share, enough of both must remain to reach the overlap.
-    reachable = f"""
-        least(guest.remaining, host.remaining) * {least.numerator + least.denominator}
-        >= (guest.size + host.size) * {least.numerator}"""
+    remaining = F.least("guest.remaining", "host.remaining")
     visits = (
         on_list.alias("guest")
         .join(on_list.alias("host"), "shingle")
-        .where(f"(guest.load, guest.home) <= (host.load, host.home) AND {reachable}")
+        .where("(guest.load, guest.home) <= (host.load, host.home)")
+        .where(_reach(remaining, F.col("guest.size") + F.col("host.size"), least))
         .select(F.col("host.home").alias("host"), "guest.home", "guest.load")
         .distinct()
     )

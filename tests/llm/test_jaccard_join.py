@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from beaconlake.llm import queries
+from beaconlake.llm import jaccard_join, queries
 from beaconlake.llm.arrays import offsets_of
 from beaconlake.llm.divide_skip import InvertedIndex
 from beaconlake.llm.jaccard_join import drop_near_duplicates, similar_documents
@@ -72,14 +72,33 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_same_rows(similar_documents(frame, 3, 0.9), expected)
 
 
+def test_a_template_with_serial_numbers_is_searched_as_one_class(spark, monkeypatch):
+    searched, search = [], jaccard_join._search_tiles
+
+    def counting(sets, *parameters):
+        searched.append(sets.count())
+        return search(sets, *parameters)
+
+    monkeypatch.setattr(jaccard_join, "_search_tiles", counting)
+    # Fillings of the long template link with each other, of the middle one only with its original.
+    templates = [f"{prose(n, n)} %s {prose(n + 1, n)}" for n in (60, 45, 44)]
+    texts = [templates[0] % f"serial{n}" for n in range(300)] + [templates[1] % "a b c d"]
+    texts += [template % f"a{n} b{n} c{n} d{n}" for n, template in enumerate(templates[1:] * 100)]
+    rows = list(enumerate(texts + [" ".join((templates[1] % "").split())]))
+    expected = brute_force(rows, 3, 0.9)
+    assert {row["n_links"] for row in expected} == {0, 1, 101, 299}
+    assert_same_rows(similar_documents(documents(spark, rows), 3, 0.9), expected)
+    assert searched[0] < 15
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 300)
     rows = [(5, text), (3, edited(text, 1, 1)), (9, text), (4, prose(2, 50)), (4, prose(2, 50))]
-    rows += [(None, text), (6, None), (7, "")]
+    rows += [(None, text), (6, None), (7, ""), (7, "same id, other text")]
     frame = with_clashes(documents(spark, rows), "stays", "count", "component_id")
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
-    assert column(kept, "doc_id") == [None, 3, 4, 6, 7]
+    assert column(kept, "doc_id") == [None, 3, 4, 6, 7, 7]
 
 
 def test_empty_table(spark):
