@@ -38,7 +38,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a five-word Jaccard similarity of 0.8 or more.
 
-    Rows without an id or without words stay. Of rows with the same id, one stays.
+    Rows without an id or without words stay. Of repeated rows, one stays.
     """
     return jaccard_join.drop_near_duplicates(docs)
 
