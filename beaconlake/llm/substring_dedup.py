@@ -6,8 +6,9 @@
 3. The later occurrences go back to their blocks, where their words are cut out.
 
 In the sketch, a window hashes to its *anchor*: the least hash among its runs of half as many
-words. Equal windows have equal anchors, so the count is never too low and no repeat is lost.
-Neighbouring windows mostly share their anchor, which makes the sketch about 13 times smaller.
+words. Equal windows have equal anchors, so an estimate is never below the number of documents with
+the window, and no repeat is lost. Neighbouring windows mostly share their anchor and are counted
+together, which makes the sketch about 13 times smaller.
 """
 
 from __future__ import annotations
