@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.llm.corpus import whole_text
-from beaconlake.operators.joins import join_null_safe, lookup_side
+from beaconlake.operators.joins import join_null_safe, lookup_side, near_ids_of
 from beaconlake.session import temporary_settings
 from beaconlake.sources.files import materialize, scratch_folder
 from beaconlake.sources.lake import Change, Lake, Table
 from beaconlake.streaming.sink import into_lake
 
-BATCH_BYTES_PER_CORE = 1024**3
-
 # ``other_text`` is null unless a text differs from the first one with its digest.
 LEDGER = Table(
     "seen_documents",
@@ -55,16 +53,23 @@ def sha256(text: Column) -> Column:
 
 
 def start_deduplication(
-    lake: Lake, inbox: str, digest: Callable[[Column], Column] = sha256, **trigger: str
+    lake: Lake,
+    inbox: str,
+    digest: Callable[[Column], Column] = sha256,
+    max_batch_bytes: int | None = None,
+    **trigger: str,
 ) -> StreamingQuery:
     """Enter the documents of the Parquet file or folder ``inbox`` into the ledger of ``lake``.
 
     Without a ``trigger``, the stream takes up the files that are new since its last run and stops.
+    It takes them as one batch unless ``max_batch_bytes`` is given, since each batch reads the files
+    of its hits' originals anew.
     """
     spark = lake.spark
     parent, _, name = inbox.rstrip("/").rpartition("/")
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(_INPUT).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(_INPUT)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # Only as a pattern may a stream's path be a single file.
     texts = _located(reader.parquet(f"{parent or '.'}/{{{name}}}"))
     arrivals = texts.select("doc_id", "locator", digest(F.col("text")).alias("digest"))
@@ -152,8 +157,8 @@ def _verdicts(lake: Lake, batch: DataFrame) -> list[Change]:
     firsts = batch.where(F.isnotnull("first")).select("digest", "first")
     arrivals = materialize(batch.where(F.isnull("first")).drop("first").join(firsts, "digest"))
     is_first = F.col("locator") == F.col("first.locator")
-    hits = arrivals.where(~is_first).select("locator", F.col("first.locator").alias("original"))
-    verdicts = arrivals.join(lookup_side(_false_hits(hits)), "locator", "left").withColumns(
+    false_hits = lookup_side(_false_hits(arrivals.where(~is_first)))
+    verdicts = arrivals.join(false_hits, "locator", "left").withColumns(
         {"first_id": F.col("first.doc_id"), "is_first": is_first}
     )
     return [lake.append(LEDGER, verdicts, regroup=False)]
@@ -161,15 +166,18 @@ def _verdicts(lake: Lake, batch: DataFrame) -> list[Change]:
 
 def _false_hits(hits: DataFrame) -> DataFrame:
     """The ``locator`` and ``other_text`` of the hits whose bytes are not their original's."""
-    wanted = materialize(
-        hits.select(F.explode(F.array("locator", "original")).alias("locator")).distinct()
-    )
+    originals = hits.select("first.doc_id", "first.locator").distinct()
+    wanted = materialize(hits.select("doc_id", "locator").union(originals))
     uris = [uri for (uri,) in wanted.select("locator.file").distinct().collect()]
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
-    stored = _located(hits.sparkSession.read.schema(_INPUT).parquet(*paths)).drop("doc_id")
-    texts = materialize(stored.join(lookup_side(wanted), "locator", "left_semi"))
+    # The ids let the scan skip most row groups of those files when the hits are few.
+    nearby = near_ids_of(wanted.dropna(subset="doc_id"), "doc_id") | F.isnull("doc_id")
+    stored = _located(hits.sparkSession.read.schema(_INPUT).parquet(*paths)).where(nearby)
+    fetched = stored.join(lookup_side(wanted.select("locator")), "locator", "left_semi")
+    texts = materialize(fetched.select("locator", "text"))
     return (
-        hits.join(texts.toDF("locator", "other_text"), "locator")
+        hits.select("locator", F.col("first.locator").alias("original"))
+        .join(texts.toDF("locator", "other_text"), "locator")
         .join(texts.toDF("original", "text"), "original")
         .where(F.col("other_text") != F.col("text"))
         .select("locator", "other_text")

@@ -37,7 +37,7 @@ def test_state_outlives_restarts_and_bytes_overrule_a_colliding_digest(lake, tmp
     for number, rows in enumerate(deliveries):
         pq.write_table(as_table(rows), inbox / f"part [{number}].parquet")
         by_length = exact_dedup.start_deduplication(
-            lake, str(inbox), lambda text: F.length(text).cast("string")
+            lake, str(inbox), lambda text: F.length(text).cast("string"), max_batch_bytes=1
         )
         by_length.awaitTermination()
 
