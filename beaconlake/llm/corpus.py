@@ -67,6 +67,8 @@ def with_computed(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.record_batch(compute(part), schema=fields).to_struct_array()
+            # Workers outlive their tasks, and would otherwise keep their peak memory.
+            pa.default_memory_pool().release_unused()
 
     computed = F.arrow_udf(on_batches, schema)(source)
     # Behind a generator, the optimizer cannot copy the call into later filters.

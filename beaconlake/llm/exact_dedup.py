@@ -35,16 +35,8 @@ LEDGER = Table(
 )
 
 _INPUT = "doc_id long, text string"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
+_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def sha256(text: Column) -> Column:
@@ -81,7 +73,7 @@ def start_deduplication(
     )
     both = arrivals.unionByName(firsts, allowMissingColumns=True)
     writer = into_lake(both, lake, LEDGER.name, partial(_verdicts, lake))
-    with temporary_settings(spark, _STATE_ON_DISK):
+    with temporary_settings(spark, _state_on_disk(spark, runs_once=not trigger)):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -137,6 +129,21 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     return kept.select(*names).toDF(*documents.columns)
 
 
+def _state_on_disk(spark: SparkSession, runs_once: bool) -> dict[str, str]:
+    """The settings of the state store. The session's own tuning takes precedence."""
+    tuning = {
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+        f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
+        # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+        f"{_STORE}.rocksdb.allowFAllocate": "false",
+        # Otherwise the stores would keep their native memory while later jobs need it.
+        f"{_STORE}.unloadOnCommit": str(runs_once).lower(),
+    }
+    chosen = {name: spark.conf.get(name, value) for name, value in tuning.items()}
+    return chosen | {f"{_STORE}.providerClass": _ROCKSDB}
+
+
 def _locator() -> Column:
     # Streams and batch reads spell the empty host of a URI differently.
     file = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))

@@ -70,7 +70,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         words = WordBatch(texts)
         return [model.classifier.probabilities(words.features(model.lexicon)) * (words.n_words > 0)]
 
-    return with_computed(documents, whole_text(), "toxicity double", score, _BATCH_BYTES)
+    return with_computed(documents, whole_text(), "toxicity double", score)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = THRESHOLD) -> DataFrame:
