@@ -1,8 +1,8 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration.
 
-The lexicon behind the densities is learned as well: Spark counts in how many toxic and clean
-training documents each word and stem occurs. A document's own words would flatter it, so the trees
-are fitted on features from lexicons that left the document's fold out. Only the text is scored.
+The lexicon behind the densities is learned as well: Spark counts how often toxic and clean training
+documents mention each word and stem. A document's own words would flatter it, so the trees are
+fitted on features from lexicons that left the document's fold out. Only the text is scored.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ THRESHOLD = 0.5
 # A term's share of toxic documents is judged as if this many average documents had it too.
 _PRIOR_DOCUMENTS = 4
 _MIN_TOXIC_DOCUMENTS, _MIN_WEIGHT = 3, 0.3
-_BATCH_BYTES = 8 * 1024 * 1024
+_TERM_COUNTS = "term string, fold int, toxic_documents double, toxic double, seen double"
+_BATCH_BYTES = 6 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -101,21 +102,24 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     """A lexicon without each fold, and last the one from all folds."""
     prior = sample.agg(F.avg("toxic")).first()[0] or 0.0
 
-    def without(fold: int, count: str) -> Column:
-        return F.sum(F.when(F.col("fold") != fold, F.col(count))).alias(count)
+    def without(fold: int) -> Column:
+        others = F.col("fold") != fold
+        names = ("toxic_documents", "toxic", "seen")
+        return F.struct(*(F.sum(F.when(others, F.col(name))).alias(name) for name in names))
 
-    counts = [F.struct(without(fold, "toxic"), without(fold, "seen")) for fold in range(FOLDS + 1)]
+    counts = list(map(without, range(FOLDS + 1)))
     share = (F.col("toxic") + _PRIOR_DOCUMENTS * prior) / (F.col("seen") + _PRIOR_DOCUMENTS)
     strongest = Window.partitionBy("lexicon").orderBy(F.desc("weight"), "term")
     terms = (
-        sample.mapInArrow(_term_counts, "term string, fold int, toxic long, seen long")
+        sample.mapInArrow(_term_counts, _TERM_COUNTS)
         .groupBy("term")
-        .agg(F.array(*counts).alias("counts"), F.sum("toxic").alias("support"))
+        .agg(F.array(*counts).alias("counts"), F.sum("toxic_documents").alias("support"))
         .where(F.isnotnull("term") & (F.col("support") >= _MIN_TOXIC_DOCUMENTS))
         .select("term", F.posexplode("counts").alias("lexicon", "count"))
         .select("term", "lexicon", "count.*")
         .withColumn("weight", F.try_divide(share - prior, F.lit(1 - prior)))
-        .where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (F.col("weight") >= _MIN_WEIGHT))
+        .where(F.col("toxic_documents") >= _MIN_TOXIC_DOCUMENTS)
+        .where(F.col("weight") >= _MIN_WEIGHT)
         .withColumn("rank", F.row_number().over(strongest))
         .where(F.col("rank") <= MAX_LEXICON_TERMS)
     )
@@ -136,14 +140,16 @@ def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for fold, rows in _by_fold(batches):
         is_toxic = rows["toxic"].to_numpy() == 1
-        for terms, term_of, text_of in WordBatch(rows["text"]).terms_per_text():
+        for terms, term_of, text_of, mentions in WordBatch(rows["text"]).mentions():
             counts = {
                 "term": terms,
                 "fold": np.full(len(terms), fold, np.int32),
-                "toxic": np.bincount(term_of[is_toxic[text_of]], minlength=len(terms)),
-                "seen": np.bincount(term_of, minlength=len(terms)),
+                "toxic_documents": np.bincount(term_of, is_toxic[text_of], len(terms)),
+                "toxic": np.bincount(term_of, is_toxic[text_of] * mentions, len(terms)),
+                "seen": np.bincount(term_of, mentions, len(terms)),
             }
-            yield pa.record_batch(counts)
+            if len(terms):
+                yield pa.record_batch(counts)
 
 
 def _training_rows(

@@ -31,6 +31,7 @@ LOOKALIKES = {"a": "4@", "e": "3", "i": "1!", "o": "0", "s": "5$", "t": "7"}
 
 STEM_LENGTHS = (3, 4, 5, 6)
 STEM_MARK = " *"
+MAX_MENTIONS = 3
 NEAR_WORDS = 5
 STRONG_WEIGHT = 0.7
 
@@ -103,13 +104,22 @@ class WordBatch:
             marks = pc.if_else(pc.greater_equal(lengths, length), STEM_MARK, None)
             yield pc.binary_join_element_wise(stems, marks, "")
 
-    def terms_per_text(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For words and each stem length: the terms, and the distinct pairs of term and text."""
+    def mentions(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+        """For words and each stem length: the terms, and rows of term, text and different words.
+
+        A stem that starts several words of a text says more about it, up to ``MAX_MENTIONS``.
+        """
+
+        def with_text(codes: pa.DictionaryArray, places: np.ndarray | slice) -> np.ndarray:
+            term_of = codes.indices.to_numpy().astype(np.int64)[self.spelling[places]]
+            return term_of << 32 | self.text_of[places]
+
+        words = with_text(self.plain.dictionary_encode(), slice(None))
+        _, first_uses = np.unique(words, return_index=True)
         for terms in (self.plain, *self.stems()):
-            encoded = terms.dictionary_encode(null_encoding="encode")
-            term_of = encoded.indices.to_numpy().astype(np.int64)[self.spelling]
-            pairs = pc.unique(term_of << 32 | self.text_of).to_numpy()
-            yield encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+            codes = terms.dictionary_encode(null_encoding="encode")
+            pairs, uses = np.unique(with_text(codes, first_uses), return_counts=True)
+            yield codes.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(uses, MAX_MENTIONS)
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
         """A row per text with the columns named in ``FEATURES``."""
