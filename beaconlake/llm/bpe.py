@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beaconlake.llm.arrays import changes, from_raw_bytes, offsets_of, raw_bytes
-from beaconlake.llm.corpus import whole_text, with_computed
+from beaconlake.llm.arrays import changes, from_raw_bytes, offsets_of, raw_bytes, slices
+from beaconlake.llm.corpus import SLICE_BYTES, whole_text, with_computed
 from beaconlake.llm.tokenizing import (
     ID_TYPE,
     broadcast_tokenizer,
@@ -88,6 +88,19 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return with_computed(rows, ids, "decoded string", lambda values: [decoder(values)])
 
 
+def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    source = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
+    encoder, decoder = _Encoder(source), _Decoder(source)
+
+    def both(texts: pa.Array) -> list:
+        ids = encoder(texts)
+        return [ids, pa.concat_arrays([decoder(part) for part in slices(ids, SLICE_BYTES)])]
+
+    schema = "token_ids binary, decoded string"
+    return with_computed(documents, whole_text(), schema, both, BATCH_BYTES)
+
+
 class MergeTable:
     """The merges of a vocabulary: which pair of ids has which rank, and what it becomes."""
 

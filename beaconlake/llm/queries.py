@@ -74,8 +74,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document with the vocabulary that marks word ends."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
