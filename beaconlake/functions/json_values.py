@@ -21,11 +21,12 @@ STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 # Spark follows variants by recursion, so that some 900 levels can overflow an executor's stack. Its
 # parser also refuses numbers of 1,000 digits and keys of 50,000 characters.
-VARIANT_DEPTH, VARIANT_DIGITS, VARIANT_KEY_BYTES = 100, 320, 20_000
+VARIANT_DEPTH, VARIANT_DIGITS, VARIANT_KEY_LENGTH = 100, 320, 20_000
 
 # Numbers that a variant may round or spell differently, and escapes of halves of characters.
 _UNUSUAL_NUMBER = r"[:,\[]\s*+-?+(?:[0-9.]{21}|[0-9.]++[eE]|[0-9]{8,}+\.0|0\.0000)"
 _SURROGATE = r"\\u[dD][89a-fA-F]"
+_ENORMOUS_TEXT = rf'(?:[^"\\]|\\.){{{VARIANT_KEY_LENGTH},}}+'
 
 
 def object_type(names: Iterable[str]) -> StructType:
@@ -92,7 +93,7 @@ def nests_within(text: Column, levels: int) -> Column:
 def exceeds_variant(text: Column) -> Column:
     """True for all JSON text that a variant cannot hold or give back exactly, and a little more."""
     return (
-        (F.octet_length(text) > VARIANT_KEY_BYTES)
+        _has_enormous_string(text)
         | (text.contains("\\u") & text.rlike(_SURROGATE))
         | text.rlike(_UNUSUAL_NUMBER)
         | ~nests_within(text, VARIANT_DEPTH)
@@ -105,14 +106,13 @@ def outline(valid_json: Column) -> Column:
     Only what no variant can hold differs: objects and lists below ``VARIANT_DEPTH`` are emptied,
     enormous keys are blanked, and numbers lose the digits that are beyond any double.
     """
-    long_key = rf'(")(?:[^"\\]|\\.){{{VARIANT_KEY_BYTES},}}+(")(?=\s*+:)'
+    long_key = rf'("){_ENORMOUS_TEXT}(")(?=\s*+:)'
     long_number = f"([0-9]{{{VARIANT_DIGITS}}})[0-9]++"
     pattern = f"{long_key}|({STRING_TOKEN})|{long_number}"
     shortened = F.regexp_replace(_upper_levels(valid_json), pattern, "$1$2$3$4")
-    size = F.octet_length(valid_json)
-    fits = nests_within(valid_json, VARIANT_DEPTH) & (
-        (size < 3 * VARIANT_DIGITS) | ((size <= VARIANT_KEY_BYTES) & ~valid_json.rlike(long_number))
-    )
+    could_be_long = F.octet_length(valid_json) > 3 * VARIANT_DIGITS
+    too_long = could_be_long & (valid_json.rlike(long_number) | _has_enormous_string(valid_json))
+    fits = nests_within(valid_json, VARIANT_DEPTH) & ~too_long
     return F.when(fits, valid_json).otherwise(shortened)
 
 
@@ -159,6 +159,10 @@ def contains(value: Column, pattern: Any) -> Column:
     return _equals_number(value, pattern)
 
 
+def _has_enormous_string(text: Column) -> Column:
+    return (F.octet_length(text) > VARIANT_KEY_LENGTH) & text.rlike(rf'"(?<!\\"){_ENORMOUS_TEXT}')
+
+
 def _upper_levels(text: Column) -> Column:
     """``text`` with nothing between the brackets of the first level that is too deep."""
     up_to_bracket = rf'(?:{STRING_TOKEN}|[^"\[\]{{}}]++)*+[\[\]{{}}]?'
