@@ -184,7 +184,8 @@ def rewrite(
     counted = patches.groupBy(place).agg(*tallies, F.count_if(~kept).alias("deleted")).collect()
     counts = {outcome: sum(row[outcome] for row in counted) for outcome in [*flags, "deleted"]}
     deleted = counts.pop("deleted")
-    counts["kept"] = lake.read(table).count() - deleted
+    sizes = dict(lake.read(table).groupBy(place).count().collect())
+    counts["kept"] = sum(sizes.values()) - deleted
     changes = [*also, _record_run(lake, job, now, counts)]
     if deleted:
         # Otherwise a reload, or a redelivery of the request, would bring the events back.
@@ -195,7 +196,7 @@ def rewrite(
         survivors = redo(rows) if redo else lifecycle.patched(rows, patches, place, columns)
         changes.append(lake.replace(table, survivors, touched, regroup=False))
         # The old files are about to go, so the two passes have to agree.
-        if lake.staged(changes[-1]).count() != rows.count() - deleted:
+        if lake.staged(changes[-1]).count() != sum(map(sizes.get, touched)) - deleted:
             raise RuntimeError(f"{job} wrote other rows than it counted; nothing was published")
     lake.publish(*changes, notes=erasure.NO_FOLDERS_NOTED if "erased" in deletes else None)
     return patches
