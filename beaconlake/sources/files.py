@@ -79,6 +79,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def new_folder(prefix: str) -> str:
     """An unused path that starts with ``prefix``, which this process may later discard."""
     path = f"{prefix}{uuid.uuid4().hex}"

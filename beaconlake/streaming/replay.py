@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from beaconlake.sources.files import scratch_folder, scratch_scope
+from beaconlake.sources import files
 from beaconlake.sources.inputs import read_arrivals
 
 # The column that tells when a row of each table came to be.
@@ -34,9 +34,11 @@ def replay(rows: DataFrame, table: str, stream: Stream, deliveries: int) -> None
     shares = [index / deliveries for index in range(1, deliveries + 1)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)[:-1]
     number = sum((F.when(arrival >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    with scratch_scope(spark):
-        inbox = scratch_folder(spark, "inbox")
+    with files.scratch_scope(spark):
+        inbox = files.scratch_folder(spark, "inbox")
+        rows.withColumn("waiting", number).write.partitionBy("waiting").parquet(inbox)
         for index in range(len(cuts) + 1):
-            rows.where(number == index).write.mode("append").parquet(inbox)
-            writer = stream(read_arrivals(spark, inbox, table))
+            if files.exists(spark, f"{inbox}/waiting={index}"):
+                files.move(spark, f"{inbox}/waiting={index}", f"{inbox}/arrived-{index}")
+            writer = stream(read_arrivals(spark, f"{inbox}/arrived-*", table))
             writer.trigger(availableNow=True).start().awaitTermination()
