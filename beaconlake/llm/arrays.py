@@ -6,12 +6,15 @@ up to ``offsets[i + 1]``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an array of strings or binaries, without a copy, and their offsets."""
@@ -35,6 +38,26 @@ def slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     return (values[rows] for rows in even_parts(raw_bytes(values)[1], max_bytes))
 
 
+def resized(batches: Iterable[Batch], min_bytes: int) -> Iterator[Batch]:
+    """Regroup arrays, or batches with a ``text``, into parts of ``min_bytes`` to twice that."""
+    waiting: list[Batch] = []
+
+    def joined() -> Batch:
+        concat = pa.concat_arrays if isinstance(waiting[0], pa.Array) else pa.concat_batches
+        whole = concat(waiting)
+        waiting.clear()
+        return whole
+
+    for batch in batches:
+        texts = batch if isinstance(batch, pa.Array) else batch["text"]
+        for rows in even_parts(raw_bytes(texts)[1], min_bytes):
+            waiting.append(batch[rows])
+            if sum(part.nbytes for part in waiting) >= min_bytes:
+                yield joined()
+    if waiting:
+        yield joined()
+
+
 def even_parts(offsets: np.ndarray, size: int) -> list[slice]:
     """Divide the runs into consecutive parts of about ``size`` values at most."""
     marks = np.linspace(0, offsets[-1], -(-int(offsets[-1]) // size), endpoint=False)

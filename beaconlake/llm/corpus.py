@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from beaconlake.llm.arrays import slices
+from beaconlake.llm.arrays import resized
 from beaconlake.session import configure
 
 # Small enough that the arrays derived from one slice of text stay in the processor's cache.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# The JVM holds several copies of a batch outside its heap while it passes it to Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+_ROWS_PER_RESULT = 1000
+
 
 def table_path(data_dir: str, table: str) -> str:
     """The Parquet file or folder of ``documents``, ``labels`` or ``pages``."""
@@ -34,7 +38,14 @@ def whole_text(column: str = "text") -> Column:
 
 def identified_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working column."""
-    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return small_batches(documents).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after telling their session to send Python small batches, unless it has a size."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -64,15 +75,18 @@ def with_computed(
     fields = arrow_schema(schema)
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch, slice_bytes):
-                yield pa.record_batch(compute(part), schema=fields).to_struct_array()
+        for part in resized(batches, slice_bytes):
+            result = pa.record_batch(compute(part), schema=fields).to_struct_array()
+            for start in range(0, len(result), _ROWS_PER_RESULT):
+                yield result[start : start + _ROWS_PER_RESULT]
             # Workers outlive their tasks, and would otherwise keep their peak memory.
+            del part, result
             pa.default_memory_pool().release_unused()
 
     computed = F.arrow_udf(on_batches, schema)(source)
     # Behind a generator, the optimizer cannot copy the call into later filters.
-    return rows.select(*columns_except(rows, fields.names), F.inline(F.array(computed)))
+    added = F.inline(F.array(computed))
+    return small_batches(rows).select(*columns_except(rows, fields.names), added)
 
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:

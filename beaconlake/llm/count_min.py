@@ -24,8 +24,8 @@ from beaconlake.llm.arrays import changes, from_raw_bytes, raw_bytes
 from beaconlake.llm.corpus import arrow_schema, identified_texts
 from beaconlake.llm.shingles import mix
 
-BLOCK_BYTES = 12 * 1024 * 1024
-KEYS_PER_SHARD = 2_000_000
+BLOCK_BYTES = 8 * 1024 * 1024
+KEYS_PER_SHARD = 1_500_000
 # With these, about one in two thousand unique keys is taken for repeated.
 DEPTH, COUNTERS_PER_KEY = 4, 6
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from beaconlake.llm import shared_files
-from beaconlake.llm.arrays import slices
+from beaconlake.llm.arrays import resized
 from beaconlake.llm.corpus import bounded_sample, identified_texts
 from beaconlake.llm.tokenizing import BATCH_BYTES, ID_TYPE, LibraryEncoder, broadcast_tokenizer
 from beaconlake.operators.joins import lookup_side
@@ -116,9 +116,8 @@ def _serialized(
     encoder: LibraryEncoder, end_id: int, id_type: str, texts: pa.Array
 ) -> Iterator[np.ndarray]:
     """Each text's ids as they are stored. They are made in the task that writes them."""
-    for part in slices(texts, BATCH_BYTES):
-        for ids in encoder(part):
-            yield np.append(np.frombuffer(ids.as_buffer(), ID_TYPE), end_id).astype(id_type)
+    for ids in encoder(texts):
+        yield np.append(np.frombuffer(ids.as_buffer(), ID_TYPE), end_id).astype(id_type)
 
 
 def _train_dictionary(samples: list[bytes]) -> bytes:
@@ -146,7 +145,7 @@ def _write_shard(
     )
     with shared_files.open_output(f"{folder}/shards/{shard}") as file:
         start, offset = 0, file.write(_shard_header(dictionary))
-        for batch in chain([first], batches):
+        for batch in resized(chain([first], batches), BATCH_BYTES):
             entries = []
             for ids in serialize(batch["text"]):
                 size = file.write(compressor.compress(ids.tobytes()))

@@ -20,16 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beaconlake.llm.arrays import from_raw_bytes, offsets_of, raw_bytes
+from beaconlake.llm.arrays import from_raw_bytes, offsets_of, raw_bytes, slices
 from beaconlake.llm.corpus import whole_text, with_computed
 
 ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 # The more text is taken at once, the more often its words repeat.
-BATCH_BYTES = 20 * 1024 * 1024
+BATCH_BYTES = 18 * 1024 * 1024
 
 _CHUNKS_PER_CALL, _CALLS_PER_BATCH = 256, 256
-_SCAN_BYTES = 256 * 1024
+_SCAN_BYTES = 512 * 1024
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -91,11 +91,19 @@ def as_id_array(token_ids: Column) -> Column:
 
 def encode_by_chunks(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Cut ``texts`` into word-like chunks, ``encode`` the distinct ones, and join the ids again."""
-    data, bounds = raw_bytes(texts)
-    cuts = _cuts(data, bounds)
-    chunks = from_raw_bytes(data, cuts, pa.string()).dictionary_encode()
-    ids, offsets = raw_bytes(encode(chunks.dictionary).take(chunks.indices))
-    return from_raw_bytes(ids, offsets[np.searchsorted(cuts, bounds)], pa.binary())
+    parts, first_chunks = [], []
+    for part in slices(texts, _SCAN_BYTES):
+        data, bounds = raw_bytes(part)
+        cuts = _cuts(data, bounds)
+        parts.append(from_raw_bytes(data, np.append(cuts, cuts[-1]), pa.string()))
+        first_chunks.append(np.searchsorted(cuts, bounds))
+    # The parts share one dictionary. Each ends in an empty chunk, as Arrow drops empty parts.
+    parts = pa.chunked_array(parts, pa.string()).dictionary_encode().chunks
+    of_chunk, encoded = encode(parts[0].dictionary) if parts else None, []
+    for part, firsts in zip(parts, first_chunks, strict=True):
+        ids, offsets = raw_bytes(of_chunk.take(part.indices))
+        encoded.append(from_raw_bytes(ids, offsets[firsts], pa.binary()))
+    return pa.chunked_array(encoded, pa.binary()).combine_chunks()
 
 
 def splits_like_bytes(definition: dict) -> bool:
@@ -121,15 +129,12 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     That is before a space and around a line break that a solid character follows, and between a
     letter and punctuation.
     """
+    here, following = data[:-1], data[1:]
+    before_solid = _SOLID.take(following)
+    line_break = (here == 0x0A) & before_solid
     is_cut = np.zeros(len(data) + 1, bool)
-    for start in range(0, len(data), _SCAN_BYTES):
-        part = data[start : start + _SCAN_BYTES + 1]
-        here, following = part[:-1], part[1:]
-        before_solid = _SOLID.take(following)
-        line_break = (here == 0x0A) & before_solid
-        word_end = _LETTER.take(here) & _PUNCTUATION.take(following)
-        is_cut[start : start + len(here)] |= line_break | ((here == 0x20) & before_solid)
-        is_cut[start + 1 : start + len(part)] |= line_break | word_end
+    is_cut[:-2] = line_break | ((here == 0x20) & before_solid)
+    is_cut[1:-1] |= line_break | (_LETTER.take(here) & _PUNCTUATION.take(following))
     # What follows a text's last byte belongs to the next text and says nothing.
     is_cut[bounds - 1] = False
     is_cut[bounds] = True

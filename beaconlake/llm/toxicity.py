@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconlake.llm.arrays import even_parts, raw_bytes
+from beaconlake.llm.arrays import raw_bytes, resized
 from beaconlake.llm.boosting import FOLDS, Classifier, fit_classifier
 from beaconlake.llm.corpus import bounded_sample, identified_texts, whole_text, with_computed
 from beaconlake.llm.toxicity_features import FEATURES, Lexicon, WordBatch
@@ -31,7 +31,7 @@ THRESHOLD = 0.5
 _PRIOR_DOCUMENTS = 4
 _MIN_TOXIC_DOCUMENTS, _MIN_WEIGHT = 3, 0.3
 _TERM_COUNTS = "term string, fold int, toxic_documents double, toxic double, seen double"
-_BATCH_BYTES = 6 * 1024 * 1024
+_BATCH_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -130,11 +130,9 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
 
 
 def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
+    for batch in resized(batches, _BATCH_BYTES):
         for fold in batch["fold"].unique().to_pylist():
-            rows = batch.filter(pc.equal(batch["fold"], fold))
-            for part in even_parts(raw_bytes(rows["text"])[1], _BATCH_BYTES):
-                yield fold, rows[part]
+            yield fold, batch.filter(pc.equal(batch["fold"], fold))
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.llm import shared_files
-from beaconlake.llm.corpus import arrow_schema, whole_text
+from beaconlake.llm.corpus import arrow_schema, small_batches, whole_text
 from beaconlake.operators.joins import lookup_side
 from beaconlake.sources import files
 from beaconlake.sources.lake import no_rows
@@ -64,7 +64,7 @@ def write_archives(
     null ``html`` is empty, a missing url is ``about:blank``, and a page without an id is never
     revisited. Only the returned files count, since a repeated task may leave others.
     """
-    rows = pages.select(
+    rows = small_batches(pages).select(
         F.col("page_id").cast("long"),
         F.coalesce(F.nullif(whole_text("url"), F.lit("")), F.lit("about:blank")).alias("url"),
         whole_text("html").cast("binary").alias("payload"),
