@@ -68,9 +68,11 @@ def with_exact_texts(rows: DataFrame, envelope: str, *, redact: bool = False) ->
     is not JSON, the list is empty. ``redact`` first redacts the data of envelope and children.
     """
     needs_python, walked = _walk(envelope, redact)
-    in_python = rows.where(needs_python).withColumn("exact", computed_once(walked))
+    # As a computed column, the test is not pushed below a shuffle that spreads the work.
+    tested = rows.withColumn("exact", computed_once(needs_python))
+    in_jvm = tested.where(~F.col("exact")).withColumn("exact", F.lit(None).cast(_EXACT))
+    in_python = tested.where("exact").withColumn("exact", computed_once(walked))
     changed = {envelope: F.coalesce("exact.redacted", envelope), "exact": F.col("exact.events")}
-    in_jvm = rows.where(~needs_python).withColumn("exact", F.lit(None).cast(_EXACT))
     return in_jvm.union(in_python.withColumns(changed))
 
 

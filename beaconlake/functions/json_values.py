@@ -6,7 +6,7 @@ members all the time, so the accessors here give null unless the JSON type is th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 from operator import and_
 from typing import Any
@@ -21,7 +21,7 @@ STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 # Spark follows variants by recursion, so that some 900 levels can overflow an executor's stack. Its
 # parser also refuses numbers of 1,000 digits and keys of 50,000 characters.
-VARIANT_DEPTH, VARIANT_DIGITS, VARIANT_KEY_LENGTH = 100, 320, 20_000
+VARIANT_DEPTH, VARIANT_DIGITS, VARIANT_KEY_LENGTH = 300, 320, 20_000
 
 # Numbers that a variant may round or spell differently, and escapes of halves of characters.
 _UNUSUAL_NUMBER = r"[:,\[]\s*+-?+(?:[0-9.]{21}|[0-9.]++[eE]|[0-9]{8,}+\.0|0\.0000)"
@@ -112,10 +112,27 @@ def outline(valid_json: Column) -> Column:
     shortened = F.regexp_replace(_upper_levels(valid_json), pattern, "$1$2$3$4")
     could_be_long = F.octet_length(valid_json) > 3 * VARIANT_DIGITS
     too_long = could_be_long & (valid_json.rlike(long_number) | _has_enormous_string(valid_json))
-    fits = nests_within(valid_json, VARIANT_DEPTH) & ~too_long
+    could_be_deep = F.octet_length(valid_json) > 2 * VARIANT_DEPTH
+    fits = ~could_be_deep | (nests_within(valid_json, VARIANT_DEPTH) & ~too_long)
     return F.when(fits, valid_json).otherwise(shortened)
 
 
+def object_member(compact_json: Column, name: str) -> Column:
+    """The exact JSON text of a top-level member that is an object or null."""
+
+    def encloses_it(outside: Column, token: Column, found: Column) -> Column:
+        opens_it = token.endswith(f',"{name}":{{') | (token == f'"{name}":{{')
+        return (outside == 1) & (opens_it | (F.size(found) == 1))
+
+    cut_out = _with_brackets(
+        compact_json, encloses_it, lambda at: _from_to(compact_json, F.get(at, 0), F.get(at, 1))
+    )
+    parsed = F.try_variant_get(F.parse_json(keep_fractions(compact_json)), f"$.{name}", "variant")
+    # ``as_json`` would name the parse three times, and a branch shares nothing that is repeated.
+    respelled = F.get(F.array_remove(F.array(F.to_json(parsed)), "null"), 0)
+    return F.when(exceeds_variant(compact_json), cut_out).otherwise(respelled)
+
+
 def keep_fractions(text: Column) -> Column:
     """Respell ``20.0`` as ``20.0e0`` in JSON text, as a variant would otherwise make it ``20``."""
     zero_fraction = r"\.0++(?=\s*+(?:[,}\]]|\z))"
@@ -165,28 +182,44 @@ def _has_enormous_string(text: Column) -> Column:
 
 def _upper_levels(text: Column) -> Column:
     """``text`` with nothing between the brackets of the first level that is too deep."""
-    up_to_bracket = rf'(?:{STRING_TOKEN}|[^"\[\]{{}}]++)*+[\[\]{{}}]?'
 
-    def state(depth: Column, read: Column, cuts: Column) -> Column:
-        return F.struct(depth.alias("depth"), read.alias("read"), cuts.alias("cuts"))
+    def kept_parts(brackets: Column) -> Column:
+        cuts = F.concat(F.array(F.lit(1)), brackets, F.array(F.length(text)))
+
+        def part(start: Column, index: Column) -> Column:
+            return F.when(index % 2 == 0, _from_to(text, start, F.get(cuts, index + 1)))
+
+        return F.array_join(F.transform(cuts, part), "")
+
+    return _with_brackets(text, lambda outside, *_: outside == VARIANT_DEPTH, kept_parts)
+
+
+def _with_brackets(
+    text: Column, wanted: Callable[..., Column], finish: Callable[[Column], Column]
+) -> Column:
+    """What ``finish`` makes of the positions of the ``wanted`` brackets of valid JSON text.
+
+    ``wanted`` sees how many levels enclose a bracket, the text from the bracket before up to this
+    one, and the positions so far.
+    """
+
+    def state(depth: Column, read: Column, found: Column) -> Column:
+        return F.struct(depth.alias("depth"), read.alias("read"), found.alias("found"))
 
     def step(before: Column, token: Column) -> Column:
         opens, read = F.right(token, F.lit(1)).isin("{", "["), before["read"] + F.length(token)
-        depth = before["depth"] + F.when(opens, 1).otherwise(-1)
-        crosses = F.least(depth, before["depth"]) == VARIANT_DEPTH
-        cut = F.array(F.when(opens, read + 1).otherwise(read))
-        cuts = F.when(crosses, F.concat(before["cuts"], cut)).otherwise(before["cuts"])
-        return state(depth, read, cuts)
+        depth, found = before["depth"] + F.when(opens, 1).otherwise(-1), before["found"]
+        is_wanted = wanted(F.least(depth, before["depth"]), token, found)
+        return state(depth, read, F.when(is_wanted, F.array_append(found, read)).otherwise(found))
 
-    def kept_parts(final: Column) -> Column:
-        def part(start: Column, index: Column) -> Column:
-            end = F.coalesce(F.get(final["cuts"], index + 1), final["read"] + 1)
-            return F.when(index % 2 == 0, F.substring(text, start, end - start))
+    up_to_bracket = F.lit(rf'(?:{STRING_TOKEN}|[^"\[\]{{}}]++)*+[\[\]{{}}]?')
+    start = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    tokens = F.regexp_extract_all(text, up_to_bracket, 0)
+    return F.aggregate(tokens, start, step, lambda final: finish(final["found"]))
 
-        return F.array_join(F.transform(final["cuts"], part), "")
 
-    tokens = F.regexp_extract_all(text, F.lit(up_to_bracket), 0)
-    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array(F.lit(1))), step, kept_parts)
+def _from_to(text: Column, first: Column, last: Column) -> Column:
+    return F.substring(text, first, last - first + 1)
 
 
 def _bare_text(value: Column) -> Column:

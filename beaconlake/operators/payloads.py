@@ -16,6 +16,7 @@ from beaconlake.functions.json_values import (
     contains,
     exceeds_variant,
     is_object,
+    nests_within,
     object_type,
     outline,
 )
@@ -23,6 +24,9 @@ from beaconlake.functions.numbers import percent
 from beaconlake.operators.joins import lookup_side
 from beaconlake.sources.files import materialize
 
+# Describing a much deeper value overflows the JVM's stack.
+_MAX_SHAPE_DEPTH = 100
+
 
 @cache
 def parsed_payload() -> Column:
@@ -56,7 +60,8 @@ def schema_profile(log: DataFrame) -> DataFrame:
     be walked. A payload that a variant cannot describe counts as a shape of its own.
     """
     payload = F.col("raw_event_data")
-    shape = F.when(~exceeds_variant(payload), F.schema_of_variant("data"))
+    describable = nests_within(payload, _MAX_SHAPE_DEPTH) & ~exceeds_variant(payload)
+    shape = F.when(describable, F.schema_of_variant("data"))
     shapes = materialize(
         log.withColumn("data", computed_once(event_data()))
         .where(is_object(F.col("data")))

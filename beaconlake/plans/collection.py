@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake.functions.json_trees import with_exact_texts
-from beaconlake.functions.json_values import as_json, keep_fractions
+from beaconlake.functions.json_values import object_member
 from beaconlake.functions.web import host_domain
 from beaconlake.jobs import ingest
 from beaconlake.jobs.delivery import CLIENT
@@ -201,13 +200,11 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingested_events(lake: Lake) -> DataFrame:
     """The log's rows that came from requests, each with its redacted ``event_data``."""
     log = lake.read(stored.LOG).where(F.isnotnull("request_id"))
-    payload = F.parse_json(keep_fractions(F.col("raw_event_data")))
-    data = F.when(F.isnull("exact"), as_json(F.try_variant_get(payload, "$.eventData", "variant")))
-    return with_exact_texts(log, "raw_event_data").select(
+    return log.select(
         *("request_id", "seq", "event_id", "batch_id", "event_type"),
         *("session_id", "visitor_id", "site_id", "event_ts", "url", "path"),
         *("user_agent", "ip_address", "client_id", "created_at"),
-        data.otherwise(envelopes.exact(0)["members"]["eventData"]).alias("event_data"),
+        object_member(F.col("raw_event_data"), "eventData").alias("event_data"),
     )
 
 

@@ -15,7 +15,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from beaconlake.functions import json_text
-from beaconlake.functions.json_values import outline
+from beaconlake.functions.json_values import VARIANT_DEPTH, outline
 from beaconlake.plans.catalog import all_plans
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import LOG
@@ -72,10 +72,10 @@ def test_what_is_not_strict_json_is_refused_at_any_depth(depth, broken):
 
 def test_an_outline_changes_only_what_no_variant_can_hold(spark):
     usual = '{"a":["]}","' + "1" * 2000 + '",1e5]}'
-    cut = nested(99, "{}")
+    cut = nested(VARIANT_DEPTH - 1, "{}")
     outlines = {
         usual: usual,
-        f'["é😀",{nested(150)},{nested(100, "1")},2]': f'["é😀",{cut},{cut},2]',
+        f'["é😀",{nested(450)},{nested(VARIANT_DEPTH, "1")},2]': f'["é😀",{cut},{cut},2]',
         f'{{"{"k" * 60_000}":{"7" * 1200}}}': f'{{"":{"7" * 320}}}',
     }
     assert evaluate(spark, outline, list(outlines)) == list(outlines.values())
@@ -128,7 +128,8 @@ def test_the_size_limit_does_not_depend_on_how_the_jvm_spells_numbers(spark, tmp
 
 
 def test_no_stored_payload_stops_an_export_or_drops_out_of_a_report(spark, tmp_path):
-    extras = [*VALUES, nested(1100, "1"), f'{{"{"k" * 60_000}":1}}']
+    deep = [nested(depth, "1") for depth in (VARIANT_DEPTH - 2, 1100)]
+    extras = [*VALUES, *deep, f'{{"{"k" * 60_000}":1}}']
     payloads = [envelope(f'{{"x":{extra},"depth":50}}', ',"events":[1]') for extra in extras]
     log = [
         event(n, raw_event_data=text, event_type="scroll", session_id=str(n))
@@ -144,4 +145,4 @@ def test_no_stored_payload_stops_an_export_or_drops_out_of_a_report(spark, tmp_p
     assert run(spark, "scroll_depth_milestones", data_dir)[0]["reached_50"] == len(log)
     paths = run(spark, "payload_schema_profile", data_dir)
     profile = {row["key_path"]: row["events"] for row in paths}
-    assert (profile["depth"], profile["x" + "." * 1100], profile["x." + "k" * 60_000]) == (8, 1, 1)
+    assert (profile["depth"], profile["x" + "." * 1100], profile["x." + "k" * 60_000]) == (9, 1, 1)
