@@ -20,6 +20,6 @@ def test_required_settings_are_enforced_but_a_users_tuning_is_kept(spark):
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps([json_trees._redact_envelope, rate_replay.pack, rate_replay.replay])
+    shipped = cloudpickle.dumps([json_trees._walk_envelope, rate_replay.pack, rate_replay.replay])
     script = "import pickle, sys; sys.modules['beaconlake'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
