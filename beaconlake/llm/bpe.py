@@ -29,9 +29,9 @@ from beaconlake.llm.arrays import changes, from_raw_bytes, offsets_of, raw_bytes
 from beaconlake.llm.corpus import SLICE_BYTES, whole_text, with_computed
 from beaconlake.llm.tokenizing import (
     ID_TYPE,
-    broadcast_tokenizer,
     chunks_keep_added_tokens,
     encode_by_chunks,
+    read_tokenizer,
     splits_like_bytes,
 )
 
@@ -71,7 +71,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     rows and other columns pass through; a ``token_ids`` column is replaced. A tokenizer with
     options that this does not reproduce raises ``ValueError``.
     """
-    encoder = _Encoder(broadcast_tokenizer(documents.sparkSession, tokenizer_path))
+    encoder = _Encoder(_broadcast(documents, tokenizer_path))
     return with_computed(
         documents, whole_text(), "token_ids binary", lambda texts: [encoder(texts)], BATCH_BYTES
     )
@@ -83,14 +83,14 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     Null counts as no ids, and ids outside the vocabulary are skipped. Other columns pass through;
     a ``decoded`` column is replaced.
     """
-    decoder = _Decoder(broadcast_tokenizer(rows.sparkSession, tokenizer_path))
+    decoder = _Decoder(_broadcast(rows, tokenizer_path))
     ids = F.coalesce("token_ids", F.lit(b""))
     return with_computed(rows, ids, "decoded string", lambda values: [decoder(values)])
 
 
 def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
-    source = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
+    source = _broadcast(documents, tokenizer_path)
     encoder, decoder = _Encoder(source), _Decoder(source)
 
     def both(texts: pa.Array) -> list:
@@ -300,6 +300,10 @@ class _Decoder:
         return pa.array(map(spelled.get, range(max(tokens) + 2)), pa.binary())
 
 
+def _broadcast(rows: DataFrame, tokenizer_path: str) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+
 def _splits_into_words(definition: dict) -> bool:
     normalizers = (definition["normalizer"] or {}).get("normalizers")
     splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers")

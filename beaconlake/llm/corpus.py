@@ -79,9 +79,7 @@ def with_computed(
             result = pa.record_batch(compute(part), schema=fields).to_struct_array()
             for start in range(0, len(result), _ROWS_PER_RESULT):
                 yield result[start : start + _ROWS_PER_RESULT]
-            # Workers outlive their tasks, and would otherwise keep their peak memory.
             del part, result
-            pa.default_memory_pool().release_unused()
 
     computed = F.arrow_udf(on_batches, schema)(source)
     # Behind a generator, the optimizer cannot copy the call into later filters.

@@ -30,12 +30,11 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from beaconlake.llm import shared_files
 from beaconlake.llm.arrays import resized
 from beaconlake.llm.corpus import bounded_sample, identified_texts
-from beaconlake.llm.tokenizing import BATCH_BYTES, ID_TYPE, LibraryEncoder, broadcast_tokenizer
+from beaconlake.llm.tokenizing import BATCH_BYTES, ID_TYPE, LibraryEncoder
 from beaconlake.operators.joins import lookup_side
 from beaconlake.operators.sizing import shuffle_partitions
 from beaconlake.sources import files
@@ -66,9 +65,8 @@ def write_token_store(
     folder = files.qualified(spark, folder)
     if files.exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds a token store")
-    largest_id = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
-    id_type = "<u2" if largest_id < 2**16 else "<u4"
-    encoder = LibraryEncoder(broadcast_tokenizer(spark, tokenizer_path))
+    encoder = LibraryEncoder(spark, tokenizer_path)
+    id_type = "<u2" if max(end_id, encoder.largest_id) < 2**16 else "<u4"
     serialize = partial(_serialized, encoder, end_id, id_type)
 
     short = texts.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES)

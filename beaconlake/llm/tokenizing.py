@@ -10,12 +10,10 @@ import json
 import os
 import string
 from collections.abc import Callable
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,11 +48,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send the content of a ``tokenizer.json`` to the executors, which need not have the file."""
+def read_tokenizer(path: str) -> str:
+    """The content of a ``tokenizer.json`` that is small enough to be sent to all executors."""
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is larger than {MAX_TOKENIZER_BYTES} bytes")
-    return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
+    return Path(path).read_text("utf-8")
 
 
 def with_token_ids(
@@ -65,7 +63,7 @@ def with_token_ids(
     No special tokens are added, and nothing is truncated or padded. Rows are independent, so ids,
     repeated rows and other columns pass through; a ``token_ids`` column is replaced.
     """
-    encoder = LibraryEncoder(broadcast_tokenizer(documents.sparkSession, tokenizer_path))
+    encoder = LibraryEncoder(documents.sparkSession, tokenizer_path)
     encoded = with_computed(
         documents, whole_text(), "token_ids binary", lambda texts: [encoder(texts)], BATCH_BYTES
     )
@@ -141,13 +139,29 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut).astype(np.int32)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[token_id] = len(token.content.encode())
+    return lengths
+
+
 class LibraryEncoder:
     """Encodes texts in a task; by chunks if the tokenizer is known to give them the same ids."""
 
-    def __init__(self, source: Broadcast):
-        definition = json.loads(source.value)
-        model = definition["model"]
-        self._source = source
+    def __init__(self, spark: SparkSession, tokenizer_path: str):
+        source = read_tokenizer(tokenizer_path)
+        definition, tokenizer = json.loads(source), Tokenizer.from_str(source)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        model, token_bytes = definition["model"], _token_bytes(tokenizer)
+        self.largest_id = len(token_bytes) - 1
+        # A worker loads a broadcast once. A tokenizer per task would leave its word cache behind.
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self._token_bytes = spark.sparkContext.broadcast(token_bytes)
         self._by_chunks = (
             splits_like_bytes(definition)
             and chunks_keep_added_tokens(definition)
@@ -156,39 +170,18 @@ class LibraryEncoder:
             and sum(len(token) == 1 for token in model["vocab"]) >= 256
         )
 
-    def __getstate__(self) -> dict:
-        """Tasks build their own tokenizer from the broadcast, even if this one has been used."""
-        return {"_source": self._source, "_by_chunks": self._by_chunks}
-
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._by_chunks:
             return encode_by_chunks(texts, self._encode_chunks)
         return pa.array([ids.tobytes() for ids in self._encode(texts)], pa.binary())
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _encode(self, texts: pa.Array) -> list[np.ndarray]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._source.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            lengths[token_id] = len(token.content.encode())
-        return lengths
-
-    def _encode(self, texts: pa.Array) -> list[np.ndarray]:
         return [
             np.array(encoding.ids, ID_TYPE)
             for start in range(0, len(texts), _CALLS_PER_BATCH)
-            for encoding in self._tokenizer.encode_batch_fast(
+            for encoding in self._tokenizer.value.encode_batch_fast(
                 texts[start : start + _CALLS_PER_BATCH].to_pylist(), add_special_tokens=False
             )
         ]
@@ -201,5 +194,5 @@ class LibraryEncoder:
         follows[::_CHUNKS_PER_CALL] = False
         calls = from_raw_bytes(data, np.append(starts[~follows], bounds[-1]), pa.string())
         ids = np.concatenate([np.zeros(0, ID_TYPE), *self._encode(calls)])
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        first_ids = np.searchsorted(offsets_of(self._token_bytes.value[ids]), bounds)
         return from_raw_bytes(ids, first_ids * ID_TYPE.itemsize, pa.binary())
