@@ -1,7 +1,7 @@
 """Reading and writing JSON text without changing any value, at any depth.
 
-This is the path for the rare documents that a variant cannot hold exactly. Numbers stay as they
-were written, held as bytes, and nothing here recurses.
+A number that Python would not write back as it was written is held as its bytes. The standard
+library does the work where it can; documents that are too deep for it are followed with a stack.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LEVELS_PER_PIECE = 200
+_SHORT_INTEGER_DIGITS = 100
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
 
 
@@ -52,7 +53,10 @@ def load(text: str) -> Any:
 
 def dump(value: Any) -> str:
     """Compact JSON text of a value from :func:`load`."""
-    return encodable(_write(value, ",", ":", encode_basestring, bytes.decode))
+    try:
+        return encodable(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
+    except (TypeError, RecursionError):
+        return encodable(_write(value, ",", ":", encode_basestring, bytes.decode))
 
 
 def escaped_size(value: Any) -> int:
@@ -74,7 +78,15 @@ def _load_piece(parts: list[str], inner: list) -> Any:
         return inner.pop()
 
     text = "".join(parts)
-    return json.loads(text, parse_float=str.encode, parse_int=str.encode, parse_constant=next_inner)
+    return json.loads(text, parse_float=_fraction, parse_int=_integer, parse_constant=next_inner)
+
+
+def _fraction(text: str) -> float | bytes:
+    return number if repr(number := float(text)) == text else text.encode()
+
+
+def _integer(text: str) -> int | bytes:
+    return int(text) if len(text) <= _SHORT_INTEGER_DIGITS else text.encode()
 
 
 def _shortest(number: bytes) -> str:

@@ -55,7 +55,7 @@ _WITH_SENSITIVE_WORD = rf'[^"]*?(?i:(?=[{_INITIALS}])(?:{_SENSITIVE.pattern}))'
 _SENSITIVE_KEY = rf'"(?=[^"]*+"\s*+:){_WITH_SENSITIVE_WORD}'
 _UNREDACTED_KEY = rf'"(?=[^"]*+"\s*+:\s*+(?!"{re.escape(REDACTED)}")){_WITH_SENSITIVE_WORD}'
 _LONG_STRING = rf'"[^"]{{{MAX_STRING_LENGTH + 1}}}'
-_JSON_TYPES = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean"}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 _EXACT = "array<struct<text:string, members:map<string,string>, data_bytes:bigint>>"
 
@@ -223,7 +223,7 @@ def _member_types(envelope: dict) -> list[tuple[str, str]]:
     while unvisited:
         prefix, node = unvisited.pop()
         for key, item in node.items():
-            found.add((encodable(prefix + key), _JSON_TYPES.get(type(item), "null")))
+            found.add((encodable(prefix + key), _JSON_TYPES.get(type(item), "number")))
             if isinstance(item, dict):
                 unvisited.append((f"{prefix}{key}.", item))
     return sorted(found)
