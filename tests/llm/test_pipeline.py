@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 
 import corpus_pipeline
+from beaconlake.llm import jaccard_join, pii, toxicity, warc
 from beaconlake.llm.queries import BYTE_TOKENIZER
 from tests.compare import records
 from tests.llm.corpora import as_table, edited, library_tokenizer, prose, unpacked
@@ -46,3 +51,10 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}))) == []
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    tasks = [jaccard_join._search_tile, pii._select, toxicity._term_counts, warc._rewrite]
+    script = "import pickle, sys; sys.modules['beaconlake'] = None; pickle.load(sys.stdin.buffer)"
+    command = [sys.executable, "-c", script]
+    subprocess.run(command, input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)
