@@ -58,12 +58,12 @@ def start_deduplication(
     of its hits' originals anew.
     """
     spark = lake.spark
-    parent, _, name = inbox.rstrip("/").rpartition("/")
+    parent, slash, name = inbox.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(_INPUT)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # Only as a pattern may a stream's path be a single file.
-    texts = _located(reader.parquet(f"{parent or '.'}/{{{name}}}"))
+    texts = _located(reader.parquet(f"{parent}{slash}{{{name}}}"))
     arrivals = texts.select("doc_id", "locator", digest(F.col("text")).alias("digest"))
 
     # In a stream this is the time of the batch, which a replay repeats.
