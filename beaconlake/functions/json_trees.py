@@ -58,6 +58,7 @@ _LONG_STRING = rf'"[^"]{{{MAX_STRING_LENGTH + 1}}}'
 _JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 _EXACT = "array<struct<text:string, members:map<string,string>, data_bytes:bigint>>"
+_CHANGES = "array<struct<redacted:int, truncated:int>>"
 
 
 def with_exact_texts(rows: DataFrame, envelope: str, *, redact: bool = False) -> DataFrame:
@@ -65,25 +66,24 @@ def with_exact_texts(rows: DataFrame, envelope: str, *, redact: bool = False) ->
 
     It then lists the envelope and each entry of its ``events``, with their ``text``, the texts of
     their ``members`` and the escaped size of their ``eventData``, ``data_bytes``. If such a text
-    is not JSON, the list is empty. ``redact`` first redacts the data of envelope and children.
+    is not JSON, the list is empty.
+
+    ``redact`` first redacts the data of those events: sensitive members lose their whole value and
+    long strings are cut, in nested objects but not in lists. It adds ``changes``, which is null or
+    counts per event the values that were ``redacted`` and ``truncated``.
     """
     needs_python, walked = _walk(envelope, redact)
+    added = ["exact", "changes"] if redact else ["exact"]
     # As a computed column, the test is not pushed below a shuffle that spreads the work.
-    tested = rows.withColumn("exact", computed_once(needs_python))
-    in_jvm = tested.where(~F.col("exact")).withColumn("exact", F.lit(None).cast(_EXACT))
-    in_python = tested.where("exact").withColumn("exact", computed_once(walked))
-    changed = {envelope: F.coalesce("exact.redacted", envelope), "exact": F.col("exact.events")}
-    return in_jvm.union(in_python.withColumns(changed))
-
-
-def redaction(event_data: Column) -> Column:
-    """Redact one ``eventData`` text: ``struct<text, redacted, truncated>``, null if it is clean.
-
-    Sensitive members lose their whole value and long strings are cut. Nested objects are treated
-    alike; lists are left as they are.
-    """
-    suspect = F.when(_is_suspect(event_data, _LONG_STRING, _SENSITIVE_KEY), event_data)
-    return _in_python(_redact_event_data, "text string, redacted int, truncated int", suspect)
+    tested = rows.withColumn("_walk", computed_once(needs_python))
+    in_jvm = tested.where(~F.col("_walk")).withColumns(dict.fromkeys(added, F.lit(None)))
+    in_python = (
+        tested.where("_walk")
+        .withColumn("_walk", computed_once(walked))
+        .withColumn(envelope, F.coalesce("_walk.redacted", envelope))
+        .withColumns({name: F.col("_walk")[name] for name in added})
+    )
+    return in_jvm.drop("_walk").union(in_python.drop("_walk"))
 
 
 def may_leak(payload: Column) -> Column:
@@ -112,7 +112,7 @@ def _walk(envelope: str, redact: bool) -> tuple[Column, Column]:
     if redact:
         needs_python |= _is_suspect(_data_part(text), _LONG_STRING, _SENSITIVE_KEY)
     walk = partial(_walk_envelope, redact=redact)
-    result_type = f"redacted string, events {_EXACT}"
+    result_type = f"redacted string, exact {_EXACT}, changes {_CHANGES}"
     return holds(needs_python), _batched(walk, result_type, text, exceeds_variant(text))
 
 
@@ -147,14 +147,14 @@ def _batched(function: Callable[..., Any], result_type: str, *columns: Column) -
     return F.arrow_udf(walk_documents, result_type)(*columns)
 
 
-def _walk_envelope(text: str, exactly: bool, redact: bool) -> tuple[str | None, list | None]:
+def _walk_envelope(text: str, exactly: bool, redact: bool) -> tuple[str | None, list | None, list]:
     try:
         envelope = load(text)
     except ValueError:
-        return None, []
-    changes = redact and sum(sum(_redact_in_place(data)) for data in _event_data(envelope))
-    events = list(map(_exact_texts, _events(envelope))) if exactly else None
-    return dump(envelope) if changes else None, events
+        return None, [], []
+    changes = list(map(_redact_in_place, _event_data(envelope))) if redact else []
+    exact = list(map(_exact_texts, _events(envelope))) if exactly else None
+    return dump(envelope) if any(map(any, changes)) else None, exact, changes
 
 
 def _exact_texts(event: Any) -> tuple[str, list[tuple], int]:
@@ -171,7 +171,7 @@ def _events(envelope: Any) -> list[Any]:
 
 def _event_data(envelope: Any) -> list[Any]:
     """The ``eventData`` of an envelope and of each of its children."""
-    return [event.get("eventData") for event in _events(envelope) if isinstance(event, dict)]
+    return [each.get("eventData") if isinstance(each, dict) else None for each in _events(envelope)]
 
 
 def _members(value: Any, through_lists: bool) -> Iterator[tuple[dict, str, bool]]:
@@ -201,11 +201,6 @@ def _redact_in_place(event_data: Any) -> tuple[int, int]:
     return redacted, truncated
 
 
-def _redact_event_data(event_data: Any) -> tuple[str, int, int] | None:
-    counts = _redact_in_place(event_data)
-    return (dump(event_data), *counts) if any(counts) else None
-
-
 def _scrub_payload(payload: Any) -> tuple[str, int, str] | None:
     leaked = []
     for node, key, sensitive in _members(_event_data(payload), through_lists=True):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from beaconlake.functions.evaluation import computed_once
-from beaconlake.functions.json_trees import redaction, with_exact_texts
+from beaconlake.functions.json_trees import with_exact_texts
 from beaconlake.functions.json_values import (
     as_json,
     as_string,
@@ -139,18 +139,15 @@ def expand(parsed: DataFrame) -> DataFrame:
     return events.drop("_batch_time", "_stated_at")
 
 
-def redact_event_data(events: DataFrame) -> DataFrame:
-    """Each expanded event's redacted data, with the numbers of replaced and of cut values."""
-    return (
-        events.select("request_id", "seq", event_json("eventData").alias("sent"))
-        .withColumn("change", redaction(F.col("sent")))
-        .select(
-            "request_id",
-            "seq",
-            F.coalesce("change.text", "sent").alias("event_data"),
-            F.zeroifnull("change.redacted").alias("redacted_keys"),
-            F.zeroifnull("change.truncated").alias("truncated_strings"),
-        )
+def redact_event_data(requests: DataFrame) -> DataFrame:
+    """Each event's redacted data, with the numbers of replaced and of cut values."""
+    change = F.get("changes", "seq")
+    return expand(with_envelope(requests, redact=True)).select(
+        "request_id",
+        "seq",
+        event_json("eventData").alias("event_data"),
+        F.zeroifnull(change["redacted"]).alias("redacted_keys"),
+        F.zeroifnull(change["truncated"]).alias("truncated_strings"),
     )
 
 

@@ -148,7 +148,7 @@ def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redact sensitive keys and cut long strings in each event's data, at any depth."""
-    return envelopes.redact_event_data(_events(spark, data_dir))
+    return envelopes.redact_event_data(once_per_request(_requests(spark, data_dir)))
 
 
 def resolve_client_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from beaconlake.functions.addresses import ip_version
 from beaconlake.functions.text import folder_name, name_based_uuid, strip
 from beaconlake.functions.times import iso_text, parse_iso
 from beaconlake.functions.web import declared_too_large, origin_domain, query_parameter
+from beaconlake.operators.envelopes import redact_event_data
 from tests.models import wire
 from tests.odd_rows import document
-from tests.tables import evaluate, utc
+from tests.tables import as_frame, evaluate, request, utc
 
 json_documents = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**30), 10**30) | st.text() | st.just(20.0),
@@ -150,24 +151,28 @@ def test_containment_compares_type_and_value(spark):
     check(spark, containing(1), {"true": False, "1.4": False, "1e0": True})
 
 
+def redact(spark, event_data: list[str]) -> list[tuple]:
+    requests = [request(n, f'{{"eventData":{text}}}') for n, text in enumerate(event_data)]
+    events = redact_event_data(as_frame(spark, "collect_requests", requests))
+    return [row[2:] for row in sorted(events.collect())]
+
+
 def test_redaction_agrees_with_plain_recursion_and_is_idempotent(spark):
     def redacted(texts):
-        found = evaluate(spark, json_trees.redaction, texts)
-        return [change["text"] if change else text for text, change in zip(texts, found)]
+        return [text or "null" for text, _, _ in redact(spark, texts)]
 
     random = Random(2)
     documents = [document(random, 8) for _ in range(3000)]
     once = redacted([json.dumps(value, ensure_ascii=False, indent=0) for value in documents])
     assert list(map(json.loads, once)) == [wire.redact(value, []) for value in documents]
-    assert redacted(once) == once
+    assert list(map(json.loads, redacted(once))) == list(map(json.loads, once))
 
 
 def test_redaction_reaches_any_depth(spark):
     def nested(innermost):
         return '{"a":' * 990 + innermost + "}" * 990
 
-    [change] = evaluate(spark, json_trees.redaction, [nested('{"pwd":1}')])
-    assert change == {"text": nested('{"pwd":"[REDACTED]"}'), "redacted": 1, "truncated": 0}
+    assert redact(spark, [nested('{"pwd":1}')]) == [(nested('{"pwd":"[REDACTED]"}'), 1, 0)]
 
 
 def test_scrubbing_sees_through_escapes_and_changes_nothing_else(spark):
