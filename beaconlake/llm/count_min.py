@@ -57,8 +57,7 @@ class BlockedCorpus:
         size = F.sum(F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES)
         self._bytes = texts.agg(size).first()[0] or 0
         self._cores = documents.sparkSession.sparkContext.defaultParallelism
-        spread = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-        block = F.pmod(spread, F.lit(self._parts(BLOCK_BYTES))).cast("int")
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._parts(BLOCK_BYTES))).cast("int")
         self._rows = texts.withColumn("block", block)
 
     def with_counts(

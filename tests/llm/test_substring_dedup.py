@@ -98,6 +98,19 @@ def test_the_sketch_never_counts_too_low_and_seldom_too_high(spark, many_small_b
     assert sum(estimate > true[key] for key, estimate in counted) < 0.02 * len(counted)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_an_id_on_a_third_of_the_rows_is_spread_over_the_blocks(spark, many_small_blocks, hot_id):
+    rows = [(n if n % 3 else hot_id, f"{prose(n, 30)} {prose(n % 50, 10)}") for n in range(600)]
+    sizes = BlockedCorpus(documents(spark, rows)).with_counts(
+        lambda block: shingle_sets(block.texts, 1),
+        lambda block, *_: [[len(block.ids)]],
+        "size long",
+        bytes_per_key=5,
+    )
+    assert max(size for (size,) in sizes.collect()) < 50
+    assert_right(documents(spark, rows), rows, 10)
+
+
 def test_the_report_on_the_sample_shuffles_the_text_once(spark, corpus_dir, corpus_texts):
     expected = [
         {
