@@ -22,7 +22,8 @@ from beaconlake.sources.files import materialize
 
 CAPACITY = 1024
 
-_SLOTS = "length long, first_position long, last_position long, first_sequence long, offset long"
+_SLOTS = """length long, stride long, stretch long,
+    first_position long, last_position long, first_sequence long, offset long"""
 
 
 def cut_into_pieces(
@@ -71,9 +72,9 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     slots = _slots(pieces.sparkSession, plan_sequences(histogram, capacity))
+    numbered = with_position(stored, ["length"], ["doc_id", "piece", "tie_break"])
     return (
-        with_position(stored, ["length"], ["doc_id", "piece", "tie_break"])
-        .join(lookup_side(slots), "length")
+        _with_nearby_slots(numbered, slots)
         .where("position BETWEEN first_position AND last_position")
         .selectExpr("row.*", "first_sequence + position - first_position AS sequence_id", "offset")
     )
@@ -95,14 +96,37 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _with_nearby_slots(numbered: DataFrame, slots: DataFrame) -> DataFrame:
+    """Pair each piece with the slots in its stretch of positions: two at most, on average."""
+    strides = slots.select("length", "stride").distinct()
+    return (
+        numbered.join(lookup_side(strides), "length")
+        .withColumn("stretch", F.expr("(position - 1) div stride"))
+        .join(lookup_side(slots.drop("stride")), ["length", "stretch"])
+    )
+
+
 def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
-    """A row per place in a configuration: which of the pieces of that length fill its copies."""
+    """For each place in a configuration, which of the pieces of that length fill its copies.
+
+    A short and frequent length has thousands of slots. Its positions are therefore cut into as many
+    stretches, of ``stride`` positions each, and a slot has a row for every stretch that it touches.
+    """
+    n_slots, n_pieces = Counter(), Counter()
+    for lengths, copies in plan.items():
+        for length in lengths:
+            n_slots[length] += 1
+            n_pieces[length] += copies
+
     slots, placed, first_sequence = [], Counter(), 0
     for lengths, copies in sorted(plan.items()):
         offset = 0
         for length in lengths:
-            before = placed[length]
-            slots.append((length, before + 1, before + copies, first_sequence, offset))
+            before, stride = placed[length], n_pieces[length] // n_slots[length]
+            slots += [
+                (length, stride, stretch, before + 1, before + copies, first_sequence, offset)
+                for stretch in range(before // stride, (before + copies - 1) // stride + 1)
+            ]
             placed[length] += copies
             offset += length
         first_sequence += copies

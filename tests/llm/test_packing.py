@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from beaconlake.llm import queries
+from beaconlake.llm import packing, queries
 from beaconlake.llm.configuration_lp import fractional_solution, plan_sequences
 from beaconlake.llm.packing import assemble_sequences, assign_sequences, cut_into_pieces
 from beaconlake.llm.queries import BYTE_TOKENIZER
@@ -111,6 +111,15 @@ def test_odd_rows_and_a_hot_length_are_packed_whole(spark):
         assert row["doc_ids"] == [piece["doc_id"] for piece in own]
 
 
+def test_a_piece_of_a_short_hot_length_meets_few_of_its_many_slots(spark):
+    plan = Counter({(1,) * 64: 500, **{(n,) + (1,) * (64 - n): 1 + n % 3 for n in range(2, 64)}})
+    n_pieces = sum(lengths.count(1) * copies for lengths, copies in plan.items())
+    numbered = spark.range(1, n_pieces + 1).selectExpr("1L AS length", "id AS position")
+    pairs = packing._with_nearby_slots(numbered, packing._slots(spark, plan))
+    assert pairs.count() <= 2 * n_pieces
+    assert pairs.where("position BETWEEN first_position AND last_position").count() == n_pieces
+
+
 def test_lengths_that_cannot_fit_are_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 17), (2, 0, None)], ["doc_id", "piece", "length"])
     with pytest.raises(ValueError, match="2 pieces"):
