@@ -29,8 +29,8 @@ from beaconlake.llm.arrays import changes, from_raw_bytes, offsets_of, raw_bytes
 from beaconlake.llm.corpus import SLICE_BYTES, whole_text, with_computed
 from beaconlake.llm.tokenizing import (
     ID_TYPE,
+    ChunkMemory,
     chunks_keep_added_tokens,
-    encode_by_chunks,
     read_tokenizer,
     splits_like_bytes,
 )
@@ -221,13 +221,13 @@ class _Encoder:
         unsupported += [flag for flag in _UNSUPPORTED_TOKEN_FLAGS if any(t[flag] for t in added)]
         if model["type"] != "BPE" or unsupported:
             raise ValueError(f"cannot encode with a {model['type']} model with {unsupported}")
-        self._source = source
+        self._source, self._memory = source, ChunkMemory()
         self._by_chunks = chunks_keep_added_tokens(definition) and (
             splits_like_bytes(definition) or _splits_into_words(definition)
         )
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return encode_by_chunks(texts, self._encode) if self._by_chunks else self._encode(texts)
+        return self._memory.encode(texts, self._encode) if self._by_chunks else self._encode(texts)
 
     @cached_property
     def _vocabulary(self) -> _Vocabulary:

@@ -1,4 +1,4 @@
-"""Token ids from the tokenizers library, which sees each distinct word of a batch only once.
+"""Token ids from the tokenizers library, which sees a task's frequent words only once.
 
 Throughout this package, a ``token_ids`` column holds ids as little-endian unsigned 32-bit integers
 in one binary value, as trainers read them. :func:`as_id_array` gives them as an array.
@@ -23,8 +23,9 @@ from beaconlake.llm.corpus import whole_text, with_computed
 
 ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
-# The more text is taken at once, the more often its words repeat.
-BATCH_BYTES = 18 * 1024 * 1024
+REMEMBERED_CHUNKS, REMEMBERED_BYTES = 700_000, 8 * 1024 * 1024
+# Every batch hashes the remembered chunks anew, so it should hold more than they do.
+BATCH_BYTES = 12 * 1024 * 1024
 
 _CHUNKS_PER_CALL, _CALLS_PER_BATCH = 256, 256
 _SCAN_BYTES = 512 * 1024
@@ -87,21 +88,45 @@ def as_id_array(token_ids: Column) -> Column:
     return F.transform(F.array_repeat(F.lit(0), token_count(token_ids).cast("int")), id_at)
 
 
-def encode_by_chunks(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Cut ``texts`` into word-like chunks, ``encode`` the distinct ones, and join the ids again."""
-    parts, first_chunks = [], []
-    for part in slices(texts, _SCAN_BYTES):
-        data, bounds = raw_bytes(part)
-        cuts = _cuts(data, bounds)
-        parts.append(from_raw_bytes(data, np.append(cuts, cuts[-1]), pa.string()))
-        first_chunks.append(np.searchsorted(cuts, bounds))
-    # The parts share one dictionary. Each ends in an empty chunk, as Arrow drops empty parts.
-    parts = pa.chunked_array(parts, pa.string()).dictionary_encode().chunks
-    of_chunk, encoded = encode(parts[0].dictionary) if parts else None, []
-    for part, firsts in zip(parts, first_chunks, strict=True):
-        ids, offsets = raw_bytes(of_chunk.take(part.indices))
-        encoded.append(from_raw_bytes(ids, offsets[firsts], pa.binary()))
-    return pa.chunked_array(encoded, pa.binary()).combine_chunks()
+class ChunkMemory:
+    """The ids of the word-like chunks that a task met first, which include the frequent ones."""
+
+    def __init__(self):
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __reduce__(self) -> tuple:
+        """Every task starts with an empty memory, so that none has to be sent."""
+        return ChunkMemory, ()
+
+    def encode(self, texts: pa.Array, encode_chunks: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Cut ``texts`` into chunks, encode each unknown one once, and join the ids again."""
+        parts, first_chunks = [], []
+        for part in slices(texts, _SCAN_BYTES):
+            data, bounds = raw_bytes(part)
+            cuts = _cuts(data, bounds)
+            # Each part ends in an empty chunk, as Arrow drops empty parts.
+            parts.append(from_raw_bytes(data, np.append(cuts, cuts[-1]), pa.string()))
+            first_chunks.append(np.searchsorted(cuts, bounds))
+        if not parts:
+            return pa.array([], pa.binary())
+
+        # The parts share one dictionary, which begins with the known chunks.
+        parts = pa.chunked_array([self._chunks, *parts]).dictionary_encode().chunks[-len(parts) :]
+        chunks, of_chunk = parts[0].dictionary, self._ids
+        if len(chunks) > len(of_chunk):
+            of_chunk = pa.concat_arrays([of_chunk, encode_chunks(chunks[len(of_chunk) :])])
+        self._remember(chunks, of_chunk)
+
+        encoded = []
+        for part, firsts in zip(parts, first_chunks, strict=True):
+            ids, offsets = raw_bytes(of_chunk.take(part.indices))
+            encoded.append(from_raw_bytes(ids, offsets[firsts], pa.binary()))
+        return pa.concat_arrays(encoded)
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        ends = raw_bytes(chunks[:REMEMBERED_CHUNKS])[1][1:]
+        count = int(np.searchsorted(ends, REMEMBERED_BYTES, "right"))
+        self._chunks, self._ids = chunks[:count], ids[:count]
 
 
 def splits_like_bytes(definition: dict) -> bool:
@@ -162,6 +187,7 @@ class LibraryEncoder:
         # A worker loads a broadcast once. A tokenizer per task would leave its word cache behind.
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._token_bytes = spark.sparkContext.broadcast(token_bytes)
+        self._memory = ChunkMemory()
         self._by_chunks = (
             splits_like_bytes(definition)
             and chunks_keep_added_tokens(definition)
@@ -172,7 +198,7 @@ class LibraryEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._by_chunks:
-            return encode_by_chunks(texts, self._encode_chunks)
+            return self._memory.encode(texts, self._encode_chunks)
         return pa.array([ids.tobytes() for ids in self._encode(texts)], pa.binary())
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:

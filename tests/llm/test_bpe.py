@@ -7,10 +7,11 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from beaconlake.llm import bpe, queries
+from beaconlake.llm import bpe, queries, tokenizing
 from beaconlake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from beaconlake.llm.tokenizing import as_id_array, tokenizer_file, with_token_ids
 from tests.compare import assert_same_rows, records
@@ -68,6 +69,33 @@ def test_encoding_distinct_chunks_gives_the_ids_of_whole_texts(spark, rows, name
         assert unpacked(row["token_ids"]) == [*library_ids(library, row["text"]), 2]
 
 
+@pytest.mark.parametrize("limit", [None, "REMEMBERED_CHUNKS", "REMEMBERED_BYTES"])
+def test_chunks_are_encoded_again_only_when_the_memory_is_full(rows, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(tokenizing, limit, 200)
+    memory, encoded = tokenizing.ChunkMemory(), []
+
+    def spell(chunks: pa.Array) -> pa.Array:
+        encoded.extend(chunks.to_pylist())
+        return chunks.cast(pa.binary())
+
+    texts = [text or "" for _, text in rows]
+    for batch in ([], [""], texts[:500], [], texts[:500], texts[300:2000], texts):
+        spelled = memory.encode(pa.array(batch, pa.string()), spell)
+        assert spelled.to_pylist() == [text.encode() for text in batch]
+    assert (len(encoded) > len(set(encoded))) == bool(limit)
+    assert encoded.count("one") == 1
+
+
+@pytest.mark.parametrize("encode", [bpe.encode, with_token_ids])
+def test_later_batches_of_a_task_get_the_same_ids(spark, rows, monkeypatch, encode):
+    for module in (bpe, tokenizing):
+        monkeypatch.setattr(module, "BATCH_BYTES", 3000)
+    library = library_tokenizer(BYTE_TOKENIZER)
+    for row in records(encode(documents(spark, rows), tokenizer_file(BYTE_TOKENIZER))):
+        assert unpacked(row["token_ids"]) == library_ids(library, row["text"])
+
+
 def test_a_tokenizer_that_splits_otherwise_sees_whole_texts(spark, tmp_path):
     splitter = {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True}
     path = changed_tokenizer(tmp_path, BYTE_TOKENIZER, pre_tokenizer=splitter)
