@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.llm.corpus import whole_text
+from beaconlake.llm.masks import listed_in, not_listed_in
 from beaconlake.operators.joins import join_null_safe, lookup_side, near_ids_of
 from beaconlake.session import temporary_settings
 from beaconlake.sources.files import materialize, scratch_folder
@@ -35,6 +36,7 @@ LEDGER = Table(
 )
 
 _INPUT = "doc_id long, text string"
+_LOCATOR_PARTS = ("locator.file", "locator.row")
 _STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -125,7 +127,7 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     renamed.write.parquet(inbox)
     dropped = find_duplicates(spark, inbox).where("NOT kept").select("locator")
     stored = spark.read.schema(renamed.schema).parquet(inbox).withColumn("locator", _locator())
-    kept = stored.join(lookup_side(dropped), "locator", "left_anti")
+    kept = not_listed_in(stored, dropped, *_LOCATOR_PARTS)
     return kept.select(*names).toDF(*documents.columns)
 
 
@@ -180,8 +182,7 @@ def _false_hits(hits: DataFrame) -> DataFrame:
     # The ids let the scan skip most row groups of those files when the hits are few.
     nearby = near_ids_of(wanted.dropna(subset="doc_id"), "doc_id") | F.isnull("doc_id")
     stored = _located(hits.sparkSession.read.schema(_INPUT).parquet(*paths)).where(nearby)
-    fetched = stored.join(lookup_side(wanted.select("locator")), "locator", "left_semi")
-    texts = materialize(fetched.select("locator", "text"))
+    texts = materialize(listed_in(stored, wanted, *_LOCATOR_PARTS).select("locator", "text"))
     return (
         hits.select("locator", F.col("first.locator").alias("original"))
         .join(texts.toDF("locator", "other_text"), "locator")

@@ -22,12 +22,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.llm.arrays import run_sums
 from beaconlake.llm.count_min import Block, BlockedCorpus
 from beaconlake.llm.divide_skip import InvertedIndex
+from beaconlake.llm.masks import listed_in, not_listed_in
 from beaconlake.llm.shingles import Hashes, shingle_sets
 from beaconlake.operators.components import component_roots
 from beaconlake.operators.joins import lookup_side
@@ -112,13 +113,9 @@ def drop_near_duplicates(
         .agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("n_rows"))
         .where("NOT stays OR n_rows > 1")
     )
-
-    def among(ids: DataFrame, how: str) -> DataFrame:
-        ids = lookup_side(ids.select("doc_id"))
-        return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
-
-    repeated = among(materialize(affected.where("stays")), "left_semi")
-    return among(affected, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
+    repeated = listed_in(documents, materialize(affected.where("stays")), "doc_id")
+    unaffected = not_listed_in(documents, affected, "doc_id")
+    return unaffected.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _profiles(block: Block, sets: Hashes, list_lengths: np.ndarray, least: Fraction) -> list:
