@@ -16,16 +16,25 @@ from beaconlake.jobs.ingest import ingest, unseen
 from beaconlake.operators.attribution import attribute_as_of
 from beaconlake.operators.envelopes import once_per_request
 from beaconlake.operators.joins import lookup_side
+from beaconlake.session import temporary_settings
 from beaconlake.sources.lake import Change, Lake
 from beaconlake.sources.stored import ATTRIBUTED_REQUESTS, SUBMISSION_SIGHTINGS, SUBMISSIONS
 from beaconlake.streaming.sink import into_lake
 
 Loader = Callable[[], DataFrame]
 
+# Inferring filters from the large parsing expressions would cost every micro-batch planning time.
+_QUICK_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
+
 
 def ingest_stream(requests: DataFrame, lake: Lake, registry: Loader) -> DataStreamWriter:
     """Ingest arriving requests as the batch job does, loading the registry for each batch."""
-    return into_lake(requests, lake, "ingest", lambda batch: ingest(lake, batch, registry()))
+
+    def changes_for(batch: DataFrame) -> list[Change]:
+        with temporary_settings(batch.sparkSession, _QUICK_PLANNING):
+            return ingest(lake, batch, registry())
+
+    return into_lake(requests, lake, "ingest", changes_for)
 
 
 def attribution_stream(
