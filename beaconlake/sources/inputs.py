@@ -11,6 +11,9 @@ from beaconlake.sources.formats import FILE_FORMATS, read_options
 # A micro-batch is cached while it is worked on, so it takes at most this much Parquet per core.
 BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 
+# Tables whose micro-batches have to come in order of time, as the rate limiter's do.
+TIME_ORDERED_TABLES = {"access_log"}
+
 _REQUESTS = """
     request_id bigint, received_at timestamp, host string, content_type string,
     content_length string, user_agent string, x_forwarded_for string, peer_ip string, body string"""
@@ -69,15 +72,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     raise FileNotFoundError(f"{data_dir} has no table {table} in any of {FILE_FORMATS}")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one micro-batch should take."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Stream the rows of ``table`` from the files that arrive in ``inbox``.
 
-    ``options`` go to Spark's file source; by default they bound a micro-batch by bytes.
+    ``options`` go to Spark's file source; by default they bound a micro-batch by bytes. Such a
+    bound picks files by their age, whatever times they hold, so one of ``TIME_ORDERED_TABLES``
+    takes all new files as one micro-batch instead.
     """
-    if "maxFilesPerTrigger" not in options:
-        cores = spark.sparkContext.defaultParallelism
-        options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES_PER_CORE * cores))
+    if "maxFilesPerTrigger" not in options and table not in TIME_ORDERED_TABLES:
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes(spark)))
     reader = configure(spark).readStream.options(**(read_options(file_format) | options))
     return reader.load(inbox, file_format, SCHEMAS[table])

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from beaconlake.operators.sizing import estimated_bytes
 from beaconlake.sources import files
-from beaconlake.sources.inputs import read_arrivals
+from beaconlake.sources.inputs import TIME_ORDERED_TABLES, batch_bytes, read_arrivals
 
 # The column that tells when a row of each table came to be.
 ARRIVAL_COLUMNS = {
@@ -28,12 +30,18 @@ def replay(rows: DataFrame, table: str, stream: Stream, deliveries: int) -> None
 
     The stream stops after each delivery and resumes from its checkpoint for the next, as it does
     when a scheduler starts it. Rows without a time come with the first delivery.
+
+    A delivery of one of ``TIME_ORDERED_TABLES`` is exactly one micro-batch. Such a table is cut
+    into more deliveries if the size of its files calls for more batches.
     """
     spark = rows.sparkSession
+    if table in TIME_ORDERED_TABLES:
+        deliveries = max(deliveries, math.ceil(estimated_bytes(rows) / batch_bytes(spark)))
     arrival = F.unix_seconds(ARRIVAL_COLUMNS[table])
     shares = [index / deliveries for index in range(1, deliveries + 1)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)[:-1]
-    number = sum((F.when(arrival >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    error = min(0.01, 0.05 / deliveries)
+    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, error)[:-1]
+    number = _cuts_reached(arrival, cuts)
     with files.scratch_scope(spark):
         inbox = files.scratch_folder(spark, "inbox")
         rows.withColumn("waiting", number).write.partitionBy("waiting").parquet(inbox)
@@ -42,3 +50,13 @@ def replay(rows: DataFrame, table: str, stream: Stream, deliveries: int) -> None
                 files.move(spark, f"{inbox}/waiting={index}", f"{inbox}/arrived-{index}")
             writer = stream(read_arrivals(spark, f"{inbox}/arrived-*", table))
             writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _cuts_reached(arrival: Column, cuts: Sequence[float], passed: int = 0) -> Column:
+    """How many of the sorted ``cuts`` are at or before ``arrival``, by binary search."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    earlier = _cuts_reached(arrival, cuts[:middle], passed)
+    later = _cuts_reached(arrival, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(arrival >= cuts[middle], later).otherwise(earlier)

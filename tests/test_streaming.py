@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from beaconlake.operators.joins import near_ids_of
-from beaconlake.plans import streams
+from beaconlake.plans import gateway, streams
+from beaconlake.sources import inputs
 from beaconlake.sources.inputs import read_arrivals
 from beaconlake.sources.lake import Lake
 from beaconlake.sources.stored import LOG, QUARANTINE, RATE_HISTORY, SUBMISSIONS
@@ -197,6 +198,39 @@ def test_limiter_forgets_all_but_the_last_minute(spark, tmp_path):
     assert [(row["access_id"], row["retry_after"]) for row in records(feed.run())] == [(32, 1)]
 
 
+@pytest.fixture
+def scattered_burst(spark, tmp_path, monkeypatch) -> Path:
+    """An access log with one long burst, shuffled over files that fill four micro-batches."""
+    rows = [access(n, n // 2 / 2) for n in range(1200)]
+    Random(4).shuffle(rows)
+    folder = tmp_path / "access_log.parquet"
+    folder.mkdir()
+    for number in range(4):
+        pq.write_table(as_arrow("access_log", rows[number::4]), folder / f"{number}.parquet")
+    size = sum(path.stat().st_size for path in folder.iterdir())
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", size // (4 * cores) + 1)
+    return folder
+
+
+def test_limiter_backfills_a_large_log_in_ranges_of_time(spark, lake, scattered_burst):
+    data_dir = str(scattered_burst.parent)
+    refusals = streams.stream_rate_limit(spark, data_dir, lake_dir=lake.root)
+    expected = gateway.rate_limit_admission(spark, data_dir).where("NOT admitted").drop("admitted")
+    assert refusals.count() == expected.count() > 0
+    assert_same_rows(refusals.select(*expected.columns), records(expected))
+    lake.refresh()
+    assert [last + 1 for name, last in lake.notes.items() if name.startswith("stream/")] == [4]
+
+
+def test_limiter_judges_a_large_delivery_as_a_whole(spark, scattered_burst):
+    data_dir = str(scattered_burst.parent)
+    refusals = streams.stream_rate_limit(spark, data_dir, inbox=str(scattered_burst))
+    expected = EXPECTED["stream_rate_limit"](data_dir)
+    assert refusals.count() == len(expected) > 0
+    assert_same_rows(refusals, expected)
+
+
 def test_attribution_takes_up_registry_changes(spark, tmp_path):
     entry = {"domain": "shop.example", "http_status": 200, "client_id": "acorn"}
     data_dir = write_tables(tmp_path / "data", domain_registry=[entry])
