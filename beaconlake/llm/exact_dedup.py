@@ -11,6 +11,7 @@ verdict is appended to a ledger, exactly once. Input files must therefore stay i
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from functools import partial
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from beaconlake.llm.corpus import whole_text
 from beaconlake.llm.masks import listed_in, not_listed_in
 from beaconlake.operators.joins import join_null_safe, lookup_side, near_ids_of
+from beaconlake.operators.sizing import estimated_bytes
 from beaconlake.session import temporary_settings
 from beaconlake.sources.files import materialize, scratch_folder
 from beaconlake.sources.lake import Change, Lake, Table
@@ -35,6 +37,9 @@ LEDGER = Table(
     is_first boolean, other_text string""",
 )
 
+# Each batch reads earlier files anew, so only a fixed number of parts keeps a table's reads linear.
+TABLE_PARTS = 3
+
 _INPUT = "doc_id long, text string"
 _LOCATOR_PARTS = ("locator.file", "locator.row")
 _STORE = "spark.sql.streaming.stateStore"
@@ -105,9 +110,14 @@ def duplicate_groups(lake: Lake) -> DataFrame:
 
 
 def find_duplicates(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`duplicate_groups` of the Parquet table at ``path``, by one run with fresh state."""
+    """:func:`duplicate_groups` of the Parquet table at ``path``, by one run with fresh state.
+
+    A batch takes whole files, at least one, up to one of ``TABLE_PARTS`` equal parts of the bytes.
+    Two successive batches exceed a part, so there are fewer than twice as many batches as parts.
+    """
     lake = Lake(spark)
-    start_deduplication(lake, path).awaitTermination()
+    part = math.ceil(estimated_bytes(spark.read.schema(_INPUT).parquet(path)) / TABLE_PARTS)
+    start_deduplication(lake, path, max_batch_bytes=part).awaitTermination()
     return duplicate_groups(lake)
 
 

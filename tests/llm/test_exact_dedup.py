@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,6 +26,24 @@ def test_the_report_matches_its_sql(spark, tmp_path, corpus_dir, rows):
     assert_same_rows(queries.exact_duplicate_groups(spark, str(folder)), expected)
 
 
+@pytest.mark.parametrize("files", [6, 30])
+def test_a_table_takes_a_few_batches_however_many_files_it_has(spark, tmp_path, files):
+    table = tmp_path / "documents.parquet"
+    table.mkdir()
+    for number in range(files):
+        rows = [(number, "in every file"), (100 + number, f"only in {number:02}")]
+        pq.write_table(as_table(rows), table / f"{number}.parquet")
+    with patch.object(exact_dedup, "_verdicts", wraps=exact_dedup._verdicts) as batches:
+        groups = queries.exact_duplicate_groups(spark, str(tmp_path))
+    assert 3 <= batches.call_count <= 5
+    assert sorted(map(tuple, groups.select("doc_id", "keep_id", "group_size").collect())) == [
+        *((number, files - 1, files) for number in range(files)),
+        *((100 + number, 100 + number, 1) for number in range(files)),
+    ]
+    ledger = batches.call_args.args[0].read(exact_dedup.LEDGER)
+    assert ledger.where("is_first").count() == files + 1
+
+
 def test_state_outlives_restarts_and_bytes_overrule_a_colliding_digest(lake, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()
