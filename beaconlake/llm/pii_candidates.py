@@ -52,7 +52,8 @@ GENERATORS = (
     Generator("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", True),
     Generator(
         "email",
-        r"(?i)[\[({](at|dot)[\])}]| dot | @|@ ",
+        # In a trigger, \w would match only ASCII.
+        rf"(?i){_AT}[^ .]+{_DOT}[^\s.]",
         rf"(?i)[\w.%+-]++(*SKIP){_AT}[\w-]++(?:{_DOT}[\w-]++){{1,6}}",
     ),
     Generator(

@@ -7,10 +7,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from beaconlake.llm import pii, queries
+from beaconlake.llm import pii, pii_candidates, queries
 from beaconlake.llm.pii_examples import planted_examples
 from beaconlake.sources.files import scratch_scope
 from tests.compare import records
@@ -69,6 +70,26 @@ def test_certain_spans_are_those_of_the_strict_rules(spark, detector):
     assert min(kinds[kind] for kind in STRICT_RULES) > 10
 
 
+@pytest.mark.parametrize(
+    "address", ["jane.doe at example.com", "JANE AT BÜCHER.EXAMPLE", "josé@bücher.example"]
+)
+def test_a_loose_address_is_proposed_without_help_from_other_text(address):
+    proposed = pii_candidates.propose(pa.array([address]))
+    assert proposed == {0: [("email", 0, len(address), False)]}
+
+
+def test_triggers_hide_no_address_from_the_patterns(monkeypatch):
+    fragments = [*"..@@ -_é\n", "ana", "b.org", " at ", " AT ", " dot ", "[at]", "(dot)", "{At}"]
+    chance = random.Random(0)
+    texts = pa.array("".join(chance.choices(fragments, k=n % 12)) for n in range(20_000))
+    proposed = pii_candidates.propose(texts)
+    always_tried = [generator._replace(trigger="") for generator in pii_candidates.GENERATORS]
+    monkeypatch.setattr(pii_candidates, "GENERATORS", always_tried)
+    expected = pii_candidates.propose(texts)
+    assert len(proposed) == len(expected) > 500
+    assert proposed == expected
+
+
 def test_held_out_examples_are_found_with_few_false_alarms(spark, detector):
     other_prose = documents(spark, [(n, prose(-n, 150)) for n in range(500, 600)])
     unseen = planted_examples(other_prose, 1500)
