@@ -6,6 +6,8 @@ up to ``offsets[i + 1]``.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -49,6 +51,8 @@ def resized(batches: Iterable[Batch], min_bytes: int) -> Iterator[Batch]:
         pa.default_memory_pool().release_unused()
         return whole
 
+    # Workers outlive their tasks, and would otherwise keep their peak memory.
+    release_memory()
     for batch in batches:
         texts = batch if isinstance(batch, pa.Array) else batch["text"]
         for rows in even_parts(raw_bytes(texts)[1], min_bytes):
@@ -57,8 +61,14 @@ def resized(batches: Iterable[Batch], min_bytes: int) -> Iterator[Batch]:
                 yield joined()
     if waiting:
         yield joined()
-    # Workers outlive their tasks, and would otherwise keep their peak memory.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and numpy cannot reuse each other's."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def even_parts(offsets: np.ndarray, size: int) -> list[slice]:

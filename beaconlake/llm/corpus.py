@@ -20,6 +20,13 @@ SLICE_BYTES = 2 * 1024 * 1024
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _ROWS_PER_RESULT = 1000
 
+# A task holds a whole row group of the file that it reads and of the one that it writes, and a
+# batch of decoded rows. Spark's sizes, 128 MB and 4,096 rows, suit short rows rather than texts.
+_PARQUET_BUFFERS = {
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """The Parquet file or folder of ``documents``, ``labels`` or ``pages``."""
@@ -48,6 +55,23 @@ def small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def parquet_buffers(spark: SparkSession) -> dict[str, str]:
+    """Settings to read and write whole texts in little memory, less those already chosen."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    return {
+        name: value
+        for name, value in _PARQUET_BUFFERS.items()
+        if spark.conf.get(name, None) is None and hadoop.get(name) is None
+    }
+
+
+def small_buffers(rows: DataFrame) -> DataFrame:
+    """``rows``, after giving their session the :func:`parquet_buffers`."""
+    for name, value in parquet_buffers(rows.sparkSession).items():
+        rows.sparkSession.conf.set(name, value)
+    return rows
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema, for tasks that build their own batches."""
     return to_arrow_schema(StructType.fromDDL(schema))

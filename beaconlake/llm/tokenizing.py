@@ -14,18 +14,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from beaconlake.llm.arrays import from_raw_bytes, offsets_of, raw_bytes, slices
-from beaconlake.llm.corpus import whole_text, with_computed
+from beaconlake.llm.corpus import SLICE_BYTES, whole_text, with_computed
+from beaconlake.llm.shingles import Words, word_hashes
 
 ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 REMEMBERED_CHUNKS, REMEMBERED_BYTES = 700_000, 8 * 1024 * 1024
-# Every batch hashes the remembered chunks anew, so it should hold more than they do.
-BATCH_BYTES = 12 * 1024 * 1024
+# A task holds several times this much while it encodes a batch.
+BATCH_BYTES = SLICE_BYTES
 
 _CHUNKS_PER_CALL, _CALLS_PER_BATCH = 256, 256
 _SCAN_BYTES = 512 * 1024
@@ -89,10 +91,15 @@ def as_id_array(token_ids: Column) -> Column:
 
 
 class ChunkMemory:
-    """The ids of the word-like chunks that a task met first, which include the frequent ones."""
+    """The ids of the word-like chunks that a task met first, which include the frequent ones.
+
+    A sorted index of their hashes lasts from batch to batch, so small batches are cheap. A hash
+    only proposes a chunk; its bytes decide.
+    """
 
     def __init__(self):
         self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def __reduce__(self) -> tuple:
         """Every task starts with an empty memory, so that none has to be sent."""
@@ -110,12 +117,9 @@ class ChunkMemory:
         if not parts:
             return pa.array([], pa.binary())
 
-        # The parts share one dictionary, which begins with the known chunks.
-        parts = pa.chunked_array([self._chunks, *parts]).dictionary_encode().chunks[-len(parts) :]
-        chunks, of_chunk = parts[0].dictionary, self._ids
-        if len(chunks) > len(of_chunk):
-            of_chunk = pa.concat_arrays([of_chunk, encode_chunks(chunks[len(of_chunk) :])])
-        self._remember(chunks, of_chunk)
+        # The parts share one dictionary.
+        parts = pa.chunked_array(parts).dictionary_encode().chunks
+        of_chunk = self._ids_of(parts[0].dictionary, encode_chunks)
 
         encoded = []
         for part, firsts in zip(parts, first_chunks, strict=True):
@@ -123,10 +127,43 @@ class ChunkMemory:
             encoded.append(from_raw_bytes(ids, offsets[firsts], pa.binary()))
         return pa.concat_arrays(encoded)
 
-    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
-        ends = raw_bytes(chunks[:REMEMBERED_CHUNKS])[1][1:]
-        count = int(np.searchsorted(ends, REMEMBERED_BYTES, "right"))
-        self._chunks, self._ids = chunks[:count], ids[:count]
+    def _ids_of(self, chunks: pa.Array, encode_chunks: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        data, bounds = raw_bytes(chunks)
+        bounds = bounds.astype(np.int64)
+        hashes = word_hashes(Words(data, bounds[:-1], bounds[1:], np.arange(len(bounds))))
+        known, places = self._find(chunks, hashes)
+        unknown = np.delete(np.arange(len(chunks)), known)
+        ids = self._ids.take(places)
+        if len(unknown):
+            new_chunks = chunks.take(unknown)
+            new_ids = encode_chunks(new_chunks)
+            self._remember(new_chunks, new_ids, hashes[unknown])
+            ids = pa.concat_arrays([ids, new_ids])
+        rows = np.empty(len(chunks), np.int32)
+        rows[np.append(known, unknown)] = np.arange(len(chunks))
+        return ids.take(rows)
+
+    def _find(self, chunks: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``chunks`` that are remembered, and their places in the memory."""
+        rows = np.argsort(hashes)
+        entries = np.searchsorted(self._hashes, hashes[rows])
+        inside = entries < len(self._hashes)
+        rows, places = rows[inside], self._places[entries[inside]]
+        same = np.asarray(pc.equal(chunks.take(rows), self._chunks.take(places)))
+        return rows[same], places[same]
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        n_known, known_bytes = len(self._chunks), len(raw_bytes(self._chunks)[0])
+        ends = raw_bytes(chunks[: REMEMBERED_CHUNKS - n_known])[1][1:]
+        count = int(np.searchsorted(ends, REMEMBERED_BYTES - known_bytes, "right"))
+        if not count:
+            return
+        rows = np.argsort(hashes[:count])
+        entries = np.searchsorted(self._hashes, hashes[rows])
+        self._hashes = np.insert(self._hashes, entries, hashes[rows])
+        self._places = np.insert(self._places, entries, n_known + rows)
+        self._chunks = pa.concat_arrays([self._chunks, chunks[:count]])
+        self._ids = pa.concat_arrays([self._ids, ids[:count]])
 
 
 def splits_like_bytes(definition: dict) -> bool:

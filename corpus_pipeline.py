@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``: the session, all documents that the
 and the folder of the corpus. All stages but the last return the columns that they were given, and
 an empty table gives an empty one. A null text counts as empty.
 
+Whole texts pass through Parquet between stages, in small row groups and batches unless the session
+has sizes of its own. A stage's result is lazy, so it leaves these sizes set; :func:`run` does not.
+
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
@@ -14,11 +17,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.llm import exact_dedup, jaccard_join, packing, pii, toxicity
-from beaconlake.llm.corpus import read_corpus
+from beaconlake.llm.corpus import parquet_buffers, read_corpus, small_buffers
 from beaconlake.llm.pii_examples import planted_examples
 from beaconlake.llm.queries import BYTE_TOKENIZER, END_ID, toxicity_model
 from beaconlake.llm.tokenizing import tokenizer_file
-from beaconlake.session import build_session
+from beaconlake.session import build_session, temporary_settings
 from beaconlake.sources.files import materialize, scratch_scope
 
 
@@ -27,12 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A row is judged by its text alone, also a repeated one or one without an id. Empty texts stay.
     """
-    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
+    return toxicity.drop_toxic(small_buffers(docs), toxicity_model(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per text: that with the largest id, a null id being the smallest."""
-    return exact_dedup.drop_exact_duplicates(docs)
+    return exact_dedup.drop_exact_duplicates(small_buffers(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id or without words stay. Of repeated rows, one stays.
     """
-    return jaccard_join.drop_near_duplicates(docs)
+    return jaccard_join.drop_near_duplicates(small_buffers(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in every row's text and correct ``n_chars``. Null texts stay null."""
-    return pii.redact_documents(docs, pii.fit_detector(planted_examples(docs)))
+    return pii.redact_documents(small_buffers(docs), pii.fit_detector(planted_examples(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, also a repeated one or one without an id. An empty text is its end token.
     """
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(BYTE_TOKENIZER), END_ID)
+    pieces = packing.cut_into_pieces(small_buffers(docs), tokenizer_file(BYTE_TOKENIZER), END_ID)
     return packing.assign_sequences(pieces)
 
 
@@ -69,8 +72,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with temporary_settings(spark, parquet_buffers(spark)):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
